@@ -130,7 +130,7 @@ class Binning:
         return rows.withColumns(self._evidence(seen)).select(*columns)
 
     def transform_fitted(self, rows: DataFrame) -> DataFrame:
-        """:meth:`transform` for the rows the bins were fitted on. All their categories were seen, so it joins nothing."""
+        """:meth:`transform` for the fitted rows. All their categories were seen, so it joins nothing."""
         return rows.withColumns(self._evidence(dict.fromkeys(self.categorical, F.lit(True))))
 
     def _evidence(self, seen: dict[str, Column]) -> dict[str, Column]:

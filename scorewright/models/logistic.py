@@ -6,17 +6,22 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import PCA, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.points import weighted_sum
-from scorewright.models.training import CHANCES, VECTOR, in_shards, with_vector
+from scorewright.models.training import CHANCES, VECTOR, TrainingSet, in_shards, with_vector
+from scorewright.operators.scaling import Standardizer
 from scorewright.runtime import pin
 
-CONVERGED = 1e-12
 MOST_ITERATIONS = 10_000
 
+_CONVERGED = 1e-12
+_NOISE_SHARE = 1e-12
 _L1_SHARE = {"l1": 1.0, "l2": 0.0}
 
 
@@ -30,13 +35,13 @@ class LogisticSettings:
     penalty: str = "l2"
     c: float = 1.0
     max_iter: int = 100
-    tolerance: float = 1e-4
+    tolerance: float = 1e-3
 
-    def fit(self, rows: DataFrame) -> LogisticRegressionModel:
-        """Fit ``label`` to the feature vector of training rows."""
+    def fit(self, rows: DataFrame, vector: str = VECTOR) -> LogisticRegressionModel:
+        """Fit ``label`` to the ``vector`` column of training rows."""
         total_weight = rows.agg(F.sum("balanced_weight")).first()[0]
         return LogisticRegression(
-            featuresCol=VECTOR,
+            featuresCol=vector,
             probabilityCol=CHANCES,
             weightCol="balanced_weight",
             family="binomial",
@@ -48,6 +53,24 @@ class LogisticSettings:
         ).fit(rows)
 
 
+def fit_baseline(training: TrainingSet, standardizer: Standardizer, c: float = 1.0) -> PipelineModel:
+    """The L2 model on standardised features, run to its unique optimum. It takes raw feature vectors.
+
+    The intercept is free, so the features need no centring. They are turned onto their principal axes:
+    that leaves the penalty and the optimum as they are, but takes about a fifth of the passes over the data.
+    """
+    deviations = [standardizer.moments[feature][1] for feature in training.features]
+    factors = Vectors.dense([1 / deviation if deviation else 0.0 for deviation in deviations])
+    scaler = ElementwiseProduct(scalingVec=factors, inputCol=VECTOR, outputCol="_scaled")
+    scaled, axes = scaler.transform(training.rows), PCA(k=len(factors), inputCol="_scaled", outputCol="_turned")
+    rotation = axes.fit(scaled)
+    # An axis without variance holds only rounding noise, which the solver would blow up to unit size.
+    if (rank := int((rotation.explainedVariance.toArray() > _NOISE_SHARE).sum())) < len(factors):
+        rotation = axes.setK(max(rank, 1)).fit(scaled)
+    model = LogisticSettings("l2", c, MOST_ITERATIONS, _CONVERGED).fit(rotation.transform(scaled), "_turned")
+    return PipelineModel([scaler, rotation, model])
+
+
 @dataclass(frozen=True)
 class LinearFit:
     """The coefficients of a logistic model by input column, and its mean log loss from iteration 0 on."""
@@ -74,7 +97,7 @@ def fit_maximum_likelihood(
     size, positives, total = cells.agg(F.count("*"), F.zeroifnull(positives), F.zeroifnull(total)).first()
     if not inputs or positives in (0, total):
         return _base_rate_fit(positives, total - positives, inputs)
-    estimator = LogisticRegression(labelCol=label, weightCol="count", maxIter=max_iter, tol=CONVERGED)
+    estimator = LogisticRegression(labelCol=label, weightCol="count", maxIter=max_iter, tol=_CONVERGED)
     model = estimator.fit(with_vector(in_shards(cells, [label, *inputs], size), inputs))
     coefficients = dict(zip(inputs, model.coefficients.toArray().tolist(), strict=True))
     return LinearFit(model.intercept, coefficients, list(model.summary.objectiveHistory))

@@ -17,8 +17,8 @@ from scorewright.operators.summaries import column_statistics
 
 HIDDEN_WIDTHS = (64, 64)
 NOISE_WIDTH = 24
-IMPUTER_SCHEDULE = Schedule(epochs=12, batch_size=128, rate=3e-3, least_steps=100)
-GENERATOR_SCHEDULE = Schedule(epochs=20, batch_size=128, rate=1e-3, momentum=0.5, least_steps=150)
+IMPUTER_SCHEDULE = Schedule(epochs=8, batch_size=128, rate=5e-3, steady_epochs=3, least_steps=100)
+GENERATOR_SCHEDULE = Schedule(epochs=10, batch_size=128, rate=2e-3, momentum=0.5, least_steps=120)
 
 _OUTPUTS = "_outputs"
 

@@ -32,7 +32,9 @@ class Network:
             trace.append(linear if len(trace) == len(self.shapes) else np.maximum(linear, LEAK * linear))
         return trace
 
-    def backward(self, weights: np.ndarray, trace: list[np.ndarray], slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def backward(
+        self, weights: np.ndarray, trace: list[np.ndarray], slope: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Given a loss's gradient at the outputs, its gradients at the weights and at the inputs."""
         gradient = np.empty_like(weights)
         layers = list(zip(self._layers(weights), self._layers(gradient), trace, strict=False))

@@ -46,7 +46,14 @@ class _Contest:
 
 
 class ConditionalGeneration(_Contest):
-    """A conditional GAN (Mirza and Osindero, 2014) on rows that hold a label followed by the features."""
+    """A conditional GAN (Mirza and Osindero, 2014) on rows that hold a label followed by the features.
+
+    Two additions keep the forger from collapsing onto a few rows: the critic sees all features through
+    some noise, and the forger must also match the first and second moments of the real batch.
+    """
+
+    BLUR = 0.3
+    MOMENT_WEIGHT = 0.5
 
     def __init__(self, features: int, noise: int, hidden: Sequence[int]) -> None:
         super().__init__(Network([1 + noise, *hidden, features]), Network([1 + features, *hidden, 1]))
@@ -61,15 +68,18 @@ class ConditionalGeneration(_Contest):
         forger, critic = self._sides(weights)
         labels, size = real[:, :1], len(real)
         noise = generator.standard_normal((size, self.noise), real.dtype)
-        forged = self.forger.forward(forger, np.hstack([labels, noise]))
-        on_real = self.critic.forward(critic, real)
-        on_forged = self.critic.forward(critic, np.hstack([labels, forged[-1]]))
+        forging = self.forger.forward(forger, np.hstack([labels, noise]))
+        forged = np.hstack([labels, forging[-1]])
+        blur = np.hstack([0 * labels, self.BLUR * generator.standard_normal(forging[-1].shape, real.dtype)])
+        on_real, on_forged = self.critic.forward(critic, real + blur), self.critic.forward(critic, forged + blur)
         belief = _sigmoid(on_forged[-1])
 
         accept_real, _ = self.critic.backward(critic, on_real, (_sigmoid(on_real[-1]) - 1) / size)
         reject_forged, _ = self.critic.backward(critic, on_forged, belief / size)
         _, deceive = self.critic.backward(critic, on_forged, (belief - 1) / size)
-        return np.concatenate([self.forger.backward(forger, forged, deceive[:, 1:])[0], accept_real + reject_forged])
+        moment_gap = (forged - real).mean(axis=0) + forged @ (forged.T @ forged - real.T @ real) / size
+        slope = (deceive + self.MOMENT_WEIGHT * moment_gap / size)[:, 1:]
+        return np.concatenate([self.forger.backward(forger, forging, slope)[0], accept_real + reject_forged])
 
 
 class Imputation(_Contest):

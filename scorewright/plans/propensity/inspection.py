@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.probability import TRAIN, holdout_side
-from scorewright.models.logistic import LogisticSettings
+from scorewright.models.logistic import fit_baseline
 from scorewright.models.stacked import LeafEncoder, StackedModel
 from scorewright.models.training import VECTOR, with_probability, with_vector
 from scorewright.models.trees import LEAVES, TreeSettings, feature_importances
 from scorewright.operators.metrics import binary_quality
+from scorewright.operators.scaling import Standardizer
 from scorewright.plans.propensity.scoring import stashed_samples, training_set
 from scorewright.plans.samples.build import TRAIN_ESTABLISHED, TRAIN_NEW, dataset
 from scorewright.plans.samples.labels import CANDIDATE
@@ -20,11 +21,12 @@ from scorewright.plans.suppliers.features import FEATURES
 from scorewright.plans.suppliers.tenure import AS_OF, NEW
 from scorewright.runtime import pin, run_together
 from scorewright.sources.outputs import Output
+from scorewright.sources.tables import Tables
 
 
 def tree_feature_importance(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Which supplier features drive the boosted trees."""
-    training = training_set(stashed_samples(spark, input_dir, as_of))
+    training = training_set(stashed_samples(Tables(spark, input_dir), as_of))
     return feature_importances(spark, TreeSettings().fit(training.rows), FEATURES)
 
 
@@ -32,7 +34,7 @@ def tree_leaf_encoding(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """One-hot encode the leaves each supplier reaches, and store the input vectors of the second stage."""
-    samples = stashed_samples(spark, input_dir, as_of)
+    samples = stashed_samples(Tables(spark, input_dir), as_of)
     training = training_set(samples)
     encoder = LeafEncoder.fit(TreeSettings().fit(training.rows), training)
     encoded = encoder.transform(with_vector(dataset(samples, TRAIN_ESTABLISHED, CANDIDATE), FEATURES))
@@ -45,11 +47,12 @@ def propensity_holdout_comparison(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Compare the logistic, tree and stacked models on held-out suppliers and on the new ones."""
+    samples = stashed_samples(Tables(spark, input_dir), as_of)
     side = F.when(F.col("dataset") == TRAIN_NEW, NEW).otherwise(holdout_side("supplier_id"))
-    labelled = dataset(stashed_samples(spark, input_dir, as_of), TRAIN_ESTABLISHED, TRAIN_NEW).withColumn("side", side)
+    labelled = dataset(samples, TRAIN_ESTABLISHED, TRAIN_NEW).withColumn("side", side)
     training = training_set(labelled.where(F.col("side") == TRAIN))
     stack, logistic = run_together(
-        spark, [lambda: StackedModel.fit(training), lambda: LogisticSettings().fit(training.rows)]
+        spark, [lambda: StackedModel.fit(training), lambda: fit_baseline(training, Standardizer.fit(samples, FEATURES))]
     )
 
     scored = with_vector(stack.score(labelled, into="p_stacked"), FEATURES)

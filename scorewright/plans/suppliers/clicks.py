@@ -14,7 +14,7 @@ CLICK_TYPES = range(1, 10)
 
 def has_known_type() -> Column:
     """Whether a click is of one of the kinds that are counted; never null."""
-    return F.coalesce(F.col("operator_type").between(CLICK_TYPES[0], CLICK_TYPES[-1]), F.lit(False))
+    return F.col("operator_type").isNotNull() & F.col("operator_type").between(CLICK_TYPES[0], CLICK_TYPES[-1])
 
 
 def with_owner(per_account: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -66,7 +66,8 @@ def click_type_pivot(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(*(F.sum(F.when(F.col("column") == name, F.col("operate_num"))).alias(name) for name in columns))
     )
     suppliers = with_approval(tables.registry, tables.metrics).select("supplier_id", "approved")
-    return suppliers.join(wide, "supplier_id", "left").fillna(0, columns).withColumn("operate_total", row_total(columns))
+    counted = suppliers.join(wide, "supplier_id", "left").fillna(0, columns)
+    return counted.withColumn("operate_total", row_total(columns))
 
 
 def unapproved_supplier_clicks(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from scorewright.sources.tables import Tables
 FEATURES = (*INDICATORS, "operate_total", "years")
 FEATURE_COLUMNS = ", ".join(f"{feature} double" for feature in FEATURES)
 FEATURE_SCHEMA = f"supplier_id bigint, name string, province string, {FEATURE_COLUMNS}"
-FEATURE_TABLE = "supplier_features"
+
+_TABLE = "supplier_features"
 
 
 def profile_features(tables: Tables, as_of: date = AS_OF) -> DataFrame:
@@ -40,17 +41,21 @@ def build_features(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     return filled.select("supplier_id", "name", "province", *FEATURES)
 
 
+def publish_features(tables: Tables, output: Output, as_of: date = AS_OF) -> DataFrame:
+    """Store :func:`build_features` as a table and return the stored copy."""
+    return output.table(_TABLE, build_features(tables, as_of))
+
+
 def read_features(output: Output) -> DataFrame:
-    """The table that :func:`supplier_feature_table` stored in ``output``."""
-    return output.spark.read.schema(FEATURE_SCHEMA).parquet(output.path(FEATURE_TABLE))
+    """The table that :func:`publish_features` stored."""
+    return output.spark.read.schema(FEATURE_SCHEMA).parquet(output.path(_TABLE))
 
 
 def supplier_feature_table(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Build the 20 model features of every approved supplier and store them as a table."""
-    features = build_features(Tables(spark, input_dir, strict=True), as_of)
-    return Output(spark, output_dir).table(FEATURE_TABLE, features)
+    return publish_features(Tables(spark, input_dir, strict=True), Output(spark, output_dir), as_of)
 
 
 def approx_feature_outliers(

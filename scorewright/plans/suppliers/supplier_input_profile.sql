@@ -12,7 +12,8 @@ indicators AS (
         'attach_count', 'type', 'fund', 'service_level_average', 'instock_service_average',
         'instock_product_average', 'instock_deliverspeed_average', 'iswin_count', 'price_level_average',
         'tender_count', 'semester_tender_count', 'bidconcern_count', 'semester_bidconcern_count',
-        'login_days', 'semester_login_days', 'integrity_count', 'contract_rate', 'instock_honesty_average']) AS indicator
+        'login_days', 'semester_login_days', 'integrity_count', 'contract_rate', 'instock_honesty_average'
+    ]) AS indicator
 )
 SELECT indicator,
        CASE WHEN indicator = 'type' THEN 'int'
