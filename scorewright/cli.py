@@ -1,7 +1,7 @@
 """The command line: ``python -m scorewright <job or query> --input-dir ... [--output-dir ...]``.
 
-Every public function of ``plans`` and ``streaming`` that starts with ``(spark, input_dir)`` is a command,
-and its other parameters are the options.
+Every public function of ``plans`` and ``streaming`` whose parameters start with ``(spark, input_dir)`` or
+``(spark, database)`` is a command, and all parameters but the session are its options.
 """
 
 from __future__ import annotations
@@ -10,24 +10,19 @@ import argparse
 import importlib
 import inspect
 import logging
-import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any, get_type_hints
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from scorewright import plans, streaming
-from scorewright.plans.suppliers.extract import extract_suppliers
 from scorewright.session import build_session
 from scorewright.sources.jdbc import Database
 
 Command = Callable[..., DataFrame]
 
-# JDBC properties that are taken from the environment, to keep them off the command line.
-CREDENTIAL_VARIABLES = {"user": "SCOREWRIGHT_DB_USER", "password": "SCOREWRIGHT_DB_PASSWORD"}
-
 _OPTION_FORMS: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
@@ -36,23 +31,18 @@ _OPTION_FORMS: dict[Any, dict[str, Any]] = {
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Database: {"type": Database.at, "metavar": "JDBC_URL"},
 }
 
 
-def supplier_database_extract(spark: SparkSession, url: str, output_dir: str, connections: int = 8) -> DataFrame:
-    """Copy the approved suppliers from the database at a JDBC URL into a typed table."""
-    credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    return extract_suppliers(spark, Database(url, credentials, connections), output_dir)
-
-
 def commands() -> dict[str, Command]:
     """All commands by name."""
-    found = {supplier_database_extract.__name__: supplier_database_extract}
+    found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 leading = list(inspect.signature(function).parameters)[:2]
-                if leading == ["spark", "input_dir"] and not name.startswith("_"):
+                if leading in (["spark", "input_dir"], ["spark", "database"]) and not name.startswith("_"):
                     found[name] = function
     return dict(sorted(found.items()))
 

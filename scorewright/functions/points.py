@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 FULL_POINTS = 100.0
 
-_SETTLED_DECIMALS = 9
+_SETTLED_STEPS = 1e9
 
 
 def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
@@ -69,5 +69,8 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def settled(value: Column) -> Column:
-    """Drop floating-point noise, so that a value on a threshold falls on the same side everywhere."""
-    return F.round(value, _SETTLED_DECIMALS)
+    """Keep 9 decimals, so that floating-point noise cannot push a value across a threshold.
+
+    ``round`` would do the same through a decimal object per row.
+    """
+    return F.rint(value * _SETTLED_STEPS) / _SETTLED_STEPS

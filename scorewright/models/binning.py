@@ -22,7 +22,7 @@ from scorewright.operators.joins import flag_listed
 from scorewright.operators.metrics import class_tallies
 from scorewright.operators.ranking import with_running_totals
 from scorewright.operators.splits import ClassSizes
-from scorewright.runtime import pin, run_together, small_frame
+from scorewright.runtime import run_together, small_frame, stash
 
 POOLED_BIN = 0
 CATEGORY_SCHEMA = "predictor string, category string, size bigint"
@@ -176,7 +176,7 @@ class _Binner:
             return {predictor: [] for predictor in predictors}, small_frame(rows.sparkSession, [], CATEGORY_SCHEMA)
         cells = rows.unpivot(target, list(predictors), "predictor", "category")
         tallies = class_tallies(cells, ["predictor", "category"], target)
-        tallies = pin(tallies.withColumn("size", F.col("positives") + F.col("negatives")))
+        tallies = stash(tallies.withColumn("size", F.col("positives") + F.col("negatives")))
         frequent = F.when(F.col("size") >= self.least_rows, F.col("category"))
         groups = tallies.groupBy("predictor", frequent).sum("positives", "negatives").collect()
         counts = {predictor: {} for predictor in predictors}

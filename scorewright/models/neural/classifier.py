@@ -17,7 +17,7 @@ from scorewright.models.neural.parallel import Blocks, Schedule, Shards, applied
 from scorewright.models.training import CHANCES
 
 HIDDEN_WIDTHS = (64, 128, 256, 64)
-SCHEDULE = Schedule(epochs=50, batch_size=32, rate=1e-3, weight_decay=1.0)
+SCHEDULE = Schedule(epochs=50, batch_size=32, rate=1e-3, weight_decay=1.0, most_steps=40)
 
 
 class EpochQuality(NamedTuple):

@@ -36,10 +36,10 @@ _VECTOR_SCHEMA = "vector array<double>"
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train.
+    """How long and how fast to train. Every epoch uses every row.
 
-    The rate holds for ``steady_epochs`` and then falls linearly. A shard too small for ``least_steps``
-    mini-batches is gone through several times per epoch.
+    The rate holds for ``steady_epochs`` and then falls linearly. A small shard is gone through several
+    times per epoch to reach ``least_steps`` updates; a large one gets larger batches to stay near ``most_steps``.
     """
 
     epochs: int
@@ -49,11 +49,18 @@ class Schedule:
     momentum: float = 0.9
     weight_decay: float = 0.0
     least_steps: int = 1
+    most_steps: int = 200
 
     def rate_in(self, epoch: int) -> float:
         """The learning rate of an epoch, counted from 0."""
         return self.rate * min(1.0, (self.epochs - epoch) / max(1, self.epochs - self.steady_epochs))
 
+    def batches(self, block: np.ndarray, shard_size: float, generator: np.random.Generator) -> Blocks:
+        """The shuffled mini-batches that one block of a shard contributes to an epoch."""
+        batch_size = max(self.batch_size, shard_size / self.most_steps)
+        for _ in range(math.ceil(self.least_steps / math.ceil(shard_size / batch_size))):
+            yield from np.array_split(generator.permutation(block), math.ceil(len(block) / batch_size))
+
 
 @dataclass(frozen=True)
 class Shards:
@@ -84,11 +91,9 @@ def train(shards: Shards, objective: Objective, schedule: Schedule, seed: int =
     weights = objective.initial_weights(np.random.default_rng(seed))
     if not shards.size:
         return [weights] * schedule.epochs
-    passes = math.ceil(schedule.least_steps / math.ceil(shards.size / shards.count / schedule.batch_size))
-    history = []
+    history, run_epoch = [], partial(_train_on_shard, objective, schedule, shards.size / shards.count, seed)
     for epoch in range(schedule.epochs):
-        weighted = shards.sum(partial(_train_on_shard, objective, weights, schedule, epoch, passes, seed))
-        weights = (weighted / shards.size).astype(np.float32)
+        weights = (shards.sum(partial(run_epoch, epoch, weights)) / shards.size).astype(np.float32)
         history.append(weights)
     return history
 
@@ -104,16 +109,21 @@ def applied(objective: Objective, weights: np.ndarray, values: Sequence[Column |
 
 
 def _train_on_shard(
-    objective: Objective, weights: np.ndarray, schedule: Schedule, epoch: int, passes: int, seed: int, blocks: Blocks
+    objective: Objective,
+    schedule: Schedule,
+    shard_size: float,
+    seed: int,
+    epoch: int,
+    weights: np.ndarray,
+    blocks: Blocks,
 ) -> np.ndarray:
     """This shard's weights after the epoch, times its number of rows."""
     generator = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
     optimiser, size = Adam(weights, schedule.rate_in(epoch), schedule.momentum, schedule.weight_decay), 0
     for block in blocks:
         size += len(block)
-        for _ in range(passes):
-            for batch in np.array_split(generator.permutation(block), math.ceil(len(block) / schedule.batch_size)):
-                optimiser.step(objective.gradient(optimiser.weights, batch, generator))
+        for batch in schedule.batches(block, shard_size, generator):
+            optimiser.step(objective.gradient(optimiser.weights, batch, generator))
     return optimiser.weights.astype(np.float64) * size
 
 

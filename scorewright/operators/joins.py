@@ -13,23 +13,27 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 200_000
 
 _SALT = "_salt"
-_LEAST_SALTS = 64
+_SAMPLE_SHARE = 0.02
+_LEAST_SAMPLED = 10
+_SALTS_PER_TASK = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per key.
 
-    A table under the session's broadcast limit is joined in place. Beyond it the rows are salted, and
-    each table row is copied only to the salts its key really has: a hot key spreads over all tasks, while
-    an ordinary key is not copied at all. Adaptive skew handling cannot do this job, because it skips
-    joins in which one side comes straight from an aggregation.
+    A table under the session's broadcast limit is joined in place. Beyond it, the rows of each key that
+    would overload a task are salted over all tasks, and only those keys' table rows are copied. Adaptive
+    skew handling cannot do this job, as it skips joins in which one side comes straight from an aggregation.
     """
-    if _fits_broadcast(table):
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = [] if _fits_broadcast(table) else _hot_key_hashes(rows, on, tasks)
+    if not hot:
         return rows.join(table, list(on), how)
-    salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _LEAST_SALTS)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(row_id), F.lit(salts)))
-    salts_in_use = salted.groupBy(*on).agg(F.collect_set(_SALT).alias(_SALT))
-    copies = table.join(salts_in_use, list(on)).withColumn(_SALT, F.explode(_SALT))
+    # Equal keys hash alike only if they have the same type on both sides.
+    key_hash = F.xxhash64(*(F.col(column).try_cast(rows.schema[column].dataType) for column in on))
+    salts = F.when(key_hash.isin(hot), tasks * _SALTS_PER_TASK).otherwise(1)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(row_id), salts))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
@@ -57,6 +61,17 @@ def broadcast_if_few(table: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
+def _hot_key_hashes(rows: DataFrame, on: Sequence[str], tasks: int) -> list[int]:
+    """The keys, null included, that hold more than one task's share of a sample.
+
+    The sample only decides how the work is spread; every row takes part in the join either way.
+    """
+    hashes = rows.select(F.xxhash64(*on).alias("key")).sample(_SAMPLE_SHARE, seed=0)
+    counts = dict(hashes.rollup("key").count().orderBy(F.desc("count")).head(tasks + 1))
+    fair_share = max(counts.pop(None, 0) / tasks, _LEAST_SAMPLED)
+    return [key for key, count in counts.items() if count > fair_share]
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """The planner's own test for broadcasting a join side."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

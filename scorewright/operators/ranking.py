@@ -20,7 +20,7 @@ Order = Sequence[Column | str]
 _SLICE = "_slice"
 _PIECE = "_piece"
 _PLACE = "_place"
-_HEATS = 1024
+_HEATS = 64
 
 
 def with_rank(
@@ -59,11 +59,12 @@ def with_running_totals(rows: DataFrame, order: Order, amounts: Sequence[str], g
 def top_k(rows: DataFrame, score: str, key: str, k: int, group: Sequence[str] = (), rank: str = "rank") -> DataFrame:
     """Every group's ``k`` rows with the highest score, ranked from 1; the lowest key wins a tie.
 
-    A group first competes in heats, so that no task sees more than ``k`` rows per heat of it.
+    A group first competes in heats, which Spark cuts to ``k`` rows before the shuffle; then one task
+    ranks the finalists of all its heats.
     """
     order = [F.col(score).desc(), F.col(key)]
     if group:
-        heat = Window.partitionBy(*group, F.pmod(F.xxhash64(key), F.lit(_heats(rows)))).orderBy(*order)
+        heat = Window.partitionBy(*group, F.pmod(F.xxhash64(key), F.lit(_HEATS))).orderBy(*order)
         finalists = rows.withColumn(rank, F.row_number().over(heat)).where(F.col(rank) <= k)
     else:
         finalists = rows.orderBy(*order).limit(k)
@@ -71,10 +72,6 @@ def top_k(rows: DataFrame, score: str, key: str, k: int, group: Sequence[str] =
     return finalists.withColumn(rank, F.row_number().over(final)).where(F.col(rank) <= k)
 
 
-def _heats(rows: DataFrame) -> int:
-    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _HEATS)
-
-
 def _sliced(rows: DataFrame, order: Order, group: Sequence[str]) -> DataFrame:
     """Sort into slices. The bounds are sampled, so pin the result before reading it twice."""
     return rows.orderBy(*group, *order).withColumn(_SLICE, F.spark_partition_id())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.operators.dedupe import first_per_key
+from scorewright.runtime import stash
 from scorewright.sources.csv_files import csv_writer, read_csv
 from scorewright.sources.outputs import Output
 from scorewright.sources.stored_table import StoredTable
@@ -43,16 +44,17 @@ class LeadHistory:
     def __init__(self, output: Output) -> None:
         self._table = StoredTable(output.spark, output.path("lead_history"), _HISTORY_SCHEMA, _earliest_listing)
 
-    def merge_campaign(self, leads: DataFrame, campaign: int) -> None:
-        """Upsert the list of one campaign, unless that has been done before."""
-        lines = leads.where((F.col("campaign") == campaign) & F.col("name").isNotNull())
-        listings = first_per_key(lines.withColumnRenamed("campaign", "first_campaign"), ["name"], ["lead_id"])
-        self._table.upsert(listings.withColumn("campaigns", F.array("first_campaign")), batch=f"campaign-{campaign}")
-
-    def merge_all(self, leads: DataFrame) -> None:
-        """Upsert every campaign in ``leads`` that is still missing, then compact the history."""
-        for (campaign,) in leads.select("campaign").distinct().toLocalIterator():
-            self.merge_campaign(leads, campaign)
+    def merge(self, leads: DataFrame) -> None:
+        """Upsert, one by one, the campaigns in ``leads`` that the history does not hold yet."""
+        campaigns = [campaign for (campaign,) in leads.select("campaign").distinct().collect()]
+        missing = sorted(campaign for campaign in campaigns if not self._table.holds(f"campaign-{campaign}"))
+        if missing:
+            # One pass reduces all the lists; each upsert then reads only its own campaign's folder.
+            lines = leads.where(F.col("campaign").isin(missing) & F.col("name").isNotNull())
+            listings = stash(first_per_key(lines, ["name", "campaign"], ["lead_id"]), partition_by="campaign")
+            entries = listings.withColumns({"first_campaign": F.col("campaign"), "campaigns": F.array("campaign")})
+            for campaign in missing:
+                self._table.upsert(entries.where(F.col("campaign") == campaign), batch=f"campaign-{campaign}")
         self._table.compact()
 
     def read(self) -> DataFrame:
@@ -74,7 +76,7 @@ def campaign_archive_roundtrip(spark: SparkSession, input_dir: str, output_dir:
 def lead_history_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold each campaign's list into the stored history of everyone ever listed."""
     history = LeadHistory(Output(spark, output_dir))
-    history.merge_all(Tables(spark, input_dir, strict=True).leads)
+    history.merge(Tables(spark, input_dir, strict=True).leads)
     return history.read()
 
 

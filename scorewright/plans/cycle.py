@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from scorewright.plans.campaigns.backtest import publish_backtest, read_backtest
 from scorewright.plans.propensity.lead_jobs import issue_leads, read_scores
 from scorewright.plans.samples.build import publish_samples, read_samples
+from scorewright.plans.suppliers.clicks import click_totals
 from scorewright.plans.suppliers.features import publish_features, read_features
 from scorewright.plans.suppliers.tenure import AS_OF
 from scorewright.sources import folders
@@ -93,9 +94,13 @@ def campaign_cycle_resume(
 
 def _stages(tables: Tables, output: Output, as_of: date, trials: int) -> list[_Stage]:
     features, samples, leads, backtest = (Output(output.spark, output.path(name)) for name in STAGES)
+
+    def produce_samples() -> None:
+        publish_samples(read_features(features), click_totals(tables), tables, samples)
+
     return [
         _Stage("features", features, lambda: publish_features(tables, features, as_of), read_features),
-        _Stage("samples", samples, lambda: publish_samples(read_features(features), tables, samples), read_samples),
+        _Stage("samples", samples, produce_samples, read_samples),
         _Stage("leads", leads, lambda: issue_leads(read_samples(samples), leads, trials), read_scores),
         _Stage("backtest", backtest, lambda: publish_backtest(tables, backtest, as_of), read_backtest),
     ]

@@ -105,10 +105,15 @@ def composite_score(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def residual_supplier_scores(spark: SparkSession, input_dir: str, cutoff: float = RESIDUAL_CUTOFF) -> DataFrame:
     """The scores of the ordinary suppliers, on a 0-100 scale that the top scorers no longer stretch."""
-    return residual_scores(composite_score(spark, input_dir), cutoff)
+    return residual_scores(_stashed_scores(spark, input_dir), cutoff)
 
 
 def score_histograms(spark: SparkSession, input_dir: str, cutoff: float = RESIDUAL_CUTOFF) -> DataFrame:
     """The spread of supplier scores in ten bands, for everyone and again without the top scorers."""
-    scored = composite_score(spark, input_dir)
+    scored = _stashed_scores(spark, input_dir)
     return both_histograms(scored, residual_scores(scored, cutoff))
+
+
+def _stashed_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The scores as stored numbers; every filter on the live column would evaluate the hierarchy again."""
+    return stash(composite_score(spark, input_dir).select("supplier_id", "score"))

@@ -20,10 +20,6 @@ from scorewright.sources.tables import Tables
 
 SEGMENTS = ("new", "unscored", "old_low", "old_high_dormant", "old_high_fading", "old_high_active")
 
-# The weights of bidding and logging in within activeness, and the upper limits that define the segments.
-TENDER_WEIGHT, LOGIN_WEIGHT = 0.7, 0.3
-NEW_YEARS, LOW_SCORE, DORMANT_ACTIVENESS, FADING_ACTIVENESS = 0.5, 20, 0.1, 0.4
-
 _COUNTERS = (
     "tender_count",
     "semester_tender_count",
@@ -39,9 +35,7 @@ def with_years(registry: DataFrame, as_of: date = AS_OF) -> DataFrame:
     return with_tenure(registry, as_of).withColumn("years", F.col("first_valid_days") / DAYS_PER_YEAR)
 
 
-def with_activeness(
-    suppliers: DataFrame, tender_weight: float = TENDER_WEIGHT, login_weight: float = LOGIN_WEIGHT
-) -> DataFrame:
+def with_activeness(suppliers: DataFrame, tender_weight: float = 0.7, login_weight: float = 0.3) -> DataFrame:
     """Add ``activeness`` and its two terms. It is 1 when the last half-year equals the supplier's average one."""
 
     def term(weight: float, counter: str) -> Column:
@@ -51,14 +45,16 @@ def with_activeness(
     return suppliers.withColumns(terms).withColumn("activeness", settled(F.col("tender_term") + F.col("login_term")))
 
 
-def lifecycle_segment() -> Column:
-    """The first of ``SEGMENTS`` that a row's ``years``, ``score`` and ``activeness`` qualify for."""
+def lifecycle_segment(
+    new_years: float = 0.5, low_score: float = 20, dormant: float = 0.1, fading: float = 0.4
+) -> Column:
+    """The first of ``SEGMENTS`` that a row qualifies for; the arguments are the segments' upper limits."""
     conditions = (
-        F.col("years") <= NEW_YEARS,
+        F.col("years") <= new_years,
         F.col("score").isNull(),
-        F.col("score") <= LOW_SCORE,
-        F.col("activeness") <= DORMANT_ACTIVENESS,
-        F.col("activeness") <= FADING_ACTIVENESS,
+        F.col("score") <= low_score,
+        F.col("activeness") <= dormant,
+        F.col("activeness") <= fading,
     )
     return first_match(zip(conditions, SEGMENTS[:-1], strict=True), SEGMENTS[-1])
 

@@ -14,7 +14,9 @@ from scorewright.sources.outputs import Output
 from scorewright.sources.stored_table import StoredTable, newest_per
 from scorewright.sources.tables import SCHEMAS, Tables
 
-REFUSE, ACCEPT, UNDECIDED = INTENTS = (0, 1, 2)
+# A supplier refuses (0), accepts (1) or stays undecided (2).
+INTENTS = (0, 1, 2)
+ACCEPT = 1
 
 _CALL_COLUMNS = ("name", "call_id", "campaign", "called_at", "intent")
 _CALL_SCHEMA = "name string, call_id bigint, campaign int, called_at timestamp_ntz, intent int"
@@ -53,7 +55,7 @@ class IntentLabels:
         run_together(batch.sparkSession, [relabel, partial(self.invalid.upsert, batch.where(~is_valid_call()))])
 
     def _relabel(self, valid: DataFrame) -> None:
-        self._calls.upsert(valid)
+        self._calls.upsert(valid.select(*_CALL_COLUMNS).distinct().join(self._calls.read(), "call_id", "left_anti"))
         self.labels.upsert(latest_intents(keep_listed(self._calls.read(), valid, ["name"], "call_id")))
 
 

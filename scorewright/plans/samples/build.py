@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from scorewright.functions.points import first_match
 from scorewright.functions.times import DAYS_PER_YEAR
 from scorewright.plans.samples.labels import CANDIDATE, label_of, label_reach, with_outcome
-from scorewright.plans.suppliers.clicks import unapproved_clickers
-from scorewright.plans.suppliers.features import FEATURE_COLUMNS, FEATURES, build_features
+from scorewright.plans.suppliers.clicks import click_totals, unapproved_clickers
+from scorewright.plans.suppliers.features import FEATURE_COLUMNS, FEATURES, add_clicks, build_features, profile_features
 from scorewright.plans.suppliers.names import PAID, REFUSED
 from scorewright.plans.suppliers.tenure import AS_OF, NEW, cohort
-from scorewright.runtime import run_together
+from scorewright.runtime import run_together, stash
 from scorewright.sources.csv_files import read_csv
 from scorewright.sources.outputs import Output
 from scorewright.sources.tables import Tables
@@ -36,10 +37,10 @@ def build_samples(features: DataFrame, tables: Tables) -> DataFrame:
     """
     usable = with_outcome(tables).where(F.col("outcome").isin(PAID, REFUSED, CANDIDATE))
     labels = usable.select(F.col("id").alias("supplier_id"), label_of(F.col("outcome")).alias("label"))
-    dataset = first_match(
+    destination = first_match(
         [(F.col("label").isNull(), CANDIDATE), (cohort(F.col("years")) == NEW, TRAIN_NEW)], TRAIN_ESTABLISHED
     )
-    return features.join(labels, "supplier_id").withColumn("dataset", dataset).select(*SAMPLE_COLUMNS)
+    return features.join(labels, "supplier_id").withColumn("dataset", destination).select(*SAMPLE_COLUMNS)
 
 
 def samples_of(tables: Tables, as_of: date = AS_OF) -> DataFrame:
@@ -52,10 +53,10 @@ def dataset(samples: DataFrame, *names: str) -> DataFrame:
     return samples.where(F.col("dataset").isin(*names))
 
 
-def with_contact_window(samples: DataFrame) -> DataFrame:
+def with_contact_window(samples: DataFrame, windows: Mapping[int, tuple[float, float]] = CONTACT_WINDOWS) -> DataFrame:
     """Add ``tenure_days`` and the number of the ``contact_window`` it lies in, null outside them."""
     days = F.col("tenure_days")
-    window = first_match((days.between(first, last), number) for number, (first, last) in CONTACT_WINDOWS.items())
+    window = first_match((days.between(first, last), number) for number, (first, last) in windows.items())
     dated = samples.withColumn("tenure_days", F.rint(F.col("years") * DAYS_PER_YEAR).cast("int"))
     return dated.withColumn("contact_window", window)
 
@@ -65,11 +66,14 @@ def due_for_contact(samples: DataFrame) -> DataFrame:
     return with_contact_window(dataset(samples, CANDIDATE)).where(F.col("contact_window").isNotNull())
 
 
-def publish_samples(features: DataFrame, tables: Tables, output: Output) -> None:
-    """Write one CSV folder per dataset, the paid list without repeats, and what the samples leave out."""
+def publish_samples(features: DataFrame, totals: DataFrame, tables: Tables, output: Output) -> None:
+    """Write one CSV folder per dataset and the paid list without repeats.
+
+    Also report what the samples leave out: labelled names and click ``totals`` without an approved supplier.
+    """
     paid_list = tables.name_lists.where(F.col("list_name") == PAID).select("name", "note").distinct()
     unmatched = label_reach(tables).where(F.col("suppliers") == 0).select("name", "label")
-    samples, clickers = build_samples(features, tables), unapproved_clickers(tables)
+    samples, clickers = build_samples(features, tables), unapproved_clickers(tables, totals)
     run_together(
         output.spark,
         [
@@ -91,7 +95,8 @@ def sample_build_job(
 ) -> DataFrame:
     """Turn suppliers, clicks and name lists into two labelled training sets and the pool left to score."""
     tables, output = Tables(spark, input_dir, strict=True), Output(spark, output_dir)
-    publish_samples(build_features(tables, as_of), tables, output)
+    totals = stash(click_totals(tables))
+    publish_samples(add_clicks(profile_features(tables, as_of), totals), totals, tables, output)
     return read_samples(output)
 
 

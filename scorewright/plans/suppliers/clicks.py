@@ -26,10 +26,10 @@ def with_owner(per_account: DataFrame, accounts: DataFrame) -> DataFrame:
     return per_account.join(owners.where(F.col("supplier_id").isNotNull()), "user_id")
 
 
-def click_totals(clicks: DataFrame, accounts: DataFrame) -> DataFrame:
+def click_totals(tables: Tables) -> DataFrame:
     """``operate_total``, the clicks of all known types, per supplier that has any."""
-    per_account = clicks.where(has_known_type()).groupBy("user_id").count()
-    return with_owner(per_account, accounts).groupBy("supplier_id").agg(F.sum("count").alias("operate_total"))
+    per_account = tables.clicks.where(has_known_type()).groupBy("user_id").count()
+    return with_owner(per_account, tables.accounts).groupBy("supplier_id").agg(F.sum("count").alias("operate_total"))
 
 
 def clicks_by_type(clicks: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -47,12 +47,10 @@ def add_up_clicks(counts: DataFrame, owner: str = "supplier_id") -> DataFrame:
     )
 
 
-def unapproved_clickers(tables: Tables) -> DataFrame:
-    """Registered suppliers whose clicks reach no feature row, because they are not approved."""
+def unapproved_clickers(tables: Tables, totals: DataFrame) -> DataFrame:
+    """Registered suppliers whose :func:`click_totals` reach no feature row, because they are not approved."""
     unapproved = with_approval(tables.registry, tables.metrics).where(~F.col("approved"))
-    return unapproved.join(click_totals(tables.clicks, tables.accounts), "supplier_id").select(
-        "supplier_id", "name", "state", "has_metrics", "operate_total"
-    )
+    return unapproved.join(totals, "supplier_id").select("supplier_id", "name", "state", "has_metrics", "operate_total")
 
 
 def click_type_pivot(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -72,4 +70,5 @@ def click_type_pivot(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def unapproved_supplier_clicks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Suppliers that show interest in a membership but are left out of every model as unapproved."""
-    return unapproved_clickers(Tables(spark, input_dir))
+    tables = Tables(spark, input_dir)
+    return unapproved_clickers(tables, click_totals(tables))

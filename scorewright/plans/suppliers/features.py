@@ -34,13 +34,18 @@ def profile_features(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     )
 
 
-def build_features(tables: Tables, as_of: date = AS_OF) -> DataFrame:
-    """:func:`profile_features` and the supplier's total of clicks on the membership pages."""
-    clicked = profile_features(tables, as_of).join(click_totals(tables.clicks, tables.accounts), "supplier_id", "left")
+def add_clicks(profiles: DataFrame, totals: DataFrame) -> DataFrame:
+    """Complete :func:`profile_features` with each supplier's total of clicks on the membership pages."""
+    clicked = profiles.join(totals, "supplier_id", "left")
     filled = clicked.withColumn("operate_total", F.zeroifnull("operate_total").cast("double"))
     return filled.select("supplier_id", "name", "province", *FEATURES)
 
 
+def build_features(tables: Tables, as_of: date = AS_OF) -> DataFrame:
+    """The 20 model features of every approved supplier."""
+    return add_clicks(profile_features(tables, as_of), click_totals(tables))
+
+
 def publish_features(tables: Tables, output: Output, as_of: date = AS_OF) -> DataFrame:
     """Store :func:`build_features` as a table and return the stored copy."""
     return output.table(_TABLE, build_features(tables, as_of))

@@ -6,7 +6,6 @@ null name matches nothing. Several suppliers can bear one name.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,11 +44,11 @@ def known_suppliers(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     return drop_ambiguous(suppliers, ["name"]).withColumn("cohort", cohort(F.col("latest_days") / DAYS_PER_YEAR))
 
 
-def sheet_cells(sheet: DataFrame, id_columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per filled cell of an id sheet of any width: ``line_no``, ``cell`` and ``supplier_id``."""
-    id_columns = list(id_columns or (column for column in sheet.columns if column != "line_no"))
-    typed = sheet.select("line_no", *(F.col(column).cast("bigint") for column in id_columns))
-    return typed.unpivot("line_no", id_columns, "cell", "supplier_id").where(F.col("supplier_id").isNotNull())
+def sheet_cells(sheet: DataFrame) -> DataFrame:
+    """One row per filled ``cell`` of a sheet in which every column, except any ``line_no``, holds supplier ids."""
+    line = [column for column in sheet.columns if column == "line_no"]
+    numbers = sheet.select(*(sheet[column].cast("bigint") for column in sheet.columns))
+    return numbers.unpivot(line, None, "cell", "supplier_id").where(F.col("supplier_id").isNotNull())
 
 
 def supplier_lookup_by_name(spark: SparkSession, input_dir: str) -> DataFrame:

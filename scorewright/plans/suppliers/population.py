@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,9 +56,9 @@ def with_approval(registry: DataFrame, metrics: DataFrame) -> DataFrame:
     return flagged.withColumn("approved", F.col("has_metrics") & F.col("state").eqNullSafe(ACCEPTED))
 
 
-def sales_region(province: Column) -> Column:
+def sales_region(province: Column, delta: Sequence[str] = DELTA_PROVINCES) -> Column:
     """``'delta'`` for an exactly spelled delta province, else ``'other'``, also for a missing one."""
-    return F.when(province.isin(*DELTA_PROVINCES), "delta").otherwise("other")
+    return F.when(province.isin(*delta), "delta").otherwise("other")
 
 
 def _accepted(registry: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ NEW, ESTABLISHED = "new", "established"
 ESTABLISHED_FROM_YEARS = 0.25
 
 
-def cohort(years: Column) -> Column:
+def cohort(years: Column, established_from: float = ESTABLISHED_FROM_YEARS) -> Column:
     """``'new'`` in a supplier's first quarter of a year, then ``'established'``."""
-    return F.when(years < ESTABLISHED_FROM_YEARS, NEW).otherwise(ESTABLISHED)
+    return F.when(years < established_from, NEW).otherwise(ESTABLISHED)
 
 
 def with_registration_times(suppliers: DataFrame) -> DataFrame:

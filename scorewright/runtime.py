@@ -50,14 +50,15 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame) -> DataFrame:
+def stash(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table that lasts as long as the application.
 
-    Unlike a checkpoint the table is columnar, so each later pass reads only the columns it needs.
+    Unlike a checkpoint the table is columnar, so each later pass reads only the columns it needs, and the
+    planner knows its true size.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stash")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     file_system, location = folders.locate(spark, path)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 # RFC 4180 quoting, and no trimming: padding is part of a name.
 _DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_LINE_END = "\n"
 
 # Spark reads "" as null unless null has a spelling of its own. A Unicode non-character is never
 # written, which leaves a bare empty field to mean null and a quoted one to mean empty text.
@@ -27,16 +26,23 @@ _ROWS_PER_FILE = 1_000_000
 
 def csv_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer of UTF-8 CSV with a header; the caller picks the mode and calls ``save``."""
-    writer = rows.write.format("csv").options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT)
+    writer = rows.write.format("csv").options(maxRecordsPerFile=_ROWS_PER_FILE, lineSep=_LINE_END, **_DIALECT)
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType, keep_empty_text: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool = True) -> DataFrame:
     """Read a folder made by :func:`csv_writer`. A wrong header or a malformed record is an error."""
-    return spark.read.options(
-        multiLine=True,
-        mode="FAILFAST",
-        enforceSchema=False,
-        nullValue=_UNUSED_NULL_SPELLING if keep_empty_text else "",
-        **_DIALECT,
-    ).csv(path, schema)
+    null_spelling = _UNUSED_NULL_SPELLING if keep_empty_text else ""
+    return _reader(spark).csv(path, schema, lineSep=_LINE_END, nullValue=null_spelling)
+
+
+def read_exported_csv(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+    """Read UTF-8 CSV from another tool, with any line ending and with ``NA`` or nothing for a missing value.
+
+    Without a schema, every column of the header is read as text.
+    """
+    return _reader(spark).csv(path, schema, nullValue="NA")
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(multiLine=True, mode="FAILFAST", enforceSchema=False, **_DIALECT)

@@ -7,6 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from scorewright.sources import folders
+from scorewright.sources.csv_files import read_exported_csv
+
 SCHEMAS = {
     "supplier_registry": """
         id bigint, name string, province string, type int, fund double, state int, is_mvp int,
@@ -35,7 +38,7 @@ SCHEMAS = {
 
 
 class Tables:
-    """The tables of one input folder, each a Parquet file or folder called ``<table>.parquet``.
+    """The tables of one input folder, each a file or folder called ``<table>.parquet``, or else ``<table>.csv``.
 
     Parquet reads a declared column that the files lack as null. ``strict`` looks at one footer per
     table and fails instead; the jobs that publish results ask for it.
@@ -46,19 +49,25 @@ class Tables:
         self.input_dir = input_dir
         self.strict = strict
 
-    def path(self, table: str) -> str:
-        """Where ``table`` is stored."""
-        return f"{self.input_dir}/{table}.parquet"
+    def path(self, table: str, extension: str = "parquet") -> str:
+        """Where ``table`` is stored in the given format."""
+        return f"{self.input_dir}/{table}.{extension}"
+
+    def is_csv(self, table: str) -> bool:
+        """Whether ``table`` is there as CSV only, as hand-kept lists tend to be."""
+        return not folders.exists(self.spark, self.path(table)) and folders.exists(self.spark, self.path(table, "csv"))
 
     def read(self, table: str) -> DataFrame:
-        """Scan ``table`` with its declared schema; a missing or corrupt file is an error."""
-        schema = StructType.fromDDL(SCHEMAS[table])
+        """Scan ``table`` with its declared schema, if it has one; a missing or corrupt file is an error."""
+        schema = SCHEMAS.get(table)
+        if self.is_csv(table):
+            return read_exported_csv(self.spark, self.path(table, "csv"), schema)
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        if self.strict:
-            missing = set(schema.names) - set(reader.parquet(self.path(table)).columns)
+        if self.strict and schema:
+            missing = set(StructType.fromDDL(schema).names) - set(reader.parquet(self.path(table)).columns)
             if missing:
                 raise ValueError(f"{self.path(table)} lacks the columns {sorted(missing)}")
-        return reader.schema(schema).parquet(self.path(table))
+        return reader.load(self.path(table), "parquet", schema)
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -108,7 +117,7 @@ class Tables:
     @cached_property
     def member_sheet(self) -> DataFrame:
         """The hand-made sheet of member ids. Its width varies, so its schema is taken as stored."""
-        return self.spark.read.parquet(self.path("member_id_sheet"))
+        return self.read("member_id_sheet")
 
     @cached_property
     def borrowers(self) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewright.operators.joins import lookup
 from scorewright.plans.suppliers.clicks import add_up_clicks, clicks_by_type, has_known_type
-from scorewright.plans.suppliers.population import registered_suppliers
+from scorewright.runtime import stash
 from scorewright.sources.outputs import Output
 from scorewright.sources.stored_table import StoredTable
 from scorewright.sources.tables import Tables
@@ -15,6 +16,7 @@ from scorewright.streaming.feeds import FILES_PER_BATCH, catch_up, open_feed
 _COUNT_SCHEMA = "supplier_id bigint, operator_type int, operate_num bigint, last_click_at timestamp_ntz"
 _DAILY_SCHEMA = "click_day date, operator_type int, click_count bigint, anonymous_count bigint, account_count bigint"
 _DAILY_COUNTS = ("click_count", "anonymous_count", "account_count")
+_CLICK, _ANONYMOUS_CLICK, _ACCOUNT = range(3)
 
 
 def stream_click_counts(
@@ -27,10 +29,11 @@ def stream_click_counts(
     """Keep each registered supplier's click counts per type current as clicks arrive."""
     tables, output = Tables(spark, input_dir), Output(spark, output_dir)
     counts = StoredTable(spark, output.path("click_counts"), _COUNT_SCHEMA, add_up_clicks)
-    accounts, registered = tables.accounts, registered_suppliers(tables.registry)
+    registered = tables.registry.select(F.col("id").alias("company_id"))
+    accounts = stash(lookup(tables.accounts, registered, ["company_id"], "id", "left_semi"))
 
     def add_batch(clicks: DataFrame, batch: str) -> None:
-        counts.upsert(clicks_by_type(clicks, accounts).join(registered, "supplier_id", "left_semi"), batch)
+        counts.upsert(clicks_by_type(clicks, accounts), batch)
 
     catch_up(open_feed(tables, "operator_log", output, landing_dir, files_per_batch), output, add_batch)
     return counts.read()
@@ -67,8 +70,8 @@ def _daily_increments(clicks: DataFrame) -> DataFrame:
     """
     dated = clicks.where(has_known_type() & F.col("operate_time").isNotNull())
     anonymous = F.col("user_id").isNull()
-    click = F.struct(F.when(anonymous, "anonymous").otherwise("click").alias("kind"), F.col("log_id").alias("id"))
-    account = F.struct(F.lit("account").alias("kind"), F.col("user_id").alias("id"))
+    click = F.struct(F.when(anonymous, _ANONYMOUS_CLICK).otherwise(_CLICK).alias("kind"), F.col("log_id").alias("id"))
+    account = F.struct(F.lit(_ACCOUNT).alias("kind"), F.col("user_id").alias("id"))
     sightings = dated.select(
         F.to_date("operate_time").alias("click_day"),
         "operator_type",
@@ -83,9 +86,9 @@ def _daily_increments(clicks: DataFrame) -> DataFrame:
     return seen.where("is_new").select(
         "click_day",
         "operator_type",
-        (F.col("kind") != "account").cast("int").alias("click_count"),
-        (F.col("kind") == "anonymous").cast("int").alias("anonymous_count"),
-        (F.col("kind") == "account").cast("int").alias("account_count"),
+        (F.col("kind") != _ACCOUNT).cast("int").alias("click_count"),
+        (F.col("kind") == _ANONYMOUS_CLICK).cast("int").alias("anonymous_count"),
+        (F.col("kind") == _ACCOUNT).cast("int").alias("account_count"),
     )
 
 

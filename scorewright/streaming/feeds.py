@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -57,16 +59,16 @@ def catch_up(stream: DataFrame, output: Output, apply_batch: Callable[[DataFrame
 
 
 def _backfill_folder(tables: Tables, table: str, output: Output) -> tuple[str, int]:
-    """A folder that holds ``table`` in enough files for several batches, and their number.
+    """A folder that holds ``table`` in enough Parquet files for several batches, and their number.
 
     A batch is made of whole files, so a table in very few of them is split up, once per output folder.
     """
-    stored = tables.read(table)
-    if (files := len(stored.inputFiles())) >= BACKFILL_BATCHES:
+    spark, stored, receipt = tables.spark, tables.read(table), output.path("backfill.txt")
+    if not tables.is_csv(table) and (files := len(stored.inputFiles())) >= BACKFILL_BATCHES:
         return tables.path(table), files
-    folder, receipt = output.path("backfill"), output.path("backfill/_COMPLETE")
-    if not folders.exists(tables.spark, receipt):
-        rows_per_file = math.ceil(stored.count() / BACKFILL_BATCHES)
-        stored.write.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(folder)
-        folders.publish_text(tables.spark, receipt)
-    return folder, len(folders.entries(tables.spark, folder))
+    if not folders.exists(spark, receipt):
+        name, rows_per_file = f"backfill-{uuid.uuid4().hex}", math.ceil(stored.count() / BACKFILL_BATCHES)
+        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(output.path(name))
+        folders.publish_text(spark, receipt, name)
+    folder = output.path(folders.read_text(spark, receipt))
+    return folder, len(folders.entries(spark, folder))

@@ -80,7 +80,7 @@ def test_rewriting_one_campaign_leaves_the_others_untouched(spark, odd_dir, tmp_
 def test_the_lead_history_survives_repeats_any_order_and_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     output, leads = Output(spark, str(tmp_path)), Tables(spark, odd_dir).leads
     for campaign in (7, 2, 7):
-        archive.LeadHistory(output).merge_campaign(leads, campaign)
+        archive.LeadHistory(output).merge(leads.where(F.col("campaign") == campaign))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(folders, "publish_text", Mock(side_effect=OSError("stopped")))
         archive.lead_history_merge(spark, odd_dir, str(tmp_path))

@@ -68,7 +68,7 @@ def test_trials_differ_repeat_and_stay_inside_the_space():
     assert candidates == search.tree_candidates(300) != search.tree_candidates(300, seed=1)
     assert len({astuple(each)[:5] for each in candidates}) == len(set(search.logistic_candidates(300))) == 300
     assert all(getattr(each, name) in values for each in candidates for name, values in search.TREE_SPACE.items())
-    assert {each.penalty for each in search.logistic_candidates(300)} == {"l1", "l2"}
+    assert {each.penalty for each in search.logistic_candidates(2)} == {"l1", "l2"}
     with pytest.raises(ValueError, match="between 1 and 4"):
         search.draw_combinations({"a": [1, 2], "b": [1, 2]}, 5, random.Random(0))
 

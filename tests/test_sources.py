@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from scorewright import runtime
 from scorewright.plain_sql import expand
-from scorewright.plans.suppliers.extract import extract_suppliers
+from scorewright.plans.suppliers.extract import extract_suppliers, snapshot_platform_table
+from scorewright.plans.suppliers.names import sheet_cells
 from scorewright.runtime import small_frame
 from scorewright.sources import folders
 from scorewright.sources.csv_files import csv_writer, read_csv
@@ -21,7 +22,7 @@ from scorewright.sources.jdbc import Database, read_jdbc
 from scorewright.sources.outputs import Output
 from scorewright.sources.stored_table import StoredTable, newest_per
 from scorewright.sources.tables import Tables
-from tests.support import assert_matches_sql, assert_rows, csv_rows, plan_of, tuples
+from tests.support import assert_matches_sql, assert_rows, csv_rows, plan_of, session_settings, tuples
 
 PAIRS = "key string, amount bigint"
 
@@ -62,6 +63,22 @@ def test_an_unreadable_table_is_an_error(spark, tmp_path):
         Tables(spark, str(tmp_path), strict=True).read("user_accounts")
 
 
+def test_hand_kept_tables_can_be_spreadsheet_exports(spark, tmp_path):
+    exports = {
+        "name_lists": 'list_name,name,note\r\npaid,"甲, Ltd ",NA\r\nrefused,B,"said ""no"""\r\nother,,\r\n',
+        "member_id_sheet": "left,right\r\n1,2\r\n,3\r\n",
+    }
+    for table, text in exports.items():
+        (tmp_path / f"{table}.csv").write_bytes(text.encode("utf-8-sig"))
+    tables = Tables(spark, str(tmp_path), strict=True)
+    assert tuples(tables.name_lists) == [
+        ("other", None, None),
+        ("paid", "甲, Ltd ", None),
+        ("refused", "B", 'said "no"'),
+    ]
+    assert tuples(sheet_cells(tables.member_sheet)) == [("left", 1), ("right", 2), ("right", 3)]
+
+
 def add_up(versions):
     return versions.groupBy("key").agg(F.sum("amount").alias("amount"))
 
@@ -128,9 +145,20 @@ def test_the_extract_keeps_text_and_nulls_and_is_replaced_on_rerun(spark, databa
     assert_matches_sql(extract, expand(f"SELECT {', '.join(extract.columns)} FROM {{approved_suppliers}}"), odd_dir)
 
 
-def test_connection_settings_stay_out_of_logs():
+def test_a_snapshot_is_a_ready_input_table(spark, database, odd_dir, tmp_path):
+    clicks = Tables(spark, odd_dir).clicks
+    load(database, "operator_log", clicks)
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Shanghai"}):
+        snapshot_platform_table(spark, database, "operator_log", str(tmp_path))
+    assert tuples(Tables(spark, str(tmp_path), strict=True).clicks) == tuples(clicks)
+
+
+def test_credentials_come_from_the_environment_and_stay_out_of_logs(monkeypatch):
     # The address and the password are made up for the test.
-    assert "hunter2" not in repr(Database("jdbc:mysql://db.example/shop?password=hunter2", {"password": "hunter2"}))
+    monkeypatch.setenv("SCOREWRIGHT_DB_PASSWORD", "not-a-secret")
+    database = Database.at("jdbc:mysql://db.example/shop")
+    assert database.properties["password"] == "not-a-secret"
+    assert "not-a-secret" not in repr(database)
 
 
 def session_on(master: str, checkpoint_dir: str | None) -> Mock:
