@@ -20,7 +20,7 @@ from scorewright.sources import folders
 
 T = TypeVar("T")
 
-CONCURRENT_ACTIONS = 8
+CONCURRENT_ACTIONS = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
