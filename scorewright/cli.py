@@ -1,7 +1,7 @@
 """The command line: ``python -m scorewright <job or query> --input-dir ... [--output-dir ...]``.
 
-Every public function of ``plans`` and ``streaming`` whose parameters start with ``(spark, input_dir)`` or
-``(spark, database)`` is a command, and all parameters but the session are its options.
+Every public function of ``plans`` and ``streaming`` whose parameters start with ``(spark, input_dir)`` is a
+command, as are the two that read the database. All parameters but the session are its options.
 """
 
 from __future__ import annotations
@@ -18,11 +18,14 @@ from typing import Any, get_type_hints
 from pyspark.sql import DataFrame
 
 from scorewright import plans, streaming
+from scorewright.plans.suppliers.extract import extract_suppliers, snapshot_platform_table
 from scorewright.session import build_session
 from scorewright.sources.jdbc import Database
 
 Command = Callable[..., DataFrame]
 
+DATABASE_COMMANDS = (extract_suppliers, snapshot_platform_table)
+
 _OPTION_FORMS: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
@@ -37,12 +40,12 @@ _OPTION_FORMS: dict[Any, dict[str, Any]] = {
 
 def commands() -> dict[str, Command]:
     """All commands by name."""
-    found = {}
+    found = {command.__name__: command for command in DATABASE_COMMANDS}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 leading = list(inspect.signature(function).parameters)[:2]
-                if leading in (["spark", "input_dir"], ["spark", "database"]) and not name.startswith("_"):
+                if leading == ["spark", "input_dir"] and not name.startswith("_"):
                     found[name] = function
     return dict(sorted(found.items()))
 

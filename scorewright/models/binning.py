@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -27,7 +28,6 @@ from scorewright.runtime import run_together, small_frame, stash
 POOLED_BIN = 0
 CATEGORY_SCHEMA = "predictor string, category string, size bigint"
 
-_PERCENTILES = 100
 _BIN_SCHEMA = """
     predictor string, bin_no int, positives bigint, negatives bigint, woe double, iv double,
     lower_bound double, upper_bound double, category string"""
@@ -122,27 +122,32 @@ class Binning:
 
     def transform(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Replace each predictor by the WOE of its bin. A null or a category never seen is no evidence: 0."""
-        columns, seen = rows.columns, {}
+        flagged = rows
         for predictor in self.categorical:
             known = self.categories.where(F.col("predictor") == predictor).select(F.col("category").alias(predictor))
-            rows = flag_listed(rows, known, [predictor], row_id, f"_seen_{predictor}")
-            seen[predictor] = F.col(f"_seen_{predictor}")
-        return rows.withColumns(self._evidence(seen)).select(*columns)
+            flagged = flag_listed(flagged, known, [predictor], row_id, _seen(predictor))
+        return flagged.withColumns(self._evidence).select(*rows.columns)
 
     def transform_fitted(self, rows: DataFrame) -> DataFrame:
         """:meth:`transform` for the fitted rows. All their categories were seen, so it joins nothing."""
-        return rows.withColumns(self._evidence(dict.fromkeys(self.categorical, F.lit(True))))
+        flagged = rows.select("*", *(F.lit(True).alias(_seen(predictor)) for predictor in self.categorical))
+        return flagged.withColumns(self._evidence).select(*rows.columns)
 
-    def _evidence(self, seen: dict[str, Column]) -> dict[str, Column]:
+    @cached_property
+    def _evidence(self) -> dict[str, Column]:
         def holds(each: Bin) -> Column:
             value = F.col(each.predictor)
             if each.predictor in self.numeric:
                 return value.isNotNull() if each.upper_bound is None else value <= each.upper_bound
-            return seen[each.predictor] if each.bin_no == POOLED_BIN else value == each.category
+            return F.col(_seen(each.predictor)) if each.bin_no == POOLED_BIN else value == each.category
 
         return {name: first_match(((holds(each), each.woe) for each in bins), 0.0) for name, bins in self.bins.items()}
 
 
+def _seen(predictor: str) -> str:
+    return f"_seen_{predictor}"
+
+
 class _Cut(NamedTuple):
     """A candidate bound, with the class counts of all values up to and including it."""
 
@@ -191,11 +196,10 @@ class _Binner:
         cells = numbers.unpivot(target, list(predictors), "predictor", "value")
         tallies = class_tallies(cells, ["predictor", "value"], target)
         steps = with_running_totals(tallies, ["value"], ["positives", "negatives"], ["predictor"])
-        percent = f"({_PERCENTILES} * ({{}})) div {self.sizes.total}".format
-        after = "running_positives + running_negatives"
-        reaches_percent = f"{percent(after)} > {percent(f'{after} - positives - negatives')}"
-        cuts = steps.where(reaches_percent).select("predictor", "value", "running_positives", "running_negatives")
-        return cuts.collect()
+        up_to, own = F.col("running_positives") + F.col("running_negatives"), F.col("positives") + F.col("negatives")
+        placed = steps.withColumns({"up_to": up_to, "below": up_to - own})
+        cuts = placed.where(f"(100 * up_to) div {self.sizes.total} > (100 * below) div {self.sizes.total}")
+        return cuts.select("predictor", "value", "running_positives", "running_negatives").collect()
 
     def _number_bins(self, predictor: str, cuts: list[_Cut]) -> list[Bin]:
         start, end = _Cut(None, 0, 0), _Cut(None, *self.sizes)

@@ -53,9 +53,12 @@ def with_class_weights(rows: DataFrame, sizes: ClassSizes) -> DataFrame:
 
 
 def with_folds(rows: DataFrame, key: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Deal each label's rows, shuffled by a hash of ``key``, into folds whose sizes differ by at most 1."""
+    """Deal each label's rows, shuffled by a hash of ``key``, into folds whose sizes differ by at most 1.
+
+    The two labels start in different folds, so no fold ever holds all the rows.
+    """
     dealt = with_rank(rows, [F.xxhash64(F.lit(f"folds-{seed}"), key), key], ["label"], rank="fold")
-    return dealt.withColumn("fold", ((F.col("fold") - 1) % folds + 1).cast("int"))
+    return dealt.withColumn("fold", ((F.col("fold") + F.col("label")) % folds + 1).cast("int"))
 
 
 def head_fractions(rows: DataFrame, key: str, percents: Sequence[int]) -> DataFrame:

@@ -44,10 +44,15 @@ def group_by_all(rows: DataFrame, **values: Sequence[str | int]) -> GroupedData:
     return rows.unionByName(padding, allowMissingColumns=True).groupBy(*values)
 
 
+def in_order(summary: DataFrame, *order: Column | str) -> DataFrame:
+    """A summary of a few rows as one sorted partition, so that it reads well and is written as one file."""
+    return summary.coalesce(1).sortWithinPartitions(*order)
+
+
 def class_counts(rows: DataFrame, column: str, classes: Sequence[str | int], count: str) -> DataFrame:
     """The rows per class, including classes that have none."""
     present = rows.select(column, F.lit(True).alias("_present"))
-    return group_by_all(present, **{column: classes}).agg(F.count("_present").alias(count))
+    return in_order(group_by_all(present, **{column: classes}).agg(F.count("_present").alias(count)), column)
 
 
 def histogram(rows: DataFrame, column: str, count: str, width: int = 10, bands: int = 10) -> DataFrame:

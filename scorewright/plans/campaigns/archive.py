@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorewright.operators.dedupe import first_per_key
 from scorewright.runtime import stash
-from scorewright.sources.csv_files import csv_writer, read_csv
+from scorewright.sources.csv_files import read_csv
 from scorewright.sources.outputs import Output
 from scorewright.sources.stored_table import StoredTable
 from scorewright.sources.tables import Tables
@@ -23,8 +23,8 @@ _HISTORY_SCHEMA = """
 
 def archive_campaigns(leads: DataFrame, output: Output) -> None:
     """Write one CSV folder for each campaign in ``leads``; other archived campaigns stay as they are."""
-    writer = csv_writer(leads.select("lead_id", "name", "province", "probability", "campaign"), ["campaign"])
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(output.path(_ARCHIVE))
+    lines = leads.select("lead_id", "name", "province", "probability", "campaign")
+    output.csv_partitions(_ARCHIVE, lines, ["campaign"])
 
 
 def read_campaigns(output: Output, campaigns: Sequence[int] | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.points import first_match
+from scorewright.operators.summaries import in_order
 from scorewright.plans.suppliers.names import OTHER, REFUSED, known_suppliers, list_membership, name_bearers
 from scorewright.plans.suppliers.tenure import AS_OF, ESTABLISHED, NEW
 from scorewright.runtime import pin, run_together
@@ -160,4 +161,5 @@ def _campaign_counts(campaigns: DataFrame, buyers: DataFrame, hits: DataFrame) -
         *per_cohort("found", fresh),
     )
     yields = hits.groupBy("campaign").agg(*per_cohort("hits", lag == 0), *per_cohort("next_hits", lag == 1))
-    return campaigns.join(coverage, "campaign", "left").join(yields, "campaign", "left").fillna(0)
+    counts = campaigns.join(coverage, "campaign", "left").join(yields, "campaign", "left").fillna(0)
+    return in_order(counts, "campaign")

@@ -11,6 +11,7 @@ from scorewright.functions.probability import TRAIN, holdout_side, sigmoid
 from scorewright.models.logistic import MOST_ITERATIONS
 from scorewright.models.scorecard import Scorecard
 from scorewright.operators.metrics import binary_quality
+from scorewright.operators.summaries import in_order
 from scorewright.plans.credit.bins import NUMERIC_PREDICTORS, TEXT_PREDICTORS, complete_borrowers
 from scorewright.runtime import pin, run_together, small_frame
 from scorewright.sources.outputs import Output
@@ -84,7 +85,7 @@ def scorecard_holdout_bands(
     run_together(
         spark,
         [
-            lambda: output.report("bands", rates.orderBy("side", "band")),
+            lambda: output.report("bands", in_order(rates, "side", "band")),
             lambda: output.report("quality", binary_quality(scored, ["side"], label="target")),
         ],
     )

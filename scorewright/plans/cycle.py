@@ -59,6 +59,8 @@ def run_campaign_cycle(
     Stages hand over through files. A finished stage is never touched again; a half-written one is redone
     before anything reads it. With ``trials`` above 0 the purchase model is tuned, else preset.
     """
+    if stop_after not in STAGES:
+        raise ValueError(f"stop_after must be one of {STAGES}, not {stop_after!r}")
     stages = _stages(Tables(spark, input_dir, strict=True), Output(spark, output_dir), as_of, trials)
     receipts = {stage.name: receipt for stage in stages if (receipt := stage.receipt())}
     if other_dates := {receipt["as_of"] for receipt in receipts.values()} - {str(as_of)}:

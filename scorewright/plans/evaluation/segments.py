@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.points import first_match, safe_ratio, settled
 from scorewright.functions.times import DAYS_PER_YEAR
-from scorewright.operators.summaries import group_by_all, percentile_sketch
+from scorewright.operators.summaries import group_by_all, in_order, percentile_sketch
 from scorewright.plans.evaluation.scores import both_histograms, residual_scores, scored_suppliers
 from scorewright.plans.suppliers.population import approved_suppliers
 from scorewright.plans.suppliers.tenure import AS_OF, with_tenure
@@ -68,12 +68,13 @@ def evaluate(registry: DataFrame, metrics: DataFrame, *keep: str, as_of: date =
 def segment_counts(evaluated: DataFrame) -> DataFrame:
     """The size, share, mean score and mean activeness of every segment, including empty ones."""
     suppliers = F.count("supplier_id")
-    return group_by_all(evaluated, segment=SEGMENTS).agg(
+    counts = group_by_all(evaluated, segment=SEGMENTS).agg(
         suppliers.alias("suppliers"),
         F.try_divide(suppliers, F.lit(evaluated.count())).alias("share"),
         F.avg("score").alias("mean_score"),
         F.avg("activeness").alias("mean_activeness"),
     )
+    return in_order(counts, F.array_position(F.lit(list(SEGMENTS)), F.col("segment")))
 
 
 def supplier_activeness(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:

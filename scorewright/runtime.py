@@ -91,7 +91,7 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A DataFrame of a few literal rows, such as fitted coefficients, that needs no Python worker."""
+    """A few literal rows, such as fitted coefficients, as one partition that needs no Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)

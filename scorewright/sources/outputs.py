@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from scorewright.runtime import new_folder
 from scorewright.sources.csv_files import csv_writer
@@ -22,7 +23,6 @@ class Output:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "output")
-        _log.info("writing to %s", self.folder)
 
     def path(self, name: str) -> str:
         """Where the result called ``name`` lies."""
@@ -30,14 +30,26 @@ class Output:
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as Parquet and return the stored copy."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        self._replace(name, rows.write.format("parquet"))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store ``rows`` as CSV, with one subfolder per value of the ``partition_by`` columns."""
-        writer = csv_writer(rows, partition_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(self.path(name))
+        self._replace(name, csv_writer(rows, partition_by).option("partitionOverwriteMode", "static"))
+
+    def csv_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Like :meth:`csv`, but subfolders for which ``rows`` has no value stay as they are."""
+        self._replace(name, csv_writer(rows, partition_by).option("partitionOverwriteMode", "dynamic"))
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Store a finding meant for people as CSV under ``reports/``."""
         self.csv(f"reports/{name}", rows)
+
+    def model(self, name: str, stage: MLWritable) -> None:
+        """Store a fitted MLlib stage."""
+        _log.info("writing %s", self.path(name))
+        stage.write().overwrite().save(self.path(name))
+
+    def _replace(self, name: str, writer: DataFrameWriter) -> None:
+        _log.info("writing %s", self.path(name))
+        writer.mode("overwrite").save(self.path(name))
