@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.probability import chance_of_one
 from scorewright.operators.splits import ClassSizes, with_class_weights, with_folds
-from scorewright.runtime import pin
+from scorewright.runtime import CONCURRENT_ACTIONS, pin
 
 VECTOR = "features"
 CHANCES = "chances"
 
 _ROWS_WORTH_A_TASK = 1_000
 _MOST_ROWS_PER_SHARD = 1_000_000
+_QUEUED_TASKS_PER_CORE = 8
 
 
 class OneClassError(ValueError):
@@ -66,6 +67,7 @@ class TrainingSet:
     rows: DataFrame
     features: tuple[str, ...]
     folds: int
+    size: int
 
     @classmethod
     def prepare(cls, samples: DataFrame, key: str, features: Sequence[str], folds: int = 0) -> TrainingSet:
@@ -75,4 +77,10 @@ class TrainingSet:
         if folds:
             rows = rows.join(with_folds(samples.select(key, "label"), key, folds).drop("label"), key)
         weighted = with_class_weights(with_vector(rows, features), sizes).drop("class_rows", *features)
-        return cls(in_shards(weighted, [key], sizes.total), tuple(features), folds)
+        return cls(in_shards(weighted, [key], sizes.total), tuple(features), folds, sizes.total)
+
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits it takes to keep the cluster busy. More would only evict each other's cached rows."""
+        tasks_wanted = _QUEUED_TASKS_PER_CORE * self.rows.sparkSession.sparkContext.defaultParallelism
+        return min(max(tasks_wanted // shard_count(self.size), 1), CONCURRENT_ACTIONS)

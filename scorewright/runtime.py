@@ -64,12 +64,12 @@ def stash(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = CONCURRENT_ACTIONS) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 
     A failure is raised once the running actions end; those still waiting are not started.
     """
-    pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]
