@@ -13,6 +13,7 @@ from scorewright.functions.probability import SEED
 from scorewright.models.neural.objectives import ConditionalGeneration, Imputation
 from scorewright.models.neural.parallel import Schedule, Shards, applied, train
 from scorewright.models.training import shard_count
+from scorewright.operators.scaling import deviation
 from scorewright.operators.summaries import column_statistics
 
 HIDDEN_WIDTHS = (64, 64)
@@ -37,20 +38,22 @@ class ColumnScale:
     @classmethod
     def fit_all(cls, rows: DataFrame, columns: Sequence[str]) -> list[ColumnScale]:
         """Learn the scales of ``columns`` in one pass. A column without any value decodes to 0."""
+        value = F.col("value")
         statistics = column_statistics(
             rows,
             columns,
-            centre="nvl(avg(asinh({0})), 0d)",
-            spread="if(min({0}) < max({0}), stddev_pop(asinh({0})), 1d)",
-            lowest="nvl(double(min({0})), 0d)",
-            highest="nvl(double(max({0})), 0d)",
-            whole="nvl(bool_and({0} = rint({0})), true)",
+            centre=F.zeroifnull(F.avg(F.asinh(value))),
+            spread=deviation(F.asinh(value)),
+            lowest=F.zeroifnull(F.min(value)),
+            highest=F.zeroifnull(F.max(value)),
+            whole=F.count_if(value != F.rint(value)) == 0,
         )
-        return [cls(*column) for column in statistics.collect()]
+        scales = {row.column: cls(*row) for row in statistics.drop("row_count").collect()}
+        return [scales[column] for column in columns]
 
     def encoded(self) -> Column:
         """The column as the network sees it; a missing value is NaN."""
-        return F.coalesce((F.asinh(self.name) - self.centre) / self.spread, F.lit(float("nan")))
+        return F.coalesce((F.asinh(self.name) - self.centre) / (self.spread or 1.0), F.lit(float("nan")))
 
     def decoded(self, output: Column) -> Column:
         """A value within the column's observed range, and a whole number if all observed ones are."""

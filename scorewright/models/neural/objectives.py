@@ -107,11 +107,11 @@ class Imputation(_Contest):
         guessed = self.forger.forward(forger, np.hstack([values * shown, shown]))
         hinted = generator.random(rows.shape) < self.HINT_SHARE
         hints = np.where(hinted, shown, 0.5).astype(rows.dtype)
-        judged = self.critic.forward(critic, np.hstack([np.where(shown, values, guessed[-1]), hints]))
-        belief = _sigmoid(judged[-1])
+        verdicts = self.critic.forward(critic, np.hstack([np.where(shown, values, guessed[-1]), hints]))
+        belief = _sigmoid(verdicts[-1])
 
-        spot_fills, _ = self.critic.backward(critic, judged, (belief - shown) * ~hinted / rows.size)
-        _, deceive = self.critic.backward(critic, judged, (belief - 1) * (~shown & ~hinted) / rows.size)
+        spot_fills, _ = self.critic.backward(critic, verdicts, (belief - shown) * ~hinted / rows.size)
+        _, deceive = self.critic.backward(critic, verdicts, (belief - 1) * (~shown & ~hinted) / rows.size)
         restore = self.RESTORATION_WEIGHT * (guessed[-1] - values) * known / rows.size
         slope = (deceive[:, : rows.shape[1]] + restore) * ~shown
         return np.concatenate([self.forger.backward(forger, guessed, slope)[0], spot_fills])

@@ -49,11 +49,11 @@ def with_scores(population: DataFrame, criteria: Sequence[Criterion]) -> DataFra
     Scores are relative to ``population``, so filter afterwards. It is scanned twice for the ranges.
     """
     points = point_columns(population, criteria)
-    judged = population.withColumns(
+    rated = population.withColumns(
         {
             criterion.name: weighted_mean((points[each.name], each.weight) for each in criterion.indicators)
             for criterion in criteria
         }
     )
     total = weighted_sum((F.col(criterion.name), criterion.weight) for criterion in criteria)
-    return rescaled(judged.withColumn("total", total), "total", into="score")
+    return rescaled(rated.withColumn("total", total), "total", into="score")

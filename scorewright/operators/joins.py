@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.runtime import shuffle_tasks
+
 BROADCAST_ROWS = 200_000
 
 _SALT = "_salt"
@@ -25,7 +27,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: str, ho
     would overload a task are salted over all tasks, and only those keys' table rows are copied. Adaptive
     skew handling cannot do this job, as it skips joins in which one side comes straight from an aggregation.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     hot = [] if _fits_broadcast(table) else _hot_key_hashes(rows, on, tasks)
     if not hot:
         return rows.join(table, list(on), how)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.points import range_points, settled
@@ -15,8 +15,13 @@ from scorewright.runtime import small_frame
 
 def column_ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
     """The minimum and maximum of each column, ignoring nulls."""
-    extremes = column_statistics(rows, columns, low="double(min({0}))", high="double(max({0}))")
-    return {column: (low, high) for column, low, high in extremes.collect()}
+    extremes = column_statistics(rows, columns, low=F.min("value"), high=F.max("value"))
+    return {row.column: (row.low, row.high) for row in extremes.collect()}
+
+
+def deviation(value: Column) -> Column:
+    """The population standard deviation, and exactly 0 for a constant despite summation noise."""
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)
 
 
 def rescaled(rows: DataFrame, column: str, into: str) -> DataFrame:
@@ -33,25 +38,25 @@ class Standardizer:
 
     @classmethod
     def fit(cls, population: DataFrame, columns: Sequence[str]) -> Standardizer:
-        """Learn the moments of ``columns``. A constant column gets deviation 0, free of summation noise."""
-        deviation = "if(min({0}) < max({0}), stddev_pop({0}), 0d)"
-        return cls.from_frame(column_statistics(population, columns, mean="nvl(avg({0}), 0d)", deviation=deviation))
+        """Learn the moments of ``columns`` in one pass."""
+        value = F.col("value")
+        return cls.from_frame(column_statistics(population, columns, mean=F.avg(value), deviation=deviation(value)))
 
     @classmethod
     def from_frame(cls, moments: DataFrame) -> Standardizer:
         """Rebuild a standardizer from the rows of :meth:`to_frame`."""
-        return cls({column: (mean, deviation) for column, mean, deviation in moments.collect()})
+        return cls({row.column: (row.mean, row.deviation) for row in moments.collect()})
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per column, for storing."""
-        rows = [(column, mean, deviation) for column, (mean, deviation) in self.moments.items()]
+        rows = [(column, *moments) for column, moments in self.moments.items()]
         return small_frame(spark, rows, "column string, mean double, deviation double")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the fitted columns by their z-scores; a constant column becomes 0."""
         return rows.withColumns(
             {
-                column: (F.col(column) - mean) / deviation if deviation else F.lit(0.0)
-                for column, (mean, deviation) in self.moments.items()
+                column: (F.col(column) - mean) / spread if spread else F.lit(0.0)
+                for column, (mean, spread) in self.moments.items()
             }
         )

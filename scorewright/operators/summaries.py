@@ -7,29 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from scorewright.runtime import shuffle_tasks
+
 # percentile_approx keeps its rank error under 1 / accuracy of the rows.
 PERCENTILE_ACCURACY = 5000
 
 
-def column_statistics(rows: DataFrame, columns: Sequence[str], **statistics: str) -> DataFrame:
-    """One row per column, from a single pass: its name in ``column``, then the given statistics.
+def column_statistics(rows: DataFrame, columns: Sequence[str], **statistics: Column) -> DataFrame:
+    """One row per numeric ``column``, from a single pass: the ``row_count`` and the given statistics.
 
-    A statistic is a SQL aggregate with ``{0}`` for the column, and must have one type for all columns.
+    A statistic is an aggregate over ``value`` and may use the column's ``place`` in ``columns``. Stacking
+    the columns keeps the aggregation narrow enough for generated code; one aggregate per column is not.
     """
-
-    def entry(column: str) -> Column:
-        quoted = "`" + column.replace("`", "``") + "`"
-        fields = ", ".join(f"{template.format(quoted)} AS {name}" for name, template in statistics.items())
-        return F.struct(F.lit(column).alias("column"), F.expr(f"struct({fields})").alias("statistics"))
-
-    entries = rows.agg(F.array(*map(entry, columns)).alias("entries"))
-    return entries.select(F.inline("entries")).select("column", "statistics.*")
+    values = F.posexplode(F.array(*columns).cast("array<double>")).alias("place", "value")
+    groups = group_by_all(rows.select(values, F.lit(True).alias("_present")), place=range(len(columns)))
+    aggregates = {"row_count": F.count("_present"), **statistics}
+    summary = groups.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return summary.select(F.lit(list(columns))[F.col("place")].alias("column"), *aggregates)
 
 
-def profile(rows: DataFrame, **statistics: str) -> DataFrame:
-    """The type, row count and non-null count of every column, followed by further ``statistics``."""
+def profile(rows: DataFrame, **statistics: Column) -> DataFrame:
+    """Every column's type, row count and non-null count, and further ``statistics``. Text counts by its length."""
     types = F.create_map(*(F.lit(text) for column_and_type in rows.dtypes for text in column_and_type))
-    counted = column_statistics(rows, rows.columns, row_count="count(*)", non_null="count({0})", **statistics)
+    numbers = rows.withColumns({column: F.length(column) for column, kind in rows.dtypes if kind == "string"})
+    counted = column_statistics(numbers, rows.columns, non_null=F.count("value"), **statistics)
     return counted.select("column", types[F.col("column")].alias("data_type"), "row_count", "non_null", *statistics)
 
 
@@ -63,8 +64,13 @@ def histogram(rows: DataFrame, column: str, count: str, width: int = 10, bands:
     return counts.select("band", (F.col("band") * width).alias("lower_bound"), count)
 
 
-def percentile_sketch(percents: Sequence[int]) -> str:
-    """A statistic, with ``{0}`` for the column, that maps each percent to a value close to that percentile."""
-    keys = ", ".join(str(percent) for percent in percents)
-    shares = ", ".join(f"{percent / 100}d" for percent in percents)
-    return f"map_from_arrays(array({keys}), percentile_approx(double({{0}}), array({shares}), {PERCENTILE_ACCURACY}))"
+def percentile_sketch(column: str, percents: Sequence[int]) -> Column:
+    """An aggregate that maps each percent to a value of ``column`` close to that percentile."""
+    shares = [percent / 100 for percent in percents]
+    return F.map_from_arrays(F.lit(list(percents)), F.percentile_approx(column, shares, PERCENTILE_ACCURACY))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Scan in just enough tasks to fill the cluster, since a group's partial sketches all meet in one task."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism))

@@ -24,7 +24,7 @@ def with_purchase_label(leads: DataFrame, conversions: DataFrame) -> DataFrame:
     return flagged.withColumn("label", F.col("label").cast("int"))
 
 
-def judged_leads(tables: Tables) -> DataFrame:
+def checkable_leads(tables: Tables) -> DataFrame:
     """The leads whose prediction can be checked, those with a name and a valid probability, and their label."""
     checkable = tables.leads.where(F.col("name").isNotNull() & F.col("probability").between(0, 1))
     return with_purchase_label(checkable, tables.conversions).select("lead_id", "campaign", "label", "probability")
@@ -53,12 +53,13 @@ def probability_bands(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def lead_quality_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """The accuracy, ROC AUC and log loss of each campaign's stored probabilities."""
-    return binary_quality(judged_leads(Tables(spark, input_dir)), ["campaign"]).withColumnRenamed("row_count", "leads")
+    leads = checkable_leads(Tables(spark, input_dir))
+    return binary_quality(leads, ["campaign"]).withColumnRenamed("row_count", "leads")
 
 
 def lead_gain_deciles(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many buyers each tenth of a campaign's ranked list yields, for sizing future quotas."""
-    leads = judged_leads(Tables(spark, input_dir))
+    leads = checkable_leads(Tables(spark, input_dir))
     ranked = with_rank(leads, [F.desc("probability"), "lead_id"], ["campaign"], size="size")
     deciles = ranked.groupBy("campaign", F.expr("int(1 + 10 * (rank - 1) div size)").alias("decile")).agg(
         F.count("*").alias("leads"), F.sum("label").alias("hits"), F.min("probability").alias("min_probability")
@@ -70,7 +71,7 @@ def lead_gain_deciles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def lead_probability_calibration(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recalibrate the stored probabilities to the purchase rates really seen, by Platt scaling."""
-    leads = pin(judged_leads(Tables(spark, input_dir))).withColumn("stated", log_odds(F.col("probability")))
+    leads = pin(checkable_leads(Tables(spark, input_dir))).withColumn("stated", log_odds(F.col("probability")))
     fit = fit_maximum_likelihood(leads, "label", ["stated"])
     curve = small_frame(spark, [(fit.coefficients["stated"], fit.intercept)], "slope double, intercept double")
     Output(spark, output_dir).report("calibration", curve)

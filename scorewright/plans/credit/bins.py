@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorewright.models.binning import Binning
 from scorewright.models.scorecard import LEAST_INFORMATION_VALUE, informative_predictors
-from scorewright.operators.summaries import column_statistics, percentile_sketch
+from scorewright.operators.summaries import column_statistics, for_sketching, percentile_sketch
 from scorewright.runtime import small_frame
 from scorewright.sources.tables import Tables
 
@@ -66,14 +66,10 @@ def woe_transform(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_credit_cut_points(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the percentiles 1 to 99 of all numeric predictors in one pass, without sorting."""
-    sketches = column_statistics(
-        complete_borrowers(Tables(spark, input_dir)),
-        NUMERIC_PREDICTORS,
-        borrowers="count(*)",
-        cuts=percentile_sketch(range(1, 100)),
-    )
-    cuts = sketches.select("column", "borrowers", F.explode("cuts").alias("pct", "cut_value"))
-    return cuts.select(F.col("column").alias("predictor"), "pct", "borrowers", "cut_value")
+    borrowers = for_sketching(complete_borrowers(Tables(spark, input_dir)))
+    sketches = column_statistics(borrowers, NUMERIC_PREDICTORS, cuts=percentile_sketch("value", range(1, 100)))
+    cuts = sketches.select("column", "row_count", F.explode("cuts").alias("pct", "cut_value"))
+    return cuts.select(F.col("column").alias("predictor"), "pct", F.col("row_count").alias("borrowers"), "cut_value")
 
 
 def _bin_all(tables: Tables) -> Binning:

@@ -53,9 +53,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         (F.isnull("row_id"), "bad_id"),
         (reduce(or_, unreadable), "bad_value"),
     ]
-    judged = split.withColumns(values).withColumn("status", first_match(problems, OK))
+    checked = split.withColumns(values).withColumn("status", first_match(problems, OK))
     is_ok = F.col("status") == OK
-    return judged.select(*lines.columns, "status", *(F.when(is_ok, F.col(field)).alias(field) for field in FIELDS))
+    return checked.select(*lines.columns, "status", *(F.when(is_ok, F.col(field)).alias(field) for field in FIELDS))
 
 
 def quarantine_table(output: Output) -> StoredTable:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.points import first_match, safe_ratio, settled
 from scorewright.functions.times import DAYS_PER_YEAR
-from scorewright.operators.summaries import group_by_all, in_order, percentile_sketch
+from scorewright.operators.summaries import for_sketching, group_by_all, in_order, percentile_sketch
 from scorewright.plans.evaluation.scores import both_histograms, residual_scores, scored_suppliers
 from scorewright.plans.suppliers.population import approved_suppliers
 from scorewright.plans.suppliers.tenure import AS_OF, with_tenure
@@ -117,9 +117,10 @@ def approx_score_percentiles(
     tables = Tables(spark, input_dir)
     evaluated = evaluate(tables.registry, tables.metrics, as_of=as_of)
     sketches = (
-        evaluated.select("score", F.explode(F.array("segment", F.lit("all"))).alias("segment"))
+        for_sketching(evaluated)
+        .select("score", F.explode(F.array("segment", F.lit("all"))).alias("segment"))
         .groupBy("segment")
-        .agg(F.count("score").alias("suppliers"), F.expr(percentile_sketch(percents).format("score")).alias("at"))
+        .agg(F.count("score").alias("suppliers"), percentile_sketch("score", percents).alias("at"))
     )
     estimates = sketches.select("segment", "suppliers", F.explode("at").alias("pct", "score"))
     return estimates.select("segment", "pct", "suppliers", "score")

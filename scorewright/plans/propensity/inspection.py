@@ -47,12 +47,13 @@ def propensity_holdout_comparison(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Compare the logistic, tree and stacked models on held-out suppliers and on the new ones."""
-    samples = stashed_samples(Tables(spark, input_dir), as_of)
-    side = F.when(F.col("dataset") == TRAIN_NEW, NEW).otherwise(holdout_side("supplier_id"))
-    labelled = dataset(samples, TRAIN_ESTABLISHED, TRAIN_NEW).withColumn("side", side)
-    training = training_set(labelled.where(F.col("side") == TRAIN))
+    labelled = dataset(stashed_samples(Tables(spark, input_dir), as_of), TRAIN_ESTABLISHED, TRAIN_NEW).withColumn(
+        "side", F.when(F.col("dataset") == TRAIN_NEW, NEW).otherwise(holdout_side("supplier_id"))
+    )
+    seen = labelled.where(F.col("side") == TRAIN)
+    training = training_set(seen)
     stack, logistic = run_together(
-        spark, [lambda: StackedModel.fit(training), lambda: fit_baseline(training, Standardizer.fit(samples, FEATURES))]
+        spark, [lambda: StackedModel.fit(training), lambda: fit_baseline(training, Standardizer.fit(seen, FEATURES))]
     )
 
     scored = with_vector(stack.score(labelled, into="p_stacked"), FEATURES)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.times import DAYS_PER_YEAR
-from scorewright.operators.summaries import column_statistics, percentile_sketch
+from scorewright.operators.summaries import column_statistics, for_sketching, percentile_sketch
 from scorewright.plans.suppliers.clicks import click_totals
 from scorewright.plans.suppliers.population import INDICATORS, approved_suppliers
 from scorewright.plans.suppliers.tenure import AS_OF, with_tenure
-from scorewright.runtime import small_frame, stash
+from scorewright.runtime import stash
 from scorewright.sources.outputs import Output
 from scorewright.sources.tables import Tables
 
@@ -68,21 +68,21 @@ def approx_feature_outliers(
 ) -> DataFrame:
     """Each feature's extremes, its usual range by estimated percentiles, and the exact counts outside it."""
     features = stash(build_features(Tables(spark, input_dir), as_of).select(*FEATURES))
-    spans = column_statistics(
-        features, FEATURES, size="count(*)", low="min({0})", high="max({0})", at=percentile_sketch([low_pct, high_pct])
+    estimates = column_statistics(for_sketching(features), FEATURES, at=percentile_sketch("value", [low_pct, high_pct]))
+    usual = {row.column: row.at or {} for row in estimates.collect()}
+    low, high = (
+        F.lit([usual[feature].get(percent) for feature in FEATURES])[F.col("place")].cast("double")
+        for percent in (low_pct, high_pct)
     )
-    spans = spans.where(F.col("size") > 0).collect()
-    tails = [
-        F.array(F.count_if(F.col(span.column) < span.at[low_pct]), F.count_if(F.col(span.column) > span.at[high_pct]))
-        for span in spans
-    ]
-    outside = features.agg(*tails).first() if spans else []
-    return small_frame(
-        spark,
-        [
-            (span.column, span.size, span.low, span.high, span.at[low_pct], span.at[high_pct], *counts)
-            for span, counts in zip(spans, outside, strict=True)
-        ],
-        """feature string, suppliers bigint, min_value double, max_value double, low_bound double,
-        high_bound double, below_count bigint, above_count bigint""",
+    value = F.col("value")
+    spans = column_statistics(
+        features,
+        FEATURES,
+        min_value=F.min(value),
+        max_value=F.max(value),
+        low_bound=low,
+        high_bound=high,
+        below_count=F.count_if(value < low),
+        above_count=F.count_if(value > high),
     )
+    return spans.where(F.col("row_count") > 0).withColumnsRenamed({"column": "feature", "row_count": "suppliers"})

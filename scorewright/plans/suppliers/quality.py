@@ -23,10 +23,10 @@ def supplier_input_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = Tables(spark, input_dir)
     return profile(
         approved_suppliers(tables.registry, tables.metrics).select(*INDICATORS),
-        zeros="count_if({0} = 0)",
-        min_value="double(min({0}))",
-        max_value="double(max({0}))",
-        mean_value="avg({0})",
+        zeros=F.count_if(F.col("value") == 0),
+        min_value=F.min("value"),
+        max_value=F.max("value"),
+        mean_value=F.avg("value"),
     ).withColumnRenamed("column", "indicator")
 
 

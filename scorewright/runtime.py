@@ -44,6 +44,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``, so that their partitions and order survive the loss of any executor."""
     shared_folder(rows.sparkSession)

@@ -9,6 +9,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from scorewright.runtime import new_folder
+from scorewright.sources import folders
 from scorewright.sources.csv_files import csv_writer
 
 _log = logging.getLogger(__name__)
@@ -17,7 +18,8 @@ _log = logging.getLogger(__name__)
 class Output:
     """Named results below one folder; without a folder, below a new one in the shared scratch space.
 
-    Writing a name again replaces that result, so jobs can be rerun. Nothing else in the folder is touched.
+    Writing a name again replaces that result, so jobs can be rerun. Nothing else in the folder is touched:
+    if something that no job wrote already has the name, the write fails.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
@@ -47,9 +49,17 @@ class Output:
 
     def model(self, name: str, stage: MLWritable) -> None:
         """Store a fitted MLlib stage."""
-        _log.info("writing %s", self.path(name))
-        stage.write().overwrite().save(self.path(name))
+        stage.write().overwrite().save(self._claim(name))
 
     def _replace(self, name: str, writer: DataFrameWriter) -> None:
-        _log.info("writing %s", self.path(name))
-        writer.mode("overwrite").save(self.path(name))
+        writer.mode("overwrite").save(self._claim(name))
+
+    def _claim(self, name: str) -> str:
+        """The path for ``name``, once it is certain that anything lying there is an earlier result."""
+        path, claim = self.path(name), self.path(f"_claims/{name}.claim")
+        if not folders.exists(self.spark, claim):
+            if folders.exists(self.spark, path):
+                raise FileExistsError(f"{path} is not the result of an earlier run, so it is not replaced")
+            folders.publish_text(self.spark, claim)
+        _log.info("writing %s", path)
+        return path

@@ -15,7 +15,7 @@ from scorewright.runtime import run_together
 from scorewright.sources.outputs import Output
 from scorewright.sources.stored_table import StoredTable
 from scorewright.sources.tables import Tables
-from scorewright.streaming.feeds import FILES_PER_BATCH, catch_up, open_feed
+from scorewright.streaming.feeds import FILES_PER_BATCH, Feed
 
 
 def stream_credit_scoring(
@@ -45,6 +45,6 @@ def stream_credit_scoring(
         finally:
             parsed.unpersist()
 
-    lines = open_feed(tables, "credit_file_lines", output, landing_dir, files_per_batch)
-    catch_up(parse_lines(lines), output, add_batch)
+    lines = Feed.open(tables, "credit_file_lines", output, landing_dir, files_per_batch)
+    lines.through(parse_lines).catch_up(add_batch)
     return scores.read()

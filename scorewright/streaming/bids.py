@@ -13,7 +13,7 @@ from scorewright.plans.suppliers.tenure import AS_OF
 from scorewright.sources.outputs import Output
 from scorewright.sources.stored_table import StoredTable
 from scorewright.sources.tables import Tables
-from scorewright.streaming.feeds import FILES_PER_BATCH, catch_up, open_feed
+from scorewright.streaming.feeds import FILES_PER_BATCH, Feed
 
 SEMESTER_START = date(2019, 7, 1)
 
@@ -53,7 +53,7 @@ def stream_tender_counters(
     def add_batch(bids: DataFrame, batch: str) -> None:
         counters.upsert(count_bids(bids, semester_start, as_of), batch)
 
-    catch_up(open_feed(tables, "bid_tenders", output, landing_dir, files_per_batch), output, add_batch)
+    Feed.open(tables, "bid_tenders", output, landing_dir, files_per_batch).catch_up(add_batch)
     return counters.read()
 
 

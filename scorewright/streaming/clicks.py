@@ -11,7 +11,7 @@ from scorewright.runtime import stash
 from scorewright.sources.outputs import Output
 from scorewright.sources.stored_table import StoredTable
 from scorewright.sources.tables import Tables
-from scorewright.streaming.feeds import FILES_PER_BATCH, catch_up, open_feed
+from scorewright.streaming.feeds import FILES_PER_BATCH, Feed
 
 _COUNT_SCHEMA = "supplier_id bigint, operator_type int, operate_num bigint, last_click_at timestamp_ntz"
 _DAILY_SCHEMA = "click_day date, operator_type int, click_count bigint, anonymous_count bigint, account_count bigint"
@@ -35,7 +35,7 @@ def stream_click_counts(
     def add_batch(clicks: DataFrame, batch: str) -> None:
         counts.upsert(clicks_by_type(clicks, accounts), batch)
 
-    catch_up(open_feed(tables, "operator_log", output, landing_dir, files_per_batch), output, add_batch)
+    Feed.open(tables, "operator_log", output, landing_dir, files_per_batch).catch_up(add_batch)
     return counts.read()
 
 
@@ -56,8 +56,8 @@ def stream_daily_clicks(
             increments.write.format("noop").mode("append").save()
         daily.upsert(_add_up_days(increments), batch)
 
-    clicks = open_feed(tables, "operator_log", output, landing_dir, files_per_batch)
-    catch_up(_daily_increments(clicks), output, add_batch)
+    clicks = Feed.open(tables, "operator_log", output, landing_dir, files_per_batch)
+    clicks.through(_daily_increments).catch_up(add_batch)
     return daily.read()
 
 

@@ -10,7 +10,7 @@ from scorewright.runtime import stash
 from scorewright.sources.outputs import Output
 from scorewright.sources.stored_table import StoredTable
 from scorewright.sources.tables import Tables
-from scorewright.streaming.feeds import FILES_PER_BATCH, catch_up, open_feed
+from scorewright.streaming.feeds import FILES_PER_BATCH, Feed
 
 _SCHEMA = "campaign int, name string, opened_at timestamp_ntz, reports bigint, credited_campaign int, fresh boolean"
 
@@ -45,7 +45,7 @@ def stream_conversion_attribution(
     def add_batch(conversions: DataFrame, batch: str) -> None:
         attributions.upsert(attribute_purchases(conversions, listings), batch)
 
-    catch_up(open_feed(tables, "campaign_conversions", output, landing_dir, files_per_batch), output, add_batch)
+    Feed.open(tables, "campaign_conversions", output, landing_dir, files_per_batch).catch_up(add_batch)
     return attributions.read()
 
 

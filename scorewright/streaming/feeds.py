@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -26,36 +27,47 @@ _STATE_ON_DISK = {
 }
 
 
-def open_feed(
-    tables: Tables, table: str, output: Output, landing_dir: str | None, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The rows of ``table`` as a stream: those arriving in ``landing_dir``, or else those already stored."""
-    if landing_dir is None:
-        landing_dir, files = _backfill_folder(tables, table, output)
-        files_per_batch = min(files_per_batch, max(1, math.ceil(files / BACKFILL_BATCHES)))
-    reader = tables.spark.readStream.schema(SCHEMAS[table])
-    # By default Spark passes over files more than a week older than the newest one it has seen.
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(landing_dir)
+@dataclass(frozen=True)
+class Feed:
+    """A stream of rows. A job's backfill and its arrivals are separate feeds, each with its own progress."""
 
+    name: str
+    rows: DataFrame
+    output: Output
 
-def catch_up(stream: DataFrame, output: Output, apply_batch: Callable[[DataFrame, str], None]) -> None:
-    """Process everything that has arrived and then stop.
+    @classmethod
+    def open(cls, tables: Tables, table: str, output: Output, landing_dir: str | None, files_per_batch: int) -> Feed:
+        """The rows of ``table`` that arrive in ``landing_dir``, or else those already stored."""
+        name = "arrivals" if landing_dir else "backfill"
+        if not landing_dir:
+            landing_dir, files = _backfill_folder(tables, table, output)
+            files_per_batch = min(files_per_batch, max(1, math.ceil(files / BACKFILL_BATCHES)))
+        # By default Spark passes over files more than a week older than the newest one it has seen.
+        reader = tables.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return cls(name, reader.schema(SCHEMAS[table]).parquet(landing_dir), output)
 
-    ``apply_batch`` gets the rows and a name for the batch. After a crash Spark offers the last batch again
-    under the same name, which a stored table recognises.
-    """
-    writer = (
-        stream.writeStream.foreachBatch(lambda rows, batch_id: apply_batch(rows, f"batch-{batch_id}"))
-        .outputMode("update")
-        .option("checkpointLocation", output.path("stream_checkpoint"))
-        .trigger(availableNow=True)
-    )
-    with session_defaults(output.spark, _STATE_ON_DISK):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    def through(self, step: Callable[[DataFrame], DataFrame]) -> Feed:
+        """The same feed after a streaming transformation."""
+        return replace(self, rows=step(self.rows))
+
+    def catch_up(self, apply_batch: Callable[[DataFrame, str], None]) -> None:
+        """Process everything that has arrived and then stop.
+
+        ``apply_batch`` gets the rows and a name for the batch. After a crash Spark offers the last batch
+        again under the same name, which a stored table recognises.
+        """
+        writer = (
+            self.rows.writeStream.foreachBatch(lambda rows, number: apply_batch(rows, f"{self.name}-{number}"))
+            .outputMode("update")
+            .option("checkpointLocation", self.output.path(f"progress/{self.name}"))
+            .trigger(availableNow=True)
+        )
+        with session_defaults(self.output.spark, _STATE_ON_DISK):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def _backfill_folder(tables: Tables, table: str, output: Output) -> tuple[str, int]:

@@ -21,7 +21,7 @@ from scorewright.plans.propensity import inspection, lead_jobs, scoring, tuning
 from scorewright.plans.suppliers.features import FEATURES
 from tests.brute_force import logistic_chance, logistic_optimum, roc_auc
 from tests.odd_tables import odd_tables
-from tests.support import assert_rows, csv_rows, sql_frame, tuples, write_tables
+from tests.support import ALL_SCHEMAS, assert_rows, csv_rows, read_rows, sql_frame, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -173,6 +173,20 @@ def test_all_three_models_rank_unseen_suppliers_well(spark, sample_dir, tmp_path
         assert 0.8 < report[model, "test"] == pytest.approx(roc_auc(held_out.label, held_out[model]))
 
 
+def test_labels_outside_the_training_side_influence_no_prediction(spark, small_dir, tmp_path):
+    before = inspection.propensity_holdout_comparison(spark, small_dir)
+    tables = {table: read_rows(small_dir, table) for table in ALL_SCHEMAS}
+    trained_on = {supplier_id for (supplier_id,) in tuples(before.where("side = 'train'").select("supplier_id"))}
+    kept = {supplier["name"] for supplier in tables["supplier_registry"] if supplier["id"] in trained_on}
+    for line in tables["name_lists"]:
+        if line["name"] not in kept:
+            line["list_name"] = {"paid": "refused", "refused": "paid"}.get(line["list_name"], line["list_name"])
+
+    after = inspection.propensity_holdout_comparison(spark, write_tables(tmp_path, **tables))
+    assert tuples(after.select("supplier_id", "label")) != tuples(before.select("supplier_id", "label"))
+    assert_rows(after.drop("label"), tuples(before.drop("label")))
+
+
 def test_a_stored_model_scores_alike_without_any_labels(spark, odd_dir, tmp_path):
     scores = scoring.saved_model_rescoring(spark, odd_dir, str(tmp_path / "trained"))
     assert scores.where(F.abs(F.col("probability") - F.col("reloaded_probability")) < 1e-12).count() == scores.count()

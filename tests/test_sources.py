@@ -52,6 +52,13 @@ def test_a_rerun_replaces_a_result_and_leaves_its_neighbours(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_what_no_job_wrote_is_never_replaced(spark, tmp_path):
+    (tmp_path / "sums").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        Output(spark, str(tmp_path)).table("sums", spark.range(1))
+    assert (tmp_path / "sums").read_text() == "keep me"
+
+
 def test_an_unreadable_table_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         Tables(spark, str(tmp_path)).read("user_accounts")

@@ -47,7 +47,7 @@ def run_with_a_crash(spark, odd_dir, tmp_path, monkeypatch):
 
         def store_then_crash(stored: StoredTable, changes, batch: str, upsert=StoredTable.upsert) -> None:
             upsert(stored, changes, batch)
-            if batch == "batch-1":
+            if batch == "arrivals-1":
                 raise OSError("stopped")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
@@ -79,6 +79,15 @@ def test_every_applicant_line_is_scored_or_quarantined_once(spark, odd_dir, tmp_
     assert_rows(quarantined.select("line_id", "status"), list(bad.status.items()))
 
 
+def test_arrivals_continue_where_a_backfill_ends(spark, odd_dir, tmp_path):
+    bids, archive, out = read_rows(odd_dir, "bid_tenders"), str(tmp_path / "in"), str(tmp_path / "out")
+    write_rows(tmp_path / "in/bid_tenders.parquet", "bid_tenders", bids[:500])
+    write_rows(tmp_path / "landing/new.parquet", "bid_tenders", bids[500:])
+    stream_tender_counters(spark, archive, out)
+    counters = stream_tender_counters(spark, archive, out, landing_dir=str(tmp_path / "landing"))
+    assert_matches_sql(counters, statement("stream_tender_counters"), odd_dir)
+
+
 @pytest.mark.parametrize("files", [1, 7])
 def test_a_backfill_runs_in_several_batches_and_only_once(spark, odd_dir, tmp_path, files):
     bids = read_rows(odd_dir, "bid_tenders")
@@ -87,4 +96,4 @@ def test_a_backfill_runs_in_several_batches_and_only_once(spark, odd_dir, tmp_pa
     for _ in range(2):
         counters = stream_tender_counters(spark, str(tmp_path / "in"), str(tmp_path / "out"))
         assert_matches_sql(counters, statement("stream_tender_counters"), odd_dir)
-        assert len(list(Path(tmp_path, "out/stream_checkpoint/commits").glob("[0-9]"))) == 3
+        assert len(list(Path(tmp_path, "out/progress/backfill/commits").glob("[0-9]"))) == 3
