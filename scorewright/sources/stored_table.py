@@ -49,7 +49,7 @@ class StoredTable:
     are only appended. Every ``compact_after`` upserts the folded rows become the new snapshot.
 
     Each write goes to a new folder and counts once it is entered in ``commits/``. Nothing is changed
-    in place or deleted; folders older than the last snapshot can be left to a retention policy.
+    in place or deleted; :meth:`superseded` names the folders that housekeeping may remove.
     """
 
     def __init__(
@@ -78,7 +78,7 @@ class StoredTable:
         if not live:
             return small_frame(self._spark, [], self._schema)
         reader = self._spark.read.schema(f"{self._schema}, {_VERSION} bigint").option("recursiveFileLookup", True)
-        versions = reader.parquet(*(f"{self._path}/data/{commit.name}" for commit in live))
+        versions = reader.parquet(*map(self._folder, live))
         if self._merge and live[-1].kind == _CHANGES:
             versions = self._merge(versions)
         return versions.select(*self._columns)
@@ -105,6 +105,13 @@ class StoredTable:
         if self._commits and self._commits[-1].kind == _CHANGES:
             self.replace(self.read())
 
+    def superseded(self) -> list[str]:
+        """The data folders that a later snapshot has made unnecessary."""
+        return [self._folder(commit) for commit in self._commits[: -len(self._live_commits())]]
+
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self._path}/data/{commit.name}"
+
     def _live_commits(self) -> list[_Commit]:
         snapshots = [place for place, commit in enumerate(self._commits) if commit.kind == _SNAPSHOT]
         return self._commits[max(snapshots, default=0) :]
@@ -113,6 +120,6 @@ class StoredTable:
         version = int(self._commits[-1].version) + 1 if self._commits else 1
         commit = _Commit(f"{version:010d}", kind, uuid.uuid4().hex[:12], batch)
         versioned = rows.select(*self._columns, *partition_by, F.lit(version).cast("bigint").alias(_VERSION))
-        versioned.write.parquet(f"{self._path}/data/{commit.name}", partitionBy=list(partition_by) or None)
+        versioned.write.parquet(self._folder(commit), partitionBy=list(partition_by) or None)
         folders.publish_text(self._spark, f"{self._path}/commits/{commit.name}")
         self._commits.append(commit)

@@ -41,7 +41,7 @@ class Tables:
     """The tables of one input folder, each a file or folder called ``<table>.parquet``, or else ``<table>.csv``.
 
     Parquet reads a declared column that the files lack as null. ``strict`` looks at one footer per
-    table and fails instead; the jobs that publish results ask for it.
+    table and fails instead; the jobs whose results others build on ask for it.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, strict: bool = False) -> None:

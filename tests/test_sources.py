@@ -106,6 +106,8 @@ def test_a_named_batch_counts_once_across_compactions_and_restarts(spark, tmp_pa
     table.compact()
     assert tuples(table.read()) == [("a", 4)]
     assert "Exchange" not in plan_of(table.read())
+    (needed,) = set(map(str, (tmp_path / "data").iterdir())) - set(table.superseded())
+    assert tuples(spark.read.parquet(needed).select("key", "amount")) == [("a", 4)]
 
 
 def test_rows_written_but_not_committed_are_never_read(spark, tmp_path, monkeypatch):
