@@ -27,6 +27,7 @@ def with_rank(
     rows: DataFrame, order: Order, group: Sequence[str] = (), rank: str = "rank", size: str | None = None
 ) -> DataFrame:
     """Number every group's rows from 1. ``size`` names an optional column for the group's row count."""
+    # Places are consecutive within a slice, so one shift per piece turns them into ranks without a second shuffle.
     placed = pin(_sliced(rows, order, group).withColumn(_PLACE, F.monotonically_increasing_id()))
     pieces = placed.groupBy(*group, _SLICE).agg(F.count("*").alias("_rows"), F.min(_PLACE).alias("_first"))
     shifts = pieces.select(

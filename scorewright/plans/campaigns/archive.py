@@ -46,6 +46,7 @@ class LeadHistory:
 
     def merge(self, leads: DataFrame) -> None:
         """Upsert, one by one, the campaigns in ``leads`` that the history does not hold yet."""
+        # Campaigns follow the calendar, a few per month, so their number does not grow with the lists.
         campaigns = [campaign for (campaign,) in leads.select("campaign").distinct().collect()]
         missing = sorted(campaign for campaign in campaigns if not self._table.holds(f"campaign-{campaign}"))
         if missing:

@@ -95,7 +95,11 @@ def fresh_conversions(spark: SparkSession, input_dir: str, as_of: date = AS_OF)
 
 
 def lagged_campaign_hits(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Follow every list through its own and all later campaigns, to see how long after a listing suppliers buy."""
+    """Follow every list through its own and all later campaigns, to see how long after a listing suppliers buy.
+
+    Names with the same campaigns and cohort are counted together first, so campaigns are paired once per
+    such pattern and not once per name.
+    """
     tables = Tables(spark, input_dir)
     known = name_histories(tables).join(known_suppliers(tables, as_of), "name")
     patterns = pin(known.groupBy("listed", "bought", "cohort").agg(F.count("*").alias("names")))

@@ -11,6 +11,6 @@ SELECT campaign,
 FROM (
     SELECT c.campaign, p.campaign - c.campaign AS later, p.* EXCLUDE (campaign)
     FROM (SELECT campaign FROM campaign_leads UNION SELECT campaign FROM campaign_conversions) c
-    LEFT JOIN {purchases} p ON p.campaign BETWEEN c.campaign AND c.campaign + 1
+    LEFT JOIN {purchases} p ON p.campaign BETWEEN c.campaign AND c.campaign::BIGINT + 1
 )
 GROUP BY campaign

@@ -49,12 +49,12 @@ def _audit_registry(tables: Tables) -> DataFrame:
 
 def _audit_metrics(tables: Tables) -> DataFrame:
     owners = tables.metrics.select("supplier_id", F.lit(1).alias("count"))
-    return _tally(_with_standing(owners, tables), orphan_metrics=F.col("approved").isNull())
+    return _tally(_with_owner_approval(owners, tables), orphan_metrics=F.col("approved").isNull())
 
 
 def _audit_accounts(tables: Tables) -> DataFrame:
     owners = tables.accounts.groupBy(F.col("company_id").alias("supplier_id")).count()
-    return _tally(_with_standing(owners, tables), orphan_account=F.col("approved").isNull())
+    return _tally(_with_owner_approval(owners, tables), orphan_account=F.col("approved").isNull())
 
 
 def _audit_clicks(tables: Tables) -> DataFrame:
@@ -66,14 +66,14 @@ def _audit_clicks(tables: Tables) -> DataFrame:
         .agg(F.sum("count").alias("count"))
     )
     return _tally(
-        _with_standing(per_supplier, tables),
+        _with_owner_approval(per_supplier, tables),
         orphan_click=F.col("no_account"),
         bad_click_type=~F.col("known_type"),
         unapproved_click=~F.col("approved"),
     )
 
 
-def _with_standing(rows: DataFrame, tables: Tables) -> DataFrame:
+def _with_owner_approval(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add ``approved``, which is null for a ``supplier_id`` that is not registered."""
     approval = with_approval(tables.registry, tables.metrics).select("supplier_id", "approved")
     return rows.join(approval, "supplier_id", "left")
