@@ -20,20 +20,28 @@ _LEAST_SAMPLED = 10
 _SALTS_PER_TASK = 4
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    row_id: str,
+    how: str = "left",
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per key.
 
     A table under the session's broadcast limit is joined in place. Beyond it, the rows of each key that
     would overload a task are salted over all tasks, and only those keys' table rows are copied. Adaptive
     skew handling cannot do this job, as it skips joins in which one side comes straight from an aggregation.
+    A caller that joins such rows repeatedly passes their :func:`hot_keys` as ``hot`` and saves a scan each time.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
-    hot = [] if _fits_broadcast(table) else _hot_key_hashes(rows, on, tasks)
+    if hot is None:
+        hot = [] if _fits_broadcast(table) else hot_keys(rows, on)
     if not hot:
         return rows.join(table, list(on), how)
     # Equal keys hash alike only if they have the same type on both sides.
-    key_hash = F.xxhash64(*(F.col(column).try_cast(rows.schema[column].dataType) for column in on))
-    salts = F.when(key_hash.isin(hot), tasks * _SALTS_PER_TASK).otherwise(1)
+    key_hash = F.xxhash64(*(F.col(column).try_cast(dict(rows.dtypes)[column]) for column in on))
+    salts = F.when(key_hash.isin(*hot), shuffle_tasks(rows.sparkSession) * _SALTS_PER_TASK).otherwise(1)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(row_id), salts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
@@ -63,11 +71,12 @@ def broadcast_if_few(table: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str], tasks: int) -> list[int]:
-    """The keys, null included, that hold more than one task's share of a sample.
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the keys, null included, that hold more than one task's share of a sample.
 
     The sample only decides how the work is spread; every row takes part in the join either way.
     """
+    tasks = shuffle_tasks(rows.sparkSession)
     hashes = rows.select(F.xxhash64(*on).alias("key")).sample(_SAMPLE_SHARE, seed=0)
     counts = dict(hashes.rollup("key").count().orderBy(F.desc("count")).head(tasks + 1))
     fair_share = max(counts.pop(None, 0) / tasks, _LEAST_SAMPLED)

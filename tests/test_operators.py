@@ -74,6 +74,14 @@ def test_a_shuffled_lookup_spreads_a_hot_key(spark, as_on_a_cluster):
     assert largest_partition_share(joins.lookup(hot, table, ["key"], "id", "inner")) < 0.25
 
 
+def test_hot_keys_found_once_serve_a_lookup_on_a_struct(spark, rows, as_on_a_cluster):
+    keyed = rows.select("id", F.struct("key", F.lit(1).alias("one")).alias("cell"))
+    table = small_frame(spark, [({"key": None, "one": 1}, 7)], "cell struct<key: string, one: int>, worth int")
+    joined = joins.lookup(keyed, table, ["cell"], "id", "inner", hot=joins.hot_keys(keyed, ["cell"]))
+    assert "_salt" in plan_of(joined)
+    assert_rows(joined.select("id", "worth"), [(row[0], 7) for row in ROWS if row[1] is None])
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, as_on_a_cluster):
     many, few = spark.range(1000), spark.range(10)
     assert "BroadcastHashJoin" in plan_of(many.join(joins.broadcast_if_few(few, limit=10), "id"))
