@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # RFC 4180 quoting, and no trimming: padding is part of a name.
 _DIALECT = {
@@ -15,6 +15,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _LINE_END = "\n"
+_READING = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False, **_DIALECT}
+
+# The reader options for UTF-8 CSV from another tool: any line ending, and NA or nothing for a missing value.
+EXPORTED_CSV = {"nullValue": "NA", **_READING}
 
 # Spark reads "" as null unless null has a spelling of its own. A Unicode non-character is never
 # written, which leaves a bare empty field to mean null and a quoted one to mean empty text.
@@ -33,16 +37,9 @@ def csv_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWr
 def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool = True) -> DataFrame:
     """Read a folder made by :func:`csv_writer`. A wrong header or a malformed record is an error."""
     null_spelling = _UNUSED_NULL_SPELLING if keep_empty_text else ""
-    return _reader(spark).csv(path, schema, lineSep=_LINE_END, nullValue=null_spelling)
+    return spark.read.options(**_READING).csv(path, schema, lineSep=_LINE_END, nullValue=null_spelling)
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
-    """Read UTF-8 CSV from another tool, with any line ending and with ``NA`` or nothing for a missing value.
-
-    Without a schema, every column of the header is read as text.
-    """
-    return _reader(spark).csv(path, schema, nullValue="NA")
-
-
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(multiLine=True, mode="FAILFAST", enforceSchema=False, **_DIALECT)
+    """Read CSV from another tool. Without a schema, every column of the header is read as text."""
+    return spark.read.options(**EXPORTED_CSV).csv(path, schema)

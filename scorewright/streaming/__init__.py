@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current as new rows arrive.
 
-Each job reads the Parquet files that appear in ``landing_dir``, catches up and returns its table; run it
-again on the same ``output_dir`` to take in what has arrived since, also after a crash. Without a landing
-folder it backfills from the input table. There are no watermarks, as no row may be dropped for being late.
+Each job reads the files of its input table and the Parquet files that appear in ``landing_dir``, catches up and
+returns its table. Run it again on the same ``output_dir`` to take in the files that either place has gained since,
+also after a crash. There are no watermarks, as no row may be dropped for being late.
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.operators.joins import lookup
+from scorewright.operators.joins import broadcast_if_few, lookup
 from scorewright.plans.suppliers.clicks import add_up_clicks, clicks_by_type, has_known_type
 from scorewright.runtime import stash
 from scorewright.sources.outputs import Output
@@ -33,7 +33,8 @@ def stream_click_counts(
     accounts = stash(lookup(tables.accounts, registered, ["company_id"], "id", "left_semi"))
 
     def add_batch(clicks: DataFrame, batch: str) -> None:
-        counts.upsert(clicks_by_type(clicks, accounts), batch)
+        active = broadcast_if_few(clicks.select(F.col("user_id").alias("id")).distinct())
+        counts.upsert(clicks_by_type(clicks, accounts.join(active, "id", "left_semi")), batch)
 
     Feed.open(tables, "operator_log", output, landing_dir, files_per_batch).catch_up(add_batch)
     return counts.read()

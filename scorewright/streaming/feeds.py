@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-import uuid
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -11,11 +10,11 @@ from pyspark.sql import DataFrame
 
 from scorewright.runtime import session_defaults
 from scorewright.sources import folders
+from scorewright.sources.csv_files import EXPORTED_CSV
 from scorewright.sources.outputs import Output
 from scorewright.sources.tables import SCHEMAS, Tables
 
 FILES_PER_BATCH = 1000
-BACKFILL_BATCHES = 3
 
 # State without a watermark only grows, so it belongs on disk rather than on the executors' heap.
 _STATE_ON_DISK = {
@@ -29,22 +28,32 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream of rows. A job's backfill and its arrivals are separate feeds, each with its own progress."""
+    """A table's stored rows and its arrivals as one stream, with one record of progress and one state."""
 
-    name: str
     rows: DataFrame
     output: Output
 
     @classmethod
     def open(cls, tables: Tables, table: str, output: Output, landing_dir: str | None, files_per_batch: int) -> Feed:
-        """The rows of ``table`` that arrive in ``landing_dir``, or else those already stored."""
-        name = "arrivals" if landing_dir else "backfill"
-        if not landing_dir:
-            landing_dir, files = _backfill_folder(tables, table, output)
-            files_per_batch = min(files_per_batch, max(1, math.ceil(files / BACKFILL_BATCHES)))
-        # By default Spark passes over files more than a week older than the newest one it has seen.
-        reader = tables.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        return cls(name, reader.schema(SCHEMAS[table]).parquet(landing_dir), output)
+        """The files of ``table`` and of ``landing_dir`` that earlier runs on ``output`` have not taken in.
+
+        A file is known by its path, so new rows must come in new files. The landing folder defaults to ``landing``
+        in the output folder and need not exist yet.
+        """
+        spark, is_csv = tables.spark, tables.is_csv(table)
+        stored_as = "csv" if is_csv else "parquet"
+        if not folders.exists(spark, tables.path(table, stored_as)):
+            raise FileNotFoundError(tables.path(table))
+        if {"backfill", "arrivals"} & set(folders.entries(spark, output.path("progress"))):
+            raise ValueError(f"{output.folder} tracks stored rows and arrivals apart; start a new output folder")
+
+        def files(path: str, kind: str, options: dict) -> DataFrame:
+            # By default Spark passes over files more than a week older than the newest one it has seen.
+            reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **options)
+            return reader.load(_as_pattern(path), kind, SCHEMAS[table])
+
+        stored = files(tables.path(table, stored_as), stored_as, EXPORTED_CSV if is_csv else {})
+        return cls(stored.union(files(landing_dir or output.path("landing"), "parquet", {})), output)
 
     def through(self, step: Callable[[DataFrame], DataFrame]) -> Feed:
         """The same feed after a streaming transformation."""
@@ -57,9 +66,9 @@ class Feed:
         again under the same name, which a stored table recognises.
         """
         writer = (
-            self.rows.writeStream.foreachBatch(lambda rows, number: apply_batch(rows, f"{self.name}-{number}"))
+            self.rows.writeStream.foreachBatch(lambda rows, number: apply_batch(rows, f"batch-{number}"))
             .outputMode("update")
-            .option("checkpointLocation", self.output.path(f"progress/{self.name}"))
+            .option("checkpointLocation", self.output.path("progress"))
             .trigger(availableNow=True)
         )
         with session_defaults(self.output.spark, _STATE_ON_DISK):
@@ -70,17 +79,6 @@ class Feed:
             query.stop()
 
 
-def _backfill_folder(tables: Tables, table: str, output: Output) -> tuple[str, int]:
-    """A folder that holds ``table`` in enough Parquet files for several batches, and their number.
-
-    A batch is made of whole files, so a table in very few of them is split up, once per output folder.
-    """
-    spark, stored, receipt = tables.spark, tables.read(table), output.path("backfill.txt")
-    if not tables.is_csv(table) and (files := len(stored.inputFiles())) >= BACKFILL_BATCHES:
-        return tables.path(table), files
-    if not folders.exists(spark, receipt):
-        name, rows_per_file = f"backfill-{uuid.uuid4().hex}", math.ceil(stored.count() / BACKFILL_BATCHES)
-        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(output.path(name))
-        folders.publish_text(spark, receipt, name)
-    folder = output.path(folders.read_text(spark, receipt))
-    return folder, len(folders.entries(spark, folder))
+def _as_pattern(path: str) -> str:
+    """A pattern that matches just ``path``. A stream accepts a single file only in that form."""
+    return re.sub(r"([^/]+)/*$", r"{\1}", path)

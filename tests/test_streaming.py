@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import random
-from pathlib import Path
+from datetime import datetime
 
 import pandas as pd
 import pytest
@@ -20,7 +20,8 @@ from scorewright.streaming.bids import stream_tender_counters
 from scorewright.streaming.clicks import stream_click_counts, stream_daily_clicks
 from scorewright.streaming.conversions import stream_conversion_attribution
 from tests.brute_force import PlainScorecard, parse_applicant
-from tests.support import assert_matches_sql, assert_rows, read_rows, sql_frame, write_rows
+from tests.odd_tables import odd_tables
+from tests.support import assert_matches_sql, assert_rows, read_rows, sql_frame, write_rows, write_tables
 
 SOURCES = {
     stream_click_counts: "operator_log",
@@ -40,6 +41,7 @@ def run_with_a_crash(spark, odd_dir, tmp_path, monkeypatch):
 
     def run(job, table: str):
         rows, landing = read_rows(odd_dir, table), tmp_path / "landing"
+        still = write_tables(tmp_path / "in", **odd_tables() | {table: []})
         random.Random(6).shuffle(rows)
         options = {"output_dir": str(tmp_path / "out"), "landing_dir": str(landing), "files_per_batch": 1}
         for part in (0, 1):
@@ -47,16 +49,16 @@ def run_with_a_crash(spark, odd_dir, tmp_path, monkeypatch):
 
         def store_then_crash(stored: StoredTable, changes, batch: str, upsert=StoredTable.upsert) -> None:
             upsert(stored, changes, batch)
-            if batch == "arrivals-1":
+            if batch == "batch-1":
                 raise OSError("stopped")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
             patch.setattr(StoredTable, "upsert", store_then_crash)
-            job(spark, odd_dir, **options)
+            job(spark, still, **options)
 
         write_rows(landing / "2.parquet", table, rows[2::3])
         os.utime(landing / "2.parquet", (1, 1))
-        return job(spark, odd_dir, **options)
+        return job(spark, still, **options)
 
     return run
 
@@ -88,12 +90,37 @@ def test_arrivals_continue_where_a_backfill_ends(spark, odd_dir, tmp_path):
     assert_matches_sql(counters, statement("stream_tender_counters"), odd_dir)
 
 
-@pytest.mark.parametrize("files", [1, 7])
-def test_a_backfill_runs_in_several_batches_and_only_once(spark, odd_dir, tmp_path, files):
+def test_a_backfill_runs_in_several_batches_and_only_once(spark, odd_dir, tmp_path):
     bids = read_rows(odd_dir, "bid_tenders")
-    for part in range(files):
-        write_rows(tmp_path / f"in/bid_tenders.parquet/{part}.parquet", "bid_tenders", bids[part::files])
+    for part in range(7):
+        write_rows(tmp_path / f"in/bid_tenders.parquet/{part}.parquet", "bid_tenders", bids[part::7])
     for _ in range(2):
-        counters = stream_tender_counters(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        counters = stream_tender_counters(spark, str(tmp_path / "in"), str(tmp_path / "out"), files_per_batch=3)
         assert_matches_sql(counters, statement("stream_tender_counters"), odd_dir)
-        assert len(list(Path(tmp_path, "out/progress/backfill/commits").glob("[0-9]"))) == 3
+        assert len(list((tmp_path / "out/progress/commits").glob("[0-9]"))) == 3
+
+
+def test_a_table_that_grows_between_runs_gives_the_batch_result_each_time(spark, odd_dir, tmp_path):
+    bids, so_far = read_rows(odd_dir, "bid_tenders"), []
+    for part in range(3):
+        write_rows(tmp_path / f"in/bid_tenders.parquet/{part}.parquet", "bid_tenders", bids[part::3])
+        so_far += bids[part::3]
+        counters = stream_tender_counters(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        whole = write_tables(tmp_path / f"whole-{part}", bid_tenders=so_far)
+        assert_matches_sql(counters, statement("stream_tender_counters"), whole)
+
+
+def test_a_click_and_an_account_in_both_backfill_and_arrivals_count_once(spark, tmp_path):
+    click = {"log_id": 1, "user_id": 5, "operator_type": 2, "operate_time": datetime(2019, 7, 1, 9)}
+    write_rows(tmp_path / "in/operator_log.parquet", "operator_log", [click])
+    write_rows(tmp_path / "landing/new.parquet", "operator_log", [click, click | {"log_id": 2}])
+    for landing, clicks in [(None, 1), (str(tmp_path / "landing"), 2), (None, 2)]:
+        daily = stream_daily_clicks(spark, str(tmp_path / "in"), str(tmp_path / "out"), landing)
+        assert_rows(daily, [(click["operate_time"].date(), 2, clicks, 0, 1)])
+
+
+def test_a_csv_table_is_streamed_and_a_missing_one_is_an_error(spark, tmp_path):
+    (tmp_path / "bid_tenders.csv").write_text("tender_id,supplier_id,tendertime,iswin\n1,7,NA,1\n2,7,,0\n")
+    assert_rows(stream_tender_counters(spark, str(tmp_path)), [(7, 2, 1, 0, None)])
+    with pytest.raises(FileNotFoundError, match="operator_log"):
+        stream_daily_clicks(spark, str(tmp_path))
