@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.operators.dedupe import last_per_key
-from scorewright.operators.joins import keep_listed
-from scorewright.runtime import run_together
+from scorewright.operators.joins import broadcast_if_few, lookup
+from scorewright.runtime import run_together, stash
 from scorewright.sources.outputs import Output
 from scorewright.sources.stored_table import StoredTable, newest_per
 from scorewright.sources.tables import SCHEMAS, Tables
@@ -45,7 +45,7 @@ class IntentLabels:
 
     def __init__(self, output: Output) -> None:
         spark = output.spark
-        self._calls = StoredTable(spark, output.path("valid_calls"), _CALL_SCHEMA)
+        self.calls = StoredTable(spark, output.path("valid_calls"), _CALL_SCHEMA)
         self.labels = StoredTable(spark, output.path("labels"), f"{_CALL_SCHEMA}, calls bigint", newest_per("name"))
         self.invalid = StoredTable(spark, output.path("invalid_calls"), SCHEMAS["call_outcomes"], newest_per("call_id"))
 
@@ -55,8 +55,12 @@ class IntentLabels:
         run_together(batch.sparkSession, [relabel, partial(self.invalid.upsert, batch.where(~is_valid_call()))])
 
     def _relabel(self, valid: DataFrame) -> None:
-        self._calls.upsert(valid.select(*_CALL_COLUMNS).distinct().join(self._calls.read(), "call_id", "left_anti"))
-        self.labels.upsert(latest_intents(keep_listed(self._calls.read(), valid, ["name"], "call_id")))
+        """One pass cuts the history to the batch's names; everything after it costs as much as those names."""
+        arrived = valid.select(*_CALL_COLUMNS)
+        names = broadcast_if_few(arrived.select("name").distinct())
+        earlier = stash(lookup(self.calls.read(), names, ["name"], "call_id", "left_semi"))
+        self.calls.upsert(arrived.distinct().join(earlier, "call_id", "left_anti"))
+        self.labels.upsert(latest_intents(earlier.unionByName(arrived)))
 
 
 def call_outcome_upsert(

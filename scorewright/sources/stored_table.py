@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from scorewright.sources import folders
 Merge = Callable[[DataFrame], DataFrame]
 
 _VERSION = "stored_version"
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT, _CHANGES, _FOLD = "snapshot", "changes", "fold"
 
 
 def newest_per(*key: str) -> Merge:
@@ -40,13 +41,20 @@ class _Commit(NamedTuple):
     def name(self) -> str:
         return "+".join(self)
 
+    @property
+    def upserts(self) -> int:
+        """How many upserts' rows the folder holds; 0 for a snapshot."""
+        return int(self.kind.removeprefix(_FOLD)) if self.kind.startswith(_FOLD) else int(self.kind == _CHANGES)
+
 
 class StoredTable:
     """A table for a single writer, kept as a snapshot and the changes written since.
 
     An upsert writes only its own rows, so it costs as much as the batch and not as the table.
-    ``merge`` folds the stored versions of a key into one row when the table is read; without it rows
-    are only appended. Every ``compact_after`` upserts the folded rows become the new snapshot.
+    ``merge`` folds the stored versions of a key into one row when the table is read, and every
+    ``compact_after`` upserts the folded rows become the new snapshot. Without it rows are only appended, and
+    each ``compact_after`` folders of equally many upserts become one. Both the folders to read and the
+    rewrites of a row then grow only with the logarithm of the number of upserts.
 
     Each write goes to a new folder and counts once it is entered in ``commits/``. Nothing is changed
     in place or deleted; :meth:`superseded` names the folders that housekeeping may remove.
@@ -77,8 +85,7 @@ class StoredTable:
         live = self._live_commits()
         if not live:
             return small_frame(self._spark, [], self._schema)
-        reader = self._spark.read.schema(f"{self._schema}, {_VERSION} bigint").option("recursiveFileLookup", True)
-        versions = reader.parquet(*map(self._folder, live))
+        versions = self._versions(live)
         if self._merge and live[-1].kind == _CHANGES:
             versions = self._merge(versions)
         return versions.select(*self._columns)
@@ -92,6 +99,8 @@ class StoredTable:
         self._write(rows, _CHANGES, batch)
         if self._merge and len(self._live_commits()) > self._compact_after:
             self.compact()
+        elif not self._merge:
+            self._fold_appends()
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows``, which may derive from this table, its whole content.
@@ -102,19 +111,37 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold the pending changes into a snapshot, which is read without a shuffle."""
-        if self._commits and self._commits[-1].kind == _CHANGES:
+        if self._commits and self._commits[-1].kind != _SNAPSHOT:
             self.replace(self.read())
 
     def superseded(self) -> list[str]:
-        """The data folders that a later snapshot has made unnecessary."""
-        return [self._folder(commit) for commit in self._commits[: -len(self._live_commits())]]
+        """The data folders that later ones have made unnecessary."""
+        live = set(self._live_commits())
+        return [self._folder(commit) for commit in self._commits if commit not in live]
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self._path}/data/{commit.name}"
 
+    def _versions(self, commits: Sequence[_Commit]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, {_VERSION} bigint").option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._folder, commits))
+
     def _live_commits(self) -> list[_Commit]:
-        snapshots = [place for place, commit in enumerate(self._commits) if commit.kind == _SNAPSHOT]
-        return self._commits[max(snapshots, default=0) :]
+        live = []
+        for commit in self._commits:
+            folded = commit.upserts if commit.kind.startswith(_FOLD) else 0
+            while folded:
+                folded -= live.pop().upserts
+            live = [commit] if commit.kind == _SNAPSHOT else [*live, commit]
+        return live
+
+    def _fold_appends(self) -> None:
+        while True:
+            live = self._live_commits()
+            alike = list(takewhile(lambda commit: commit.upserts == live[-1].upserts, reversed(live)))
+            if len(alike) < max(self._compact_after, 2):
+                return
+            self._write(self._versions(alike).hint("rebalance"), f"{_FOLD}{len(alike) * live[-1].upserts}", "")
 
     def _write(self, rows: DataFrame, kind: str, batch: str, partition_by: Sequence[str] = ()) -> None:
         version = int(self._commits[-1].version) + 1 if self._commits else 1

@@ -110,6 +110,16 @@ def test_a_named_batch_counts_once_across_compactions_and_restarts(spark, tmp_pa
     assert tuples(spark.read.parquet(needed).select("key", "amount")) == [("a", 4)]
 
 
+def test_appended_folders_are_folded_level_by_level(spark, tmp_path):
+    live_folders = []
+    for number in [*range(10), 4]:
+        table = StoredTable(spark, str(tmp_path), PAIRS, compact_after=3)
+        table.upsert(small_frame(spark, [("a", number)], PAIRS), f"batch-{number}")
+        live_folders.append(len(list((tmp_path / "data").iterdir())) - len(table.superseded()))
+    assert live_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 2]
+    assert tuples(table.read()) == [("a", number) for number in range(10)]
+
+
 def test_rows_written_but_not_committed_are_never_read(spark, tmp_path, monkeypatch):
     StoredTable(spark, str(tmp_path), PAIRS, add_up).upsert(small_frame(spark, [("a", 1)], PAIRS), "first")
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
