@@ -34,8 +34,8 @@ class LogisticSettings:
 
     penalty: str = "l2"
     c: float = 1.0
-    max_iter: int = 100
-    tolerance: float = 1e-3
+    max_iter: int = 1000
+    tolerance: float = 1e-6
 
     def fit(self, rows: DataFrame, vector: str = VECTOR) -> LogisticRegressionModel:
         """Fit ``label`` to the ``vector`` column of training rows."""

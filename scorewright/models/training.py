@@ -17,9 +17,8 @@ from scorewright.runtime import CONCURRENT_ACTIONS, pin
 
 VECTOR = "features"
 CHANCES = "chances"
+ROWS_PER_SHARD = 10_000
 
-_ROWS_WORTH_A_TASK = 1_000
-_MOST_ROWS_PER_SHARD = 1_000_000
 _QUEUED_TASKS_PER_CORE = 8
 
 
@@ -35,18 +34,17 @@ def both_classes(samples: DataFrame) -> ClassSizes:
     return sizes
 
 
-def shard_count(size: int) -> int:
+def shard_count(size: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
     """How many tasks share ``size`` rows in every iteration.
 
-    An iteration costs time per row of its longest task and time per task to schedule and merge; the
-    square root balances the two. It depends on the data alone, so a model is the same on any cluster.
+    It grows in proportion to the rows and depends on nothing else, so a model is the same on any cluster.
     """
-    return max(2, math.ceil(math.sqrt(size / _ROWS_WORTH_A_TASK)), math.ceil(size / _MOST_ROWS_PER_SHARD))
+    return max(1, math.ceil(size / rows_per_shard))
 
 
-def in_shards(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+def in_shards(rows: DataFrame, key: Sequence[str], size: int, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
     """Pin ``size`` rows in shards whose content and shuffled order follow from ``key``, not from the input order."""
-    shards = rows.repartition(shard_count(size), *key)
+    shards = rows.repartition(shard_count(size, rows_per_shard), *key)
     return pin(shards.sortWithinPartitions(F.xxhash64(*key), *key))
 
 

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from scorewright.models import search
 from scorewright.models.logistic import LogisticSettings
-from scorewright.models.training import OneClassError, TrainingSet, with_probability
+from scorewright.models.stacked import LeafEncoder, StackedModel
+from scorewright.models.training import OneClassError, TrainingSet, shard_count, with_probability
 from scorewright.models.trees import EarlyStoppedTrees, TreeSettings, best_tree_count
 from scorewright.plain_sql import statement
 from scorewright.plans.propensity import inspection, lead_jobs, scoring, tuning
 from scorewright.plans.suppliers.features import FEATURES
+from scorewright.sources.outputs import Output
 from tests.brute_force import logistic_chance, logistic_optimum, roc_auc
 from tests.odd_tables import odd_tables
 from tests.support import ALL_SCHEMAS, assert_rows, csv_rows, read_rows, sql_frame, tuples, write_tables
@@ -63,6 +65,22 @@ def test_the_l1_penalty_drops_a_useless_feature(toy):
     assert signal > 0 and noise == 0
 
 
+def test_the_default_l1_fit_on_leaves_agrees_with_a_converged_one(toy):
+    encoded = LeafEncoder.fit(TreeSettings(trees=3).fit(toy.rows), toy).second_stage(toy).rows
+    models = [settings.fit(encoded) for settings in (LogisticSettings("l1"), LogisticSettings("l1", tolerance=1e-10))]
+    default, converged = (with_probability(model, encoded).select("id", "probability") for model in models)
+    assert_rows(default, tuples(converged), tolerance=0.005)
+
+
+def test_the_depth_limit_decides_the_trees_of_a_trial(toy):
+    trial = replace(search.tree_candidates(1)[0], trees=1, min_leaf_rows=1)
+    assert [replace(trial, max_depth=depth).fit(toy.rows).trees[0].depth for depth in (10, 12)] == [10, 12]
+
+
+def test_training_tasks_grow_in_proportion_to_the_rows():
+    assert [shard_count(size) for size in (0, 8_000, 800_000, 80_000_000)] == [1, 1, 80, 8_000]
+
+
 def test_trials_differ_repeat_and_stay_inside_the_space():
     candidates = search.tree_candidates(300)
     assert candidates == search.tree_candidates(300) != search.tree_candidates(300, seed=1)
@@ -196,6 +214,12 @@ def test_a_stored_model_scores_alike_without_any_labels(spark, odd_dir, tmp_path
     assert_rows(again, tuples(scores.drop("reloaded_probability")), tolerance=1e-12)
 
 
+def test_the_stored_model_ranks_its_training_rows_well(spark, sample_dir, samples):
+    scores = scoring.saved_model_rescoring(spark, sample_dir).toPandas().set_index("supplier_id")
+    labels = samples.label[samples.dataset == "train_established"]
+    assert roc_auc(labels, scores.reloaded_probability[labels.index]) >= 0.8
+
+
 @pytest.fixture
 def small_ensembles(monkeypatch):
     """Keep the trees of a search few and shallow; the search itself is unchanged."""
@@ -203,18 +227,23 @@ def small_ensembles(monkeypatch):
     monkeypatch.setitem(search.TREE_SPACE, "max_depth", [2, 3])
 
 
-def test_the_tree_search_marks_and_stores_its_best_trial(spark, sample_dir, tmp_path, small_ensembles):
-    trials = tuning.boosted_tree_search(spark, sample_dir, str(tmp_path), trials=2).toPandas()
+def test_the_shipped_tree_search_marks_and_stores_its_best_trial(spark, sample_dir, tmp_path):
+    trials = tuning.boosted_tree_search(spark, sample_dir, str(tmp_path)).toPandas()
     best = trials.loc[trials.accuracy.idxmax()]
-    assert trials.trial[trials.is_best].tolist() == [best.trial]
+    assert trials.accuracy.nunique() == 3 and trials.trial[trials.is_best].tolist() == [best.trial]
     assert best.roc_auc > 0.75
-    assert GBTClassificationModel.load(str(tmp_path / "trees")).getStepSize() == best.learning_rate
+    model = GBTClassificationModel.load(str(tmp_path / "trees"))
+    assert model.getStepSize() == best.learning_rate
+    assert min(tree.depth for tree in model.trees) > 0 and max(tree.depth for tree in model.trees) >= 10
 
 
-def test_the_logistic_search_stores_a_model_that_can_score(spark, small_dir, tmp_path):
-    (trial,) = tuning.stacked_logistic_search(spark, small_dir, str(tmp_path), trials=1).collect()
-    assert trial.is_best and trial.roc_auc > 0.75
-    assert scoring.score_with_saved_model(spark, small_dir, str(tmp_path)).where("probability IS NULL").isEmpty()
+def test_the_shipped_logistic_search_stores_its_best_model(spark, sample_dir, tmp_path):
+    trials = tuning.stacked_logistic_search(spark, sample_dir, str(tmp_path)).toPandas()
+    best = trials.loc[trials.accuracy.idxmax()]
+    assert len(trials) == 3 and trials.trial[trials.is_best].tolist() == [best.trial]
+    assert best.roc_auc > 0.75
+    assert StackedModel.load(Output(spark, str(tmp_path))).logistic.getMaxIter() == best.max_iter
+    assert scoring.score_with_saved_model(spark, sample_dir, str(tmp_path)).where("probability IS NULL").isEmpty()
 
 
 def test_the_lead_job_lists_the_best_of_its_own_scores(spark, sample_dir, due_ids, tmp_path, small_ensembles):
