@@ -1,5 +1,5 @@
-"""Neural networks trained data-parallel on Spark.
+"""Generative adversarial networks trained data-parallel on Spark.
 
-MLlib has no generative models, and its perceptron shows no weights between epochs. Here Spark shards the
-rows, every task takes mini-batch steps on its own shard, and the weights are averaged after each epoch.
+MLlib has no generative models. Here Spark shards the rows, every task takes mini-batch steps on its own shard,
+and the results are averaged after each epoch.
 """

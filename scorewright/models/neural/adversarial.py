@@ -18,8 +18,8 @@ from scorewright.operators.summaries import column_statistics
 
 HIDDEN_WIDTHS = (64, 64)
 NOISE_WIDTH = 24
-IMPUTER_SCHEDULE = Schedule(epochs=8, batch_size=128, rate=5e-3, steady_epochs=3, least_steps=100)
-GENERATOR_SCHEDULE = Schedule(epochs=10, batch_size=128, rate=2e-3, momentum=0.5, least_steps=120)
+IMPUTER_SCHEDULE = Schedule(epochs=15, batch_size=64, rate=5e-3)
+GENERATOR_SCHEDULE = Schedule(epochs=40, batch_size=64, rate=2e-3, steady_epochs=20, momentum=0.5)
 
 _OUTPUTS = "_outputs"
 
@@ -77,7 +77,7 @@ class AdversarialImputer:
         """Learn from all ``rows``, complete or not."""
         scales, objective = ColumnScale.fit_all(rows, columns), Imputation(len(columns), HIDDEN_WIDTHS)
         shards = Shards.of(rows, key, [scale.encoded() for scale in scales])
-        return cls(scales, objective, train(shards, objective, schedule)[-1])
+        return cls(scales, objective, train(shards, objective, schedule))
 
     def fill(self, rows: DataFrame) -> DataFrame:
         """Replace the nulls of the fitted columns and count them in ``imputed_cells``. Known values stay."""
@@ -109,7 +109,7 @@ class ConditionalGenerator:
         scales = ColumnScale.fit_all(rows, columns)
         objective = ConditionalGeneration(len(columns), NOISE_WIDTH, HIDDEN_WIDTHS)
         shards = Shards.of(rows, key, [_signed_label(), *(scale.encoded() for scale in scales)])
-        return cls(scales, objective, train(shards, objective, schedule)[-1])
+        return cls(scales, objective, train(shards, objective, schedule))
 
     def generate(self, spark: SparkSession, label: int, count: int, seed: int = SEED) -> DataFrame:
         """``count`` rows of ``label``, numbered from 1 by ``synthetic_no``."""

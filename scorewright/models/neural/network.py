@@ -53,22 +53,9 @@ class Network:
             yield layer[:-1], layer[-1]
 
 
-class Adam:
-    """Adam with decoupled weight decay (Loshchilov and Hutter, 2019), working on its own copy of the weights."""
-
-    def __init__(self, weights: np.ndarray, rate: float, momentum: float, weight_decay: float) -> None:
-        self.weights = weights.copy()
-        self._rate, self._momentum, self._shrink = rate, momentum, 1 - rate * weight_decay
-        self._mean, self._square, self._steps = np.zeros_like(weights), np.zeros_like(weights), 0
-
-    def step(self, gradient: np.ndarray) -> None:
-        """Move the weights against ``gradient``."""
-        self._steps += 1
-        self._mean += (gradient - self._mean) * self._newest_share(self._momentum)
-        self._square += (gradient * gradient - self._square) * self._newest_share(0.999)
-        self.weights *= self._shrink
-        self.weights -= self._rate * self._mean / (np.sqrt(self._square) + 1e-8)
-
-    def _newest_share(self, memory: float) -> float:
-        """The weight of the latest value in a moving average that is unbiased from the first step."""
-        return (1 - memory) / (1 - memory**self._steps)
+def adam_step(state: np.ndarray, gradient: np.ndarray, step: int, rate: float, momentum: float) -> None:
+    """Update the three rows of ``state``: the weights, and the moving averages of the gradient and of its square."""
+    weights, mean, square = state
+    for average, latest, memory in ((mean, gradient, momentum), (square, gradient * gradient, 0.999)):
+        average += (latest - average) * ((1 - memory) / (1 - memory**step))
+    weights -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -9,28 +9,6 @@ import numpy as np
 from scorewright.models.neural.network import Network
 
 
-class Classification:
-    """Cross-entropy on rows that hold a class number followed by the inputs."""
-
-    def __init__(self, inputs: int, hidden: Sequence[int], classes: int) -> None:
-        self.network = Network([inputs, *hidden, classes])
-
-    def initial_weights(self, generator: np.random.Generator) -> np.ndarray:
-        """Weights to start from."""
-        return self.network.initial_weights(generator)
-
-    def apply(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        """The probability of each class."""
-        return _softmax(self.network.forward(weights, inputs)[-1])
-
-    def gradient(self, weights: np.ndarray, batch: np.ndarray, _: np.random.Generator) -> np.ndarray:
-        """The gradient of the batch's mean loss."""
-        trace = self.network.forward(weights, batch[:, 1:])
-        slope = _softmax(trace[-1])
-        slope[np.arange(len(batch)), batch[:, 0].astype(int)] -= 1
-        return self.network.backward(weights, trace, slope / len(batch))[0]
-
-
 class _Contest:
     """A forger and a critic that learn at the same time. The forger's weights come first in the vector."""
 
@@ -117,13 +95,8 @@ class Imputation(_Contest):
         return np.concatenate([self.forger.backward(forger, guessed, slope)[0], spot_fills])
 
 
-Objective = Classification | ConditionalGeneration | Imputation
+Objective = ConditionalGeneration | Imputation
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    powers = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)

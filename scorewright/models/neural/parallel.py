@@ -1,6 +1,6 @@
 """Training by parameter averaging (McDonald et al., 2010), and applying the result to a column.
 
-A task streams its shard in Arrow batches and returns one vector, so no rows leave the executors. It is a
+A task works through one shard of bounded size and returns one vector, so no rows leave the executors. It is a
 pure function of its shard and the epoch, and can be rerun if its executor is lost.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.probability import SEED
-from scorewright.models.neural.network import Adam
+from scorewright.models.neural.network import adam_step
 from scorewright.models.neural.objectives import Objective
 from scorewright.models.training import in_shards, shard_count
 
@@ -36,10 +36,10 @@ _VECTOR_SCHEMA = "vector array<double>"
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train. Every epoch uses every row.
+    """How long and how fast to train, alike at every size of data.
 
-    The rate holds for ``steady_epochs`` and then falls linearly. A small shard is gone through several
-    times per epoch to reach ``least_steps`` updates; a large one gets larger batches to stay near ``most_steps``.
+    An epoch is one pass over every row, in mini-batches of ``batch_size``. The rate holds for ``steady_epochs``
+    and then falls linearly.
     """
 
     epochs: int
@@ -47,19 +47,16 @@ class Schedule:
     rate: float
     steady_epochs: int = 5
     momentum: float = 0.9
-    weight_decay: float = 0.0
-    least_steps: int = 1
-    most_steps: int = 200
 
     def rate_in(self, epoch: int) -> float:
         """The learning rate of an epoch, counted from 0."""
         return self.rate * min(1.0, (self.epochs - epoch) / max(1, self.epochs - self.steady_epochs))
 
-    def batches(self, block: np.ndarray, shard_size: float, generator: np.random.Generator) -> Blocks:
-        """The shuffled mini-batches that one block of a shard contributes to an epoch."""
-        batch_size = max(self.batch_size, shard_size / self.most_steps)
-        for _ in range(math.ceil(self.least_steps / math.ceil(shard_size / batch_size))):
-            yield from np.array_split(generator.permutation(block), math.ceil(len(block) / batch_size))
+    def batches(self, blocks: Blocks, generator: np.random.Generator) -> list[np.ndarray]:
+        """A shard's rows, shuffled into the mini-batches of one epoch. Only the last can be short."""
+        blocks = list(blocks)
+        rows = generator.permutation(np.vstack(blocks)) if blocks else []
+        return [rows[start : start + self.batch_size] for start in range(0, len(rows), self.batch_size)]
 
 
 @dataclass(frozen=True)
@@ -86,16 +83,14 @@ class Shards:
         return _to_matrix(vectors.toArrow().column(0).combine_chunks()).sum(axis=0)
 
 
-def train(shards: Shards, objective: Objective, schedule: Schedule, seed: int = SEED) -> list[np.ndarray]:
-    """The weights after each epoch."""
+def train(shards: Shards, objective: Objective, schedule: Schedule, seed: int = SEED) -> np.ndarray:
+    """The trained weights. The optimiser's moving averages are averaged with them and carry over between epochs."""
     weights = objective.initial_weights(np.random.default_rng(seed))
-    if not shards.size:
-        return [weights] * schedule.epochs
-    history, run_epoch = [], partial(_train_on_shard, objective, schedule, shards.size / shards.count, seed)
-    for epoch in range(schedule.epochs):
-        weights = (shards.sum(partial(run_epoch, epoch, weights)) / shards.size).astype(np.float32)
-        history.append(weights)
-    return history
+    state, steps = np.stack([weights, 0 * weights, 0 * weights]), shards.size / shards.count / schedule.batch_size
+    for epoch in range(schedule.epochs if shards.size else 0):
+        run_epoch = partial(_train_on_shard, objective, schedule, seed, epoch, epoch * math.ceil(steps), state)
+        state = (shards.sum(run_epoch) / shards.size).astype(np.float32).reshape(state.shape)
+    return state[0]
 
 
 def applied(objective: Objective, weights: np.ndarray, values: Sequence[Column | str]) -> Column:
@@ -109,22 +104,15 @@ def applied(objective: Objective, weights: np.ndarray, values: Sequence[Column |
 
 
 def _train_on_shard(
-    objective: Objective,
-    schedule: Schedule,
-    shard_size: float,
-    seed: int,
-    epoch: int,
-    weights: np.ndarray,
-    blocks: Blocks,
+    objective: Objective, schedule: Schedule, seed: int, epoch: int, steps_done: int, state: np.ndarray, blocks: Blocks
 ) -> np.ndarray:
-    """This shard's weights after the epoch, times its number of rows."""
-    generator = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
-    optimiser, size = Adam(weights, schedule.rate_in(epoch), schedule.momentum, schedule.weight_decay), 0
-    for block in blocks:
-        size += len(block)
-        for batch in schedule.batches(block, shard_size, generator):
-            optimiser.step(objective.gradient(optimiser.weights, batch, generator))
-    return optimiser.weights.astype(np.float64) * size
+    """This shard's state after the epoch, times its number of rows."""
+    generator, state = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()]), state.copy()
+    batches = schedule.batches(blocks, generator)
+    for step, batch in enumerate(batches, start=steps_done + 1):
+        gradient = objective.gradient(state[0], batch, generator) * (len(batch) / schedule.batch_size)
+        adam_step(state, gradient, step, schedule.rate_in(epoch), schedule.momentum)
+    return state.astype(np.float64) * sum(map(len, batches))
 
 
 def _run_task(work: Callable[[Blocks], np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,9 +24,18 @@ _HEATS = 64
 
 
 def with_rank(
-    rows: DataFrame, order: Order, group: Sequence[str] = (), rank: str = "rank", size: str | None = None
+    rows: DataFrame,
+    order: Order,
+    group: Sequence[str] = (),
+    rank: str = "rank",
+    size: str | None = None,
+    keep_order: bool = False,
 ) -> DataFrame:
-    """Number every group's rows from 1. ``size`` names an optional column for the group's row count."""
+    """Number every group's rows from 1. ``size`` names an optional column for the group's row count.
+
+    With ``keep_order`` the rows come sorted by group and rank, which costs nothing unless there are too many
+    groups and slices to broadcast.
+    """
     # Places are consecutive within a slice, so one shift per piece turns them into ranks without a second shuffle.
     placed = pin(_sliced(rows, order, group).withColumn(_PLACE, F.monotonically_increasing_id()))
     pieces = placed.groupBy(*group, _SLICE).agg(F.count("*").alias("_rows"), F.min(_PLACE).alias("_first"))
@@ -35,7 +44,10 @@ def with_rank(
         (_before("_rows", group) - F.col("_first") + 1).alias("_shift"),
         *([F.sum("_rows").over(_pieces_of(group)).alias(size)] if size else []),
     )
-    shifted = placed.withColumn(_PIECE, _piece(group)).join(broadcast_if_few(shifts), _PIECE)
+    few_shifts = broadcast_if_few(shifts)
+    shifted = placed.withColumn(_PIECE, _piece(group)).join(few_shifts, _PIECE)
+    if keep_order and few_shifts is shifts:
+        shifted = shifted.orderBy(_PLACE)
     return shifted.select(*rows.columns, (F.col(_PLACE) + F.col("_shift")).alias(rank), *([size] if size else []))
 
 

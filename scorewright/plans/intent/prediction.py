@@ -10,21 +10,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.probability import TEST, TRAIN, holdout_side, log_loss
-from scorewright.models.neural.classifier import HIDDEN_WIDTHS, NeuralClassifier
+from scorewright.models.perceptron import EPOCHS, Perceptron
 from scorewright.models.training import CHANCES
 from scorewright.operators.joins import lookup
+from scorewright.operators.ranking import with_rank
 from scorewright.operators.scaling import Standardizer
-from scorewright.operators.summaries import class_counts, group_by_all
+from scorewright.operators.summaries import class_counts, group_by_all, in_order
+from scorewright.plans.campaigns.call_lists import likely_buyers, region_counts, regional_sheets
 from scorewright.plans.intent.labels import ACCEPT, INTENTS, latest_intents
 from scorewright.plans.suppliers.features import profile_features
-from scorewright.plans.suppliers.population import INDICATORS, registered_suppliers
+from scorewright.plans.suppliers.population import INDICATORS, registered_suppliers, sales_region
 from scorewright.plans.suppliers.tenure import AS_OF
-from scorewright.runtime import pin, run_together, small_frame, stash
+from scorewright.runtime import pin, run_together, stash
 from scorewright.sources.outputs import Output
 from scorewright.sources.tables import Tables
 
 INPUTS = (*INDICATORS, "years")
 UNLABELLED = "unlabelled"
+HIDDEN_WIDTHS = (64,)
 
 
 def intent_samples(tables: Tables, as_of: date = AS_OF) -> DataFrame:
@@ -37,9 +40,9 @@ def intent_samples(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     return Standardizer.fit(samples, INPUTS).transform(samples)
 
 
-def fit_intent_network(samples: DataFrame, hidden: Sequence[int] = HIDDEN_WIDTHS) -> NeuralClassifier:
+def fit_intent_network(samples: DataFrame, hidden: Sequence[int] = HIDDEN_WIDTHS) -> Perceptron:
     """Train on the training side of :func:`intent_samples`."""
-    return NeuralClassifier.fit(_side(samples, TRAIN), "supplier_id", INPUTS, len(INTENTS), hidden)
+    return Perceptron.fit(_side(samples, TRAIN), "supplier_id", INPUTS, len(INTENTS), hidden)
 
 
 def intent_prediction_job(
@@ -57,7 +60,7 @@ def intent_prediction_job(
     held_out = _side(results, TEST).agg(
         F.count("*").alias("test_rows"),
         F.avg(_loss()).alias("test_loss"),
-        F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("test_accuracy"),
+        F.avg(_is_right()).alias("test_accuracy"),
     )
     run_together(
         spark,
@@ -86,20 +89,52 @@ def intent_training_history(
 ) -> DataFrame:
     """The network's training loss, held-out loss and held-out accuracy after every epoch."""
     samples = intent_samples(Tables(spark, input_dir), as_of)
-    network = fit_intent_network(samples, hidden)
     sizes = samples.agg(*(F.count_if(F.col("side") == side) for side in (TRAIN, TEST))).first()
-    curves = run_together(
-        spark, [partial(network.quality_by_epoch, _side(samples, side), "supplier_id") for side in (TRAIN, TEST)]
+    predicted = fit_intent_network(samples, hidden).predict_by_epoch(samples.where(F.col("label").isNotNull()))
+    counts = zip(("labelled_rows", "train_rows", "test_rows"), (sum(sizes), *sizes), strict=True)
+    history = group_by_all(predicted, epoch=range(1, EPOCHS + 1)).agg(
+        *(F.lit(count).cast("bigint").alias(name) for name, count in counts),
+        *(F.avg(F.when(F.col("side") == side, _loss())).alias(f"{side}_loss") for side in (TRAIN, TEST)),
+        F.avg(F.when(F.col("side") == TEST, _is_right())).alias("test_accuracy"),
     )
-    return small_frame(
+    return in_order(history, "epoch")
+
+
+def ranked_intent_leads(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    overall: int = 50,
+    per_region: int = 100,
+    hidden: Sequence[int] = HIDDEN_WIDTHS,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Every approved supplier's chance of accepting, with the unlabelled likely ones ranked and put on sheets.
+
+    The best ``overall`` leads make the sheet ``top``, and of the rest the best ``per_region`` that of each region.
+    """
+    samples, output = intent_samples(Tables(spark, input_dir, strict=True), as_of), Output(spark, output_dir)
+    added = [F.col(CHANCES)[ACCEPT].alias("probability"), sales_region(F.col("province")).alias("region")]
+    predicted = fit_intent_network(samples, hidden).predict(samples)
+    scored = stash(predicted.select("supplier_id", "name", "province", "label", "side", *added))
+    likely = likely_buyers(_side(scored, UNLABELLED), inclusive=True)
+    leads = with_rank(likely, [F.desc("probability"), "supplier_id"], rank="lead_rank", keep_order=True)
+    sheets = regional_sheets(leads, "supplier_id", overall, per_region)
+    printed = sheets.repartition("sheet").sortWithinPartitions("sheet", "sheet_rank")
+    run_together(
         spark,
         [
-            (epoch, sum(sizes), *sizes, train.loss, test.loss, test.accuracy)
-            for epoch, (train, test) in enumerate(zip(*curves, strict=True), start=1)
+            partial(output.csv, "leads", leads.drop("label", "side")),
+            partial(output.csv, "sheets", printed.select("sheet", "name", "province"), ["sheet"]),
+            partial(output.report, "regions", region_counts(leads, sheets)),
         ],
-        """epoch int, labelled_rows bigint, train_rows bigint, test_rows bigint, train_loss double,
-        test_loss double, test_accuracy double""",
     )
+    ranked = scored.join(leads.select("supplier_id", "lead_rank"), "supplier_id", "left")
+    return ranked.join(sheets.select("supplier_id", "sheet", "sheet_rank"), "supplier_id", "left")
+
+
+def _is_right() -> Column:
+    return (F.col("predicted") == F.col("label")).cast("int")
 
 
 def _side(samples: DataFrame, side: str) -> DataFrame:

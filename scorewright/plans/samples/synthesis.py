@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.models.neural.adversarial import AdversarialImputer, ConditionalGenerator
+from scorewright.models.neural.adversarial import (
+    GENERATOR_SCHEDULE,
+    IMPUTER_SCHEDULE,
+    AdversarialImputer,
+    ConditionalGenerator,
+)
 from scorewright.models.training import both_classes
 from scorewright.plans.samples.build import TRAIN_ESTABLISHED, dataset, samples_of
 from scorewright.plans.suppliers.features import FEATURES
@@ -17,22 +23,38 @@ from scorewright.runtime import stash
 from scorewright.sources.tables import Tables
 
 
-def adversarial_imputation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every approved supplier's 18 indicators, the missing ones estimated from the others by a GAN."""
-    tables = Tables(spark, input_dir)
+def adversarial_imputation(
+    spark: SparkSession,
+    input_dir: str,
+    epochs: int = IMPUTER_SCHEDULE.epochs,
+    batch_size: int = IMPUTER_SCHEDULE.batch_size,
+) -> DataFrame:
+    """Every approved supplier's 18 indicators, the missing ones estimated from the others by a GAN.
+
+    Each of the ``epochs`` is one pass over all suppliers in mini-batches of ``batch_size``.
+    """
+    tables, schedule = Tables(spark, input_dir), replace(IMPUTER_SCHEDULE, epochs=epochs, batch_size=batch_size)
     suppliers = stash(approved_suppliers(tables.registry, tables.metrics).select("supplier_id", *INDICATORS))
-    return AdversarialImputer.fit(suppliers, "supplier_id", INDICATORS).fill(suppliers)
+    return AdversarialImputer.fit(suppliers, "supplier_id", INDICATORS, schedule).fill(suppliers)
 
 
-def adversarial_class_balancing(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+def adversarial_class_balancing(
+    spark: SparkSession,
+    input_dir: str,
+    epochs: int = GENERATOR_SCHEDULE.epochs,
+    batch_size: int = GENERATOR_SCHEDULE.batch_size,
+    as_of: date = AS_OF,
+) -> DataFrame:
     """The established training set, topped up with GAN-made rows until buyers and refusers are equally many.
 
-    Real rows keep their ``supplier_id``; made-up ones have a ``synthetic_no`` instead.
+    Real rows keep their ``supplier_id``; made-up ones have a ``synthetic_no`` instead. Each of the ``epochs`` is
+    one pass over the real rows in mini-batches of ``batch_size``.
     """
+    schedule = replace(GENERATOR_SCHEDULE, epochs=epochs, batch_size=batch_size)
     training = dataset(samples_of(Tables(spark, input_dir), as_of), TRAIN_ESTABLISHED)
     real = stash(training.select("supplier_id", "label", *FEATURES))
     sizes = both_classes(real)
-    generator = ConditionalGenerator.fit(real, "supplier_id", FEATURES)
+    generator = ConditionalGenerator.fit(real, "supplier_id", FEATURES, schedule)
     synthetic = generator.generate(spark, int(sizes.positives < sizes.negatives), max(sizes) - min(sizes))
     return real.unionByName(synthetic, allowMissingColumns=True).select(
         "supplier_id", "synthetic_no", F.col("supplier_id").isNull().alias("is_synthetic"), "label", *FEATURES

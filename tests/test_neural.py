@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
 
 from scorewright.models.neural import parallel
-from scorewright.models.neural.classifier import SCHEDULE, NeuralClassifier
 from scorewright.models.neural.network import Network
+from scorewright.models.perceptron import Perceptron
 from scorewright.plain_sql import expand, statement
 from scorewright.plans.samples.synthesis import adversarial_class_balancing, adversarial_imputation
 from scorewright.plans.suppliers.features import FEATURES
 from scorewright.plans.suppliers.population import INDICATORS
 from tests.brute_force import logistic_chance, logistic_optimum, roc_auc
-from tests.support import read_rows, sql_frame, write_tables
+from tests.support import plan_of, read_rows, sql_frame, write_tables
 
 
 def numeric_gradient(loss, point: np.ndarray, step: float = 1e-6) -> np.ndarray:
@@ -38,9 +36,21 @@ def test_backpropagation_matches_finite_differences():
 
 def test_many_shards_are_summed_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(parallel, "FAN_IN", 2)
-    shards = parallel.Shards.of(spark.range(30_000).selectExpr("id", "1 AS one", "id % 2 AS odd"), "id", ["one", "odd"])
+    shards = parallel.Shards.of(spark.range(50_000).selectExpr("id", "1 AS one", "id % 2 AS odd"), "id", ["one", "odd"])
     assert shards.count > 4
-    assert shards.sum(lambda blocks: np.vstack(list(blocks)).sum(axis=0, dtype=float)).tolist() == [30_000, 15_000]
+    assert shards.sum(lambda blocks: np.vstack(list(blocks)).sum(axis=0, dtype=float)).tolist() == [50_000, 25_000]
+
+
+@pytest.mark.parametrize("size", [100, 30_000])
+def test_an_epoch_is_one_pass_in_batches_of_the_stated_size(spark, size):
+    schedule, shards = parallel.Schedule(1, 32, 0.1), parallel.Shards.of(spark.range(size), "id", ["id"])
+
+    def tally(blocks) -> np.ndarray:
+        batches = schedule.batches(blocks, np.random.default_rng(0))
+        uses = np.bincount(np.concatenate(batches)[:, 0].astype(int), minlength=size)
+        return np.append(uses, sum(len(batch) != 32 for batch in batches[:-1])).astype(float)
+
+    assert shards.sum(tally).tolist() == [1] * size + [0]
 
 
 def test_the_classifier_learns_a_curved_border_whatever_the_row_order(spark):
@@ -48,16 +58,19 @@ def test_the_classifier_learns_a_curved_border_whatever_the_row_order(spark):
     points["label"] = (points.x * points.y > 0).astype(int)
     training, held_out = spark.createDataFrame(points[:2400]), spark.createDataFrame(points[2400:])
 
-    def fit(rows) -> NeuralClassifier:
-        return NeuralClassifier.fit(rows, "index", ["x", "y"], 2, (16, 16), replace(SCHEDULE, epochs=6, rate=0.01))
+    def fit(rows) -> Perceptron:
+        return Perceptron.fit(rows, "index", ["x", "y"], 2, (16, 16), epochs=2, steps_per_epoch=20)
 
     network = fit(training)
     predicted = network.predict(held_out).toPandas()
     accuracy = (predicted.predicted == predicted.label).mean()
     loss = -np.log(np.stack(predicted.chances)[predicted.index, predicted.label]).mean()
     assert accuracy > 0.9
-    assert network.quality_by_epoch(held_out, "index")[-1] == pytest.approx((loss, accuracy), abs=1e-5)
-    assert np.array_equal(fit(training.orderBy("x").repartition(3)).history, network.history)
+    last = network.predict_by_epoch(held_out).where("epoch = 2")
+    figures = last.selectExpr("avg(-ln(chances[label]))", "avg(int(predicted = label))").first()
+    assert tuple(figures) == pytest.approx((loss, accuracy), abs=1e-5)
+    assert not any(operator in plan_of(last) for operator in ("EvalPython", "MapInArrow"))
+    assert fit(training.orderBy("x").repartition(3)).epochs[-1].weights == network.epochs[-1].weights
 
 
 def test_imputation_restores_hidden_cells_better_than_the_mean(spark, sample_dir, tmp_path):
