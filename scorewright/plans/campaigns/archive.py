@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from scorewright.operators.dedupe import first_per_key
 from scorewright.runtime import stash
+from scorewright.sources import folders
 from scorewright.sources.csv_files import read_csv
 from scorewright.sources.outputs import Output
 from scorewright.sources.stored_table import StoredTable
 from scorewright.sources.tables import Tables
 
 _ARCHIVE = "campaigns"
+_LINE = ("lead_id", "name", "province", "probability")
 _ARCHIVE_SCHEMA = "lead_id bigint, name string, province string, probability double, campaign int"
 _FIRST_LISTING = ("name", "first_campaign", "lead_id", "province", "probability")
 _HISTORY_SCHEMA = """
@@ -23,8 +25,17 @@ _HISTORY_SCHEMA = """
 
 def archive_campaigns(leads: DataFrame, output: Output) -> None:
     """Write one CSV folder for each campaign in ``leads``; other archived campaigns stay as they are."""
-    lines = leads.select("lead_id", "name", "province", "probability", "campaign")
-    output.csv_partitions(_ARCHIVE, lines, ["campaign"])
+    output.csv_partitions(_ARCHIVE, leads.select(*_LINE, "campaign"), ["campaign"])
+
+
+def archive_list(leads: DataFrame, campaign: int, output: Output) -> None:
+    """Make ``leads``, which may be none, the whole archived list of one campaign."""
+    output.csv_partition(_ARCHIVE, leads.select(*_LINE), "campaign", campaign)
+
+
+def archived_numbers(output: Output) -> list[int]:
+    """The campaigns that have a list in the archive."""
+    return [int(name.removeprefix("campaign=")) for name in folders.entries(output.spark, output.path(_ARCHIVE))]
 
 
 def read_campaigns(output: Output, campaigns: Sequence[int] | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.points import first_match
+from scorewright.operators.joins import lookup
 from scorewright.operators.summaries import in_order
 from scorewright.plans.suppliers.names import OTHER, REFUSED, known_suppliers, list_membership, name_bearers
 from scorewright.plans.suppliers.tenure import AS_OF, ESTABLISHED, NEW
@@ -56,6 +57,20 @@ def purchases(tables: Tables) -> DataFrame:
     )
 
 
+def leads_with_hits(tables: Tables, as_of: date = AS_OF) -> DataFrame:
+    """Every lead with the ``cohort`` of the supplier that its name identifies, and whether that supplier bought.
+
+    A ``hit`` bought in the lead's campaign and was on no recent earlier list; a ``next_hit`` bought one later.
+    """
+    known = name_histories(tables).join(known_suppliers(tables, as_of).select("name", "cohort"), "name")
+    campaign = F.col("campaign").cast("bigint")
+    fresh = ~F.exists("listed", lambda listed: (campaign - listed).between(1, LOOKBACK))
+    hit, next_hit = F.array_contains("bought", campaign) & fresh, F.array_contains("bought", campaign + 1)
+    followed = lookup(tables.leads, known, ["name"], "lead_id")
+    flagged = followed.select(*tables.leads.columns, "cohort", hit.alias("hit"), next_hit.alias("next_hit"))
+    return flagged.fillna(False, ["hit", "next_hit"])
+
+
 def publish_backtest(tables: Tables, output: Output, as_of: date = AS_OF) -> None:
     """Store the counts per campaign, and report the names behind the hits and the unfound buyers."""
     cohorts = known_suppliers(tables, as_of).select("name", "cohort")

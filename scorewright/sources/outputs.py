@@ -43,6 +43,10 @@ class Output:
         """Like :meth:`csv`, but subfolders for which ``rows`` has no value stay as they are."""
         self._replace(name, csv_writer(rows, partition_by).option("partitionOverwriteMode", "dynamic"))
 
+    def csv_partition(self, name: str, rows: DataFrame, column: str, value: int) -> None:
+        """Replace the one subfolder of :meth:`csv_partitions` in which ``column`` is ``value``, even by no rows."""
+        csv_writer(rows).mode("overwrite").save(f"{self._claim(name)}/{column}={value:d}")
+
     def report(self, name: str, rows: DataFrame) -> None:
         """Store a finding meant for people as CSV under ``reports/``."""
         self.csv(f"reports/{name}", rows)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,12 @@ class Tables:
                 raise ValueError(f"{self.path(table)} lacks the columns {sorted(missing)}")
         return reader.load(self.path(table), "parquet", schema)
 
+    def with_leads(self, leads: DataFrame) -> Tables:
+        """The same tables, but with the issued lists from elsewhere, such as an archive."""
+        tables = copy(self)
+        tables.leads = leads
+        return tables
+
     @cached_property
     def registry(self) -> DataFrame:
         """One row per registered supplier."""

@@ -10,13 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorewright.plain_sql import expand, statement
-from scorewright.plans.campaigns import archive, backtest, buyers, call_lists, quality
+from scorewright.plans.campaigns import archive, backtest, buyers, call_lists, loop, quality
 from scorewright.runtime import small_frame
 from scorewright.sources import folders
 from scorewright.sources.outputs import Output
 from scorewright.sources.tables import Tables
 from tests.brute_force import logistic_chance, logistic_optimum
-from tests.support import assert_matches_sql, assert_rows, csv_rows, file_times, sql_frame, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    csv_rows,
+    file_times,
+    read_rows,
+    sql_frame,
+    tuples,
+    write_tables,
+)
 
 
 def test_established_leads_come_first_and_no_quota_is_handed_over(spark):
@@ -143,3 +152,36 @@ def test_calibration_stays_a_probability_when_the_likelihood_has_no_maximum(spar
     conversions = [{"campaign": 1, "name": name} for name in bought]
     folder = write_tables(tmp_path, campaign_leads=leads, campaign_conversions=conversions)
     assert quality.lead_probability_calibration(spark, folder).where("calibrated BETWEEN 0 AND 1").count() == 2
+
+
+def test_an_issued_list_is_archived_and_back_tested_when_purchases_come_in(spark, small_dir, tmp_path):
+    folder = tmp_path / "archive"
+    archived = archive.campaign_archive_roundtrip(spark, small_dir, str(folder)).count()
+    earlier = file_times(folder / "campaigns")
+    for _ in range(2):
+        leads = loop.issued_list_backtest_job(spark, small_dir, str(folder), campaign=20).toPandas()
+    issued = leads[leads.campaign == 20].sort_values("lead_id")
+    assert len(leads) - len(issued) == archived and earlier.items() <= file_times(folder / "campaigns").items()
+    assert (issued.lead_id - leads[leads.campaign < 20].lead_id.max()).tolist() == list(range(1, len(issued) + 1))
+
+    at_once, later, too_late = issued[issued.cohort == "established"].name[:3]
+    bought = [(20, at_once), (20, at_once), (20, "never listed"), (20, None), (21, later), (22, too_late)]
+    suppliers = {table: read_rows(small_dir, table) for table in ("supplier_registry", "supplier_metrics")}
+    purchases = [{"campaign": campaign, "name": name} for campaign, name in bought]
+    without_lists = write_tables(tmp_path / "in", campaign_conversions=purchases, **suppliers)
+    hits = loop.backtest_archive(spark, without_lists, str(folder)).where("hit OR next_hit")
+    expected = [(20, at_once, True, False), (20, later, False, True)]
+    assert_rows(hits.select("campaign", "name", "hit", "next_hit"), expected)
+    counts = backtest.read_backtest(Output(spark, str(folder))).where("campaign = 20")
+    assert_rows(counts, [(20, 2, 2, 1, 0, 1, 0, 1, 0, 1)])
+
+    archive.archive_list(Tables(spark, without_lists).leads, 20, Output(spark, str(folder)))
+    assert archive.read_campaigns(Output(spark, str(folder))).count() == archived
+
+
+def test_the_issued_list_converts_more_often_than_the_candidates(spark, sample_dir):
+    issued = loop.issued_list_backtest_job(spark, sample_dir).where("campaign = 7").toPandas()
+    candidates = sql_frame(expand("FROM {sample_build_job} WHERE dataset = 'candidate'"), sample_dir)
+    bought = sql_frame("FROM campaign_conversions WHERE campaign IN (7, 8) AND name IS NOT NULL", sample_dir).name
+    assert 0 < len(issued) <= 250
+    assert issued.name.isin(bought).mean() >= 1.3 * candidates.name.isin(bought).mean()
