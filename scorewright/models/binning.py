@@ -25,7 +25,7 @@ from scorewright.operators.ranking import with_running_totals
 from scorewright.operators.splits import ClassSizes
 from scorewright.runtime import run_together, small_frame, stash
 
-POOLED_BIN = 0
+POOLED_BIN, NO_BIN = 0, -1
 CATEGORY_SCHEMA = "predictor string, category string, size bigint"
 
 _BIN_SCHEMA = """
@@ -74,16 +74,15 @@ class Binning:
 
         A number range is split at the percentile with the highest IV as long as both sides keep
         ``min_share`` of the rows and the IV grows by more than the share ``min_gain``. Categories with
-        less than ``min_share`` of the rows are pooled.
+        less than ``min_share`` of the rows are pooled. ``rows`` are read once.
         """
-        spark, sizes = rows.sparkSession, ClassSizes.of(rows, target)
+        tallies = stash(_value_tallies(rows, target, numeric, categorical))
+        of_any_one = tallies.where(F.col("predictor") == [*numeric, *categorical][0])
+        sizes = ClassSizes(*of_any_one.agg(*(F.zeroifnull(F.sum(count)) for count in ClassSizes._fields)).first())
         binner = _Binner(sizes, max(1, math.ceil(Fraction(str(min_share)) * sizes.total)), 1 + min_gain)
         number_bins, (category_bins, categories) = run_together(
-            spark,
-            [
-                lambda: binner.bin_numbers(rows, target, numeric),
-                lambda: binner.bin_categories(rows, target, categorical),
-            ],
+            rows.sparkSession,
+            [lambda: binner.bin_numbers(tallies, numeric), lambda: binner.bin_categories(tallies, categorical)],
         )
         return cls(number_bins, category_bins, categories, sizes)
 
@@ -120,13 +119,20 @@ class Binning:
         figures = F.broadcast(self.report().drop("lower_bound", "upper_bound", "category"))
         return placed.join(figures, ["predictor", "bin_no"])
 
-    def transform(self, rows: DataFrame, row_id: str) -> DataFrame:
-        """Replace each predictor by the WOE of its bin. A null or a category never seen is no evidence: 0."""
+    def transform(self, rows: DataFrame, row_id: str, bins_into: str | None = None) -> DataFrame:
+        """Replace each predictor by the WOE of its bin. A null or a category never seen is no evidence: 0.
+
+        ``bins_into`` names an optional column that maps each predictor to its bin number, or to ``NO_BIN``.
+        """
         flagged = rows
         for predictor in self.categorical:
             known = self.categories.where(F.col("predictor") == predictor).select(F.col("category").alias(predictor))
             flagged = flag_listed(flagged, known, [predictor], row_id, _seen(predictor))
-        return flagged.withColumns(self._evidence).select(*rows.columns)
+        added = {}
+        if bins_into:
+            numbers = F.array(*self._looked_up("bin_no", NO_BIN).values())
+            added[bins_into] = F.map_from_arrays(F.lit(list(self.bins)), numbers)
+        return flagged.withColumns(self._evidence | added).select(*rows.columns, *added)
 
     def transform_fitted(self, rows: DataFrame) -> DataFrame:
         """:meth:`transform` for the fitted rows. All their categories were seen, so it joins nothing."""
@@ -135,13 +141,34 @@ class Binning:
 
     @cached_property
     def _evidence(self) -> dict[str, Column]:
+        return self._looked_up("woe", 0.0)
+
+    def _looked_up(self, figure: str, without_bin: float) -> dict[str, Column]:
+        """For each predictor, one figure of the bin that holds its value."""
+
         def holds(each: Bin) -> Column:
             value = F.col(each.predictor)
             if each.predictor in self.numeric:
                 return value.isNotNull() if each.upper_bound is None else value <= each.upper_bound
             return F.col(_seen(each.predictor)) if each.bin_no == POOLED_BIN else value == each.category
 
-        return {name: first_match(((holds(each), each.woe) for each in bins), 0.0) for name, bins in self.bins.items()}
+        return {
+            name: first_match(((holds(each), getattr(each, figure)) for each in bins), without_bin)
+            for name, bins in self.bins.items()
+        }
+
+
+def _value_tallies(rows: DataFrame, target: str, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """The class counts per ``predictor`` and numeric ``value`` or text ``category``."""
+    cells = (
+        F.struct(
+            F.lit(name).alias("predictor"),
+            (F.col(name) if name in numeric else F.lit(None)).cast("double").alias("value"),
+            (F.lit(None) if name in numeric else F.col(name)).cast("string").alias("category"),
+        )
+        for name in (*numeric, *categorical)
+    )
+    return class_tallies(rows.select(target, F.inline(F.array(*cells))), ["predictor", "value", "category"], target)
 
 
 def _seen(predictor: str) -> str:
@@ -165,23 +192,20 @@ class _Binner:
     least_rows: int
     gain_factor: float
 
-    def bin_numbers(self, rows: DataFrame, target: str, predictors: Sequence[str]) -> dict[str, list[Bin]]:
+    def bin_numbers(self, tallies: DataFrame, predictors: Sequence[str]) -> dict[str, list[Bin]]:
         if not (predictors and self.sizes.has_both):
             return {predictor: [] for predictor in predictors}
-        cuts = self._percentile_cuts(rows, target, predictors)
+        cuts = self._percentile_cuts(tallies.where(F.col("predictor").isin(*predictors)).drop("category"))
         return {
             predictor: self._number_bins(predictor, sorted(_Cut(*cut) for name, *cut in cuts if name == predictor))
             for predictor in predictors
         }
 
-    def bin_categories(
-        self, rows: DataFrame, target: str, predictors: Sequence[str]
-    ) -> tuple[dict[str, list[Bin]], DataFrame]:
+    def bin_categories(self, tallies: DataFrame, predictors: Sequence[str]) -> tuple[dict[str, list[Bin]], DataFrame]:
         if not (predictors and self.sizes.has_both):
-            return {predictor: [] for predictor in predictors}, small_frame(rows.sparkSession, [], CATEGORY_SCHEMA)
-        cells = rows.unpivot(target, list(predictors), "predictor", "category")
-        tallies = class_tallies(cells, ["predictor", "category"], target)
-        tallies = stash(tallies.withColumn("size", F.col("positives") + F.col("negatives")))
+            return {predictor: [] for predictor in predictors}, small_frame(tallies.sparkSession, [], CATEGORY_SCHEMA)
+        size = F.col("positives") + F.col("negatives")
+        tallies = tallies.where(F.col("predictor").isin(*predictors)).withColumn("size", size)
         frequent = F.when(F.col("size") >= self.least_rows, F.col("category"))
         groups = tallies.groupBy("predictor", frequent).sum("positives", "negatives").collect()
         counts = {predictor: {} for predictor in predictors}
@@ -190,11 +214,8 @@ class _Binner:
         bins = {predictor: self._category_bins(predictor, counts[predictor]) for predictor in predictors}
         return bins, tallies.select("predictor", "category", "size")
 
-    def _percentile_cuts(self, rows: DataFrame, target: str, predictors: Sequence[str]) -> list[Row]:
+    def _percentile_cuts(self, tallies: DataFrame) -> list[Row]:
         """The values at which a predictor's running row count reaches another whole percent."""
-        numbers = rows.select(target, *(F.col(predictor).cast("double") for predictor in predictors))
-        cells = numbers.unpivot(target, list(predictors), "predictor", "value")
-        tallies = class_tallies(cells, ["predictor", "value"], target)
         steps = with_running_totals(tallies, ["value"], ["positives", "negatives"], ["predictor"])
         up_to, own = F.col("running_positives") + F.col("running_negatives"), F.col("positives") + F.col("negatives")
         placed = steps.withColumns({"up_to": up_to, "below": up_to - own})

@@ -12,8 +12,9 @@ from scorewright.models.logistic import MOST_ITERATIONS
 from scorewright.models.scorecard import Scorecard
 from scorewright.operators.metrics import binary_quality
 from scorewright.operators.summaries import in_order
-from scorewright.plans.credit.bins import NUMERIC_PREDICTORS, TEXT_PREDICTORS, complete_borrowers
-from scorewright.runtime import pin, run_together, small_frame
+from scorewright.plans.credit.bins import NUMERIC_PREDICTORS, PREDICTORS, TEXT_PREDICTORS, complete_borrowers
+from scorewright.plans.credit.ingest import OK, parse_lines
+from scorewright.runtime import pin, run_together, small_frame, stash
 from scorewright.sources.outputs import Output
 from scorewright.sources.tables import Tables
 
@@ -42,7 +43,7 @@ def credit_scorecard_job(
     scorecard = fit_scorecard(borrowers, max_iter)
     binning = scorecard.binning
     evidence = binning.transform_fitted(borrowers.where(F.lit(binning.sizes.has_both)))
-    points = scorecard.with_points(evidence).select("row_id", "target", "points")
+    scored = stash(scorecard.with_points(evidence).select("row_id", "target", "points", *scorecard.predictors))
     bins = binning.report().withColumns(
         {
             "predictor_iv": F.sum("iv").over(Window.partitionBy("predictor")),
@@ -53,12 +54,12 @@ def credit_scorecard_job(
         spark,
         [
             partial(output.csv, "bins", bins),
-            partial(output.csv, "evidence", evidence.select("row_id", *scorecard.predictors)),
-            partial(output.csv, "points", points.select("row_id", "points")),
+            partial(output.csv, "evidence", scored.select("row_id", *scorecard.predictors)),
+            partial(output.csv, "points", scored.select("row_id", "points")),
             partial(output.report, "loss", loss_history(spark, scorecard)),
         ],
     )
-    return points
+    return scored.select("row_id", "target", "points")
 
 
 def scorecard_points_table(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -90,3 +91,31 @@ def scorecard_holdout_bands(
         ],
     )
     return scored.drop("probability")
+
+
+def scorecard_stability_job(spark: SparkSession, input_dir: str, band_width: int = 20) -> DataFrame:
+    """How far incoming applicants have shifted from the borrowers, per predictor and in their points.
+
+    Both groups are counted per bin and per band of points. With ``a`` and ``b`` their shares there, the population
+    stability index is ``(a - b) * ln(a / b)``; an empty cell counts as half a row, which keeps it finite. Categories
+    that no borrower has share the bin -1. There are no rows without bins or without complete applicants.
+    """
+    tables, groups = Tables(spark, input_dir), ("borrowers", "applicants")
+    borrowers = complete_borrowers(tables)
+    parsing = partial(stash, parse_lines(tables.credit_lines).select("line_id", "status", *PREDICTORS))
+    scorecard, lines = run_together(spark, [partial(fit_scorecard, borrowers), parsing])
+    applicants = lines.where(F.col("status") == OK).dropna(subset=PREDICTORS)
+    people = borrowers.select("row_id", F.lit("borrowers").alias("group"), *PREDICTORS).union(
+        applicants.select("line_id", F.lit("applicants"), *PREDICTORS)
+    )
+    scored = scorecard.with_points(scorecard.binning.transform(people, "row_id", bins_into="bins"))
+    band = F.create_map(F.lit("points"), F.floor(F.col("points") / band_width).cast("int"))
+    counts = (
+        scored.select("group", F.explode(F.map_concat("bins", band)).alias("predictor", "bin_no"))
+        .groupBy("predictor", "bin_no")
+        .agg(*(F.count_if(F.col("group") == group).alias(group) for group in groups))
+    )
+    predictor = Window.partitionBy("predictor")
+    b, a = (F.try_divide(F.greatest(group, F.lit(0.5)), F.sum(group).over(predictor)) for group in groups)
+    shifts = counts.withColumn("psi", (a - b) * F.log(a / b)).withColumn("predictor_psi", F.sum("psi").over(predictor))
+    return shifts.where(F.col("psi").isNotNull() & F.lit(scorecard.binning.sizes.has_both))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -192,3 +193,33 @@ def test_a_rerun_stores_only_the_new_lines(spark, odd_dir, tmp_path):
     bad = dict(tuples(stored.where("status != 'ok'").select("line_id", "status")))
     quarantined = ingest.quarantine_table(Output(spark, out)).read()
     assert_rows(quarantined, [(*line.values(), bad[line["line_id"]]) for line in lines if line["line_id"] in bad])
+
+
+def test_the_stability_report_counts_both_groups_in_the_plain_bins(spark, folder, borrowers, plain):
+    parsed = (brute_force.parse_applicant(line["raw_line"]) for line in read_rows(folder, "credit_file_lines"))
+    complete = [fields[3:] for fields in parsed if fields and fields[0] == "ok" and None not in fields[3:]]
+    applicants = pd.DataFrame(complete, columns=bins.PREDICTORS)
+
+    def bin_numbers(rows: pd.DataFrame, name: str) -> list[int]:
+        if name == "points":
+            return [math.floor(points / 20) for points in plain.points(rows)]
+        if name in NUMERIC_PREDICTORS:
+            return (1 + np.searchsorted([high for _, high, *_ in plain.bins[name][:-1]], rows[name])).tolist()
+        sizes = Counter(borrowers[name])
+        frequent = sorted(value for value, size in sizes.items() if 20 * size >= len(borrowers))
+        return [frequent.index(value) + 1 if value in frequent else 0 if value in sizes else -1 for value in rows[name]]
+
+    expected = []
+    for name in (*bins.PREDICTORS, "points"):
+        then, now = Counter(bin_numbers(borrowers, name)), Counter(bin_numbers(applicants, name))
+        psi = {}
+        for key in then | now:
+            a, b = max(now[key], 0.5) / len(applicants), max(then[key], 0.5) / len(borrowers)
+            psi[key] = (a - b) * math.log(a / b)
+        expected += [(name, key, then[key], now[key], psi[key], sum(psi.values())) for key in psi]
+    assert_rows(scoring.scorecard_stability_job(spark, folder), expected)
+
+
+@pytest.mark.parametrize("only", ["credit_borrowers", "credit_file_lines"])
+def test_there_is_no_stability_report_without_both_groups(spark, odd_dir, tmp_path, only):
+    assert scoring.scorecard_stability_job(spark, write_tables(tmp_path, **{only: read_rows(odd_dir, only)})).isEmpty()
