@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.points import first_match
 from scorewright.functions.times import DAYS_PER_YEAR
-from scorewright.plans.samples.labels import CANDIDATE, label_of, label_reach, with_outcome
+from scorewright.plans.samples.labels import CANDIDATE, label_of, name_labels, with_outcome
 from scorewright.plans.suppliers.clicks import click_totals, unapproved_clickers
 from scorewright.plans.suppliers.features import FEATURE_COLUMNS, FEATURES, add_clicks, build_features, profile_features
 from scorewright.plans.suppliers.names import PAID, REFUSED
+from scorewright.plans.suppliers.population import registered_suppliers, with_approval
 from scorewright.plans.suppliers.tenure import AS_OF, NEW, cohort
 from scorewright.runtime import run_together, stash
 from scorewright.sources.csv_files import read_csv
@@ -30,13 +31,13 @@ _SAMPLES = "samples"
 _STORED_SCHEMA = f"supplier_id bigint, name string, label int, province string, {FEATURE_COLUMNS}, dataset string"
 
 
-def build_samples(features: DataFrame, tables: Tables) -> DataFrame:
+def build_samples(features: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Give each feature row its ``label`` and ``dataset``; drop unlabelled suppliers that must not be called.
 
-    Names are resolved on the narrow registry, so the wide feature rows are only ever joined by id.
+    Names are resolved to ``outcomes`` on the narrow registry, so the wide feature rows are only ever joined by id.
     """
-    usable = with_outcome(tables).where(F.col("outcome").isin(PAID, REFUSED, CANDIDATE))
-    labels = usable.select(F.col("id").alias("supplier_id"), label_of(F.col("outcome")).alias("label"))
+    usable = registered_suppliers(outcomes).where(F.col("outcome").isin(PAID, REFUSED, CANDIDATE))
+    labels = usable.select("supplier_id", label_of(F.col("outcome")).alias("label"))
     destination = first_match(
         [(F.col("label").isNull(), CANDIDATE), (cohort(F.col("years")) == NEW, TRAIN_NEW)], TRAIN_ESTABLISHED
     )
@@ -45,7 +46,7 @@ def build_samples(features: DataFrame, tables: Tables) -> DataFrame:
 
 def samples_of(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """:func:`build_samples` straight from the source tables."""
-    return build_samples(build_features(tables, as_of), tables)
+    return build_samples(build_features(tables, as_of), with_outcome(tables))
 
 
 def dataset(samples: DataFrame, *names: str) -> DataFrame:
@@ -70,16 +71,20 @@ def publish_samples(features: DataFrame, totals: DataFrame, tables: Tables, outp
     """Write one CSV folder per dataset and the paid list without repeats.
 
     Also report what the samples leave out: labelled names and click ``totals`` without an approved supplier.
+    Every supplier's approval and outcome are resolved once, on narrow columns, for all three.
     """
+    resolved = with_approval(with_outcome(tables), tables.metrics)
+    standing = stash(resolved.select("supplier_id", "name", "state", "has_metrics", "approved", "outcome"))
     paid_list = tables.name_lists.where(F.col("list_name") == PAID).select("name", "note").distinct()
-    unmatched = label_reach(tables).where(F.col("suppliers") == 0).select("name", "label")
-    samples, clickers = build_samples(features, tables), unapproved_clickers(tables, totals)
+    borne = standing.where("approved").select("name").distinct()
+    unmatched = name_labels(tables.name_lists).join(borne, "name", "left_anti")
+    samples, clickers = build_samples(features, standing), unapproved_clickers(standing, totals)
     run_together(
         output.spark,
         [
             lambda: output.csv(_SAMPLES, samples, partition_by=["dataset"]),
             lambda: output.csv("paid_list", paid_list),
-            lambda: output.report("unmatched_names", unmatched),
+            lambda: output.report("unmatched_names", unmatched.select("name", "label")),
             lambda: output.report("unapproved_clickers", clickers),
         ],
     )

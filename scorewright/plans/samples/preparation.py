@@ -13,7 +13,7 @@ from scorewright.models.binning import Binning
 from scorewright.operators.scaling import Standardizer
 from scorewright.operators.splits import FOLDS, ClassSizes, head_fractions, with_class_weights, with_folds
 from scorewright.plans.samples.build import TRAIN_ESTABLISHED, TRAIN_NEW, build_samples, dataset, samples_of
-from scorewright.plans.samples.labels import labelled_suppliers
+from scorewright.plans.samples.labels import labelled_suppliers, with_outcome
 from scorewright.plans.suppliers.features import FEATURES, build_features
 from scorewright.plans.suppliers.tenure import AS_OF, ESTABLISHED
 from scorewright.runtime import pin, stash
@@ -29,7 +29,7 @@ def standardized_samples(
     features = stash(build_features(tables, as_of))
     standardizer = Standardizer.fit(features, FEATURES)
     Output(spark, output_dir).table("feature_moments", standardizer.to_frame(spark))
-    labelled = dataset(build_samples(features, tables), TRAIN_NEW, TRAIN_ESTABLISHED)
+    labelled = dataset(build_samples(features, with_outcome(tables)), TRAIN_NEW, TRAIN_ESTABLISHED)
     return standardizer.transform(labelled).select("supplier_id", "label", *FEATURES)
 
 

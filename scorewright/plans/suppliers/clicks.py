@@ -47,9 +47,9 @@ def add_up_clicks(counts: DataFrame, owner: str = "supplier_id") -> DataFrame:
     )
 
 
-def unapproved_clickers(tables: Tables, totals: DataFrame) -> DataFrame:
-    """Registered suppliers whose :func:`click_totals` reach no feature row, because they are not approved."""
-    unapproved = with_approval(tables.registry, tables.metrics).where(~F.col("approved"))
+def unapproved_clickers(suppliers: DataFrame, totals: DataFrame) -> DataFrame:
+    """The ``suppliers`` whose :func:`click_totals` reach no feature row, because they are not ``approved``."""
+    unapproved = suppliers.where(~F.col("approved"))
     return unapproved.join(totals, "supplier_id").select("supplier_id", "name", "state", "has_metrics", "operate_total")
 
 
@@ -71,4 +71,4 @@ def click_type_pivot(spark: SparkSession, input_dir: str) -> DataFrame:
 def unapproved_supplier_clicks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Suppliers that show interest in a membership but are left out of every model as unapproved."""
     tables = Tables(spark, input_dir)
-    return unapproved_clickers(tables, click_totals(tables))
+    return unapproved_clickers(with_approval(tables.registry, tables.metrics), click_totals(tables))
