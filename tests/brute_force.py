@@ -17,6 +17,16 @@ def roc_auc(labels, scores) -> float:
     return ((gaps > 0) + (gaps == 0) / 2).mean()
 
 
+def edit_distance(one: str, other: str) -> int:
+    """The fewest insertions, deletions and replacements of code points, from the whole table."""
+    row = list(range(len(other) + 1))
+    for done, character in enumerate(one, start=1):
+        above, row = row, [done]
+        for place, wanted in enumerate(other):
+            row.append(min(above[place] + (character != wanted), above[place + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
 def is_near_percentile(values: np.ndarray, percent: int, estimate: float) -> bool:
     """Whether ``estimate`` is one of the values, at most 0.1% of them plus one place from the percentile."""
     first, last = np.sum(values < estimate - 1e-8) + 1, np.sum(values <= estimate + 1e-8)
