@@ -12,6 +12,13 @@ from tests.odd_tables import odd_tables
 from tests.support import session_settings, write_tables
 
 
+def sample_tables(scale: str) -> str:
+    """The folder of the sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
@@ -22,13 +29,13 @@ def spark():
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Sample tables with a few hundred suppliers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables large enough for the models to learn something."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
