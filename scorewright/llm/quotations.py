@@ -134,4 +134,5 @@ def _quoted_sources(parsed: DataFrame) -> DataFrame:
     quotes = parsed.select("message", "conv_id", F.inline("quoted")).select("message", key, "level", "words")
     traced = lookup(quotes, originals, ["key"], "message", "inner").where("source < message")
     evidence = traced.groupBy("message", "source", "level").agg(F.sum("words").alias("words"))
-    return evidence.groupBy("message").agg(F.max(F.struct(-F.col("level"), "words", "source"))["source"].alias("source"))
+    likeliest = F.max(F.struct(-F.col("level"), "words", "source"))["source"]
+    return evidence.groupBy("message").agg(likeliest.alias("source"))
