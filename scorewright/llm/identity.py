@@ -5,15 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.operators.joins import BROADCAST_ROWS
+
 
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Leave out rows whose ``key`` is null, and of rows that share one keep that with the least ``content``.
 
-    Null is least, and the other columns settle a tie. Only the keys are scanned to look for repeats, so a table
-    without any is not shuffled.
+    Null is least, and the other columns settle a tie. Only the keys are scanned to look for repeats. Unless the
+    repeated ones are too many to broadcast, only their rows are shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
+    repeated = rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").select(key)
+    count = repeated.count()
+    if not count:
         return rows
+    if count > BROADCAST_ROWS:
+        return _least_rows(rows, key, content)
+    single, shared = (rows.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
+    return single.union(_least_rows(shared, key, content)).select(rows["*"])
+
+
+def _least_rows(rows: DataFrame, key: str, content: str) -> DataFrame:
     whole = rows.select(F.col(key).alias("key"), F.col(content).alias("content"), F.struct("*").alias("row"))
     return whole.groupBy("key").agg(F.min_by("row", F.struct("content", F.to_json("row"))).alias("row")).select("row.*")
