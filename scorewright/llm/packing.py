@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from scorewright.llm.arrays import Batches, Ragged, bytes_of, columns_of, offsets_of, ranges, runs
-from scorewright.llm.tokens import ID_BYTES
+from scorewright.llm.tokens import ID_BYTES, SharedTokenizer
 from scorewright.runtime import stash
 
 SHARD_PIECES = 100_000
@@ -62,15 +62,15 @@ class Capacity:
         return (left * (left if self.rule == "norm" else demand / self.limits()) * self.weights).sum(axis=1)
 
 
-def cut_pieces(tokens: DataFrame, capacity: Capacity) -> DataFrame:
-    """Cut ``(doc_id, ids)`` rows into ``(doc_id, piece, start, length, ids)``.
+def cut_pieces(docs: DataFrame, tokenizer: SharedTokenizer, capacity: Capacity) -> DataFrame:
+    """Tokenise ``(doc_id, text)`` rows and cut them into ``(doc_id, piece, start, length, ids)``.
 
     Only a document that fits no sequence is cut: all its pieces but the first have the longest length that does.
-    Every row is cut on its own, also if its ``doc_id`` is null or repeated. A row without ids has no piece.
+    Every row is cut on its own, also if its ``doc_id`` is null or repeated. A null or empty text is the end id alone.
     """
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    rows = tokens.select(F.col("doc_id").cast("bigint"), "ids")
-    return rows.mapInArrow(partial(_cut, capacity.longest_piece()), schema)
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text")
+    return rows.mapInArrow(partial(_cut, tokenizer, capacity.longest_piece()), schema)
 
 
 def pack(pieces: DataFrame, capacity: Capacity, shard_pieces: int = SHARD_PIECES) -> DataFrame:
@@ -134,8 +134,8 @@ class Bins:
         return chosen, offsets
 
 
-def _cut(longest: int, batches: Batches) -> Batches:
-    for batch in batches:
+def _cut(tokenizer: SharedTokenizer, longest: int, batches: Batches) -> Batches:
+    for batch in tokenizer.encode(batches):
         ids = bytes_of(batch["ids"])
         sizes = ids.counts // ID_BYTES
         counts = -(-sizes // longest)

@@ -20,7 +20,7 @@ from scorewright.llm.packing import Capacity, cut_pieces, pack
 from scorewright.llm.quality import QualityModel
 from scorewright.llm.quotations import build_conversations, link_replies
 from scorewright.llm.token_files import read_token_files, write_token_files
-from scorewright.llm.tokens import tokenize
+from scorewright.llm.tokens import SharedTokenizer
 from scorewright.llm.toxicity import Ftrl, ToxicityModel
 from scorewright.llm.warc import Crawl, page_of, read_warc_chunks, record_summaries, write_warc
 from scorewright.runtime import new_folder
@@ -42,6 +42,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def corpus_tokenizer(spark: SparkSession, tokenizer_file: str | None = None) -> SharedTokenizer:
+    """The given tokenizer or the default one, ending every document with ``END_ID``."""
+    return SharedTokenizer(spark, tokenizer_file or default_tokenizer(), END_ID)
+
+
 def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 20 nearest other embeddings of each whose id is divisible by 20."""
     embeddings = Tables(spark, input_dir).read("embeddings")
@@ -50,7 +55,7 @@ def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 1,024 tokens, with the CRC-32 of its ids for checking."""
-    pieces = cut_pieces(tokenize(docs, tokenizer_file or default_tokenizer(), END_ID), SEQUENCE)
+    pieces = cut_pieces(docs, corpus_tokenizer(docs.sparkSession, tokenizer_file), SEQUENCE)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
 
 
@@ -75,7 +80,7 @@ def token_file_roundtrip(
 ) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and CRC-32."""
     folder = output_dir or new_folder(spark, "tokens")
-    write_token_files(Tables(spark, input_dir).read("documents"), folder, tokenizer_file or default_tokenizer(), END_ID)
+    write_token_files(Tables(spark, input_dir).read("documents"), folder, corpus_tokenizer(spark, tokenizer_file))
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from scorewright.llm import simple8b
 from scorewright.llm.arrays import SLICE_BYTES, Batches, Ragged, bytes_of, offsets_of, runs, slices
 from scorewright.llm.files import full_address, make_folder, open_file, publishing, task_files
-from scorewright.llm.tokens import ID_BYTES, ID_TYPE, tokenize
+from scorewright.llm.tokens import ID_BYTES, ID_TYPE, SharedTokenizer
 from scorewright.operators.ranking import with_running_totals
 from scorewright.runtime import shuffle_tasks, stash
 
@@ -38,10 +38,8 @@ _NUMBER_BYTES = 8
 _ALL_DOCS = (-(2**63), 2**63 - 1)
 
 
-def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, file_ids: int = FILE_IDS
-) -> DataFrame:
-    """Store the ids of every ``text``, followed by ``end_id``, in a new ``folder``, and return the manifest.
+def write_token_files(docs: DataFrame, folder: str, tokenizer: SharedTokenizer, file_ids: int = FILE_IDS) -> DataFrame:
+    """Store the ids of every ``text``, with the end id, in a new ``folder``, and return the manifest.
 
     A null text counts as empty. Rows that share a ``doc_id`` are all stored, in the order of their texts; a row
     without one has no place in the order and is left out. A file ends after about ``file_ids`` ids.
@@ -51,7 +49,7 @@ def write_token_files(
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     schema = "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, n_bytes bigint"
-    files = stash(tokenize(ordered, tokenizer_file, end_id).mapInArrow(partial(_write_task, folder, file_ids), schema))
+    files = stash(ordered.mapInArrow(partial(_write_task, tokenizer, folder, file_ids), schema))
     start = F.col("running_n_tokens") - F.col("n_tokens")
     manifest = with_running_totals(files, ["file"], ["n_tokens"]).select(*files.columns, start.alias("start"))
     manifest.write.parquet(f"{folder}/manifest")
@@ -98,9 +96,9 @@ class TokenFile:
         return np.frombuffer(self.file.read_at((end - start) * _NUMBER_BYTES, start * _NUMBER_BYTES), kind)
 
 
-def _write_task(folder: str, file_ids: int, batches: Batches) -> Batches:
+def _write_task(tokenizer: SharedTokenizer, folder: str, file_ids: int, batches: Batches) -> Batches:
     part_bytes = min(SLICE_BYTES, file_ids * ID_BYTES)
-    parts = (batch[part] for batch in batches for part in slices(batch["ids"], part_bytes))
+    parts = (batch[part] for batch in tokenizer.encode(batches) for part in slices(batch["ids"], part_bytes))
     for name, content in task_files(((part["ids"].total_values_length, part) for part in parts), file_ids * ID_BYTES):
         with publishing(f"{folder}/{name}.s8b") as stream:
             summary = _write_file(stream, content)

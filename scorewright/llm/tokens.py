@@ -11,10 +11,10 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from scorewright.llm.arrays import Ragged, binary_array, bytes_of, offsets_of, per_text, slices
+from scorewright.llm.arrays import Batches, Ragged, binary_array, bytes_of, offsets_of, slices, use_small_batches
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
@@ -28,22 +28,27 @@ _CALL_BYTES = 1024
 _CLOSING_MARKS = b".,!?;:"
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` for every row: its whole ``text``, without added special tokens, then ``end_id``.
+class SharedTokenizer:
+    """A tokenizer file, read once and broadcast so that executors need not see it, and the id that ends a text."""
 
-    A null text counts as empty. The file is read once and broadcast, so executors need not see it.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
-    end = np.array(end_id, ID_TYPE).tobytes()
+    def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int) -> None:
+        use_small_batches(spark)
+        self.shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+        self.end = np.array(end_id, ID_TYPE).tobytes()
 
-    def encode(texts: pa.Array) -> pa.Array:
-        # A worker keeps a broadcast value between tasks, and with it the pieces that its encoder has seen.
-        kept = shared.value
-        if "encoder" not in kept:
-            kept["encoder"] = Encoder(kept["definition"])
-        return pc.binary_join_element_wise(kept["encoder"].encode(texts), end, b"")
+    def encode(self, batches: Batches) -> Batches:
+        """Inside a task, turn ``(doc_id, text)`` rows into ``(doc_id, ids)``. A null text counts as empty.
 
-    return docs.select("doc_id", per_text(encode, "binary", "text").alias("ids"))
+        The ids are those of the whole text, without added special tokens, and then the end id.
+        """
+        # A worker keeps a broadcast value between tasks, and with it the pieces that its encoder has seen.
+        kept = self.shared.value
+        for part in (batch[part] for batch in batches for part in slices(batch["text"])):
+            if "encoder" not in kept:
+                kept["encoder"] = Encoder(kept["definition"])
+            ids = pc.binary_join_element_wise(kept["encoder"].encode(part["text"].fill_null("")), self.end, b"")
+            pa.default_memory_pool().release_unused()
+            yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
 
 
 class Encoder:
