@@ -1,10 +1,11 @@
-"""A neural classifier for any number of classes: MLlib's multilayer perceptron, kept after every epoch."""
+"""A neural classifier for any number of classes: MLlib's multilayer perceptron."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -15,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.probability import SEED
-from scorewright.models.training import CHANCES, VECTOR, in_shards, with_vector
+from scorewright.models.training import CHANCES, VECTOR, in_shards, shard_count, with_vector
+from scorewright.runtime import run_together
 
 EPOCHS = 50
-STEPS_PER_EPOCH = 2
+EPOCHS_PER_FIT = 10
 
 # A row costs a network far more than it costs a tree or a linear model, so its shards are smaller.
 _ROWS_PER_SHARD = 2_000
@@ -26,7 +28,7 @@ _ROWS_PER_SHARD = 2_000
 
 @dataclass(frozen=True)
 class Perceptron:
-    """The network after each epoch. There are none without training rows; all classes are then equally likely."""
+    """The network after each epoch that was kept. Without training rows there is none, and all classes tie."""
 
     inputs: tuple[str, ...]
     classes: int
@@ -41,24 +43,29 @@ class Perceptron:
         classes: int,
         hidden: Sequence[int],
         epochs: int = EPOCHS,
-        steps_per_epoch: int = STEPS_PER_EPOCH,
+        keep_every_epoch: bool = False,
     ) -> Perceptron:
-        """Fit ``label``, a class number from 0, to standardised ``inputs``.
+        """Fit ``label``, a class number from 0, to standardised ``inputs``. An epoch is one L-BFGS step over all rows.
 
-        An epoch is ``steps_per_epoch`` L-BFGS steps over all rows, starting from the weights of the one before.
+        MLlib shows the weights only when a fit ends, so training runs as a chain of short fits. The epochs within
+        one are recovered, if ``keep_every_epoch``, by stopping it earlier; the final network is the same either way.
         """
         size, layers, models = rows.count(), [len(inputs), *hidden, classes], []
-        if size:
-            vectors = with_vector(rows, inputs).select(key, "label", VECTOR)
-            shards = in_shards(vectors, [key], size, _ROWS_PER_SHARD).persist()
-            estimator = MultilayerPerceptronClassifier(featuresCol=VECTOR, layers=layers, maxIter=steps_per_epoch)
-            try:
-                for _ in range(epochs):
-                    start = models[-1].weights if models else _initial_weights(layers)
-                    models.append(estimator.setInitialWeights(start).fit(shards))
-            finally:
-                shards.unpersist()
-        return cls(tuple(inputs), classes, models)
+        if not size:
+            return cls(tuple(inputs), classes, models)
+        spark, vectors = rows.sparkSession, with_vector(rows, inputs).select(key, "label", VECTOR)
+        shards = in_shards(vectors, [key], size, _ROWS_PER_SHARD)
+        at_once = max(1, spark.sparkContext.defaultParallelism // shard_count(size, _ROWS_PER_SHARD))
+
+        def trained(start: Vector, steps: int) -> MultilayerPerceptronClassificationModel:
+            settings = {"featuresCol": VECTOR, "layers": layers, "maxIter": steps, "initialWeights": start}
+            return MultilayerPerceptronClassifier(**settings).fit(shards)
+
+        for done in range(0, epochs, EPOCHS_PER_FIT):
+            start, last = models[-1].weights if models else _initial_weights(layers), min(EPOCHS_PER_FIT, epochs - done)
+            stops = range(1 if keep_every_epoch else last, last + 1)
+            models += run_together(spark, [partial(trained, start, steps) for steps in stops], at_once)
+        return cls(tuple(inputs), classes, models if keep_every_epoch else models[-1:])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``chances`` of all classes and the most probable one, ``predicted``; the lowest wins a tie."""
@@ -68,7 +75,7 @@ class Perceptron:
         return _with_predicted(scored.select(*rows.columns, vector_to_array(CHANCES).alias(CHANCES)))
 
     def predict_by_epoch(self, rows: DataFrame) -> DataFrame:
-        """:meth:`predict` as it was after each ``epoch`` from 1, in a single pass over ``rows``."""
+        """:meth:`predict` as it was after each kept ``epoch``, counted from 1, in a single pass over ``rows``."""
         scored, names = with_vector(rows, self.inputs), [f"_epoch_{place}" for place in range(len(self.epochs))]
         for model, name in zip(self.epochs, names, strict=True):
             scored = _with_chances(model, scored, name)

@@ -27,7 +27,7 @@ from scorewright.sources.tables import Tables
 
 INPUTS = (*INDICATORS, "years")
 UNLABELLED = "unlabelled"
-HIDDEN_WIDTHS = (64,)
+HIDDEN_WIDTHS = (64, 128, 256, 64)
 
 
 def intent_samples(tables: Tables, as_of: date = AS_OF) -> DataFrame:
@@ -40,9 +40,10 @@ def intent_samples(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     return Standardizer.fit(samples, INPUTS).transform(samples)
 
 
-def fit_intent_network(samples: DataFrame, hidden: Sequence[int] = HIDDEN_WIDTHS) -> Perceptron:
+def fit_intent_network(samples: DataFrame, hidden: Sequence[int], keep_every_epoch: bool = False) -> Perceptron:
     """Train on the training side of :func:`intent_samples`."""
-    return Perceptron.fit(_side(samples, TRAIN), "supplier_id", INPUTS, len(INTENTS), hidden)
+    training = _side(samples, TRAIN)
+    return Perceptron.fit(training, "supplier_id", INPUTS, len(INTENTS), hidden, keep_every_epoch=keep_every_epoch)
 
 
 def intent_prediction_job(
@@ -90,7 +91,8 @@ def intent_training_history(
     """The network's training loss, held-out loss and held-out accuracy after every epoch."""
     samples = intent_samples(Tables(spark, input_dir), as_of)
     sizes = samples.agg(*(F.count_if(F.col("side") == side) for side in (TRAIN, TEST))).first()
-    predicted = fit_intent_network(samples, hidden).predict_by_epoch(samples.where(F.col("label").isNotNull()))
+    network = fit_intent_network(samples, hidden, keep_every_epoch=True)
+    predicted = network.predict_by_epoch(samples.where(F.col("label").isNotNull()))
     counts = zip(("labelled_rows", "train_rows", "test_rows"), (sum(sizes), *sizes), strict=True)
     history = group_by_all(predicted, epoch=range(1, EPOCHS + 1)).agg(
         *(F.lit(count).cast("bigint").alias(name) for name, count in counts),

@@ -58,15 +58,15 @@ def test_the_classifier_learns_a_curved_border_whatever_the_row_order(spark):
     points["label"] = (points.x * points.y > 0).astype(int)
     training, held_out = spark.createDataFrame(points[:2400]), spark.createDataFrame(points[2400:])
 
-    def fit(rows) -> Perceptron:
-        return Perceptron.fit(rows, "index", ["x", "y"], 2, (16, 16), epochs=2, steps_per_epoch=20)
+    def fit(rows, keep_every_epoch: bool = False) -> Perceptron:
+        return Perceptron.fit(rows, "index", ["x", "y"], 2, (16, 16), epochs=24, keep_every_epoch=keep_every_epoch)
 
-    network = fit(training)
+    network = fit(training, keep_every_epoch=True)
     predicted = network.predict(held_out).toPandas()
     accuracy = (predicted.predicted == predicted.label).mean()
     loss = -np.log(np.stack(predicted.chances)[predicted.index, predicted.label]).mean()
     assert accuracy > 0.9
-    last = network.predict_by_epoch(held_out).where("epoch = 2")
+    last = network.predict_by_epoch(held_out).where("epoch = 24")
     figures = last.selectExpr("avg(-ln(chances[label]))", "avg(int(predicted = label))").first()
     assert tuple(figures) == pytest.approx((loss, accuracy), abs=1e-5)
     assert not any(operator in plan_of(last) for operator in ("EvalPython", "MapInArrow"))
