@@ -2,7 +2,8 @@ WITH followed AS (
     SELECT campaign, name,
            (SELECT count(DISTINCT call_id) FROM call_outcomes c WHERE c.campaign = l.campaign AND c.name = l.name)
                AS made,
-           CASE WHEN made = 0 THEN 'not_called' ELSE coalesce(
+           CASE WHEN NOT EXISTS (FROM call_outcomes c WHERE c.campaign = l.campaign AND c.name = l.name)
+           THEN 'not_called' ELSE coalesce(
                (SELECT ['refused', 'accepted', 'undecided'][intent + 1] FROM call_outcomes c
                 WHERE c.campaign = l.campaign AND c.name = l.name AND intent IN (0, 1, 2)
                 ORDER BY called_at DESC NULLS LAST, call_id DESC LIMIT 1), 'no_answer') END AS outcome,

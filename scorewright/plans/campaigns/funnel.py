@@ -43,5 +43,7 @@ def campaign_call_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
         )
         for outcome in (NOT_CALLED, NO_ANSWER, *ANSWERS.values())
     ]
-    funnel = leads.groupBy("campaign").agg(F.array(*steps).alias("steps")).select("campaign", F.inline("steps"))
+    # A row without an outcome counts nowhere, but gives a list of nameless lines its five rows too.
+    padded = leads.unionByName(tables.leads.select("campaign"), allowMissingColumns=True)
+    funnel = padded.groupBy("campaign").agg(F.array(*steps).alias("steps")).select("campaign", F.inline("steps"))
     return funnel.withColumn("purchase_rate", F.try_divide(F.col("bought") + F.col("bought_next"), "leads"))
