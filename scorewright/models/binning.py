@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorewright.functions.points import first_match
-from scorewright.operators.joins import flag_listed
+from scorewright.operators.joins import lookup
 from scorewright.operators.metrics import class_tallies
 from scorewright.operators.ranking import with_running_totals
 from scorewright.operators.splits import ClassSizes
@@ -125,9 +125,11 @@ class Binning:
         ``bins_into`` names an optional column that maps each predictor to its bin number, or to ``NO_BIN``.
         """
         flagged = rows
-        for predictor in self.categorical:
+        for predictor, bins in self.categorical.items():
             known = self.categories.where(F.col("predictor") == predictor).select(F.col("category").alias(predictor))
-            flagged = flag_listed(flagged, known, [predictor], row_id, _seen(predictor))
+            # The categories with a bin of their own are the frequent ones, so no batch is scanned to find them.
+            hot = [F.xxhash64(F.lit(category).cast("string")) for category in (None, *(each.category for each in bins))]
+            flagged = lookup(flagged, known.withColumn(_seen(predictor), F.lit(True)), [predictor], row_id, hot=hot)
         added = {}
         if bins_into:
             numbers = F.array(*self._looked_up("bin_no", NO_BIN).values())

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.runtime import shuffle_tasks
@@ -26,17 +26,19 @@ def lookup(
     on: Sequence[str],
     row_id: str,
     how: str = "left",
-    hot: Sequence[int] | None = None,
+    hot: Sequence[int | Column] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per key.
 
     A table under the session's broadcast limit is joined in place. Beyond it, the rows of each key that
     would overload a task are salted over all tasks, and only those keys' table rows are copied. Adaptive
     skew handling cannot do this job, as it skips joins in which one side comes straight from an aggregation.
-    A caller that joins such rows repeatedly passes their :func:`hot_keys` as ``hot`` and saves a scan each time.
+    A caller that knows those keys, say from :func:`hot_keys`, passes their ``xxhash64`` as ``hot`` and saves a scan.
     """
-    if hot is None:
-        hot = [] if _fits_broadcast(table) else hot_keys(rows, on)
+    if _fits_broadcast(table):
+        hot = []
+    elif hot is None:
+        hot = hot_keys(rows, on)
     if not hot:
         return rows.join(table, list(on), how)
     # Equal keys hash alike only if they have the same type on both sides.
