@@ -1,7 +1,7 @@
 """Turning mail and forum threads into clean conversations, by tracing quoted passages to where they were written.
 
-A line's quote level is the number of ``>`` it starts with. The lines and sentences of every level are normalised
-and hashed, so that a quotation is recognised although it was trimmed, wrapped anew or changed in case.
+A line's quote level is the number of ``>`` it starts with. The sentences of every level are normalised and
+hashed, so that a quotation is recognised although it was trimmed, wrapped anew or changed in case.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ PART_MESSAGES = 64
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION = re.compile(r".{0,200}\b(wrote|writes|schrieb|a écrit|escribió)\b.{0,100}:\s*", re.IGNORECASE)
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=[。！？])")
+_SENTENCE = re.compile(r"\w[^.!?。！？]*")
 _WORD = re.compile(r"\w+")
-# A part of a quotation with fewer words could have been written by anyone.
+# A quoted sentence with fewer words could have been written by anyone, so it counts only if there is no longer one.
 _LEAST_WORDS = 3
 _QUOTED = pa.struct([("level", pa.int32()), ("passage", pa.int64()), ("words", pa.int32())])
 _PARSED = pa.struct(
@@ -38,46 +38,35 @@ _PARSED = pa.struct(
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
-    """For ``(conv_id, turn, role, text)`` rows: each message without its quotes, and the message that it answers.
+    """For ``(conv_id, turn, role, text)`` rows: each message without its quotes, what it answers, and its thread.
 
     A passage's source is the first message of the conversation that has it as its own text. A message answers the
     earlier source of its shallowest traceable quotes, of several the most quoted and then the latest; without one
-    it answers the message before it. ``linked_by`` is ``quote`` or ``order`` accordingly.
+    it answers the message before it. ``linked_by`` is ``quote`` or ``order`` accordingly. The first reply to a
+    message takes the next ``place`` in its thread, and a later one opens a thread of its own.
 
-    Messages are numbered by conversation and turn, then role and text, with nulls first; ``reply_to`` is such a
-    number. Repeated rows count once, a null text is empty, and the rows without a ``conv_id`` form one conversation.
-    Other columns are ignored.
+    Messages are numbered by conversation, turn and role, with nulls first, and then by a hash of their text;
+    ``reply_to`` and ``thread_id`` are such numbers. Repeated rows count once, a null text is empty, and the rows
+    without a ``conv_id`` form one conversation. Other columns are ignored. Texts are shuffled only in the last join.
     """
-    order = ["conv_id", "turn", "role", "text"]
-    numbered = with_rank(messages.select(order).distinct(), order, rank="message")
+    identity = F.struct("conv_id", "turn", "role", F.xxhash64("text").alias("text_hash")).alias("identity")
     parsing = per_text(_parse_messages, from_arrow_type(_PARSED).simpleString(), "text").alias("parsed")
-    parsed = stash(numbered.select("message", *order[:-1], parsing).select("message", *order[:-1], "parsed.*"))
-    guessed = (
-        parsed.drop("own", "quoted")
-        .join(_quoted_sources(parsed), "message", "left")
-        .withColumn("guess", F.coalesce("source", F.col("message") - 1))
-    )
-    targets = parsed.select("message", "conv_id", "turn").toDF("reply_to", "its_conv_id", "reply_to_turn")
-    linked = guessed.join(targets, F.expr("guess = reply_to AND conv_id <=> its_conv_id"), "left")
-    how = F.when(F.col("source").isNotNull(), "quote").when(F.col("reply_to").isNotNull(), "order")
-    return linked.select("message", *order, "quote_depth", "reply_to", "reply_to_turn", how.alias("linked_by"))
+    parsed = stash(messages.select(identity, parsing).select("identity", "parsed.*"))
+    numbered = stash(with_rank(parsed.select("identity").distinct(), ["identity"], rank="message"))
+    links = stash(_links(numbered, _quoted_sources(parsed.join(numbered, "identity"))))
+    texts = parsed.select("identity", "text", "quote_depth").dropDuplicates(["identity"])
+    whole = links.join(_threads(links), "message").join(texts, "identity")
+    return whole.select("identity.*", *whole.drop("identity").columns).drop("text_hash")
 
 
 def build_conversations(linked: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
-    """Arrange the result of :func:`link_replies` into threads in which every message answers the one before it.
+    """The threads of :func:`link_replies` as lists of ``messages`` in which each answers the one before it.
 
-    The first reply to a message continues its thread. A later one opens a new thread, which is named after the
-    number of that reply and notes the turn it ``branches_from``. Every message is in exactly one. A thread comes as
-    numbered parts of up to ``part_messages``, so that no row or task holds a whole conversation.
+    Every message is in exactly one. A thread comes as numbered parts of up to ``part_messages``, so that no row or
+    task holds a whole conversation. Its first part notes the turn that it ``branches_from``, if any.
     """
-    linked = stash(linked)
-    first_replies = linked.where("reply_to IS NOT NULL").groupBy("reply_to").agg(F.min("message"))
-    heads = connected_components(stash(first_replies.toDF("left", "right"))).toDF("message", "head")
-    threaded = linked.select("message").join(heads, "message", "left")
-    threads = threaded.select("message", F.coalesce("head", "message").alias("thread_id"))
-    placed = linked.join(with_rank(threads, ["message"], ["thread_id"], "place"), "message")
     entry = F.struct("place", "turn", "role", F.col("text").alias("content"), "reply_to_turn", "linked_by")
-    parts = placed.groupBy("conv_id", "thread_id", F.floor((F.col("place") - 1) / part_messages).alias("part"))
+    parts = linked.groupBy("conv_id", "thread_id", F.floor((F.col("place") - 1) / part_messages).alias("part"))
     return parts.agg(
         F.max(F.when(F.col("place") == 1, F.col("reply_to_turn"))).alias("branches_from"),
         F.count("*").alias("n_messages"),
@@ -112,27 +101,49 @@ def _parse_messages(texts: pa.Array) -> pa.Array:
 def _parse_message(text: str) -> dict[str, Any]:
     lines, own, quoted = quote_levels(text), set(), set()
     for level, run in groupby(lines, itemgetter(0)):
-        bodies = [body for _, body in run]
-        whole = " ".join(bodies)
-        for unit in {whole, *bodies, *_SENTENCE_END.split(whole)}:
-            if words := _WORD.findall(unit.casefold()):
-                passage = xxhash.xxh3_64_intdigest(" ".join(words).encode()) >> 1
-                if not level:
-                    own.add(passage)
-                elif unit == whole or len(words) >= _LEAST_WORDS:
-                    quoted.add((level, passage, len(words)))
+        passages = _passages([body for _, body in run])
+        if level:
+            least = min(_LEAST_WORDS, max(passages.values(), default=0))
+            quoted.update((level, passage, words) for passage, words in passages.items() if words >= least)
+        else:
+            own.update(passages)
     depth = max(level for level, _ in lines)
     kept = "\n".join(body for level, body in lines if not level).strip("\r\n") if depth else text
     return {"text": kept, "quote_depth": depth, "own": sorted(own), "quoted": sorted(quoted)}
 
 
+def _passages(lines: list[str]) -> dict[int, int]:
+    """The hash and word count of each sentence, both as if the lines ran on and as if each of them ended one."""
+    lines = [line.strip() for line in lines]
+    sentences = {sentence for text in (" ".join(lines), *lines) for sentence in _SENTENCE.findall(text)}
+    worded = (_WORD.findall(sentence.casefold()) for sentence in sentences)
+    return {xxhash.xxh3_64_intdigest(" ".join(words).encode()) >> 1: len(words) for words in worded}
+
+
 def _quoted_sources(parsed: DataFrame) -> DataFrame:
     """The ``source`` that each message answers, for the messages with a traceable quote."""
     key = F.struct("conv_id", "passage").alias("key")
-    written = parsed.select("message", "conv_id", F.explode("own").alias("passage"))
+    written = parsed.select("message", "identity.conv_id", F.explode("own").alias("passage"))
     originals = stash(written.groupBy("conv_id", "passage").agg(F.min("message").alias("source")).select(key, "source"))
-    quotes = parsed.select("message", "conv_id", F.inline("quoted")).select("message", key, "level", "words")
-    traced = lookup(quotes, originals, ["key"], "message", "inner").where("source < message")
-    evidence = traced.groupBy("message", "source", "level").agg(F.sum("words").alias("words"))
+    quotes = stash(parsed.select("message", "identity.conv_id", F.inline("quoted")))
+    traced = lookup(quotes.select("message", key, "level", "words"), originals, ["key"], "message", "inner")
+    evidence = traced.where("source < message").groupBy("message", "source", "level").agg(F.sum("words").alias("words"))
     likeliest = F.max(F.struct(-F.col("level"), "words", "source"))["source"]
     return evidence.groupBy("message").agg(likeliest.alias("source"))
+
+
+def _links(numbered: DataFrame, sources: DataFrame) -> DataFrame:
+    """What each message answers. Spark splits the join's partition of a message that very many answer."""
+    guessed = numbered.join(sources, "message", "left").withColumn("guess", F.coalesce("source", F.col("message") - 1))
+    targets = numbered.selectExpr("message AS reply_to", "identity.conv_id", "identity.turn AS reply_to_turn")
+    linked = guessed.join(targets, F.expr("guess = reply_to AND identity.conv_id <=> conv_id"), "left")
+    how = F.when(F.col("source").isNotNull(), "quote").when(F.col("reply_to").isNotNull(), "order")
+    return linked.select("identity", "message", "reply_to", "reply_to_turn", how.alias("linked_by"))
+
+
+def _threads(links: DataFrame) -> DataFrame:
+    """Each message's ``thread_id`` and ``place``: a thread is a chain of first replies, named after its head."""
+    first_replies = links.where("reply_to IS NOT NULL").groupBy("reply_to").agg(F.min("message"))
+    heads = connected_components(stash(first_replies.toDF("left", "right"))).toDF("message", "head")
+    threaded = links.join(heads, "message", "left").select("message", F.coalesce("head", "message").alias("thread_id"))
+    return with_rank(threaded, ["message"], ["thread_id"], "place")
