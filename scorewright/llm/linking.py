@@ -10,6 +10,7 @@ A *posting* puts an item on a list. Its columns are:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -35,35 +36,44 @@ class Linker:
 
     def links(self) -> DataFrame:
         """Every candidate pair ``(left, right)`` that is similar, once. A group of near copies has many."""
-        return self._verified(self._candidates(self.postings.withColumn("group", F.col("id"))))
+        alone = self.postings.withColumn("group", F.col("id"))
+        return self._verified(self._candidates(alone, self._mixed_lists(alone)))
 
     def components(self) -> DataFrame:
         """The components of :meth:`links`, found without comparing items that are known to be connected.
 
-        Every item is first compared with one leader, which joins a group of near copies by as many comparisons as
-        it has members. All candidates that then still lie in different components are compared too.
+        Every item is compared with one leader, which joins a group of near copies by as many comparisons as it has
+        members. That is repeated while it halves the pairs left between groups and they outnumber the postings.
+        All candidates that then lie in different groups are compared too, so no link between two groups is lost.
         """
-        known = connected_components(self._verified(self._leader_pairs()))
-        grouped = self.postings.join(known, "id", "left").withColumn("group", F.coalesce("component", "id"))
-        further = self._verified(self._candidates(stash(grouped.drop("component"))))
-        return connected_components(further.union(known))
-
-    def _leader_pairs(self) -> DataFrame:
-        """Each item with the member that reaches furthest on the longest list where the two could link."""
-        standing = F.struct((-F.try_divide("reach", "size")).alias("order"), "id", "size", "reach")
-        lists = self.postings.groupBy("key").agg(F.min(standing).alias("leader"), F.count("*").alias("length"))
-        led = lookup(self.postings, lists.where("length > 1"), ["key"], "id", "inner")
-        possible = led.where("id <> leader.id AND size <= leader.reach AND leader.size <= reach")
+        grouped, known = self.postings.withColumn("group", F.col("id")), None
+        few, pairs = self.postings.count(), math.inf
+        while True:
+            led = self._verified(self._leader_pairs(grouped))
+            known = connected_components(led if known is None else led.union(known))
+            labelled = self.postings.join(known, "id", "left").withColumn("group", F.coalesce("component", "id"))
+            grouped = stash(labelled.drop("component"))
+            lists = self._mixed_lists(grouped)
+            before, pairs = pairs, lists.agg(F.zeroifnull(F.sum("pairs"))).first()[0]
+            if not few < pairs <= before / 2:
+                return connected_components(self._verified(self._candidates(grouped, lists)).union(known))
+
+    def _leader_pairs(self, postings: DataFrame) -> DataFrame:
+        """Each item with one leader from another group, on its longest such list. A leader reaches furthest."""
+        standing = F.struct((-F.try_divide("reach", "size")).alias("order"), "id", "size", "reach", "group")
+        lists = postings.groupBy("key").agg(F.min(standing).alias("leader"), F.count("*").alias("length"))
+        led = lookup(postings, lists.where("length > 1"), ["key"], "id", "inner")
+        possible = led.where("group <> leader.group AND size <= leader.reach AND leader.size <= reach")
         chosen = possible.groupBy("id").agg(F.max(F.struct("length", "leader.id"))["id"])
         return chosen.toDF("left", "right")
 
-    def _candidates(self, postings: DataFrame) -> DataFrame:
+    def _candidates(self, postings: DataFrame, mixed_lists: DataFrame) -> DataFrame:
         """The pairs of different ``group`` that reach the quorum.
 
         A list is cut into tiles, so that many tasks share a long one. The members of its largest group get tiles
         of their own, which only the outsiders search.
         """
-        members = stash(lookup(postings, self._mixed_lists(postings), ["key"], "id", "inner"))
+        members = stash(lookup(postings, mixed_lists.drop("pairs"), ["key"], "id", "inner"))
         in_main, outer, main = F.col("group") == F.col("main"), F.col("outer_tiles"), F.col("main_tiles")
         home = F.when(in_main, outer + F.pmod(F.xxhash64("id"), main)).otherwise(F.pmod(F.xxhash64("id"), outer))
         searched = F.sequence(F.lit(0), outer - 1 + F.when(in_main, 0).otherwise(main))
@@ -76,14 +86,16 @@ class Linker:
         return counted.where(F.col("votes") >= self.quorum).drop("votes")
 
     def _mixed_lists(self, postings: DataFrame) -> DataFrame:
-        """The lists with more than one group: their largest group, and the tiles for it and for the others."""
+        """The lists with several groups: the largest, the tiles for it and the others, and a bound on the pairs."""
         groups = postings.groupBy("key", "group").agg(F.count("*").alias("members"))
+        outsiders = F.sum("members") - F.max("members")
         lists = groups.groupBy("key").agg(
             F.max(F.struct("members", "group"))["group"].alias("main"),
             F.ceil(F.max("members") / self.tile_postings).alias("main_tiles"),
-            F.ceil((F.sum("members") - F.max("members")) / self.tile_postings).alias("outer_tiles"),
+            F.ceil(outsiders / self.tile_postings).alias("outer_tiles"),
+            (outsiders.cast("double") * F.sum("members")).alias("pairs"),
         )
-        return lists.where("outer_tiles > 0")
+        return stash(lists.where("outer_tiles > 0"))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         pairs = stash(pairs)

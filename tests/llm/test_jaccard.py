@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from itertools import combinations, pairwise
+from operator import eq
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorewright.llm import queries
 from scorewright.llm.components import connected_components
@@ -75,14 +77,29 @@ def test_components_equal_those_of_all_pairs(spark, as_on_a_cluster):
     assert_rows(groups.drop("representative_id"), [(key, len(own), components[key]) for key, own in sets.items()])
 
 
-def test_a_large_group_of_near_copies_takes_one_comparison_per_member(spark, monkeypatch):
-    compared = []
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each verification is given."""
+    counts = []
 
     def counting(linker: Linker, pairs, verified=Linker._verified):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verified(linker, pairs)
 
     monkeypatch.setattr(Linker, "_verified", counting)
+    return counts
+
+
+def test_a_group_that_starts_under_two_leaders_is_joined_without_pairing_its_halves(spark, compared):
+    # The two longest lists each hold one half of the items, and the three others some of both.
+    items = spark.range(600).withColumn("value", F.lit(0))
+    keys = F.explode(F.array(F.col("id") % 2, 2 + F.col("id") % 3)).alias("key")
+    postings = items.select("id", keys).selectExpr("*", "1 AS size", "1 AS reach", "true AS probes", "1 AS votes")
+    assert_rows(Linker(postings, items, eq).components(), [(number, 0) for number in range(1, 600)])
+    assert sum(compared) < 2 * 600
+
+
+def test_a_large_group_of_near_copies_takes_one_comparison_per_member(spark, compared):
     docs = documents(spark, [(number, f"{prose(7, 120)} visitor {number % 600}") for number in range(900)])
     kept = JaccardJoin().deduplicate(docs)
     assert kept.schema == docs.schema and tuples(kept.select("doc_id")) == [(0,)]
