@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import compress
 
 import numpy as np
@@ -28,6 +28,7 @@ _BIAS_VALUE = 3.0
 # A feature is admitted once so many toxic documents of a shard have it.
 _LEAST_TOXIC = 2
 _PRIOR_ROWS = 4
+_REFIT_PASSES = 8
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,8 @@ class Ftrl:
 
     While learning, a feature's value is by how much it raises the log-odds of toxicity on its own (Wang and
     Manning, 2012). The L1 term then spares a rare insult rather than the thousands of harmless words around it.
+    The features that survive are then fitted anew, each hidden from a ``dropout`` share of the steps, so that an
+    insult counts without others beside it. Hiding them any earlier would let harmless words stand in for them.
     """
 
     features: Features = Features()
@@ -93,6 +96,7 @@ class Ftrl:
     l2: float = 0.1
     epochs: int = 12
     target_loss: float = 0.002
+    dropout: float = 0.3
     most_rows: int = 100_000
     shard_bytes: int = 32 << 20
     seed: int = 0
@@ -139,10 +143,22 @@ class Ftrl:
         buckets, in_toxic = buckets[in_toxic >= _LEAST_TOXIC], in_toxic[in_toxic >= _LEAST_TOXIC]
         in_all = _renumber(examples, buckets, self.features.size())
         values = np.where(buckets == _BIAS, _BIAS_VALUE, _lift(in_toxic, in_all, (sum(labels) + 1) / (len(labels) + 2)))
-        telling = np.flatnonzero(values > 0)
-        _renumber(examples, telling, len(buckets))
-        weights = self.learn(examples, np.array(labels), values[telling]) * values[telling]
-        yield pa.record_batch({"bucket": buckets[telling][weights != 0], "weight": weights[weights != 0]})
+        buckets, values = _narrow(examples, values > 0, buckets, values)
+        surviving = (self.learn(examples, np.array(labels), values) != 0) | (buckets == _BIAS)
+        buckets, values = _narrow(examples, surviving, buckets, values)
+        weights = self._refit(examples, labels, values) * values
+        yield pa.record_batch({"bucket": buckets[weights != 0], "weight": weights[weights != 0]})
+
+    def _refit(self, examples: list[np.ndarray], labels: list[int], values: np.ndarray) -> np.ndarray:
+        chance = np.random.default_rng(self.seed).random
+        thinned = [own[(chance(len(own)) >= self.dropout) | (own == _BIAS)] for own in examples * _REFIT_PASSES]
+        return replace(self, epochs=1).learn(thinned, np.array(labels * _REFIT_PASSES), values)
+
+
+def _narrow(examples: list[np.ndarray], keep: np.ndarray, *per_feature: np.ndarray) -> list[np.ndarray]:
+    """Cut the examples, and the arrays that describe their features, down to the features that ``keep`` marks."""
+    _renumber(examples, np.flatnonzero(keep), len(keep))
+    return [described[keep] for described in per_feature]
 
 
 def _renumber(examples: list[np.ndarray], kept: np.ndarray, size: int) -> np.ndarray:
