@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 4 << 20
+# Splitting text into words takes some thirty times its size in working memory.
+WORD_SLICE_BYTES = 1 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -115,13 +117,23 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses a worker, which would otherwise keep its largest size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def per_text(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, slice_bytes: int = WORD_SLICE_BYTES
+) -> Column:
     """A column with ``compute``'s result for each text. It is given bounded slices, with nulls as empty texts."""
     use_small_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def from_text(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+        results = pa.concat_arrays([compute(texts[part]) for part in slices(texts, slice_bytes)])
+        release_memory()
+        return results
 
     return from_text(text)

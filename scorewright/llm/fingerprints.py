@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.arrays import bytes_of, offsets_of, per_text
+from scorewright.llm.arrays import SLICE_BYTES, bytes_of, offsets_of, per_text
 from scorewright.llm.identity import one_row_per_id
 from scorewright.llm.linking import Linker, with_component, with_representative
 from scorewright.llm.words import scrambled
@@ -47,7 +47,7 @@ class EditEmbedding:
 
     def fingerprint(self, text: Column | str = "text") -> Column:
         """``<code points>:<walk>.<walk>...``, each walk's samples in base64. A null text counts as empty."""
-        return per_text(self.fingerprints, "string", text)
+        return per_text(self.fingerprints, "string", text, SLICE_BYTES)
 
     def likeness(self, one: Column | str, other: Column | str) -> Column:
         """One minus the share of samples in which two fingerprints differ, on the walk where they differ least.
@@ -144,7 +144,7 @@ class EditJoin:
             "doc_id",
             F.length("text").cast("bigint").alias("n_chars"),
             F.unhex(F.sha2("text", 256)).alias("digest"),
-            per_text(self._band_lists, "array<bigint>", "text").alias("bands"),
+            per_text(self._band_lists, "array<bigint>", "text", SLICE_BYTES).alias("bands"),
         )
         described = stash(described)
         members = stash(with_representative(described.drop("bands")))

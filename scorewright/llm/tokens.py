@@ -14,14 +14,24 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from scorewright.llm.arrays import Batches, Ragged, binary_array, bytes_of, offsets_of, slices, use_small_batches
+from scorewright.llm.arrays import (
+    Batches,
+    Ragged,
+    binary_array,
+    bytes_of,
+    offsets_of,
+    release_memory,
+    slices,
+    use_small_batches,
+)
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
+_SLICE_BYTES = 2 << 20
 # A worker remembers pieces up to so many bytes in all, and then keeps only its most used short ones.
-_KNOWN_BYTES = 12 << 20
-_KEPT_PIECES = 250_000
+_KNOWN_BYTES = 5 << 20
+_KEPT_PIECES = 200_000
 _SHORT_PIECE = 24
 # How many bytes of pieces the tokenizer is given in one call.
 _CALL_BYTES = 1024
@@ -43,11 +53,11 @@ class SharedTokenizer:
         """
         # A worker keeps a broadcast value between tasks, and with it the pieces that its encoder has seen.
         kept = self.shared.value
-        for part in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for part in (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
             if "encoder" not in kept:
                 kept["encoder"] = Encoder(kept["definition"])
             ids = pc.binary_join_element_wise(kept["encoder"].encode(part["text"].fill_null("")), self.end, b"")
-            pa.default_memory_pool().release_unused()
+            release_memory()
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.probability import LEAST_PROBABILITY
-from scorewright.llm.arrays import Batches, Ragged, columns_of, per_text, slices
+from scorewright.llm.arrays import WORD_SLICE_BYTES, Batches, Ragged, columns_of, per_text, release_memory, slices
 from scorewright.llm.labelled import training_sample
 from scorewright.llm.words import bare_words, grams
 from scorewright.runtime import stash
@@ -133,21 +133,27 @@ class Ftrl:
         return (z.clip(-self.l1, self.l1) - z) / ((self.beta + root) / self.alpha + self.l2)
 
     def _fit_shard(self, batches: Batches) -> Batches:
+        learned = self._shard_weights(batches)
+        release_memory()
+        yield learned
+
+    def _shard_weights(self, batches: Batches) -> pa.RecordBatch:
         examples, labels, bias = [], [], np.array([_BIAS], np.int32)
-        for part in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for part in (batch[part] for batch in batches for part in slices(batch["text"], WORD_SLICE_BYTES)):
             by_pattern = [found.distinct().rows() for found in self.features.of(part["text"])]
             examples += [np.concatenate([bias, *buckets]) for buckets in zip(*by_pattern, strict=True)]
             labels += part["label"].to_pylist()
         toxic = np.concatenate([bias] * _LEAST_TOXIC + list(compress(examples, labels)))
         buckets, in_toxic = np.unique(toxic, return_counts=True)
         buckets, in_toxic = buckets[in_toxic >= _LEAST_TOXIC], in_toxic[in_toxic >= _LEAST_TOXIC]
+        release_memory()
         in_all = _renumber(examples, buckets, self.features.size())
         values = np.where(buckets == _BIAS, _BIAS_VALUE, _lift(in_toxic, in_all, (sum(labels) + 1) / (len(labels) + 2)))
         buckets, values = _narrow(examples, values > 0, buckets, values)
         surviving = (self.learn(examples, np.array(labels), values) != 0) | (buckets == _BIAS)
         buckets, values = _narrow(examples, surviving, buckets, values)
         weights = self._refit(examples, labels, values) * values
-        yield pa.record_batch({"bucket": buckets[weights != 0], "weight": weights[weights != 0]})
+        return pa.record_batch({"bucket": buckets[weights != 0], "weight": weights[weights != 0]})
 
     def _refit(self, examples: list[np.ndarray], labels: list[int], values: np.ndarray) -> np.ndarray:
         chance = np.random.default_rng(self.seed).random
