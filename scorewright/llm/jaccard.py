@@ -24,7 +24,7 @@ from scorewright.llm.arrays import per_text
 from scorewright.llm.identity import one_row_per_id
 from scorewright.llm.linking import TILE_POSTINGS, Linker, with_component, with_representative
 from scorewright.llm.words import shingle_sets
-from scorewright.operators.joins import broadcast_if_few
+from scorewright.operators.joins import broadcast_if_few, lookup
 from scorewright.runtime import stash
 
 # Shuffling one subset costs about as much as so many steps along an inverted list.
@@ -69,6 +69,20 @@ class JaccardJoin:
         members, linker = self._prepare(docs)
         return linker.links(), members
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """Per document: ``doc_id``, ``n_shingles``, ``representative_id`` and ``n_links``, the documents it links to.
+
+        Equal sets are counted without being paired. Unlike :meth:`groups`, this verifies every link between
+        different sets, so a group of near copies costs the square of its number of different texts.
+        """
+        links, members = self.pairs(docs)
+        classes = stash(members.groupBy("representative_id").agg(F.count("*").alias("copies")))
+        both_ways = links.union(links.select("right", "left")).toDF("linked", "representative_id")
+        partners = lookup(both_ways, classes, ["representative_id"], "linked", "inner").select("linked", "copies")
+        reached = classes.withColumn("copies", F.col("copies") - 1).union(partners)
+        counts = stash(reached.groupBy("representative_id").agg(F.sum("copies").alias("n_links")))
+        return lookup(members, counts, ["representative_id"], "doc_id").select(*members.columns, "n_links")
+
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that have the smallest id of their component, one row per id."""
         docs = one_row_per_id(docs, "doc_id", "text")

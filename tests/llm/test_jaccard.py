@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import combinations, pairwise
+from collections import Counter
+from itertools import chain, combinations, pairwise
 from operator import eq
 
 import pytest
@@ -77,6 +78,14 @@ def test_components_equal_those_of_all_pairs(spark, as_on_a_cluster):
     assert_rows(groups.drop("representative_id"), [(key, len(own), components[key]) for key, own in sets.items()])
 
 
+@pytest.mark.parametrize("texts", [TEXTS, []], ids=["copies and odd rows", "no rows"])
+def test_link_counts_equal_those_of_all_pairs(spark, texts):
+    sets = plain_sets(texts, 3)
+    links = Counter(chain.from_iterable(plain_links(sets, 80)))
+    counted = JaccardJoin(words=3, percent=80).link_counts(documents(spark, texts))
+    assert_rows(counted.select("doc_id", "n_links"), [(key, links[key]) for key in sets])
+
+
 @pytest.fixture
 def compared(monkeypatch) -> list[int]:
     """How many pairs each verification is given."""
