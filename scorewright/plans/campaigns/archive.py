@@ -56,7 +56,7 @@ class LeadHistory:
         self._table = StoredTable(output.spark, output.path("lead_history"), _HISTORY_SCHEMA, _earliest_listing)
 
     def merge(self, leads: DataFrame) -> None:
-        """Upsert, one by one, the campaigns in ``leads`` that the history does not hold yet."""
+        """Upsert each campaign in ``leads`` that the history does not hold yet."""
         # Campaigns follow the calendar, a few per month, so their number does not grow with the lists.
         campaigns = [campaign for (campaign,) in leads.select("campaign").distinct().collect()]
         missing = sorted(campaign for campaign in campaigns if not self._table.holds(f"campaign-{campaign}"))
@@ -65,8 +65,7 @@ class LeadHistory:
             lines = leads.where(F.col("campaign").isin(missing) & F.col("name").isNotNull())
             listings = stash(first_per_key(lines, ["name", "campaign"], ["lead_id"]), partition_by="campaign")
             entries = listings.withColumns({"first_campaign": F.col("campaign"), "campaigns": F.array("campaign")})
-            for campaign in missing:
-                self._table.upsert(entries.where(F.col("campaign") == campaign), batch=f"campaign-{campaign}")
+            self._table.upsert_all({f"campaign-{each}": entries.where(F.col("campaign") == each) for each in missing})
         self._table.compact()
 
     def read(self) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorewright.runtime import small_frame
+from scorewright.runtime import run_together, small_frame
 from scorewright.sources import folders
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -92,22 +93,27 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, batch: str = "") -> None:
         """Merge ``rows`` in. A named batch is applied once, however often it is offered."""
-        if not re.fullmatch(r"[\w-]*", batch, re.ASCII):
-            raise ValueError(f"a batch name holds only letters, digits, '_' and '-', unlike {batch!r}")
-        if batch and self.holds(batch):
-            return
-        self._write(rows, _CHANGES, batch)
-        if self._merge and len(self._live_commits()) > self._compact_after:
-            self.compact()
-        elif not self._merge:
-            self._fold_appends()
+        if self._is_new(batch):
+            self._enter(self._write(rows, _CHANGES, batch))
+            self._tidy()
+
+    def upsert_all(self, batches: Mapping[str, DataFrame]) -> None:
+        """Upsert named batches in the given order. Their rows are written side by side."""
+        writes = [
+            partial(self._write, batches[batch], _CHANGES, batch, waiting=place)
+            for place, batch in enumerate(filter(self._is_new, batches))
+        ]
+        for commit in run_together(self._spark, writes):
+            self._enter(commit)
+        if writes:
+            self._tidy()
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows``, which may derive from this table, its whole content.
 
         ``partition_by`` names extra columns of ``rows`` that only serve to lay out subfolders.
         """
-        self._write(rows, _SNAPSHOT, "", partition_by)
+        self._enter(self._write(rows, _SNAPSHOT, partition_by=partition_by))
 
     def compact(self) -> None:
         """Fold the pending changes into a snapshot, which is read without a shuffle."""
@@ -119,6 +125,11 @@ class StoredTable:
         live = set(self._live_commits())
         return [self._folder(commit) for commit in self._commits if commit not in live]
 
+    def _is_new(self, batch: str) -> bool:
+        if not re.fullmatch(r"[\w-]*", batch, re.ASCII):
+            raise ValueError(f"a batch name holds only letters, digits, '_' and '-', unlike {batch!r}")
+        return not (batch and self.holds(batch))
+
     def _folder(self, commit: _Commit) -> str:
         return f"{self._path}/data/{commit.name}"
 
@@ -135,18 +146,31 @@ class StoredTable:
             live = [commit] if commit.kind == _SNAPSHOT else [*live, commit]
         return live
 
+    def _tidy(self) -> None:
+        if not self._merge:
+            self._fold_appends()
+        elif len(self._live_commits()) > self._compact_after:
+            self.compact()
+
     def _fold_appends(self) -> None:
         while True:
             live = self._live_commits()
             alike = list(takewhile(lambda commit: commit.upserts == live[-1].upserts, reversed(live)))
             if len(alike) < max(self._compact_after, 2):
                 return
-            self._write(self._versions(alike).hint("rebalance"), f"{_FOLD}{len(alike) * live[-1].upserts}", "")
-
-    def _write(self, rows: DataFrame, kind: str, batch: str, partition_by: Sequence[str] = ()) -> None:
-        version = int(self._commits[-1].version) + 1 if self._commits else 1
+            kind = f"{_FOLD}{len(alike) * live[-1].upserts}"
+            self._enter(self._write(self._versions(alike).hint("rebalance"), kind))
+
+    def _write(
+        self, rows: DataFrame, kind: str, batch: str = "", partition_by: Sequence[str] = (), waiting: int = 0
+    ) -> _Commit:
+        """Write a folder that is to be entered after ``waiting`` others."""
+        version = (int(self._commits[-1].version) if self._commits else 0) + waiting + 1
         commit = _Commit(f"{version:010d}", kind, uuid.uuid4().hex[:12], batch)
         versioned = rows.select(*self._columns, *partition_by, F.lit(version).cast("bigint").alias(_VERSION))
         versioned.write.parquet(self._folder(commit), partitionBy=list(partition_by) or None)
+        return commit
+
+    def _enter(self, commit: _Commit) -> None:
         folders.publish_text(self._spark, f"{self._path}/commits/{commit.name}")
         self._commits.append(commit)

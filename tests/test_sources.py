@@ -110,6 +110,22 @@ def test_a_named_batch_counts_once_across_compactions_and_restarts(spark, tmp_pa
     assert tuples(spark.read.parquet(needed).select("key", "amount")) == [("a", 4)]
 
 
+def test_batches_written_side_by_side_apply_in_order_and_once(spark, tmp_path):
+    schema = "key string, value int"
+
+    def opened() -> StoredTable:
+        return StoredTable(spark, str(tmp_path), schema, newest_per("key"), compact_after=3)
+
+    def batches(*numbers: int) -> dict:
+        return {f"batch-{n}": small_frame(spark, [("shared", n), (f"own {n}", n)], schema) for n in numbers}
+
+    opened().upsert_all(batches(3, 1, 2))
+    assert_rows(opened().read(), [("shared", 2), ("own 1", 1), ("own 2", 2), ("own 3", 3)])
+    opened().upsert_all(batches(0, 3))
+    assert_rows(opened().read(), [("shared", 0), *((f"own {n}", n) for n in range(4))])
+    assert len(opened().superseded()) == 4
+
+
 def test_appended_folders_are_folded_level_by_level(spark, tmp_path):
     live_folders = []
     for number in [*range(10), 4]:
