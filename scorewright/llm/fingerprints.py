@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.arrays import SLICE_BYTES, bytes_of, offsets_of, per_text
+from scorewright.llm.arrays import SLICE_BYTES, Ragged, bytes_of, offsets_of, per_text, ranges, runs
 from scorewright.llm.identity import one_row_per_id
 from scorewright.llm.linking import Linker, with_component, with_representative
 from scorewright.llm.words import scrambled
@@ -34,7 +34,8 @@ _PERIOD = 512
 _MEAN_STEPS, _MOST_STEPS = 2, 3
 # With fewer walks than this under way, a plain loop is faster than a vectorised step.
 _LEAST_LANES = 48
-_SLIDE = 64
+# Together these bound the working memory of verification.
+_DIAGONALS_AT_ONCE, _LONGEST_STRETCH = 1 << 16, 128
 
 
 @dataclass(frozen=True)
@@ -190,40 +191,63 @@ class EditJoin:
         return (shares * _MEAN_STEPS * longest / stride).astype(np.int64) * stride, scrambled(random).reshape(shape)
 
     def _similar(self, one: Column, other: Column) -> Column:
-        def is_near(one: str, other: str) -> bool:
-            return within_edits(one, other, min(self.most_edits, int(self.edit_share * max(len(one), len(other)))))
-
         @F.arrow_udf("boolean")
         def verify_edits(ones: pa.Array, others: pa.Array) -> pa.Array:
-            return pa.array(map(is_near, map(str, ones), map(str, others)), pa.bool_())
+            longer = np.maximum(pc.utf8_length(ones), pc.utf8_length(others))
+            limits = np.minimum((self.edit_share * longer).astype(np.int64), self.most_edits)
+            parts = runs(np.arange(len(limits)) * (2 * self.most_edits + 1) // _DIAGONALS_AT_ONCE)
+            return pa.array(np.concatenate([within_edits(ones[part], others[part], limits[part]) for part in parts]))
 
         return verify_edits(one, other)
 
 
-def within_edits(one: str, other: str, limit: int) -> bool:
-    """Whether the edit distance is at most ``limit``, by following diagonals as far as they match (Ukkonen, 1985)."""
-    goal, reached = len(other) - len(one), {0: -1}
-    for edits in range(limit + 1):
-        before, reached = reached, {}
-        for diagonal in range(max(-edits, goal - limit + edits), min(edits, goal + limit - edits) + 1):
-            row = max(before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1, before.get(diagonal - 1, -2))
-            end = min(len(one), len(other) - diagonal)
-            if min(row, end) >= max(0, -diagonal):
-                reached[diagonal] = _first_mismatch(one, other, min(row, end), end, diagonal)
-        if reached.get(goal) == len(one):
-            return True
-    return False
-
+def within_edits(ones: pa.Array, others: pa.Array, limits: np.ndarray) -> np.ndarray:
+    """Whether the edit distance of each pair of texts is at most its limit.
 
-def _first_mismatch(one: str, other: str, row: int, end: int, diagonal: int) -> int:
-    while row < end and one[row] == other[row + diagonal]:
-        row += _SLIDE if row + _SLIDE <= end and other.startswith(one[row : row + _SLIDE], row + diagonal) else 1
-    return row
+    After each further edit, every diagonal that can still end in time is followed as far as the texts match
+    (Ukkonen, 1985). The diagonals of all pairs advance together.
+    """
+    texts = _code_points(pa.concat_arrays([ones, others]))
+    sizes, starts = texts.counts.reshape(2, -1), offsets_of(texts.counts)[:-1].reshape(2, -1)
+    goals, most = sizes[1] - sizes[0], int(limits.max(initial=0))
+    middles = np.arange(len(limits)) * (2 * most + 3) + most + 1
+    reached, near = np.full(len(limits) * (2 * most + 3), -2), np.zeros(len(limits), bool)
+    reached[middles] = -1
+    for edits in range(most + 1):
+        lowest, highest = np.maximum(-edits, goals - limits + edits), np.minimum(edits, goals + limits - edits)
+        widths = np.where(near, 0, np.maximum(highest - lowest + 1, 0))
+        pairs, diagonals = np.repeat(np.arange(len(limits)), widths), ranges(lowest, widths)
+        cells, ends = middles[pairs] + diagonals, np.minimum(sizes[0][pairs], sizes[1][pairs] - diagonals)
+        rows = np.minimum(np.maximum(np.maximum(reached[cells], reached[cells + 1]) + 1, reached[cells - 1]), ends)
+        inside = (rows >= 0) & (rows + diagonals >= 0)
+        room = np.where(inside, ends - rows, 0)
+        rows += _matching(texts.values, starts[0][pairs] + rows, starts[1][pairs] + rows + diagonals, room)
+        reached[cells] = np.where(inside, rows, -2)
+        near[pairs[(diagonals == goals[pairs]) & (rows == ends)]] = True
+    return near
+
+
+def _matching(points: np.ndarray, ones: np.ndarray, others: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """How far, up to ``room``, ``points`` agree from each two places on. The stretches compared double in length."""
+    lengths, going, width = np.zeros_like(room), np.flatnonzero(room), 2
+    going = going[points[ones[going]] == points[others[going]]]
+    while len(going):
+        ahead = lengths[going, None] + np.arange(width)
+        one, other = (points.take(places[going, None] + ahead, mode="clip") for places in (ones, others))
+        agreeing = np.logical_and.accumulate(one == other, axis=1).sum(axis=1)
+        lengths[going] += agreeing
+        going, width = going[(agreeing == width) & (lengths[going] < room[going])], min(2 * width, _LONGEST_STRETCH)
+    return np.minimum(lengths, room)
+
+
+def _code_points(texts: pa.Array) -> Ragged:
+    points = np.frombuffer(bytes_of(texts).values.tobytes().decode().encode("utf-32-le"), "<u4")
+    return Ragged(points, pc.utf8_length(texts).to_numpy().astype(np.int64))
 
 
 def _symbols(texts: pa.Array) -> np.ndarray:
     """One byte per code point: ASCII as it is, and the rest folded into the bytes between it and the end mark."""
-    points = np.frombuffer(bytes_of(texts).values.tobytes().decode().encode("utf-32-le"), "<u4")
+    points = _code_points(texts).values
     symbols, beyond = points.astype(np.uint8), np.flatnonzero(points > 127)
     symbols[beyond] = 128 + points[beyond] % (_END - 128)
     return symbols

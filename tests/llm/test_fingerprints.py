@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, compress
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,6 +19,11 @@ from tests.support import tuples
 EMBEDDING = EditEmbedding()
 
 
+def verified(cases: list[tuple[str, str, int]]) -> list[bool]:
+    ones, others, limits = zip(*cases, strict=True)
+    return within_edits(pa.array(ones), pa.array(others), np.array(limits)).tolist()
+
+
 def plain_walk(text: str, coins: list[list[bool]]) -> list[int]:
     written = []
     for point in map(ord, text):
@@ -60,7 +66,16 @@ def test_likeness_falls_with_the_share_that_differs():
 @given(st.text("ab", max_size=9), st.text("ab", max_size=9), st.sampled_from(["", "ab" * 70]), st.integers(0, 9))
 def test_the_bounded_distance_agrees_with_the_full_table(one, other, shared, limit):
     one, other = one[:4] + shared + one[4:], other[:4] + shared + other[4:]
-    assert within_edits(one, other, limit) == (edit_distance(one, other) <= limit)
+    assert verified([(one, other, limit)]) == [edit_distance(one, other) <= limit]
+
+
+def test_pairs_verified_together_keep_their_own_ends_and_limits():
+    chance = random.Random(4)
+    texts = ["", *("".join(chance.choices("aé😀", k=chance.randrange(12))) for _ in range(30))]
+    cases = [(one, other, chance.randrange(8)) for one in texts for other in texts]
+    assert verified(cases) == [edit_distance(one, other) <= limit for one, other, limit in cases]
+    marked = f"#{LONG_TEXT[:100_000]}#{LONG_TEXT[100_001:]}#"
+    assert verified([(LONG_TEXT, marked, 3), (marked, LONG_TEXT, 2)]) == [True, False]
 
 
 def test_odd_texts_have_fingerprints_and_null_is_empty(odd_docs, no_docs):
@@ -80,11 +95,8 @@ def test_groups_hold_nearly_all_near_copies_and_nothing_else(spark):
     halves = [text[: len(text) // 2] + text[: len(text) // 2 : -1] for text in originals[:10]]
     rows = [*enumerate(originals + copies + halves, start=100), *ODD_TEXTS]
     texts = least_per_id(rows)
-
-    def is_near(one: int, other: int) -> bool:
-        return within_edits(texts[one], texts[other], min(20, max(len(texts[one]), len(texts[other])) // 10))
-
-    truth = smallest_reachable(texts, [pair for pair in combinations(texts, 2) if is_near(*pair)])
+    near = verified([(*pair, min(20, max(map(len, pair)) // 10)) for pair in combinations(texts.values(), 2)])
+    truth = smallest_reachable(texts, list(compress(combinations(texts, 2), near)))
     found = dict(tuples(EditJoin(most_edits=20).groups(documents(spark, rows)).select("doc_id", "component_id")))
     assert found.keys() == truth.keys() and all(truth[key] == truth[found[key]] for key in found)
     assert sum(found[key] != truth[key] for key in truth) <= 1 < 40 < sum(key != truth[key] for key in truth)
