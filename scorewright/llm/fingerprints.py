@@ -4,7 +4,7 @@ A random walk (Chakraborty, Goldenberg and Koucky, 2016) writes down the charact
 fixed by the step and that character, to decide whether to move on. All texts share the coins. An edit puts two
 walks out of step, but once they happen to meet again they stay together. A fingerprint is an even sample of what
 several such walks write. Bands of sampled positions find candidates, and the exact edit distance verifies them
-(Zhang and Zhang, 2017).
+(Zhang and Zhang, 2017). The links that the bands miss are found by :mod:`scorewright.llm.segments`.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from scorewright.llm.arrays import SLICE_BYTES, Ragged, bytes_of, offsets_of, per_text, ranges, runs
 from scorewright.llm.identity import one_row_per_id
 from scorewright.llm.linking import Linker, with_component, with_representative
+from scorewright.llm.segments import TILE_CHARS, segment_candidates
 from scorewright.llm.words import scrambled
+from scorewright.operators.joins import broadcast_if_few
 from scorewright.runtime import stash
 
 _SYMBOLS = 256
@@ -118,8 +120,9 @@ class EditEmbedding:
 class EditJoin:
     """Links texts within ``most_edits`` of each other that differ in at most ``edit_share`` of the longer one.
 
-    Texts are candidates if they agree at all ``band_width`` positions of one of the ``bands`` of some walk. A link
-    is never wrong, but one can be missed, and more likely so the more edits it has.
+    Texts are candidates if they agree at all ``band_width`` positions of one of the ``bands`` of some walk. That
+    gathers close copies without pairing them all. An exact segment filter then finds every link left between the
+    groups, so none is wrong or missed, and neither the bands nor ``tile_chars`` change the result.
     """
 
     embedding: EditEmbedding = EditEmbedding(walks=6)
@@ -127,6 +130,7 @@ class EditJoin:
     edit_share: float = 0.1
     bands: int = 4
     band_width: int = 12
+    tile_chars: int = TILE_CHARS
 
     def __post_init__(self) -> None:
         if not 0 < self.edit_share < 1:
@@ -159,9 +163,15 @@ class EditJoin:
         )
         shared = stash(postings.groupBy("key").count().where("count > 1").drop("count"))
         linker = Linker(stash(postings.join(shared, "key")), texts.toDF("id", "value"), self._similar)
-        grouped = with_component(members, linker.components())
+        banded = linker.components()
+        candidates = segment_candidates(_distinct_texts(texts, members, banded), self._limits, self.tile_chars)
+        grouped = with_component(members, linker.merged(banded, candidates))
         return grouped.select("doc_id", "n_chars", "component_id", "representative_id")
 
+    def _limits(self, longer: np.ndarray) -> np.ndarray:
+        """The edits allowed in pairs whose longer texts have these lengths."""
+        return np.minimum((self.edit_share * longer).astype(np.int64), self.most_edits)
+
     def _growth(self) -> float:
         """How many times longer than a text one that it links with can be."""
         return 1 / (1 - self.edit_share)
@@ -193,14 +203,22 @@ class EditJoin:
     def _similar(self, one: Column, other: Column) -> Column:
         @F.arrow_udf("boolean")
         def verify_edits(ones: pa.Array, others: pa.Array) -> pa.Array:
-            longer = np.maximum(pc.utf8_length(ones), pc.utf8_length(others))
-            limits = np.minimum((self.edit_share * longer).astype(np.int64), self.most_edits)
+            limits = self._limits(np.maximum(pc.utf8_length(ones), pc.utf8_length(others)))
             parts = runs(np.arange(len(limits)) * (2 * self.most_edits + 1) // _DIAGONALS_AT_ONCE)
             return pa.array(np.concatenate([within_edits(ones[part], others[part], limits[part]) for part in parts]))
 
         return verify_edits(one, other)
 
 
+def _distinct_texts(texts: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
+    """``(id, group, size, text)`` of the representatives, each in the group of its component."""
+    copies = members.where("doc_id <> representative_id").select("doc_id")
+    distinct = texts.join(broadcast_if_few(copies), "doc_id", "left_anti").toDF("id", "text")
+    return distinct.join(broadcast_if_few(components), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("group"), F.length("text").cast("bigint").alias("size"), "text"
+    )
+
+
 def within_edits(ones: pa.Array, others: pa.Array, limits: np.ndarray) -> np.ndarray:
     """Whether the edit distance of each pair of texts is at most its limit.
 

@@ -58,6 +58,10 @@ class Linker:
             if not few < pairs <= before / 2:
                 return connected_components(self._verified(self._candidates(grouped, lists)).union(known))
 
+    def merged(self, components: DataFrame, pairs: DataFrame) -> DataFrame:
+        """``components``, joined by those of the further candidates ``(left, right)`` that are similar."""
+        return connected_components(self._verified(pairs).union(components))
+
     def _leader_pairs(self, postings: DataFrame) -> DataFrame:
         """Each item with one leader from another group, on its longest such list. A leader reaches furthest."""
         standing = F.struct((-F.try_divide("reach", "size")).alias("order"), "id", "size", "reach", "group")

@@ -7,6 +7,7 @@ from itertools import combinations, compress
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -102,5 +103,32 @@ def test_groups_hold_nearly_all_near_copies_and_nothing_else(spark):
     assert sum(found[key] != truth[key] for key in truth) <= 1 < 40 < sum(key != truth[key] for key in truth)
 
 
+def test_copies_with_scattered_edits_or_a_header_link_up_to_the_limit(spark):
+    # The corrupted copies are made up for the test.
+    chance, originals = random.Random(5), [prose(seed, 400)[:1000] for seed in range(200, 224)]
+    copies = [edited(text, 100, chance) for text in originals[:10]]
+    copies += ["#" * (10 * number) + text for number, text in enumerate(originals[10:20], start=1)]
+    copies += ["#" * 101 + text[101:] for text in originals[20:]]
+    found = EditJoin().groups(documents(spark, enumerate(originals + copies))).select("doc_id", "component_id")
+    assert tuples(found) == [(key, key % 24 if key < 44 else key) for key in range(48)]
+
+
+@pytest.mark.parametrize("join", [EditJoin(), EditJoin(edit_share=0.3, tile_chars=300)], ids=["default", "tiled"])
+def test_groups_equal_those_of_all_pairs(spark, join):
+    # The corrupted copies are made up for the test.
+    chance = random.Random(6)
+    alphabets = ["ab", "aé漢😀", "abcdefghijklmnop "]
+    texts = ["".join(chance.choices(chance.choice(alphabets), k=size)) for size in [*range(3, 60), *[30] * 20]]
+    texts += [edited(text, int(join.edit_share * len(text)) + chance.randrange(2), chance) for text in texts]
+    texts += ["", "z" * 45, "z" * 50, "z" * 56]
+    links = [
+        (left, right)
+        for (left, one), (right, other) in combinations(enumerate(texts), 2)
+        if edit_distance(one, other) <= join.edit_share * max(len(one), len(other))
+    ]
+    found = join.groups(documents(spark, enumerate(texts))).select("doc_id", "component_id")
+    assert dict(tuples(found)) == smallest_reachable(range(len(texts)), links)
+
+
 def test_no_documents_give_no_groups(no_docs):
     assert EditJoin().groups(no_docs).collect() == []
