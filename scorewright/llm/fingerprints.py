@@ -38,6 +38,9 @@ _MEAN_STEPS, _MOST_STEPS = 2, 3
 _LEAST_LANES = 48
 # Together these bound the working memory of verification.
 _DIAGONALS_AT_ONCE, _LONGEST_STRETCH = 1 << 16, 128
+# Following diagonals costs the square of the edits. Beyond so many, whole columns as bit vectors are faster.
+_DIAGONAL_EDITS = 32
+_COLUMNS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -118,7 +121,7 @@ class EditEmbedding:
 
 @dataclass(frozen=True)
 class EditJoin:
-    """Links texts within ``most_edits`` of each other that differ in at most ``edit_share`` of the longer one.
+    """Links texts that differ in at most ``edit_share`` of the longer one, and by ``most_edits`` if that is given.
 
     Texts are candidates if they agree at all ``band_width`` positions of one of the ``bands`` of some walk. That
     gathers close copies without pairing them all. An exact segment filter then finds every link left between the
@@ -126,7 +129,7 @@ class EditJoin:
     """
 
     embedding: EditEmbedding = EditEmbedding(walks=6)
-    most_edits: int = 100
+    most_edits: int | None = None
     edit_share: float = 0.1
     bands: int = 4
     band_width: int = 12
@@ -157,7 +160,7 @@ class EditJoin:
             F.explode("bands").alias("key"),
             F.col("doc_id").alias("id"),
             F.col("n_chars").alias("size"),
-            F.least(F.col("n_chars") + self.most_edits, F.ceil(F.col("n_chars") * self._growth())).alias("reach"),
+            self._reach(F.col("n_chars")).alias("reach"),
             F.lit(True).alias("probes"),
             F.lit(1).alias("votes"),
         )
@@ -170,7 +173,12 @@ class EditJoin:
 
     def _limits(self, longer: np.ndarray) -> np.ndarray:
         """The edits allowed in pairs whose longer texts have these lengths."""
-        return np.minimum((self.edit_share * longer).astype(np.int64), self.most_edits)
+        return (self.edit_share * longer).astype(np.int64).clip(0, self.most_edits)
+
+    def _reach(self, size: Column) -> Column:
+        """A bound on the length of the texts that one of ``size`` links with."""
+        reach = F.ceil(size * self._growth())
+        return reach if self.most_edits is None else F.least(size + self.most_edits, reach)
 
     def _growth(self) -> float:
         """How many times longer than a text one that it links with can be."""
@@ -204,7 +212,7 @@ class EditJoin:
         @F.arrow_udf("boolean")
         def verify_edits(ones: pa.Array, others: pa.Array) -> pa.Array:
             limits = self._limits(np.maximum(pc.utf8_length(ones), pc.utf8_length(others)))
-            parts = runs(np.arange(len(limits)) * (2 * self.most_edits + 1) // _DIAGONALS_AT_ONCE)
+            parts = runs(np.arange(len(limits)) * (2 * _DIAGONAL_EDITS + 1) // _DIAGONALS_AT_ONCE)
             return pa.array(np.concatenate([within_edits(ones[part], others[part], limits[part]) for part in parts]))
 
         return verify_edits(one, other)
@@ -222,6 +230,58 @@ def _distinct_texts(texts: DataFrame, members: DataFrame, components: DataFrame)
 def within_edits(ones: pa.Array, others: pa.Array, limits: np.ndarray) -> np.ndarray:
     """Whether the edit distance of each pair of texts is at most its limit.
 
+    Pairs with few edits are settled together. Each of the others is then compared up to its whole limit.
+    """
+    near = _within_diagonals(ones, others, np.minimum(limits, _DIAGONAL_EDITS))
+    rest = np.flatnonzero(~near & (limits > _DIAGONAL_EDITS))
+    if len(rest):
+        texts = (_code_points(side.take(rest)).rows() for side in (ones, others))
+        near[rest] = list(map(_within_band, *texts, limits[rest].tolist()))
+    return near
+
+
+def _within_band(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
+    """Whether two rows of code points are at most ``limit`` edits apart, in memory that grows only with the limit.
+
+    A column of the distance table is kept as two bit vectors, of where it rises and where it falls (Myers, 1999).
+    They cover the rows that a path within the limit can cross, and the work stops once no such path is left.
+    """
+    gap = len(one) - len(other)
+    if abs(gap) > limit:
+        return False
+    top = bottom = at_top = rises = falls = 0
+    for start in range(0, len(other), _COLUMNS_AT_ONCE):
+        points = other[start : start + _COLUMNS_AT_ONCE].tolist()
+        end, passed = start + len(points), max(start - (limit - gap) // 2 - 1 - top, 0)
+        above = (1 << passed) - 1
+        at_top += (rises & above).bit_count() - (falls & above).bit_count() + len(points)
+        top, known, bottom = top + passed, bottom, min(end + (limit + gap) // 2, len(one))
+        rows, band = one[top:bottom], (1 << bottom - top) - 1
+        rises, falls = rises >> passed | band >> known - top << known - top, falls >> passed
+        matches = {point: _as_bits(rows == point) for point in set(points)}
+        for point in points:
+            free = matches[point] | falls
+            level = ((free & rises) + rises ^ rises) | free
+            grown = (falls | band ^ (level | rises)) << 1 | 1
+            rises, falls = ((rises & level) << 1 | band ^ (level | grown)) & band, grown & level & band
+        distances = at_top + offsets_of(_as_flags(rises, len(rows)) - _as_flags(falls, len(rows)))
+        if (distances + np.abs(np.arange(top, bottom + 1) - end - gap)).min() > limit:
+            return False
+    return True
+
+
+def _as_bits(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+
+def _as_flags(bits: int, count: int) -> np.ndarray:
+    packed = np.frombuffer(bits.to_bytes(count // 8 + 1, "little"), np.uint8)
+    return np.unpackbits(packed, count=count, bitorder="little").view(np.int8)
+
+
+def _within_diagonals(ones: pa.Array, others: pa.Array, limits: np.ndarray) -> np.ndarray:
+    """Whether each pair of texts is within its limit, for small limits.
+
     After each further edit, every diagonal that can still end in time is followed as far as the texts match
     (Ukkonen, 1985). The diagonals of all pairs advance together.
     """

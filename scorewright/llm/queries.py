@@ -101,7 +101,7 @@ def warc_roundtrip(
 
 
 def edit_distance_components(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's group of near copies by edit distance: at most 100 edits, and a tenth of the longer text."""
+    """Each document's group of near copies by edit distance: at most a tenth of the longer text."""
     return EditJoin().groups(Tables(spark, input_dir).read("documents"))
 
 

@@ -130,5 +130,27 @@ def test_groups_equal_those_of_all_pairs(spark, join):
     assert dict(tuples(found)) == smallest_reachable(range(len(texts)), links)
 
 
+def test_large_limits_are_exact_to_one_edit():
+    # The corrupted copies are made up for the test.
+    chance, cases = random.Random(7), [("", "a" * 40, 40), ("a" * 40, "", 40)]
+    for _ in range(40):
+        one = "".join(chance.choices(chance.choice(["ab", "abcdefgé😀"]), k=chance.randrange(150, 450)))
+        other = "#" * chance.choice([0, 70]) + edited(one, chance.randrange(120), chance)[: chance.choice([None, -70])]
+        distance = edit_distance(one, other)
+        cases += [(one, other, distance), (other, one, distance)]
+    assert all(verified(cases))
+    assert not any(verified([(one, other, distance - 1) for one, other, distance in cases if distance]))
+
+
+def test_the_limit_grows_with_the_text(spark):
+    # The corrupted copies are made up for the test.
+    originals = [prose(seed, 3000)[:9000] for seed in range(300, 303)]
+    scattered = edited(originals[0], 900, random.Random(8))
+    at_limit, beyond = originals[1][:4000] + "#" * 1000 + originals[1][4000:], "#" * 1001 + originals[2]
+    texts = [*originals, scattered, at_limit, beyond, LONG_TEXT, prose(303, 2000) + LONG_TEXT]
+    found = tuples(EditJoin().groups(documents(spark, enumerate(texts))).select("doc_id", "component_id"))
+    assert found == list(enumerate([0, 1, 2, 0, 1, 5, 6, 6]))
+
+
 def test_no_documents_give_no_groups(no_docs):
     assert EditJoin().groups(no_docs).collect() == []
