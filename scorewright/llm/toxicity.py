@@ -10,10 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import compress
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from scorewright.runtime import stash
 
 _BIAS = 0
 _BIAS_VALUE = 3.0
-# A feature is admitted once so many toxic documents of a shard have it.
+# A feature is admitted once so many toxic documents of the whole sample have it.
 _LEAST_TOXIC = 2
 _PRIOR_ROWS = 4
 _REFIT_PASSES = 8
@@ -79,9 +80,10 @@ class Ftrl:
     """How the model is fitted.
 
     At most ``most_rows`` labelled documents are used. They are dealt into shards of about ``shard_bytes`` of text,
-    which learn side by side and whose weights are averaged. A shard goes through its documents until their mean
-    loss is under ``target_loss``, at most ``epochs`` times. A feature's rate is ``alpha / (beta + sqrt(n))``, with
-    ``n`` the sum of its squared gradients.
+    but features are counted and admitted over all of them. The shards then learn side by side, each under its share
+    of the L1 term, only to propose features. One task fits the union of these on every document, so no weight is
+    thinned by averaging. A fit goes through its documents until their mean loss is under ``target_loss``, at most
+    ``epochs`` times. A feature's rate is ``alpha / (beta + sqrt(n))``, with ``n`` the sum of its squared gradients.
 
     While learning, a feature's value is by how much it raises the log-odds of toxicity on its own (Wang and
     Manning, 2012). The L1 term then spares a rare insult rather than the thousands of harmless words around it.
@@ -106,10 +108,19 @@ class Ftrl:
         sample = stash(training_sample(docs, labels, label, self.most_rows))
         size = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         shards = max(1, math.ceil(size / self.shard_bytes))
-        dealt = sample.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
-        learned = dealt.sortWithinPartitions("draw", "text").mapInArrow(self._fit_shard, "bucket int, weight double")
-        averaged = learned.groupBy("bucket").agg((F.sum("weight") / shards).cast("float").alias("weight"))
-        return ToxicityModel(self.features, *columns_of(averaged.toArrow().sort_by("bucket"), ["bucket", "weight"]))
+        share = sample.sparkSession.sparkContext.broadcast
+        buckets, values = self._admitted(sample)
+        if shards > 1:
+            dealt = sample.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
+            propose = partial(replace(self, l1=self.l1 / shards)._propose, share((buckets, values)))
+            proposed = dealt.sortWithinPartitions("draw", "text").mapInArrow(propose, "bucket int").distinct()
+            surviving = np.isin(buckets, proposed.toArrow()["bucket"]) | (buckets == _BIAS)
+            buckets, values = buckets[surviving], values[surviving]
+        kept = share((buckets, values))
+        listed = sample.mapInArrow(partial(self._listed, kept), "draw bigint, label int, example array<int>")
+        ordered = listed.repartition(1).sortWithinPartitions("draw", "example")
+        learned = ordered.mapInArrow(partial(self._fit_all, kept), "bucket int, weight float")
+        return ToxicityModel(self.features, *columns_of(learned.toArrow(), ["bucket", "weight"]))
 
     def learn(self, examples: list[np.ndarray], labels: np.ndarray, values: np.ndarray) -> np.ndarray:
         """The weight of each feature, for examples that list their features, each with its fixed value."""
@@ -132,28 +143,64 @@ class Ftrl:
     def _weights(self, z: np.ndarray, root: np.ndarray) -> np.ndarray:
         return (z.clip(-self.l1, self.l1) - z) / ((self.beta + root) / self.alpha + self.l2)
 
-    def _fit_shard(self, batches: Batches) -> Batches:
-        learned = self._shard_weights(batches)
+    def _admitted(self, sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets and values of the bias and of the features that speak for toxicity in the whole sample."""
+        rows, toxic = sample.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
+        buckets, in_toxic = self._holders(sample.where("label = 1"), _LEAST_TOXIC)
+        _, in_all = self._holders(sample, 1, sample.sparkSession.sparkContext.broadcast(buckets))
+        values = _lift(in_toxic, in_all, (toxic + 1) / (rows + 2))
+        kept = (values > 0) & (buckets != _BIAS)
+        return np.insert(buckets[kept], 0, _BIAS), np.insert(values[kept], 0, _BIAS_VALUE)
+
+    def _holders(self, docs: DataFrame, least: int, among: Broadcast | None = None) -> list[np.ndarray]:
+        """The buckets, of all or ``among`` some, that at ``least`` so many documents have, and how many do."""
+        counts = docs.select("text").mapInArrow(partial(self._count, among), "bucket int, holders int")
+        totals = counts.groupBy("bucket").agg(F.sum("holders").alias("holders")).where(F.col("holders") >= least)
+        return columns_of(totals.toArrow().sort_by("bucket"), ["bucket", "holders"])
+
+    def _count(self, among: Broadcast | None, batches: Batches) -> Batches:
+        holders = np.zeros(self.features.size(), np.int32)
+        for _, examples in self._examples(batches):
+            np.add.at(holders, np.concatenate(examples), np.int32(1))
+        buckets = np.flatnonzero(holders) if among is None else among.value[holders[among.value] > 0]
         release_memory()
-        yield learned
+        yield pa.record_batch({"bucket": buckets.astype(np.int32), "holders": holders[buckets]})
 
-    def _shard_weights(self, batches: Batches) -> pa.RecordBatch:
-        examples, labels, bias = [], [], np.array([_BIAS], np.int32)
+    def _examples(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+        """Each slice of the documents, with the bias and the distinct buckets of each of its texts."""
+        bias = np.array([_BIAS], np.int32)
         for part in (batch[part] for batch in batches for part in slices(batch["text"], WORD_SLICE_BYTES)):
             by_pattern = [found.distinct().rows() for found in self.features.of(part["text"])]
-            examples += [np.concatenate([bias, *buckets]) for buckets in zip(*by_pattern, strict=True)]
-            labels += part["label"].to_pylist()
-        toxic = np.concatenate([bias] * _LEAST_TOXIC + list(compress(examples, labels)))
-        buckets, in_toxic = np.unique(toxic, return_counts=True)
-        buckets, in_toxic = buckets[in_toxic >= _LEAST_TOXIC], in_toxic[in_toxic >= _LEAST_TOXIC]
+            yield part, [np.concatenate([bias, *buckets]) for buckets in zip(*by_pattern, strict=True)]
+
+    def _listed(self, kept: Broadcast, batches: Batches) -> Batches:
+        """The documents with each text replaced by the places of its features among the ``kept`` ones."""
+        buckets, _ = kept.value
+        places = np.full(self.features.size(), -1, np.int32)
+        places[buckets] = np.arange(len(buckets))
+        for part, examples in self._examples(batches):
+            found = Ragged(places[np.concatenate(examples)], np.array([len(example) for example in examples]))
+            yield part.select(["draw", "label"]).append_column("example", found.where(found.values >= 0).to_lists())
+        release_memory()
+
+    def _propose(self, kept: Broadcast, batches: Batches) -> Batches:
+        buckets, values = kept.value
+        weights = self.learn(*_gathered(self._listed(kept, batches)), values)
+        release_memory()
+        yield pa.record_batch({"bucket": buckets[weights != 0]})
+
+    def _fit_all(self, kept: Broadcast, batches: Batches) -> Batches:
+        learned = self._final_weights(*_gathered(batches), *kept.value)
         release_memory()
-        in_all = _renumber(examples, buckets, self.features.size())
-        values = np.where(buckets == _BIAS, _BIAS_VALUE, _lift(in_toxic, in_all, (sum(labels) + 1) / (len(labels) + 2)))
-        buckets, values = _narrow(examples, values > 0, buckets, values)
-        surviving = (self.learn(examples, np.array(labels), values) != 0) | (buckets == _BIAS)
+        yield learned
+
+    def _final_weights(
+        self, examples: list[np.ndarray], labels: np.ndarray, buckets: np.ndarray, values: np.ndarray
+    ) -> pa.RecordBatch:
+        surviving = (self.learn(examples, labels, values) != 0) | (buckets == _BIAS)
         buckets, values = _narrow(examples, surviving, buckets, values)
-        weights = self._refit(examples, labels, values) * values
-        return pa.record_batch({"bucket": buckets[weights != 0], "weight": weights[weights != 0]})
+        weights = self._refit(examples, labels.tolist(), values) * values
+        return pa.record_batch({"bucket": buckets[weights != 0], "weight": weights[weights != 0].astype(np.float32)})
 
     def _refit(self, examples: list[np.ndarray], labels: list[int], values: np.ndarray) -> np.ndarray:
         chance = np.random.default_rng(self.seed).random
@@ -161,21 +208,28 @@ class Ftrl:
         return replace(self, epochs=1).learn(thinned, np.array(labels * _REFIT_PASSES), values)
 
 
+def _gathered(listed: Batches) -> tuple[list[np.ndarray], np.ndarray]:
+    """The examples and the labels of all batches."""
+    examples, labels = [], []
+    for batch in listed:
+        examples += list(batch["example"].to_numpy(False))
+        labels += batch["label"].to_pylist()
+    return examples, np.array(labels)
+
+
 def _narrow(examples: list[np.ndarray], keep: np.ndarray, *per_feature: np.ndarray) -> list[np.ndarray]:
     """Cut the examples, and the arrays that describe their features, down to the features that ``keep`` marks."""
     _renumber(examples, np.flatnonzero(keep), len(keep))
     return [described[keep] for described in per_feature]
 
 
-def _renumber(examples: list[np.ndarray], kept: np.ndarray, size: int) -> np.ndarray:
-    """Replace each feature by its place in ``kept``, dropping the others. Returns how many examples have each."""
-    places, holders = np.full(size, -1, np.int32), np.zeros(len(kept), np.int32)
+def _renumber(examples: list[np.ndarray], kept: np.ndarray, size: int) -> None:
+    """Replace each feature by its place in ``kept``, dropping the others."""
+    places = np.full(size, -1, np.int32)
     places[kept] = np.arange(len(kept))
     for row, features in enumerate(examples):
         found = places[features]
         examples[row] = found[found >= 0]
-        holders[examples[row]] += 1
-    return holders
 
 
 def _lift(in_toxic: np.ndarray, in_all: np.ndarray, toxic_share: float) -> np.ndarray:
