@@ -61,12 +61,48 @@ def stash(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     Unlike a checkpoint the table is columnar, so each later pass reads only the columns it needs, and the
     planner knows its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stash")
+    return _stash_at(new_folder(rows.sparkSession, "stash"), rows, partition_by)
+
+
+class Scratch:
+    """Scratch tables that are removed as soon as they have served, so that a long loop leaves none behind.
+
+    Only the tables that this object wrote are ever removed: by :meth:`replace`, and at the end of a ``with`` block.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._written: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._remove_oldest(len(self._written))
+
+    def stash(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Like :func:`stash`."""
+        self._written.append(path := new_folder(self._spark, "stash"))
+        return _stash_at(path, rows, partition_by)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Stash ``rows``, which may be computed from the earlier tables, and then remove those."""
+        successor = self.stash(rows)
+        self._remove_oldest(len(self._written) - 1)
+        return successor
+
+    def _remove_oldest(self, count: int) -> None:
+        for _ in range(count):
+            file_system, location = folders.locate(self._spark, self._written.pop(0))
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+
+def _stash_at(path: str, rows: DataFrame, partition_by: str | None) -> DataFrame:
     rows.write.parquet(path, partitionBy=partition_by)
-    file_system, location = folders.locate(spark, path)
+    file_system, location = folders.locate(rows.sparkSession, path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = CONCURRENT_ACTIONS) -> list[T]:
