@@ -9,11 +9,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from scorewright.llm.arrays import Ragged, offsets_of
+from scorewright.llm.arrays import Ragged, bytes_of, offsets_of
+
+# The hash of the empty string, which is never a word.
+NO_WORD = xxhash.xxh3_64_intdigest(b"")
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# What each byte stands for in a search term: ASCII other than letters and digits is a space.
+_TERM_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
 
 
 def hashed(pieces: pa.ListArray) -> Ragged:
@@ -21,7 +26,7 @@ def hashed(pieces: pa.ListArray) -> Ragged:
     coded = pieces.flatten().cast(pa.large_binary()).dictionary_encode()
     distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
     hashes = Ragged(distinct[coded.indices.to_numpy()], pc.list_value_length(pieces).to_numpy())
-    return hashes.where(hashes.values != xxhash.xxh3_64_intdigest(b""))
+    return hashes.where(hashes.values != NO_WORD)
 
 
 def spaced_words(texts: pa.Array) -> Ragged:
@@ -29,6 +34,12 @@ def spaced_words(texts: pa.Array) -> Ragged:
     return hashed(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
 
 
+def search_terms(texts: pa.Array) -> Ragged:
+    """The runs of ASCII letters, digits and any characters beyond ASCII, with A-Z in lower case. A null has none."""
+    data = bytes_of(texts)
+    return spaced_words(Ragged(_TERM_BYTES[data.values], data.counts).to_binary().view(pa.string()))
+
+
 def bare_words(texts: pa.Array) -> Ragged:
     """The runs of letters and digits of any script, in lower case."""
     spaced = pc.ascii_split_whitespace(texts)
