@@ -1,7 +1,8 @@
 """Each operator applied, with the settings used in production, to a whole table of an input folder.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text).
+``embeddings`` (vec_id, embedding, label), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and
+``conversations`` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 from scorewright.llm.fingerprints import EditJoin
 from scorewright.llm.jaccard import JaccardJoin
 from scorewright.llm.labelled import held_out
+from scorewright.llm.language_model import MaxentTraining
+from scorewright.llm.lexical import LexicalSearch
 from scorewright.llm.mixing import Mixture, Tempered, with_tokens_and_topic
+from scorewright.llm.negatives import NegativeMiner
 from scorewright.llm.neighbours import CurveSearch
 from scorewright.llm.packing import Capacity, cut_pieces, pack
 from scorewright.llm.quality import QualityModel
@@ -31,10 +35,12 @@ SEQUENCE = Capacity(tokens=1024)
 TOPICS = 8
 MIXTURE = Mixture({"topic": Tempered(0.7), "lang": Tempered(0.7), "source": Tempered(0.7)}, token_share=0.5)
 QUERY_EVERY = 20
+ANCHOR_EVERY = 100
 
 # The scores from which a document counts as toxic and as good, and the (folds, fold) that each model never sees.
 TOXIC_FROM, TOXICITY_HOLDOUT = 0.7, (3, 1)
 GOOD_FROM, QUALITY_HOLDOUT = 0.3, (5, 0)
+LANGUAGE_HOLDOUT = (7, 2)
 
 
 def default_tokenizer() -> str:
@@ -132,6 +138,32 @@ def reply_threads(spark: SparkSession, input_dir: str) -> DataFrame:
     return build_conversations(link_replies(Tables(spark, input_dir).read("conversations")))
 
 
+def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's log10 probability, by word counts and by the model, both learned without the held-out ones."""
+    docs, unseen = Tables(spark, input_dir).read("documents"), held_out(*LANGUAGE_HOLDOUT)
+    model = MaxentTraining().fit(docs.where(~unseen))
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", unseen.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def lexical_matches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by BM25."""
+    tables = Tables(spark, input_dir)
+    return LexicalSearch(k=10).search(tables.read("documents"), tables.read("benchmark"))
+
+
+def negatives_of_anchors(embeddings: DataFrame) -> DataFrame:
+    """Five hard negatives for each of the five best positives of every embedding whose id is divisible by 100."""
+    return NegativeMiner().mine(embeddings, embeddings.where(F.col("vec_id") % ANCHOR_EVERY == 0))
+
+
+def hard_negatives(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The :func:`negatives_of_anchors` among all embeddings."""
+    return negatives_of_anchors(Tables(spark, input_dir).read("embeddings"))
+
+
 def _scores(docs: DataFrame, score: Column, positive_from: float, holdout: tuple[int, int]) -> DataFrame:
     scored = docs.select("doc_id", held_out(*holdout).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= positive_from).cast("int"))

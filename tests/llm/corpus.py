@@ -15,7 +15,8 @@ from scorewright.runtime import small_frame
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = """
     id key size value count row cell rate draw score label topic n_tokens probability digest ids length offset
-    sequence_id component_id payload original vector indexed message parsed place document _salt""".split()
+    sequence_id component_id payload original vector indexed message parsed place document _salt word rare gain
+    rank terms bytes block code windows""".split()
 
 _SYLLABLES = [start + end for start in "bdfgklmnprstvz" for end in ("a", "e", "io", "un", "är")]
 
@@ -77,8 +78,9 @@ def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) ->
     return {key: min(group) for key, group in groups.items()}
 
 
-def stated_rows(name: str, table: str, input_dir: str) -> list[tuple]:
-    """What DuckDB gives for the named statement over one table."""
+def stated_rows(name: str, tables: str, input_dir: str) -> list[tuple]:
+    """What DuckDB gives for the named statement over some tables, whose names are separated by spaces."""
     connection = duckdb.connect()
-    connection.sql(f"CREATE VIEW {table} AS FROM '{input_dir}/{table}.parquet'")
+    for table in tables.split():
+        connection.sql(f"CREATE VIEW {table} AS FROM '{input_dir}/{table}.parquet'")
     return connection.sql(statement(name)).fetchall()
