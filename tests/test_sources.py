@@ -222,3 +222,17 @@ def test_session_defaults_yield_to_the_session_and_are_taken_back(spark):
     with runtime.session_defaults(spark, defaults):
         assert [spark.conf.get(name) for name in defaults] == ["8", "7"]
     assert spark.conf.get("spark.sql.pivotMaxValues", None) is None
+
+
+def test_a_loop_keeps_only_its_latest_scratch_table(spark):
+    def tables() -> set[Path]:
+        return set(Path(runtime.shared_folder(spark).removeprefix("file:")).glob("stash-*"))
+
+    rows = kept = runtime.stash(spark.range(3))
+    before = tables()
+    with runtime.Scratch(spark) as scratch:
+        for _ in range(6):
+            rows = scratch.replace(rows.selectExpr("id + 1 AS id"))
+            assert len(tables() - before) == 1
+        assert tuples(rows) == [(6,), (7,), (8,)]
+    assert tables() == before and kept.count() == 3
