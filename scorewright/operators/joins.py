@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.runtime import shuffle_tasks
+from scorewright.operators.bloom import BloomFilter
+from scorewright.runtime import shuffle_tasks, stash
 
 BROADCAST_ROWS = 200_000
+TILE_ROWS = 2048
 
 _SALT = "_salt"
 _SAMPLE_SHARE = 0.02
@@ -50,19 +52,59 @@ def lookup(
 
 
 def keep_listed(rows: DataFrame, keys: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:
-    """The rows whose key occurs in ``keys``, each as often as it occurs in ``rows``."""
-    return lookup(rows, keys.select(*on).distinct(), on, row_id, "left_semi")
+    """The rows whose key occurs in ``keys``, each as often as it occurs in ``rows``. See :func:`screen`."""
+    listed, possible, _ = screen(rows, keys, on)
+    return lookup(possible, listed, on, row_id, "left_semi")
 
 
 def drop_listed(rows: DataFrame, keys: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:
-    """The rows whose key does not occur in ``keys``, including those with a null key."""
-    return lookup(rows, keys.select(*on).distinct(), on, row_id, "left_anti")
+    """The rows whose key does not occur in ``keys``, including those with a null key. See :func:`screen`."""
+    listed, possible, strangers = screen(rows, keys, on)
+    return lookup(possible, listed, on, row_id, "left_anti").unionByName(strangers)
 
 
 def flag_listed(rows: DataFrame, keys: DataFrame, on: Sequence[str], row_id: str, flag: str) -> DataFrame:
-    """All rows, with a boolean column ``flag`` that says whether their key occurs in ``keys``."""
-    listed = keys.select(*on).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, listed, on, row_id).fillna(False, [flag])
+    """All rows, with a boolean column ``flag`` that says whether their key occurs in ``keys``. See :func:`screen`."""
+    listed, possible, strangers = screen(rows, keys, on)
+    flagged = lookup(possible, listed.withColumn(flag, F.lit(True)), on, row_id)
+    return flagged.unionByName(strangers, allowMissingColumns=True).fillna(False, [flag])
+
+
+def screen(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct ``keys``, the rows that have to be joined with them, and the rows that surely match none.
+
+    A list that is too large to broadcast is stood in for by its Bloom filter, so that the strangers bypass the shuffle.
+    That scans ``rows`` once for each part, so they must be the same each time. All rows are joined if the list can be
+    broadcast, if it would swamp the largest filter, or if equal keys of the two sides could hash differently.
+    """
+    listed = keys.select(*on).distinct()
+    hash_alike = listed.dtypes == rows.select(*on).dtypes and not any("collate" in kind for _, kind in listed.dtypes)
+    if hash_alike and not _fits_broadcast(listed):
+        # Once stored, its true size is known.
+        listed = stash(listed)
+        if not _fits_broadcast(listed) and (bloom := BloomFilter.of(listed)):
+            return listed, *bloom.split(rows)
+    return listed, rows, rows.limit(0)
+
+
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, on: Sequence[str], row_ids: tuple[str, str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """The inner join of two stored tables that may both have many rows per key.
+
+    The pairs of such a key are cut into a grid of tiles with about ``tile_rows`` of each side, which many tasks share.
+    """
+    axes = ("_down", "_across")
+    sides = left.select(*on, F.lit(0).alias("_side")).union(right.select(*on, F.lit(1)))
+    tiles = (F.ceil(F.count_if(F.col("_side") == side) / tile_rows).alias(axis) for side, axis in enumerate(axes))
+    crowded = stash(sides.groupBy(*on).agg(*tiles).where("_down + _across > 2"))
+
+    def placed(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        sized = lookup(rows, crowded, on, row_id).fillna(1, axes).where(F.col(other) > 0)
+        dealt = sized.withColumn(own, F.pmod(F.hash(row_id), own))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    return placed(left, row_ids[0], *axes).join(placed(right, row_ids[1], *axes[::-1]), [*on, *axes]).drop(*axes)
 
 
 def broadcast_if_few(table: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
