@@ -7,8 +7,10 @@ equal size, each slice is numbered on its own, and only one total per slice and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ Order = Sequence[Column | str]
 _SLICE = "_slice"
 _PIECE = "_piece"
 _PLACE = "_place"
+_SCAN = "_scan"
 _HEATS = 64
 
 
@@ -52,20 +55,29 @@ def with_rank(
 
 
 def with_running_totals(rows: DataFrame, order: Order, amounts: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
-    """Add ``running_<amount>``, the sum up to and including the row, and the group's ``total_<amount>``."""
-    sliced = pin(_sliced(rows, order, group))
-    pieces = sliced.groupBy(*group, _SLICE).agg(*(F.sum(amount).alias(amount) for amount in amounts))
-    carried = pieces.select(
+    """Add ``running_<amount>``, the sum up to and including the row, and the group's ``total_<amount>``.
+
+    The amounts are whole numbers, with null as 0. Each slice is summed as it leaves the sort, straight through its
+    groups, and one shift per piece then corrects those sums. The rows are thus shuffled only once.
+    """
+    values = [F.zeroifnull(amount).cast("bigint") for amount in amounts]
+    placed = _sliced(rows, order, group).withColumn(_PLACE, F.monotonically_increasing_id())
+    scanned = pin(placed.withColumn(_SCAN, _prefix_sums(values)))
+    sums = {f"_sum_{place}": F.sum(value) for place, value in enumerate(values)}
+    pieces = scanned.groupBy(*group, _SLICE).agg(
+        *(total.alias(name) for name, total in sums.items()),
+        *(F.max_by(F.col(_SCAN)[place], _PLACE).alias(f"{name}_scanned") for place, name in enumerate(sums)),
+    )
+    shifts = pieces.select(
         _piece(group).alias(_PIECE),
-        *(_before(amount, group).alias(f"_before_{amount}") for amount in amounts),
-        *(F.sum(amount).over(_pieces_of(group)).alias(f"total_{amount}") for amount in amounts),
+        F.array(*(_before(name, group) + F.col(name) - F.col(f"{name}_scanned") for name in sums)).alias("_shifts"),
+        F.array(*(F.sum(name).over(_pieces_of(group)) for name in sums)).alias("_totals"),
     )
-    so_far = Window.partitionBy(_PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = sliced.withColumn(_PIECE, _piece(group)).join(carried, _PIECE)
-    return joined.select(
+    shifted = scanned.withColumn(_PIECE, _piece(group)).join(broadcast_if_few(shifts), _PIECE)
+    return shifted.select(
         *rows.columns,
-        *((F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in amounts),
-        *(f"total_{amount}" for amount in amounts),
+        *((F.col(_SCAN)[at] + F.col("_shifts")[at]).alias(f"running_{name}") for at, name in enumerate(amounts)),
+        *(F.col("_totals")[at].alias(f"total_{name}") for at, name in enumerate(amounts)),
     )
 
 
@@ -90,6 +102,22 @@ def _sliced(rows: DataFrame, order: Order, group: Sequence[str]) -> DataFrame:
     return rows.orderBy(*group, *order).withColumn(_SLICE, F.spark_partition_id())
 
 
+def _prefix_sums(values: Sequence[Column]) -> Column:
+    """The sums of ``values`` from the start of the task up to each row. A window would shuffle the rows again."""
+    width = len(values)
+
+    @F.arrow_udf("array<bigint>")
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        carried = np.zeros(width, np.int64)
+        for batch in batches:
+            amounts = np.asarray(batch.flatten()).reshape(-1, width)
+            sums, carried = carried + amounts.cumsum(axis=0), carried + amounts.sum(axis=0)
+            yield pa.FixedSizeListArray.from_arrays(sums.ravel(), width).cast(pa.list_(pa.int64()))
+
+    # Its results depend on the order of the rows, so the optimiser must not move it.
+    return scan.asNondeterministic()(F.array(*values))
+
+
 def _piece(group: Sequence[str]) -> Column:
     """A group's part of one slice. As a struct it joins even where a group column is null."""
     return F.struct(*group, _SLICE)

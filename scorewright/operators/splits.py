@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.probability import SEED
+from scorewright.operators.joins import lookup
 from scorewright.operators.ranking import with_rank
 
 FOLDS = 5
@@ -61,6 +62,14 @@ def with_folds(rows: DataFrame, key: str, folds: int = FOLDS, seed: int = SEED)
     return dealt.withColumn("fold", ((F.col("fold") + F.col("label")) % folds + 1).cast("int"))
 
 
+def with_shuffled_labels(rows: DataFrame, key: str, group: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Add ``shuffled_label``: each group's labels, permuted by a hash of ``key``. No group column may be null."""
+    dealt = with_rank(rows, [F.xxhash64(F.lit(f"shuffle-{seed}"), key), key], group, rank="_draw")
+    positives = rows.groupBy(*group).agg(F.sum("label").alias("_positives"))
+    shuffled = (F.col("_draw") <= F.col("_positives")).cast("int").alias("shuffled_label")
+    return lookup(dealt, positives, group, key).select(*rows.columns, shuffled)
+
+
 def head_fractions(rows: DataFrame, key: str, percents: Sequence[int]) -> DataFrame:
     """For each ``share_pct``, exactly that leading share of the rows in ``key`` order, rounded down."""
     numbered = with_rank(rows, [key], rank="row_no", size="_size")

@@ -5,15 +5,17 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from functools import partial
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from scorewright.operators import dedupe, joins, ranking, splits, summaries
+from scorewright.operators.bloom import BloomFilter
 from scorewright.operators.metrics import binary_quality
 from scorewright.operators.scaling import Standardizer
-from scorewright.runtime import small_frame
+from scorewright.runtime import pin, small_frame
 from tests.brute_force import roc_auc
 from tests.support import assert_rows, plan_of, tuples
 
@@ -67,6 +69,35 @@ def test_listed_and_unlisted_rows_make_up_the_whole(spark, rows, either_plan):
     assert_rows(flagged.select("id", "listed"), [(row[0], row[1] in ("hot", "a")) for row in ROWS])
 
 
+def test_strangers_to_a_long_list_bypass_the_shuffle(spark, as_on_a_cluster):
+    rows = spark.range(40_000).selectExpr("id", "id % 2 AS campaign", "concat('firm ', id) AS name")
+    listed, possible, strangers = joins.screen(rows, rows.where("id % 8 < 2"), ["campaign", "name"])
+    assert listed.count() == possible.where("id % 8 < 2").count() == 10_000
+    assert 29_700 < strangers.count() == 40_000 - possible.count()
+    assert "hashpartitioning" not in plan_of(strangers)
+
+
+def test_a_crowded_filter_lets_strangers_pass_but_changes_no_result(spark, as_on_a_cluster, monkeypatch):
+    rows, keys = spark.range(3000).withColumn("key", F.col("id")), spark.range(0, 3000, 10).toDF("key")
+    assert BloomFilter.of(keys, most_blocks=1) is None
+    monkeypatch.setattr(BloomFilter, "of", partial(BloomFilter.of, most_blocks=2))
+    assert 600 < joins.screen(rows, keys, ["key"])[1].count() < 2400
+    assert_rows(joins.flag_listed(rows, keys, ["key"], "id", "listed"), [(n, n, n % 10 == 0) for n in range(3000)])
+
+
+def test_keys_of_another_type_or_no_keys_are_matched_as_by_a_plain_join(spark, rows, as_on_a_cluster):
+    assert joins.keep_listed(rows, spark.range(5), ["id"], "id").count() == 5
+    assert joins.drop_listed(rows, rows.where("id < 0"), ["id"], "id").count() == len(ROWS)
+
+
+def test_the_pairs_of_a_key_that_both_sides_repeat_are_shared_by_many_tasks(spark, as_on_a_cluster):
+    left = spark.range(300).selectExpr("id AS a", "CASE WHEN id < 200 THEN 0 WHEN id < 290 THEN -1 ELSE id END AS key")
+    right = spark.range(300).selectExpr("id AS b", "CASE WHEN id < 150 THEN 0 WHEN id > 250 THEN id END AS key")
+    tiled = joins.join_in_tiles(left, right, ["key"], ("a", "b"), tile_rows=16)
+    assert tuples(tiled) == tuples(left.join(right, "key"))
+    assert largest_partition_share(tiled) < 0.25
+
+
 def test_a_shuffled_lookup_spreads_a_hot_key(spark, as_on_a_cluster):
     hot = spark.range(20_000).withColumn("key", F.when(F.col("id") % 10 > 0, -1).otherwise(F.col("id")))
     table = hot.select("key").distinct()
@@ -126,6 +157,18 @@ def test_running_totals_carry_over_between_slices(rows, either_plan):
     assert_rows(totals, expected)
 
 
+def test_running_totals_shuffle_their_rows_only_for_the_sort(spark, as_on_a_cluster, monkeypatch):
+    pinned = []
+    monkeypatch.setattr(ranking, "pin", lambda frame: pinned.append(plan_of(frame)) or pin(frame))
+    unsorted = spark.range(200_000).selectExpr("id * 7 % 200000 AS id")
+    amounts = unsorted.selectExpr("id", "nullif(id % 3, 0) AS amount", "-id AS debt")
+    totals = ranking.with_running_totals(amounts, ["id"], ["amount", "debt"])
+    assert [plan.count("partitioning(") for plan in pinned] == [1] and "rangepartitioning(" in pinned[0]
+    assert ") Exchange" not in plan_of(totals)
+    right = "running_amount = id - id % 3 + element_at(array(0, 1, 3), int(id % 3) + 1)"
+    assert totals.where(f"{right} AND running_debt = -id * (id + 1) / 2 AND total_amount = 199999").count() == 200_000
+
+
 def test_top_k_breaks_ties_on_the_key(rows, either_plan):
     per_key = [(*row, rank) for key in KEYS for rank, row in enumerate(best_first(key)[:400], start=1)]
     assert_rows(ranking.top_k(rows, "score", "id", 400, ["key"]), per_key)
@@ -155,6 +198,14 @@ def test_folds_are_balanced_and_ignore_row_order(rows, either_plan):
         assert max(sizes.values()) - min(sizes.values()) <= 1
 
 
+def test_shuffled_labels_keep_each_groups_counts_and_ignore_row_order(rows, either_plan):
+    grouped = rows.where("key IS NOT NULL")
+    shuffled = tuples(splits.with_shuffled_labels(grouped, "id", ["key"]))
+    assert shuffled == tuples(splits.with_shuffled_labels(grouped.orderBy("score"), "id", ["key"]))
+    assert Counter((row[1], row[3]) for row in shuffled) == Counter((row[1], row[4]) for row in shuffled)
+    assert 0.45 < sum(row[3] == row[4] for row in shuffled) / len(shuffled) < 0.55
+
+
 def test_class_weights_with_one_label_need_no_division_by_zero(rows):
     positives = rows.where("label = 1")
     weighted = splits.with_class_weights(positives, splits.ClassSizes.of(positives))
