@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.operators.dedupe import first_per_key
+from scorewright.operators.segment_index import SegmentIndex
 from scorewright.runtime import run_together, stash
 from scorewright.sources.tables import Tables
 
-# Candidates are found on so many leading and trailing characters, which bounds the variants of a long name.
-_HEAD, _TAIL = 12, 6
-
 
 def plain_form(name: Column | str) -> Column:
     """A name that is not null in its NFKC form, in lower case and without any white space."""
@@ -47,32 +45,9 @@ def name_reconciliation_job(spark: SparkSession, input_dir: str, max_distance: i
 
     wanted = unmatched.where("form <> ''").select("form").distinct()
     equal = wanted.join(entries, "form").withColumn("distance", F.lit(0))
-    near = _within_distance(wanted.join(entries, "form", "left_anti"), entries, max_distance)
+    pairs = SegmentIndex.of(entries.select("form"), max_distance).matches(wanted.join(entries, "form", "left_anti"))
+    near = pairs.join(entries.withColumnRenamed("form", "known"), "known").drop("known")
+    near = near.withColumnRenamed("wanted", "form")
     tied = first_per_key(equal.unionByName(near), ["form", "distance"], ["supplier_id"], matches=F.sum("matches"))
     suggested = unmatched.join(first_per_key(tied, ["form"], ["distance"]), "form", "left").fillna(0, ["matches"])
     return suggested.select("name", "mentions", "distance", "matches", "supplier_id", "registry_name")
-
-
-def _within_distance(wanted: DataFrame, entries: DataFrame, limit: int) -> DataFrame:
-    """Each ``form`` in ``wanted`` with every entry at most ``limit`` edits away, and that ``distance``.
-
-    Two such forms become equal when up to ``limit`` characters are deleted from each (Bocek et al., 2007), and so
-    do their ends. An equi-join on those variants therefore finds every pair without trying all of them.
-    """
-    known = _variants(entries.select("form", "supplier_id"), limit).drop("form")
-    candidates = _variants(wanted, limit).join(known, "variant").select("form", "supplier_id").distinct()
-    compared = candidates.join(entries.withColumnRenamed("form", "entry_form"), "supplier_id")
-    distance = F.levenshtein("form", "entry_form", limit)
-    return compared.withColumn("distance", distance).where("distance >= 0").drop("entry_form")
-
-
-def _variants(forms: DataFrame, deletions: int) -> DataFrame:
-    """One row per hashed ``variant``. A cut just past the end deletes nothing, and cuts never move left."""
-    form = F.col("form")
-    ends = F.concat(F.left(form, F.lit(_HEAD)), F.right(form, F.lit(_TAIL)))
-    rows = forms.withColumns({"variant": F.when(F.length(form) > _HEAD + _TAIL, ends).otherwise(form), "cut": F.lit(1)})
-    for _ in range(deletions):
-        cuts = rows.withColumn("cut", F.explode(F.sequence("cut", F.length("variant") + 1)))
-        rows = cuts.withColumn("variant", F.overlay("variant", F.lit(""), "cut", 1))
-    # The planner takes exploded rows for as few as they were before, and would broadcast them.
-    return rows.withColumn("variant", F.xxhash64("variant")).drop("cut").hint("merge")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+import string
 import unicodedata
 from collections import Counter
 
 import pytest
 
+from scorewright.operators.segment_index import SegmentIndex
 from scorewright.plans.suppliers.reconciliation import name_reconciliation_job
+from scorewright.runtime import small_frame
 from tests.brute_force import edit_distance
 from tests.support import assert_rows, write_tables
 
@@ -49,3 +52,36 @@ def test_suggestions_equal_those_from_every_pair(spark, tmp_path, as_on_a_cluste
         expected.append((name, mentions, distance, len(nearest), number, entry))
     assert_rows(name_reconciliation_job(spark, folder, limit), expected)
     assert {row[2] for row in expected} == {None, *range(limit + 1)}
+
+
+def column(spark, names):
+    return small_frame(spark, [(name,) for name in names], "name string")
+
+
+def test_the_index_finds_every_pair_wherever_the_edits_lie(spark):
+    chance, frame = random.Random(9), "northernharbourdistrict{}tradingcompanylimited"
+    known = [frame.format("".join(chance.choices("abc", k=chance.randrange(6)))) for _ in range(40)]
+    known += ["", "a" * 30, "a" * 33, "ab" * 15, *("".join(chance.choices("ab", k=size % 9)) for size in range(50))]
+    wanted = [mistyped(name, chance) for name in known]
+    distances = {(one, other): edit_distance(one, other) for one in set(wanted) for other in set(known)}
+    endless = "".join(chance.choices(LETTERS, k=20_000))
+    distances[endless[1:9000] + "#" + endless[9001:], endless] = 2
+
+    index = SegmentIndex.of(column(spark, [*known, endless, None]), limit=2, tile_rows=4)
+    found = index.matches(column(spark, [*(one for one, _ in distances), None]))
+    assert_rows(found, [(*pair, distance) for pair, distance in distances.items() if distance <= 2])
+
+
+@pytest.mark.parametrize(
+    ("frame", "alphabet", "own"),
+    [
+        ("northernharbourdistrict{}tradingcompanylimited", string.ascii_lowercase, 8),
+        ("北方港口经济技术开发区新城{}国际贸易有限责任公司", "".join(map(chr, range(0x5000, 0x5400))), 4),
+    ],
+    ids=["latin", "chinese"],
+)
+def test_names_with_shared_ends_meet_only_a_few_others(spark, frame, alphabet, own):
+    chance = random.Random(3)
+    known, wanted = ([frame.format("".join(chance.choices(alphabet, k=own))) for _ in range(n)] for n in (10_000, 1000))
+    index = SegmentIndex.of(column(spark, known), limit=2)
+    assert 0 < index.meetings(column(spark, [*wanted, known[0][1:]])) < 2 * len(wanted)
