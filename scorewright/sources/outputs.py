@@ -35,6 +35,10 @@ class Output:
         self._replace(name, rows.write.format("parquet"))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def table_partition(self, name: str, rows: DataFrame, column: str, value: int) -> None:
+        """Replace the one subfolder of a Parquet table in which ``column`` is ``value``, even by no rows."""
+        self._replace(f"{name}/{column}={value:d}", rows.write.format("parquet"))
+
     def csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store ``rows`` as CSV, with one subfolder per value of the ``partition_by`` columns."""
         self._replace(name, csv_writer(rows, partition_by).option("partitionOverwriteMode", "static"))
