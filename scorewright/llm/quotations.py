@@ -25,8 +25,17 @@ from scorewright.runtime import stash
 
 PART_MESSAGES = 64
 
-_QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
-_ATTRIBUTION = re.compile(r".{0,200}\b(wrote|writes|schrieb|a écrit|escribió)\b.{0,100}:\s*", re.IGNORECASE)
+_QUOTE_MARKS = re.compile(r"(?: {0,3}>+(?![>=\d]))*")
+_PROMPT = ">>> "
+# What mail programs put above a quotation in English, French, Spanish and German: a date, an author and a verb.
+_ATTRIBUTION = re.compile(r"(.+) (?:wrote|writes|a écrit|escribió)\s?:|(.*?)\bschrieb\b(.*):")
+# The words of an attribution that need not be names: small words, titles, and how days and months begin.
+_DATE_WORD = re.compile(
+    r"(?i:on|at|in|article|message|via|[ap]\.?m|um|le|à|el|a|las?|del?|van|von|der|dr|mrs?|ms|prof|jr"
+    r"|(?:lun|mar|mer|mié|jeu|jue|ven|vie|sam|sáb|dim|dom)\w*"
+    r"|(?:jan|ene|f[eé]v|feb|a[bpv]r|ma[iy]|jui|ju[ln]|aug|aoû|ago|sep|o[ck]t|nov|d[eéi][cz])\w*)\.?|\S*[\d@]\S*"
+)
+_NAME = re.compile(r"(?:\w\.)*[\w'’-]*")
 _SENTENCE = re.compile(r"\w[^.!?。！？]*")
 _WORD = re.compile(r"\w+")
 # A quoted sentence with fewer words could have been written by anyone, so it counts only if there is no longer one.
@@ -47,7 +56,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     Messages are numbered by conversation, turn and role, with nulls first, and then by a hash of their text;
     ``reply_to`` and ``thread_id`` are such numbers. Repeated rows count once, a null text is empty, and the rows
-    without a ``conv_id`` form one conversation. Other columns are ignored. Texts are shuffled only in the last join.
+    without a ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows. Texts are
+    shuffled only in the last join.
     """
     identity = F.struct("conv_id", "turn", "role", F.xxhash64("text").alias("text_hash")).alias("identity")
     parsing = per_text(_parse_messages, from_arrow_type(_PARSED).simpleString(), "text").alias("parsed")
@@ -77,23 +87,45 @@ def build_conversations(linked: DataFrame, part_messages: int = PART_MESSAGES) -
 def quote_levels(text: str) -> list[tuple[int, str]]:
     """Each line's quote level and its text without the marks.
 
-    A line such as "On Monday, Kim wrote:" that introduces a deeper level is left out. In an unquoted block of code
-    between fences, ``>`` is no mark.
+    A line that introduces a deeper level is left out if it :func:`is_attribution`. In doubt a line is the author's own:
+    ``>`` is no mark in a comparison (``>= 5``, ``>50%``), in indented code, or in unquoted code between fences. A
+    line that starts with ``>>> `` is a prompt, unless it is not indented and other lines are quoted.
     """
-    lines, in_code, last_filled = [], False, None
-    for line in text.split("\n"):
-        marks = "" if in_code else _QUOTE_MARKS.match(line)[0]
+    lines, in_code, last_filled, written = [], False, None, text.split("\n")
+    quotes = _PROMPT in text and any(_QUOTE_MARKS.match(line)[0] for line in written if not _has_prompt(line))
+    for line in written:
+        is_code = in_code or _has_prompt(line) and not (quotes and line.startswith(_PROMPT))
+        marks = "" if is_code else _QUOTE_MARKS.match(line)[0]
         level, body = marks.count(">"), line[len(marks) :]
         in_code ^= not level and body.lstrip().startswith("```") and body.count("```") == 1
         if body.strip():
             introduces = last_filled is not None and lines[last_filled][0] < level
-            if introduces and _ATTRIBUTION.fullmatch(lines[last_filled][1]):
+            if introduces and is_attribution(lines[last_filled][1]):
                 del lines[last_filled:]
             last_filled = len(lines)
         lines.append((level, body))
     return lines
 
 
+def is_attribution(line: str) -> bool:
+    """Whether a line of any length says who wrote and when, like "On Monday, Kim wrote:", and nothing else.
+
+    Every word beside the verb must be part of a date, an address or a name. Only a user name that stands alone as the
+    author may be in lower case.
+    """
+    if not (line.rstrip().endswith(":") and (found := _ATTRIBUTION.fullmatch(line.strip()))):
+        return False
+    spaced = " ".join(filter(None, found.groups())).split()
+    words = [word.strip('"(),<>') for word in spaced]
+    if len(words) < 2 or spaced[-2].endswith(",") or _DATE_WORD.fullmatch(words[-2]):
+        words = words[:-1]
+    return all(_DATE_WORD.fullmatch(word) or _NAME.fullmatch(word) and not word[:1].islower() for word in words)
+
+
+def _has_prompt(line: str) -> bool:
+    return line.lstrip().startswith(_PROMPT)
+
+
 def _parse_messages(texts: pa.Array) -> pa.Array:
     return pa.array(map(_parse_message, texts.to_pylist()), _PARSED)
 

@@ -1,7 +1,13 @@
-"""Quotation linking on threads worked out by hand. All messages are made up for the tests."""
+"""Quotation linking by hand and against a plain linker. All messages are made up for the tests."""
 
 from __future__ import annotations
 
+import random
+import textwrap
+from collections import Counter
+
+import pytest
+
 from scorewright.llm import queries
 from scorewright.llm.quotations import build_conversations, link_replies, quote_levels
 from scorewright.runtime import small_frame
@@ -38,6 +44,82 @@ def test_levels_attributions_and_code():
     assert quote_levels(text) == [(2, " deep"), (1, "shallow"), *((0, line) for line in unquoted)]
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "I disagree with what the vendor wrote in the manual:",
+        "On second thought, I agree with what Kim wrote:",
+        "I never wrote:",
+        "Wrong. Kim wrote:",
+        "Das ist nicht, was Kim schrieb:",
+        ">= 5 items ship free",
+        ">>= binds the result",
+        ">50% of them",
+        "  >>> 1+1",
+        "    > output.txt",
+        "\t> output.txt",
+    ],
+)
+def test_an_authors_own_line_stays_above_a_quote(line):
+    assert quote_levels(f"Rule:\n{line}\n> quoted") == [(0, "Rule:"), (0, line), (1, " quoted")]
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "kim wrote:\r",
+        'On Mon, Jan. 5, 2015 at 3:04 p.m., "Dr. Kim J. O\'Lee" <kim@example.org> wrote:',
+        f"On Monday, {'Kim van Lee, ' * 500}kim wrote:",
+        "Le lun. 5 janv. 2015 à 15:04, Kim a écrit\N{NO-BREAK SPACE}:",
+        "El 5 de enero de 2015, Kim escribió:",
+        "Am 05.01.2015 um 15:04 schrieb Kim Lee <kim@example.org>:",
+    ],
+    ids=range(6),
+)
+def test_an_attribution_of_any_length_goes(line):
+    assert quote_levels(f"Hello\n{line}\n\n> >= 5") == [(0, "Hello"), (1, " >= 5")]
+
+
+def test_three_marks_are_a_prompt_unless_the_message_quotes():
+    assert [level for level, _ in quote_levels(">>> 1+1\n2")] == [0, 0]
+    assert [level for level, _ in quote_levels(">>> old\n> newer\nnew")] == [3, 1, 0]
+
+
+def random_thread(chance: random.Random) -> tuple[list[str], list[tuple]]:
+    """Messages that quote and requote each other, and what a plain linker makes of the sentences they are built of."""
+    stock = [" ".join(f"w{number}x{word}" for word in range(chance.randint(3, 9))) for number in range(25)]
+    texts, expected, contents, first_written, last_of_thread = [], [], [], {}, {}
+    for turn in range(14):
+        passed_on = [line for lines in chance.sample(contents, min(turn, chance.randrange(3))) for line in lines]
+        quoted = {(level + 1, sentence) for level, sentence in passed_on if chance.random() < 0.6}
+        quoted = sorted(quoted | {(1, sentence) for sentence in chance.sample(stock, bool(quoted))}, reverse=True)
+        own = chance.sample(stock, 2)
+        lines = [
+            f"{'> ' * level}{part}" for level, sentence in quoted for part in textwrap.wrap(f"{sentence.upper()}.", 30)
+        ]
+        written = "This is not what Kim wrote:\n>= 2. " + ". ".join(own)
+        texts.append("\n".join(["On Monday, Kim wrote:", *lines, written]) if quoted else written)
+
+        evidence = Counter()
+        for level, sentence in (line for line in quoted if line[1] in first_written):
+            evidence[level, first_written[sentence]] += len(sentence.split())
+        *_, answered = max(((-level, words, source) for (level, source), words in evidence.items()), default=[turn - 1])
+        last_of_thread[turn] = place = last_of_thread.pop(answered, 0) + 1
+        depth = max((level for level, _ in quoted), default=0)
+        expected.append((turn, written, depth, answered if turn else None, place))
+        contents.append([*quoted, *((0, sentence) for sentence in own)])
+        first_written = dict.fromkeys(own, turn) | first_written
+    return texts, expected
+
+
+def test_random_nested_threads_are_linked_as_by_a_plain_linker(spark):
+    threads = dict(enumerate(random_thread(random.Random(seed)) for seed in range(20)))
+    rows = [(conv_id, turn, "user", text) for conv_id in threads for turn, text in enumerate(threads[conv_id][0])]
+    linked = link_replies(small_frame(spark, rows, SCHEMA))
+    found = linked.select("conv_id", "turn", "text", "quote_depth", "reply_to_turn", "place")
+    assert_rows(found, [(conv_id, *row) for conv_id in threads for row in threads[conv_id][1]])
+
+
 def test_replies_are_traced_within_their_conversation_and_arranged_in_threads(spark, as_on_a_cluster):
     rows = [(conv_id, turn, "user", text) for conv_id in (1, 2) for turn, text in enumerate(THREAD)]
     linked = link_replies(with_clashing_columns(small_frame(spark, rows[::-1] + rows[:3], SCHEMA)))
