@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.llm.identity import one_row_per_id
+
 
 def held_out(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold`` when divided by ``folds``."""
@@ -14,11 +16,13 @@ def held_out(folds: int, fold: int) -> Column:
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int) -> DataFrame:
     """``(draw, label, text)`` of at most ``most_rows`` labelled documents, chosen by the hash ``draw`` of their id.
 
-    Only the labels 0 and 1 count, and a document that has both is taken as 1. The texts are not shuffled.
+    Only the labels 0 and 1 count, and a document that has both is taken as 1. A repeated id counts once, with its
+    least text. The other texts are not shuffled.
     """
+    texts = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
     usable = labels.where(F.col(label).cast("double").isin(0, 1))
     known = usable.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
     chosen = present.orderBy("draw", "doc_id").limit(most_rows)
-    sampled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sampled = texts.join(F.broadcast(chosen), "doc_id")
     return sampled.select("draw", "label", F.coalesce("text", F.lit("")).alias("text"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -67,13 +68,24 @@ class QualityModel:
         """Learn the 0 or 1 in column ``label`` from the ``text`` of the documents with the same ``doc_id``.
 
         The executors measure at most ``most_rows`` labelled texts, and the trees are grown from those few numbers.
+        A repeated id counts once, with its least text, and other columns are ignored. Without any labelled document
+        every text scores 0.5.
         """
         measured = per_text(_statistic_lists, "array<float>", "text").alias("statistics")
         sample = training_sample(docs, labels, label, most_rows).select("draw", "label", measured)
-        table = sample.distinct().orderBy("draw", "statistics").limit(most_rows).toArrow()
+        table = sample.orderBy("draw", "statistics").limit(most_rows).toArrow()
         rows = np.asarray(pc.list_flatten(table["statistics"]), np.float32).reshape(-1, len(STATISTICS))
         return cls(boosting.fit(rows, np.asarray(table["label"])))
 
+    @classmethod
+    def from_record(cls, record: dict[str, Any]) -> QualityModel:
+        """The model of :meth:`to_record`."""
+        return cls(Forest(record["base"], *(np.array(record[part]) for part in ("features", "thresholds", "leaves"))))
+
+    def to_record(self) -> dict[str, Any]:
+        """The whole model in plain values, for storing as JSON."""
+        return {name: np.asarray(part).tolist() for name, part in vars(self.forest).items()}
+
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is good. A null counts as empty, and all its statistics are 0."""
         return per_text(lambda texts: pa.array(self.forest.probabilities(statistics(texts))), "double", text)

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from typing import Any
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +61,16 @@ class ToxicityModel:
     buckets: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def from_record(cls, record: dict[str, Any]) -> ToxicityModel:
+        """The model of :meth:`to_record`."""
+        features = Features(tuple(map(tuple, record["patterns"])), record["bits"])
+        return cls(features, np.array(record["buckets"], np.int32), np.array(record["weights"], np.float32))
+
+    def to_record(self) -> dict[str, Any]:
+        """The whole model in plain values, for storing as JSON."""
+        return {**asdict(self.features), "buckets": self.buckets.tolist(), "weights": self.weights.tolist()}
+
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is toxic. A null or wordless text gets that of the bias alone."""
         features, shared = self.features, SparkSession.active().sparkContext.broadcast((self.buckets, self.weights))
@@ -66,12 +78,10 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """The score of each of a few texts."""
-        table = np.zeros(self.features.size(), np.float32)
-        table[self.buckets] = self.weights
-        margins = np.full(len(texts), float(table[_BIAS]))
+        known, margins = pd.Index(self.buckets), np.full(len(texts), float(self.weights[self.buckets == _BIAS].sum()))
         for found in self.features.of(texts):
-            weighted = found.where(table[found.values] != 0).distinct()
-            margins += np.bincount(weighted.owners(), table[weighted.values], len(texts))
+            weighted = _places_among(known, found).distinct()
+            margins += np.bincount(weighted.owners(), self.weights[weighted.values], len(texts))
         return pa.array((1 + np.tanh(margins / 2)) / 2)
 
 
@@ -79,10 +89,10 @@ class ToxicityModel:
 class Ftrl:
     """How the model is fitted.
 
-    At most ``most_rows`` labelled documents are used. They are dealt into shards of about ``shard_bytes`` of text,
-    but features are counted and admitted over all of them. The shards then learn side by side, each under its share
-    of the L1 term, only to propose features. One task fits the union of these on every document, so no weight is
-    thinned by averaging. A fit goes through its documents until their mean loss is under ``target_loss``, at most
+    At most ``most_rows`` labelled documents are used, and the steps are the same however many there are. Features are
+    counted and admitted over all of them. Shards of about ``shard_bytes`` of text then learn side by side, each under
+    its share of the L1 term, only to propose features. One task fits the union of these on every document, so no weight
+    is thinned by averaging. A fit goes through its documents until their mean loss is under ``target_loss``, at most
     ``epochs`` times. A feature's rate is ``alpha / (beta + sqrt(n))``, with ``n`` the sum of its squared gradients.
 
     While learning, a feature's value is by how much it raises the log-odds of toxicity on its own (Wang and
@@ -104,19 +114,21 @@ class Ftrl:
     seed: int = 0
 
     def fit(self, docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
-        """Learn the 0 or 1 in column ``label`` from the ``text`` of the documents with the same ``doc_id``."""
+        """Learn the 0 or 1 in column ``label`` from the ``text`` of the documents with the same ``doc_id``.
+
+        A repeated id counts once, with its least text, and other columns are ignored. Without any labelled document
+        every text scores 0.5.
+        """
         sample = stash(training_sample(docs, labels, label, self.most_rows))
         size = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         shards = max(1, math.ceil(size / self.shard_bytes))
         share = sample.sparkSession.sparkContext.broadcast
         buckets, values = self._admitted(sample)
-        if shards > 1:
-            dealt = sample.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
-            propose = partial(replace(self, l1=self.l1 / shards)._propose, share((buckets, values)))
-            proposed = dealt.sortWithinPartitions("draw", "text").mapInArrow(propose, "bucket int").distinct()
-            surviving = np.isin(buckets, proposed.toArrow()["bucket"]) | (buckets == _BIAS)
-            buckets, values = buckets[surviving], values[surviving]
-        kept = share((buckets, values))
+        dealt = sample.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
+        propose = partial(replace(self, l1=self.l1 / shards)._propose, share((buckets, values)))
+        proposed = dealt.sortWithinPartitions("draw", "text").mapInArrow(propose, "bucket int").distinct()
+        surviving = np.isin(buckets, proposed.toArrow()["bucket"]) | (buckets == _BIAS)
+        kept = share((buckets[surviving], values[surviving]))
         listed = sample.mapInArrow(partial(self._listed, kept), "draw bigint, label int, example array<int>")
         ordered = listed.repartition(1).sortWithinPartitions("draw", "example")
         learned = ordered.mapInArrow(partial(self._fit_all, kept), "bucket int, weight float")
@@ -175,12 +187,10 @@ class Ftrl:
 
     def _listed(self, kept: Broadcast, batches: Batches) -> Batches:
         """The documents with each text replaced by the places of its features among the ``kept`` ones."""
-        buckets, _ = kept.value
-        places = np.full(self.features.size(), -1, np.int32)
-        places[buckets] = np.arange(len(buckets))
+        known = pd.Index(kept.value[0])
         for part, examples in self._examples(batches):
-            found = Ragged(places[np.concatenate(examples)], np.array([len(example) for example in examples]))
-            yield part.select(["draw", "label"]).append_column("example", found.where(found.values >= 0).to_lists())
+            found = Ragged(np.concatenate(examples), np.array([len(example) for example in examples]))
+            yield part.select(["draw", "label"]).append_column("example", _places_among(known, found).to_lists())
         release_memory()
 
     def _propose(self, kept: Broadcast, batches: Batches) -> Batches:
@@ -208,6 +218,12 @@ class Ftrl:
         return replace(self, epochs=1).learn(thinned, np.array(labels * _REFIT_PASSES), values)
 
 
+def _places_among(known: pd.Index, found: Ragged) -> Ragged:
+    """Each bucket replaced by its place among the ``known`` ones, and the others dropped."""
+    places = known.get_indexer(found.values).astype(np.int32)
+    return Ragged(places, found.counts).where(places >= 0)
+
+
 def _gathered(listed: Batches) -> tuple[list[np.ndarray], np.ndarray]:
     """The examples and the labels of all batches."""
     examples, labels = [], []
