@@ -1,7 +1,8 @@
 """Writing and reading WARC 1.1 archives through a table of payload chunks.
 
-A payload crosses between Spark and the files as ``(record_id, chunk_no, data)`` rows of bounded size, so neither
-the writer nor the reader ever holds a whole record. Every record is a gzip member of its own.
+A payload is shuffled, and crosses between Spark and the files, only as numbered chunks of bounded size with a running
+digest. From an archive to the chunk table and back no whole record is ever held. A table of pages has each payload in
+one cell, which is cut where it is scanned. Every record is a gzip member of its own.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, count, groupby
+from itertools import count, groupby
 from operator import itemgetter
 from typing import Any, BinaryIO
 from urllib.parse import quote
@@ -28,7 +29,7 @@ from pyspark.sql.types import StructType
 from scorewright.llm.arrays import SLICE_BYTES, Batches, slices, use_small_batches
 from scorewright.llm.files import list_files, make_folder, open_file, publishing, task_files
 from scorewright.llm.identity import one_row_per_id
-from scorewright.operators.joins import lookup
+from scorewright.operators.joins import drop_listed, lookup
 from scorewright.runtime import stash
 
 CHUNK_BYTES = 1 << 16
@@ -63,9 +64,9 @@ class Crawl:
     file_bytes: int = 1 << 30
     gzip_level: int = 3
 
-    def record_id(self, page_id: int) -> str:
-        """The WARC-Record-ID of a page."""
-        return f"<urn:crawl:{quote(self.name, safe='')}:page:{page_id}>"
+    def record_id(self, page_id: Column | str) -> Column:
+        """The WARC-Record-ID of a page; null for null."""
+        return F.concat(F.lit(f"<urn:crawl:{quote(self.name, safe='')}:page:"), page_id, F.lit(">"))
 
 
 def page_of(record_id: Column | str) -> Column:
@@ -78,29 +79,48 @@ def write_warc(pages: DataFrame, folder: str, crawl: Crawl) -> DataFrame:
 
     Of pages with equal payloads, that with the smallest id is the response. A null html is an empty payload, a
     missing url becomes ``about:blank``, and characters that a header cannot hold are percent-encoded. Rows without
-    an id are left out, and of rows that share one, that with the least html is archived.
+    an id are left out, and of rows that share one, that with the least html is archived. Other columns are dropped,
+    and no rows give no files.
     """
     folder = make_folder(pages.sparkSession, folder)
-    use_small_batches(pages.sparkSession)
     pages = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
     payloads = pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
-    records = payloads.repartition("page_id").join(_revisits(payloads, crawl), "page_id", "left")
-    described = records.select(
+    described = payloads.select(
         "page_id",
-        "url",
-        "original",
-        F.length("payload").alias("size"),
+        F.col("url").alias("target_uri"),
+        F.length("payload").cast("bigint").alias("payload_bytes"),
         F.unhex(F.sha1("payload")).alias("sha1"),
-        F.when(F.col("original").isNull(), F.col("payload")).otherwise(F.lit(b"")).alias("stored"),
+        F.unhex(F.sha2("payload", 256)).alias("sha256"),
     )
-    last_byte = F.greatest(F.length("stored"), F.lit(1))
-    chunks = (
-        described.sortWithinPartitions("page_id")
-        .withColumn("first_byte", F.explode(F.sequence(F.lit(1), last_byte, F.lit(crawl.chunk_bytes))))
-        .withColumn("data", F.substring("stored", F.col("first_byte"), crawl.chunk_bytes))
-        .drop("stored")
+    described = stash(described)
+    revisits = _revisits(described, crawl)
+    heads = described.join(revisits, "page_id", "left").select(
+        F.col("page_id").alias("record"),
+        crawl.record_id("page_id").alias("record_id"),
+        F.when(F.col("original").isNull(), "response").otherwise("revisit").alias("record_type"),
+        "target_uri",
+        crawl.record_id("original").alias("refers_to"),
+        "payload_bytes",
+        _in_base32("sha1").alias("payload_digest"),
     )
-    return stash(chunks.mapInArrow(partial(_write_task, folder, crawl), "file string, n_records bigint"))
+    numbers = F.sequence(F.lit(0), F.floor((F.length("payload") - 1) / crawl.chunk_bytes).cast("int"))
+    numbered = payloads.where("length(payload) > 0").withColumn("chunk_no", F.explode(numbers))
+    data = F.substring("payload", F.col("chunk_no") * crawl.chunk_bytes + 1, crawl.chunk_bytes).alias("data")
+    stored = drop_listed(numbered.select("page_id", "chunk_no", data), revisits, ["page_id"], "chunk_no")
+    return _write_records(heads, stored.withColumnRenamed("page_id", "record"), folder, crawl)
+
+
+def write_warc_chunks(chunks: DataFrame, folder: str, crawl: Crawl) -> DataFrame:
+    """Archive the responses and revisits of a :func:`read_warc_chunks` table anew, like :func:`write_warc`.
+
+    This filters, merges or splits archives. The rows may come in any order. A record keeps its id, address, reference
+    and payload, and gets the crawl's date and HTTP headers. A payload that lacks a chunk before its last is an error.
+    """
+    record = F.struct("path", "record_no").alias("record")
+    fields = ["record_id", "record_type", "target_uri", "refers_to", "payload_bytes", "payload_digest"]
+    heads = record_summaries(chunks).where("record_type IN ('response', 'revisit')").select(record, *fields)
+    stored = chunks.where("record_type = 'response'").select(record, "chunk_no", "data")
+    return _write_records(heads, stored, make_folder(chunks.sparkSession, folder), crawl)
 
 
 def read_warc_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -137,54 +157,73 @@ def record_summaries(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _revisits(payloads: DataFrame, crawl: Crawl) -> DataFrame:
+def _revisits(described: DataFrame, crawl: Crawl) -> DataFrame:
     """The ``original`` of each page that repeats one. Payloads are told apart by SHA-256, as SHA-1 can collide."""
-    eligible = payloads.where(F.length("payload") >= crawl.revisit_from_bytes)
-    digests = stash(eligible.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")))
-    shared = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("pages"))
-    repeats = lookup(digests, shared.where("pages > 1"), ["digest"], "page_id", "inner")
+    digests = described.where(F.col("payload_bytes") >= crawl.revisit_from_bytes).select("page_id", "sha256")
+    shared = digests.groupBy("sha256").agg(F.min("page_id").alias("original"), F.count("*").alias("pages"))
+    repeats = lookup(digests, shared.where("pages > 1"), ["sha256"], "page_id", "inner")
     return stash(repeats.where("page_id <> original").select("page_id", "original"))
 
 
+def _in_base32(digest: str) -> Column:
+    @F.arrow_udf("string")
+    def encode(digests: pa.Array) -> pa.Array:
+        return pa.array(map(_base32, digests.to_pylist()), pa.string())
+
+    return encode(digest)
+
+
+def _write_records(heads: DataFrame, chunks: DataFrame, folder: str, crawl: Crawl) -> DataFrame:
+    """Bring each ``record``'s head and chunks together by one shuffle. A head has no number, so it sorts first."""
+    use_small_batches(heads.sparkSession)
+    rows = heads.unionByName(chunks, allowMissingColumns=True)
+    ordered = rows.repartition("record").sortWithinPartitions("record", "chunk_no")
+    return stash(ordered.mapInArrow(partial(_write_task, folder, crawl), "file string, n_records bigint"))
+
+
 def _write_task(folder: str, crawl: Crawl, batches: Batches) -> Batches:
-    chunks = (row for batch in batches for part in slices(batch["data"]) for row in batch[part].to_pylist())
-    sized = ((chunk["size"] + 1 if chunk["first_byte"] == 1 else 0, chunk) for chunk in chunks)
+    rows = (row for batch in batches for part in slices(batch["data"]) for row in batch[part].to_pylist())
+    sized = (((row["payload_bytes"] or 0) + (row["chunk_no"] is None), row) for row in rows)
     for name, content in task_files(sized, crawl.file_bytes):
         written = 0
         with publishing(f"{folder}/{name}.warc.gz") as stream:
-            for _, record in groupby(content, itemgetter("page_id")):
+            for _, record in groupby(content, itemgetter("record")):
                 _write_record(stream, crawl, record)
                 written += 1
         yield pa.record_batch({"file": [f"{name}.warc.gz"], "n_records": [written]})
 
 
-def _write_record(stream: pa.NativeFile, crawl: Crawl, chunks: Iterator[Record]) -> None:
-    first = next(chunks)
-    member = zlib.compressobj(crawl.gzip_level, wbits=_GZIP_WINDOW)
-    for data in chain([_record_head(crawl, first), first["data"]], map(itemgetter("data"), chunks), [b"\r\n\r\n"]):
+def _write_record(stream: pa.NativeFile, crawl: Crawl, rows: Iterator[Record]) -> None:
+    head, member, digest = next(rows), zlib.compressobj(crawl.gzip_level, wbits=_GZIP_WINDOW), hashlib.sha1()
+    stream.write(member.compress(_record_head(crawl, head)))
+    for data in map(itemgetter("data"), rows):
+        digest.update(data)
         stream.write(member.compress(data))
-    stream.write(member.flush())
+    if head["record_type"] != "revisit" and _base32(digest.digest()) != head["payload_digest"]:
+        raise ValueError(f"the chunks of record {head['record']} do not add up to its digest")
+    stream.write(member.compress(b"\r\n\r\n") + member.flush())
 
 
-def _record_head(crawl: Crawl, page: Record) -> bytes:
-    is_revisit = page["original"] is not None
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": page["size"]})
+def _record_head(crawl: Crawl, head: Record) -> bytes:
+    is_revisit, size = head["record_type"] == "revisit", head["payload_bytes"]
+    http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": size})
     fields = {
-        "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": crawl.record_id(page["page_id"]),
+        "WARC-Type": head["record_type"],
+        "WARC-Record-ID": head["record_id"],
         "WARC-Date": crawl.date,
-        "WARC-Target-URI": quote(page["url"] or "about:blank", _URI_PUNCTUATION),
-        "WARC-Payload-Digest": f"sha1:{_base32(page['sha1'])}",
+        "WARC-Target-URI": quote(head["target_uri"] or "about:blank", _URI_PUNCTUATION),
+        "WARC-Payload-Digest": head["payload_digest"] and f"sha1:{head['payload_digest']}",
         "Content-Type": "application/http; msgtype=response",
-        "Content-Length": len(http) + (0 if is_revisit else page["size"]),
+        "Content-Length": len(http) + (size if head["record_type"] == "response" else 0),
     }
     if is_revisit:
-        fields |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": crawl.record_id(page["original"])}
+        fields |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": head["refers_to"]}
     return _head("WARC/1.1", fields) + http
 
 
 def _head(first_line: str, fields: dict[str, Any]) -> bytes:
-    return "\r\n".join([first_line, *(f"{name}: {value}" for name, value in fields.items()), "", ""]).encode()
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    return "\r\n".join([first_line, *lines, "", ""]).encode()
 
 
 def _base32(digest: bytes) -> str:

@@ -12,10 +12,10 @@ import pytest
 from pyspark.errors import PythonException
 
 from scorewright.llm import queries
-from scorewright.llm.warc import Crawl, page_of, read_warc_chunks, record_summaries, write_warc
+from scorewright.llm.warc import Crawl, page_of, read_warc_chunks, record_summaries, write_warc, write_warc_chunks
 from scorewright.runtime import small_frame
 from tests.llm.corpus import LONG_TEXT, least_per_id, stated_rows, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples
 
 SCHEMA = "page_id bigint, url string, html string"
 DATE = "2020-01-01T00:00:00Z"
@@ -59,6 +59,25 @@ def test_payloads_come_back_in_chunks_with_running_digests(spark, tmp_path, as_o
         assert list(digests) == [digest(so_far) for so_far in accumulate(data)]
 
 
+def test_an_oversized_record_goes_from_archive_to_archive_in_chunks(spark, tmp_path):
+    pages = small_frame(spark, [page for page in PAGES if page[0] in (2, 3, 5, 6)], SCHEMA)
+    first, second, crawl = str(tmp_path / "first"), str(tmp_path / "second"), Crawl("c", DATE, chunk_bytes=1000)
+    write_warc(pages, first, crawl)
+    chunks = read_warc_chunks(spark, first, chunk_bytes=1000).repartition(5, "digest_so_far")
+    assert chunks.where("length(data) > 1000").isEmpty()
+    write_warc_chunks(chunks, second, crawl)
+
+    copied, long = read_warc_chunks(spark, second), LONG_TEXT.encode()
+    columns = [page_of("record_id"), "payload_bytes", "payload_digest", "record_type", page_of("refers_to")]
+    expected = [(2, b"", "response", None), (3, b"", "revisit", 2)]
+    expected += [(5, long, "response", None), (6, long, "revisit", 5)]
+    summaries = [(key, len(payload), digest(payload), *kind) for key, payload, *kind in expected]
+    assert_rows(record_summaries(copied).select(columns), summaries)
+    assert b"".join(data for _, data in tuples(copied.select("chunk_no", "data"))) == long
+    with pytest.raises(PythonException, match="do not add up"):
+        write_warc_chunks(chunks.where("chunk_no <> 7"), str(tmp_path / "third"), crawl)
+
+
 def test_a_record_is_one_gzip_member_in_the_standard_layout(spark, tmp_path):
     pages = small_frame(spark, [(1, "http://example.org/a b", "hi"), (2, None, "hi")], SCHEMA)
     (file,) = write_warc(pages, str(tmp_path), Crawl("c", DATE)).collect()
