@@ -2,8 +2,10 @@
 
 All vectors and queries are range-sorted along each of several curves. A query is compared with the blocks of
 vectors in a window around its place on each, and the best hits of all blocks are merged and ranked by exact score.
-How wide a window must be depends on the data, so it is measured: a few queries are answered by brute force, and
-the window is made to reach the wanted share of their true neighbours.
+The curves order directions, but a very long vector scores high from any direction. One more ordering therefore has all
+queries first and then the vectors from the longest down. How far the windows must reach depends on the data, so it is
+measured: a few queries are answered by brute force, and the cheapest windows are taken that hold the wanted share of
+their true neighbours.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +34,26 @@ RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 _HITS_SCHEMA = "query_id bigint, heat bigint, hits array<struct<distance: double, vec_id: bigint>>"
 _QUERIES_AT_ONCE = 256
 _BLOCKS_PER_HEAT = 512
+_LEAST_BLOCK_ROWS = 32
+_MOST_LONGEST_SHARE = 1 / 8
 # A matrix product is within this share of the largest possible score of the exact one.
 _ROUNDING = 1e-12
 
 
+class Reach(NamedTuple):
+    """Every query meets the vectors within ``window`` places of it on each curve, and so many of the ``longest``."""
+
+    window: int
+    longest: int
+
+
 @dataclass(frozen=True)
 class CurveSearch:
     """Finds each query's ``k`` vectors of largest inner product, other than the one with the query's own id.
 
     The curves are scaled on ``sample_rows`` vectors. ``window`` is how many vectors to either side of a query are
-    searched at least; left out, it is the width at which ``probe_queries`` queries reach ``recall``.
+    searched at least; left out, it is the width at which ``probe_queries`` queries reach ``recall``. A block is as wide
+    as the window, up to ``block_rows``.
     """
 
     k: int = 20
@@ -58,7 +71,7 @@ class CurveSearch:
 
         A score is the inner product summed in order in double precision. A row takes no part if its id is null or
         its vector is null, zero, or holds a null or non-finite component. Of rows that share an id the least vector
-        counts, and shorter vectors are padded with zeros. Other columns are ignored.
+        counts, and shorter vectors are padded with zeros. Other columns are ignored, and an empty table gives no rows.
         """
         points = stash(_usable(vectors, indexed=1).union(_usable(queries, indexed=0)))
         sample = _some(points.where("indexed = 1"), self.sample_rows)
@@ -67,37 +80,47 @@ class CurveSearch:
             return small_frame(vectors.sparkSession, [], RESULT_SCHEMA)
         width = points.agg(F.max(F.size("vector"))).first()[0]
         places = stash(_places(points, Curves.fit(_matrix(sample, width), self.curves, self.dimensions, self.seed)))
-        window = self._measured_window(points, places, probes, width) if self.window is None else self.window
-        _log.info("searching %d vectors to either side on each of %d curves", window, self.curves)
-        blocks = self._blocks(points.join(places, ["id", "indexed"]), max(window, self.k + 1))
+        reach = self._measured_reach(points, places, probes, width) if self.window is None else Reach(self.window, 0)
+        _log.info("searching the %d longest vectors", reach.longest)
+        _log.info("searching %d vectors to either side on each of %d curves", reach.window, self.curves)
+        blocks = self._blocks(points.join(places, ["id", "indexed"]), max(reach.window, self.k + 1), reach.longest)
         return self._ranked(blocks.mapInArrow(partial(_search_blocks, self.k, width), _HITS_SCHEMA))
 
-    def _measured_window(self, points: DataFrame, places: DataFrame, probes: pa.Table, width: int) -> int:
+    def _measured_reach(self, points: DataFrame, places: DataFrame, probes: pa.Table, width: int) -> Reach:
         scan = partial(_search_everything, self.k, width, probes)
         truth = self._ranked(points.where("indexed = 1").mapInArrow(scan, _HITS_SCHEMA))
         asked = places.where("indexed = 0").select(F.col("id").alias("query_id"), F.col("places").alias("asked"))
         found = places.where("indexed = 1").select(F.col("id").alias("vec_id"), F.col("places").alias("found"))
-        apart = F.array_min(F.zip_with("asked", "found", lambda one, other: F.abs(one - other)))
+        distances = F.zip_with("asked", "found", lambda one, other: F.abs(one - other))
+        apart = F.array_min(F.slice(distances, 1, self.curves))
         # There are at most probe_queries * k true neighbours.
-        gaps = F.broadcast(F.broadcast(truth).join(asked, "query_id")).join(found, "vec_id").select(apart).toArrow()
-        return int(np.quantile(gaps[0], self.recall, method="higher")) if len(gaps) else 0
-
-    def _blocks(self, placed: DataFrame, window: int) -> DataFrame:
-        """Every block of every curve as its vectors, followed by the queries whose window touches it."""
-        reach = (1 - F.col("indexed")) * window
-        first, last = (F.floor(F.greatest(F.col("place") + end, F.lit(0)) / self.block_rows) for end in (-reach, reach))
+        pairs = F.broadcast(F.broadcast(truth).join(asked, "query_id")).join(found, "vec_id")
+        gaps, longer = map(np.asarray, pairs.select(apart, F.col("found")[self.curves]).toArrow().columns)
+        if not len(gaps):
+            return Reach(0, 0)
+        choices = np.unique(np.append(longer[longer < _MOST_LONGEST_SHARE * found.count()] + 1, 0)).tolist()
+        windows = [int(np.quantile(gaps * (longer >= longest), self.recall, method="higher")) for longest in choices]
+        # With the rest of the blocks at its ends, a window holds about three times its reach.
+        return min(map(Reach, windows, choices), key=lambda reach: 3 * self.curves * reach.window + reach.longest)
+
+    def _blocks(self, placed: DataFrame, window: int, longest: int) -> DataFrame:
+        """Every block of every ordering as its vectors, followed by the queries whose window touches it."""
+        by_length, block_rows = F.col("curve") == self.curves, min(max(window, _LEAST_BLOCK_ROWS), self.block_rows)
+        reach = (1 - F.col("indexed")) * F.when(by_length, longest - 1).otherwise(window)
+        first, last = (F.floor(F.greatest(F.col("place") + end, F.lit(0)) / block_rows) for end in (-reach, reach))
         return (
             placed.select("id", "indexed", "vector", F.posexplode("places").alias("curve", "place"))
+            .where(~by_length | (F.col("place") < longest))
             .withColumn("block", F.explode(F.sequence(first, last)))
-            .select((F.col("block") * self.curves + F.col("curve")).alias("block"), "indexed", "id", "vector")
+            .select((F.col("block") * (self.curves + 1) + F.col("curve")).alias("block"), "indexed", "id", "vector")
             .repartition(shuffle_tasks(placed.sparkSession), "block")
             .sortWithinPartitions("block", F.desc("indexed"))
         )
 
     def _ranked(self, hits: DataFrame) -> DataFrame:
         """Merge the hit lists of each query, first within heats of a bounded number of blocks."""
-        # A vector is found at most once per curve, so the best k distinct ones are among the first k * curves.
-        leading = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, self.k * self.curves)
+        # A vector is found at most once per ordering, so the best k distinct ones are among the first k of each.
+        leading = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, self.k * (self.curves + 1))
         best = F.slice(F.array_distinct(leading), 1, self.k).alias("hits")
         merged = hits.groupBy("query_id", "heat").agg(best).groupBy("query_id").agg(best)
         return merged.select("query_id", F.posexplode("hits").alias("place", "hit")).select(
@@ -117,7 +140,7 @@ def _some(points: DataFrame, count: int) -> pa.Table:
 
 
 def _places(points: DataFrame, curves: Curves) -> DataFrame:
-    """For each point and each curve, how many indexed vectors come before it."""
+    """For each point, how many indexed vectors come before it on each curve and then in the order by length."""
     keyed = points.select("id", "indexed", F.posexplode(_keys(curves)).alias("curve", "key"))
     counted = with_running_totals(keyed, ["key", "id", "indexed"], ["indexed"], ["curve"])
     place = F.struct("curve", (F.col("running_indexed") - F.col("indexed")).alias("place"))
@@ -126,11 +149,14 @@ def _places(points: DataFrame, curves: Curves) -> DataFrame:
 
 def _keys(curves: Curves) -> Column:
     @F.arrow_udf("array<bigint>")
-    def curve_keys(vectors: pa.Array) -> pa.Array:
-        keys = curves.keys(_matrix(pa.table({"vector": vectors}), curves.axes.shape[-1]))
+    def curve_keys(vectors: pa.Array, indexed: pa.Array) -> pa.Array:
+        matrix = _matrix(pa.table({"vector": vectors}), curves.axes.shape[-1])
+        # The bits of positive doubles sort like the doubles themselves.
+        lengths = np.where(np.asarray(indexed), np.linalg.norm(matrix, axis=1), np.inf).view(np.int64)
+        keys = np.column_stack([curves.keys(matrix), -lengths])
         return Ragged(keys.ravel(), np.full(*keys.shape)).to_lists()
 
-    return curve_keys("vector")
+    return curve_keys("vector", "indexed")
 
 
 def _matrix(points: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:

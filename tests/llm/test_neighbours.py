@@ -9,9 +9,10 @@ from operator import add, mul
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from scorewright.llm import queries
-from scorewright.llm.curves import hilbert_keys
+from scorewright.llm import neighbours, queries
+from scorewright.llm.curves import Curves, hilbert_keys
 from scorewright.llm.neighbours import CurveSearch
 from scorewright.runtime import small_frame
 from tests.llm.corpus import with_clashing_columns
@@ -71,6 +72,25 @@ def test_clustered_vectors_reach_the_recall_from_narrow_windows(spark, caplog, a
     assert curves * 2 * (window + 32) < len(vectors) / 4
 
 
+@pytest.mark.parametrize("random_keys", [False, True], ids=["curves", "random keys"])
+def test_only_real_curves_spare_most_comparisons_among_vectors_of_unequal_length(spark, monkeypatch, random_keys):
+    chance, dealt, blocks = np.random.default_rng(2), [], CurveSearch._blocks
+    vectors = chance.normal(size=(200, 48))[chance.integers(200, size=8000)] + 0.15 * chance.normal(size=(8000, 48))
+    vectors = (vectors * chance.lognormal(0, 0.7, (8000, 1))).astype("f")
+
+    class Unordered(Curves):
+        def keys(self, vectors):
+            return np.abs(vectors[:, :8] * 1e9).astype(np.int64) % 1009
+
+    if random_keys:
+        monkeypatch.setattr(neighbours, "Curves", Unordered)
+    monkeypatch.setattr(CurveSearch, "_blocks", lambda *given: dealt.append(blocks(*given)) or dealt[0])
+    table = small_frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    assert recall(tuples(CurveSearch().search(table, table.where("vec_id % 20 = 0"))), vectors, 20) >= 0.9
+    sizes = tuples(dealt[0].groupBy("block").agg(F.sum("indexed"), F.count_if(F.col("indexed") == 0)))
+    assert (sum(held * asking for _, held, asking in sizes) < 400 * 8000 / 4) != random_keys
+
+
 def test_the_sample_reaches_the_recall(spark, sample_dir):
     vectors = np.array([row["embedding"] for row in read_rows(sample_dir, "embeddings")])
     assert recall(tuples(queries.nearest_embeddings(spark, sample_dir)), vectors, 20) >= 0.9
