@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import Batches, columns_of
 from scorewright.operators.joins import lookup
-from scorewright.runtime import stash
+from scorewright.runtime import Scratch
 
 LINKS_PER_TASK = 500_000
 
@@ -23,14 +23,14 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     ``component`` is the smallest id within reach. Links always point from the larger id to the smaller, so the
     hub of a large component is never a shuffle key. A pass replaces each task's links by stars and then points
     every link at its target's smallest target (Kiveris et al., 2014); the passes grow with the logarithm of the
-    longest path. Each is written to the shared folder.
+    longest path. Each is written to the shared folder, and removed once the next one is there.
     """
     downward = links.select(F.greatest("left", "right").alias("id"), F.least("left", "right").alias("component"))
     pointers = downward.where("id <> component")
     tasks = max(1, math.ceil(pointers.count() / links_per_task))
-    merge = partial(_merge_task, 2 * links_per_task)
+    merge, scratch = partial(_merge_task, 2 * links_per_task), Scratch(links.sparkSession)
     while True:
-        pointers = stash(pointers.repartition(tasks, "id").mapInArrow(merge, "id bigint, component bigint"))
+        pointers = scratch.replace(pointers.repartition(tasks, "id").mapInArrow(merge, "id bigint, component bigint"))
         if _are_disjoint_stars(pointers):
             return pointers
         onward = pointers.groupBy("id").agg(F.min("component")).toDF("component", "onward")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from scorewright.llm.components import connected_components
 from scorewright.operators.joins import broadcast_if_few, lookup
-from scorewright.runtime import stash
+from scorewright.runtime import Scratch, stash
 
 TILE_POSTINGS = 2048
 
@@ -47,12 +47,12 @@ class Linker:
         All candidates that then lie in different groups are compared too, so no link between two groups is lost.
         """
         grouped, known = self.postings.withColumn("group", F.col("id")), None
-        few, pairs = self.postings.count(), math.inf
+        few, pairs, scratch = self.postings.count(), math.inf, Scratch(self.postings.sparkSession)
         while True:
             led = self._verified(self._leader_pairs(grouped))
             known = connected_components(led if known is None else led.union(known))
             labelled = self.postings.join(known, "id", "left").withColumn("group", F.coalesce("component", "id"))
-            grouped = stash(labelled.drop("component"))
+            grouped = scratch.replace(labelled.drop("component"))
             lists = self._mixed_lists(grouped)
             before, pairs = pairs, lists.agg(F.zeroifnull(F.sum("pairs"))).first()[0]
             if not few < pairs <= before / 2:
