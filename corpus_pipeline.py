@@ -1,38 +1,49 @@
-"""From raw documents to a plan of packed training sequences: filter, deduplicate, mix and pack.
+"""From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the input folder, whose labelled
 documents train the two classifiers. All but the last return rows of their input with the columns unchanged, extra
-ones included, and each returns no rows for none. Texts are always read whole.
+ones included, and each returns no rows for none. Texts are always read whole. Given a ``journal``, a stage
+stores its classifier there, and takes it from there the next time.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.llm.jaccard import JaccardJoin
 from scorewright.llm.mixing import with_tokens_and_topic
+from scorewright.llm.quality import QualityModel
 from scorewright.llm.queries import (
     GOOD_FROM,
     MIXTURE,
     TOPICS,
     TOXIC_FROM,
-    packing_plan,
+    packed_pieces,
     quality_model,
     toxicity_model,
 )
+from scorewright.llm.token_files import read_token_files, write_sequence_files
+from scorewright.llm.toxicity import ToxicityModel
+from scorewright.sources.journal import Journal, fingerprint
 from scorewright.sources.outputs import Output
 from scorewright.sources.tables import Tables
 
+Classifier = ToxicityModel | QualityModel
+
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, journal: Journal | None = None) -> DataFrame:
     """Drop the rows whose text is likely to be toxic. Each row is judged alone, and a null text as an empty one."""
-    return docs.where(toxicity_model(Tables(spark, sf_dir)).score() < TOXIC_FROM)
+    return docs.where(_classifier(ToxicityModel, toxicity_model, Tables(spark, sf_dir), journal).score() < TOXIC_FROM)
 
 
-def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str, journal: Journal | None = None) -> DataFrame:
     """Drop the rows whose text is likely to be junk. Each row is judged alone, and a null text as an empty one."""
-    return docs.where(quality_model(Tables(spark, sf_dir)).score() >= GOOD_FROM)
+    return docs.where(_classifier(QualityModel, quality_model, Tables(spark, sf_dir), journal).score() >= GOOD_FROM)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +61,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences of 1,024 tokens. A null or empty text is its end id alone."""
-    return packing_plan(docs)
+    """Place every row's pieces, with their ids, in sequences of 1,024 tokens. A null or empty text is its end id."""
+    return packed_pieces(docs)
 
 
 STAGES = [
@@ -64,8 +75,51 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet under its name and read again."""
-    output, docs = Output(spark, output_dir), Tables(spark, sf_dir).read("documents")
+    """Apply the stages to ``documents``, store the sequences as token files, and return their pieces.
+
+    Each stage's result is written as Parquet under its name and read again. A run on the folder of a stopped one
+    repeats no finished stage and fits no stored classifier, unless the input files have changed since.
+    """
+    output, tables = Output(spark, output_dir), Tables(spark, sf_dir)
+    journal, docs, source = Journal(output), tables.read("documents"), _input_files(tables)
+
+    def write(name: str, stage: Callable[..., DataFrame], kept: DataFrame) -> None:
+        learning = {"journal": journal} if stage in (drop_toxic, drop_low_quality) else {}
+        output.table(name, stage(spark, kept, sf_dir, **learning))
+
     for name, stage in STAGES:
-        docs = output.table(name, stage(spark, docs, sf_dir))
+        source = journal.refresh(name, source, partial(write, name, stage, docs))
+        docs = spark.read.parquet(output.path(name))
+    journal.once({"sequences": source}, partial(_write_sequences, docs, output))
     return docs
+
+
+def read_sequences(spark: SparkSession, output_dir: str) -> DataFrame:
+    """``sequence_id``, ``start``, ``n_tokens`` and ``ids`` from the token files of the last finished :func:`run`."""
+    output = Output(spark, output_dir)
+    if not (written := Journal(output).having("sequences")):
+        raise ValueError(f"{output_dir} holds no finished run")
+    folder = output.path(max(written, key=lambda receipt: receipt.run).result)
+    return read_token_files(spark, folder).withColumnRenamed("doc_id", "sequence_id")
+
+
+def _input_files(tables: Tables) -> list[str]:
+    """Fingerprints of the names, sizes and times of the input files. No text is read for them."""
+    facts = [f"_metadata.file_{fact}" for fact in ("name", "size", "modification_time")]
+    return [fingerprint(tables.read(table).select(facts)) for table in ("documents", "labels")]
+
+
+def _classifier(
+    kind: type[Classifier], fit: Callable[[Tables], Classifier], tables: Tables, journal: Journal | None
+) -> Classifier:
+    if journal is None:
+        return fit(tables)
+    task = {"classifier": kind.__name__, "input": _input_files(tables)}
+    return kind.from_record(journal.once(task, lambda: fit(tables).to_record()).result)
+
+
+def _write_sequences(pieces: DataFrame, output: Output) -> str:
+    """Write into a folder of its own, so that what a stopped run left half written is never read."""
+    name = f"sequences/{uuid.uuid4().hex}"
+    write_sequence_files(pieces, output.path(name))
+    return name

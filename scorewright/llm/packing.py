@@ -67,6 +67,7 @@ def cut_pieces(docs: DataFrame, tokenizer: SharedTokenizer, capacity: Capacity)
 
     Only a document that fits no sequence is cut: all its pieces but the first have the longest length that does.
     Every row is cut on its own, also if its ``doc_id`` is null or repeated. A null or empty text is the end id alone.
+    Other columns are dropped, and no rows give no pieces.
     """
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -78,7 +79,7 @@ def pack(pieces: DataFrame, capacity: Capacity, shard_pieces: int = SHARD_PIECES
 
     Other columns are carried along, and earlier placements are replaced. The pieces are dealt by hash into
     shards of about ``shard_pieces``, which are packed independently. Each shard thus has the same mix of lengths
-    whatever the sources are, and the result does not depend on how the input is partitioned.
+    whatever the sources are, and the result does not depend on how the input is partitioned. No rows give no rows.
     """
     pieces = stash(pieces.drop(*_PLACEMENT))
     shards = max(1, math.ceil(pieces.count() / shard_pieces))

@@ -20,7 +20,7 @@ from scorewright.llm.lexical import LexicalSearch
 from scorewright.llm.mixing import Mixture, Tempered, with_tokens_and_topic
 from scorewright.llm.negatives import NegativeMiner
 from scorewright.llm.neighbours import CurveSearch
-from scorewright.llm.packing import Capacity, cut_pieces, pack
+from scorewright.llm.packing import Capacity, assemble_sequences, cut_pieces, pack
 from scorewright.llm.quality import QualityModel
 from scorewright.llm.quotations import build_conversations, link_replies
 from scorewright.llm.token_files import read_token_files, write_token_files
@@ -32,6 +32,10 @@ from scorewright.sources.tables import Tables
 
 END_ID = 2
 SEQUENCE = Capacity(tokens=1024)
+# Long sequences of short pieces, in which a token attends to 480 others on average: four whole pieces are too costly.
+LIMITED_SEQUENCE, LIMITED_PIECE = Capacity(tokens=2048, documents=8, attention=2048 * 480), Capacity(tokens=512)
+# Pieces that carry their ids are packed in smaller shards, of at most 80 MB.
+SHARD_PIECES_WITH_IDS = 20_000
 TOPICS = 8
 MIXTURE = Mixture({"topic": Tempered(0.7), "lang": Tempered(0.7), "source": Tempered(0.7)}, token_share=0.5)
 QUERY_EVERY = 20
@@ -70,6 +74,28 @@ def packed_documents(spark: SparkSession, input_dir: str, tokenizer_file: str |
     return packing_plan(Tables(spark, input_dir).read("documents"), tokenizer_file)
 
 
+def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """A :func:`packing_plan` whose pieces keep their ``ids``, so that the sequences can be put together from it."""
+    pieces = cut_pieces(docs, corpus_tokenizer(docs.sparkSession, tokenizer_file), SEQUENCE)
+    placed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE, SHARD_PIECES_WITH_IDS)
+    return placed.select(*placed.drop("ids").columns, "ids")
+
+
+def packed_sequences(spark: SparkSession, input_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """All documents as training sequences within ``LIMITED_SEQUENCE``, with what each uses of its three limits."""
+    docs = Tables(spark, input_dir).read("documents")
+    pieces = cut_pieces(docs, corpus_tokenizer(spark, tokenizer_file), LIMITED_PIECE)
+    return assemble_sequences(pack(pieces, LIMITED_SEQUENCE, SHARD_PIECES_WITH_IDS)).selectExpr(
+        "sequence_id",
+        "aggregate(lengths, 0L, (total, n) -> total + n) AS n_tokens",
+        "size(lengths) AS n_pieces",
+        "aggregate(lengths, 0L, (total, n) -> total + n * n) AS attention_cost",
+        "doc_ids",
+        "lengths",
+        "ids",
+    )
+
+
 def shingle_components(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's group of near copies: 3-word shingles, linked at a Jaccard similarity of 0.9."""
     return JaccardJoin(words=3, percent=90).groups(Tables(spark, input_dir).read("documents"))

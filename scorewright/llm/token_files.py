@@ -14,7 +14,7 @@ It is written last, so a folder with a manifest is complete.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 import numpy as np
@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.llm import simple8b
-from scorewright.llm.arrays import SLICE_BYTES, Batches, Ragged, bytes_of, offsets_of, runs, slices
+from scorewright.llm.arrays import SLICE_BYTES, Batches, Ragged, bytes_of, offsets_of, runs, slices, use_small_batches
 from scorewright.llm.files import full_address, make_folder, open_file, publishing, task_files
+from scorewright.llm.packing import assemble_sequences
 from scorewright.llm.tokens import ID_BYTES, ID_TYPE, SharedTokenizer
 from scorewright.operators.ranking import with_running_totals
 from scorewright.runtime import shuffle_tasks, stash
@@ -42,18 +43,22 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: SharedTokenizer,
     """Store the ids of every ``text``, with the end id, in a new ``folder``, and return the manifest.
 
     A null text counts as empty. Rows that share a ``doc_id`` are all stored, in the order of their texts; a row
-    without one has no place in the order and is left out. A file ends after about ``file_ids`` ids.
+    without one has no place in the order and is left out. Other columns are dropped, and no rows give an empty
+    manifest. A file ends after about ``file_ids`` ids.
     """
-    spark = docs.sparkSession
-    folder = make_folder(spark, folder)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    schema = "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, n_bytes bigint"
-    files = stash(ordered.mapInArrow(partial(_write_task, tokenizer, folder, file_ids), schema))
-    start = F.col("running_n_tokens") - F.col("n_tokens")
-    manifest = with_running_totals(files, ["file"], ["n_tokens"]).select(*files.columns, start.alias("start"))
-    manifest.write.parquet(f"{folder}/manifest")
-    return spark.read.parquet(f"{folder}/manifest")
+    return _write_files(ordered, tokenizer.encode, folder, file_ids)
+
+
+def write_sequence_files(placed: DataFrame, folder: str, file_ids: int = FILE_IDS) -> DataFrame:
+    """Store packed pieces as whole training sequences in a new ``folder``, and return the manifest.
+
+    Each sequence takes the place of a document, with its ``sequence_id`` as ``doc_id``. The ids are shuffled once.
+    """
+    use_small_batches(placed.sparkSession)
+    sequences = assemble_sequences(placed.repartitionByRange("sequence_id")).selectExpr("sequence_id AS doc_id", "ids")
+    return _write_files(sequences.sortWithinPartitions("doc_id"), iter, folder, file_ids)
 
 
 def read_token_files(spark: SparkSession, folder: str, doc_ids: tuple[int, int] = _ALL_DOCS) -> DataFrame:
@@ -96,9 +101,21 @@ class TokenFile:
         return np.frombuffer(self.file.read_at((end - start) * _NUMBER_BYTES, start * _NUMBER_BYTES), kind)
 
 
-def _write_task(tokenizer: SharedTokenizer, folder: str, file_ids: int, batches: Batches) -> Batches:
+def _write_files(ordered: DataFrame, encode: Callable[[Batches], Batches], folder: str, file_ids: int) -> DataFrame:
+    """Write sorted rows that ``encode`` turns into ``(doc_id, ids)``, and then their manifest."""
+    spark = ordered.sparkSession
+    folder = make_folder(spark, folder)
+    schema = "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, n_bytes bigint"
+    files = stash(ordered.mapInArrow(partial(_write_task, encode, folder, file_ids), schema))
+    start = F.col("running_n_tokens") - F.col("n_tokens")
+    manifest = with_running_totals(files, ["file"], ["n_tokens"]).select(*files.columns, start.alias("start"))
+    manifest.write.parquet(f"{folder}/manifest")
+    return spark.read.parquet(f"{folder}/manifest")
+
+
+def _write_task(encode: Callable[[Batches], Batches], folder: str, file_ids: int, batches: Batches) -> Batches:
     part_bytes = min(SLICE_BYTES, file_ids * ID_BYTES)
-    parts = (batch[part] for batch in tokenizer.encode(batches) for part in slices(batch["ids"], part_bytes))
+    parts = (batch[part] for batch in encode(batches) for part in slices(batch["ids"], part_bytes))
     for name, content in task_files(((part["ids"].total_values_length, part) for part in parts), file_ids * ID_BYTES):
         with publishing(f"{folder}/{name}.s8b") as stream:
             summary = _write_file(stream, content)

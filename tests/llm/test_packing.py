@@ -88,5 +88,18 @@ def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, samp
     assert max(filled) == 1024 and len(filled) <= 1.02 * math.ceil(sum(filled) / 1024)
 
 
+def test_limited_sequences_hold_every_piece_and_meet_all_three_limits(spark, sample_dir, plain_ids):
+    sequences, found = queries.packed_sequences(spark, sample_dir).collect(), Counter()
+    for row in sequences:
+        parts = np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths)[:-1])
+        found.update(zip(row.doc_ids, (part.tobytes() for part in parts), strict=True))
+        assert row[1:4] == (len(row.ids) // 4, len(parts), sum(len(part) ** 2 for part in parts))
+    docs = read_rows(sample_dir, "documents")
+    pieces = [piece for row in docs for piece in plain_pieces(row["doc_id"], plain_ids(row["text"]), 512)]
+    assert found == Counter((doc_id, ids) for doc_id, *_, ids in pieces)
+    used = np.array([row[1:4] for row in sequences]) / queries.LIMITED_SEQUENCE.limits()
+    assert used.max() == 1 and used.max(axis=0).min() > 0.999 and used[:, 0].mean() > 0.85
+
+
 def test_no_documents_give_no_pieces(no_docs):
     assert queries.packing_plan(no_docs).collect() == []

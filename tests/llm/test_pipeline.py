@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest.mock import Mock
 
+import numpy as np
 import pandas as pd
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, smallest_reachable
 from tests.llm.test_jaccard import plain_links, plain_sets
-from tests.support import tuples
+from tests.support import file_times, tuples
 
 
-def test_every_stage_works_on_what_the_one_before_it_kept(spark, sample_dir, tmp_path):
+def test_every_stage_works_on_what_the_one_before_it_kept(spark, sample_dir, tmp_path, plain_ids):
     plan = corpus_pipeline.run(spark, sample_dir, str(tmp_path)).toPandas()
     docs, labels = (pd.read_parquet(f"{sample_dir}/{table}.parquet") for table in ("documents", "labels"))
     polite, good, distinct, mixed = (pd.read_parquet(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1])
@@ -28,6 +30,31 @@ def test_every_stage_works_on_what_the_one_before_it_kept(spark, sample_dir, tmp
     assert set(distinct.doc_id) == set(smallest_reachable(sets, plain_links(sets, 80)).values())
     assert set(plan.doc_id) == set(mixed.doc_id)
 
+    stored = tuples(corpus_pipeline.read_sequences(spark, str(tmp_path)).select("sequence_id", "ids"))
+    sequences, read_back = {key: np.frombuffer(ids, "<u4").tolist() for key, ids in stored}, {}
+    for piece in plan.sort_values(["doc_id", "piece"]).itertuples():
+        read_back.setdefault(piece.doc_id, []).extend(sequences[piece.sequence_id][piece.offset :][: piece.length])
+    assert read_back == {doc.doc_id: plain_ids(doc.text) for doc in mixed.itertuples()}
+    assert max(map(len, sequences.values())) == 1024 and sum(map(len, sequences.values())) == plan.length.sum()
+
+
+def test_a_stopped_run_repeats_no_finished_stage_and_no_fit(spark, small_dir, sample_dir, tmp_path, monkeypatch):
+    stopped = Mock(side_effect=OSError("stopped"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(corpus_pipeline.QualityModel, "score", stopped)
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="no finished run"):
+        corpus_pipeline.read_sequences(spark, str(tmp_path))
+    polite = file_times(tmp_path / "toxicity")
+
+    for fit in ("toxicity_model", "quality_model"):
+        monkeypatch.setattr(corpus_pipeline, fit, stopped)
+    pieces, finished = tuples(corpus_pipeline.run(spark, small_dir, str(tmp_path))), file_times(tmp_path)
+    assert polite and file_times(tmp_path / "toxicity") == polite
+    assert tuples(corpus_pipeline.run(spark, small_dir, str(tmp_path))) == pieces and file_times(tmp_path) == finished
+    with pytest.raises(OSError, match="stopped"):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, small_dir, odd_docs, no_docs, name, stage):
