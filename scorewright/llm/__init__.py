@@ -1,8 +1,9 @@
 """Preparing text corpora for training language models.
 
-Filtering (:mod:`toxicity`, :mod:`quality`), finding near copies (:mod:`jaccard`, :mod:`fingerprints`,
-:mod:`neighbours`), composing a training set (:mod:`mixing`, :mod:`packing`, :mod:`quotations`) and storing it
-(:mod:`token_files`, :mod:`warc`). :mod:`queries` applies each of them to the tables of an input folder.
+Filtering and scoring (:mod:`toxicity`, :mod:`quality`, :mod:`language_model`), finding near copies (:mod:`jaccard`,
+:mod:`fingerprints`), searching (:mod:`neighbours`, :mod:`lexical`, :mod:`negatives`), composing a training set
+(:mod:`mixing`, :mod:`packing`, :mod:`quotations`) and storing it (:mod:`token_files`, :mod:`warc`).
+:mod:`queries` applies each of them to the tables of an input folder.
 Nothing else in the library depends on this package.
 """
 

@@ -144,7 +144,7 @@ class EditJoin:
 
         The component is the smallest id reachable by links, the representative the smallest with the same text.
         A null text counts as empty. Rows without an id are left out, and of rows that share one, that with the
-        least text counts. Other columns are ignored.
+        least text counts. Other columns are ignored, and no rows give no rows.
         """
         text = F.coalesce("text", F.lit("")).alias("text")
         texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), text), "doc_id", "text")

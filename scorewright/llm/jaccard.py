@@ -41,7 +41,9 @@ class JaccardJoin:
 
     Words are what stands between ASCII white space, with A-Z in lower case. A text with fewer words has its whole
     sequence as one shingle; a null or wordless text has none and links with nothing. Rows without a ``doc_id`` are
-    left out, and of rows that share one, that with the least text counts. Other columns are ignored.
+    left out, and of rows that share one, that with the least text counts. Other columns are ignored, and no rows give
+    no rows.
+
     ``boundary`` fixes the largest small front instead of choosing it; like ``subset_size`` it changes no result.
     """
 

@@ -71,7 +71,8 @@ class Mixture:
         """The sampled rows, with the ``probability`` that each had; a column of that name is replaced.
 
         The draw is a hash of ``doc_id`` and the seed, so reruns agree and rows with one id, or none, draw alike.
-        A row whose ``n_tokens`` is null or not positive is never sampled.
+        A row whose ``n_tokens`` is null or not positive is never sampled. Other columns are kept, and no rows give
+        no rows.
         """
         rates = (self.rates(docs) if rates is None else rates).select("cell", "rate")
         docs = docs.drop("probability")
