@@ -30,6 +30,7 @@ _OPTION_FORMS: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},

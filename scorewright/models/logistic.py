@@ -6,15 +6,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import PCA, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices, Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.points import weighted_sum
-from scorewright.models.training import CHANCES, VECTOR, TrainingSet, in_shards, with_vector
+from scorewright.models.training import CHANCES, VECTOR, TrainingSet, in_shards, shard_count, with_vector
 from scorewright.operators.scaling import Standardizer
 from scorewright.runtime import pin
 
@@ -52,6 +54,22 @@ class LogisticSettings:
             tol=self.tolerance,
         ).fit(rows)
 
+    def model_with(self, spark: SparkSession, coefficients: np.ndarray, intercept: float) -> LogisticRegressionModel:
+        """An ordinary MLlib model of the feature vector that has the given coefficients.
+
+        MLlib has no constructor for one, so it is fitted to two rows between bounds that leave it no choice.
+        """
+        matrix, offset = Matrices.dense(1, len(coefficients), coefficients), Vectors.dense([intercept])
+        bounds = {f"{end}BoundsOnCoefficients": matrix for end in ("lower", "upper")}
+        bounds |= {f"{end}BoundsOnIntercepts": offset for end in ("lower", "upper")}
+        corner = array_to_vector(F.array_repeat(F.col("label").cast("double"), len(coefficients)))
+        corners = spark.range(2, numPartitions=1).toDF("label").withColumn(VECTOR, corner)
+        estimator = LogisticRegression(featuresCol=VECTOR, probabilityCol=CHANCES, maxIter=self.max_iter, **bounds)
+        model = estimator.fit(corners)
+        for name in bounds:
+            model.clear(model.getParam(name))
+        return model
+
 
 def fit_baseline(training: TrainingSet, standardizer: Standardizer, c: float = 1.0) -> PipelineModel:
     """The L2 model on standardised features, run to its unique optimum. It takes raw feature vectors.
@@ -98,7 +116,7 @@ def fit_maximum_likelihood(
     if not inputs or positives in (0, total):
         return _base_rate_fit(positives, total - positives, inputs)
     estimator = LogisticRegression(labelCol=label, weightCol="count", maxIter=max_iter, tol=_CONVERGED)
-    model = estimator.fit(with_vector(in_shards(cells, [label, *inputs], size), inputs))
+    model = estimator.fit(with_vector(in_shards(cells, [label, *inputs], shard_count(size, len(inputs))), inputs))
     coefficients = dict(zip(inputs, model.coefficients.toArray().tolist(), strict=True))
     return LinearFit(model.intercept, coefficients, list(model.summary.objectiveHistory))
 

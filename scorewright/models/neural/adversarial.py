@@ -113,7 +113,7 @@ class ConditionalGenerator:
 
     def generate(self, spark: SparkSession, label: int, count: int, seed: int = SEED) -> DataFrame:
         """``count`` rows of ``label``, numbered from 1 by ``synthetic_no``."""
-        numbers = spark.range(1, count + 1, numPartitions=shard_count(count))
+        numbers = spark.range(1, count + 1, numPartitions=shard_count(count, len(self.scales)))
         seeds = numbers.select(F.col("id").alias("synthetic_no"), F.lit(label).alias("label"))
         noise = [_normal_noise("synthetic_no", f"{seed}-{place}") for place in range(NOISE_WIDTH)]
         forged = seeds.withColumn(_OUTPUTS, applied(self.objective, self.weights, [_signed_label(), *noise]))

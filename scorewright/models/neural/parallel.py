@@ -72,7 +72,8 @@ class Shards:
         """Shard the ``values``, none of them null, of ``rows``, which are read twice."""
         size = rows.count()
         packed = rows.select(key, F.array(*values).cast("array<float>").alias("vector"))
-        return cls(in_shards(packed, [key], size).select("vector"), size, shard_count(size))
+        count = shard_count(size, len(values))
+        return cls(in_shards(packed, [key], count).select("vector"), size, count)
 
     def sum(self, work: Callable[[Blocks], np.ndarray]) -> np.ndarray:
         """Run ``work`` on the blocks of each shard and add up the resulting vectors in a tree."""

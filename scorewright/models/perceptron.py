@@ -5,83 +5,77 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vector, Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.probability import SEED
-from scorewright.models.training import CHANCES, VECTOR, in_shards, shard_count, with_vector
-from scorewright.runtime import run_together
+from scorewright.models.training import CHANCES, VECTOR, fits_at_once, in_shards, shard_count
+from scorewright.operators.scaling import Standardizer
 
 EPOCHS = 50
 EPOCHS_PER_FIT = 10
 
-# A row costs a network far more than it costs a tree or a linear model, so its shards are smaller.
-_ROWS_PER_SHARD = 2_000
+# A row costs a network far more than it costs a tree or a linear model, so a small set is cut finer.
+_LEAST_SHARD_ROWS = 2_000
 
 
 @dataclass(frozen=True)
 class Perceptron:
-    """The network after each epoch that was kept. Without training rows there is none, and all classes tie."""
+    """A network with the order and scale of its inputs. Without a ``model``, for lack of rows, all classes tie."""
 
-    inputs: tuple[str, ...]
+    standardizer: Standardizer
     classes: int
-    epochs: list[MultilayerPerceptronClassificationModel]
+    model: MultilayerPerceptronClassificationModel | None
 
-    @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        key: str,
-        inputs: Sequence[str],
-        classes: int,
-        hidden: Sequence[int],
-        epochs: int = EPOCHS,
-        keep_every_epoch: bool = False,
-    ) -> Perceptron:
-        """Fit ``label``, a class number from 0, to standardised ``inputs``. An epoch is one L-BFGS step over all rows.
-
-        MLlib shows the weights only when a fit ends, so training runs as a chain of short fits. The epochs within
-        one are recovered, if ``keep_every_epoch``, by stopping it earlier; the final network is the same either way.
-        """
-        size, layers, models = rows.count(), [len(inputs), *hidden, classes], []
-        if not size:
-            return cls(tuple(inputs), classes, models)
-        spark, vectors = rows.sparkSession, with_vector(rows, inputs).select(key, "label", VECTOR)
-        shards = in_shards(vectors, [key], size, _ROWS_PER_SHARD)
-        at_once = max(1, spark.sparkContext.defaultParallelism // shard_count(size, _ROWS_PER_SHARD))
-
-        def trained(start: Vector, steps: int) -> MultilayerPerceptronClassificationModel:
-            settings = {"featuresCol": VECTOR, "layers": layers, "maxIter": steps, "initialWeights": start}
-            return MultilayerPerceptronClassifier(**settings).fit(shards)
-
-        for done in range(0, epochs, EPOCHS_PER_FIT):
-            start, last = models[-1].weights if models else _initial_weights(layers), min(EPOCHS_PER_FIT, epochs - done)
-            stops = range(1 if keep_every_epoch else last, last + 1)
-            models += run_together(spark, [partial(trained, start, steps) for steps in stops], at_once)
-        return cls(tuple(inputs), classes, models if keep_every_epoch else models[-1:])
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        """Add the vector of standardised inputs."""
+        return rows.withColumn(VECTOR, array_to_vector(F.array(*self.standardizer.scores().values())))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``chances`` of all classes and the most probable one, ``predicted``; the lowest wins a tie."""
-        if not self.epochs:
-            return _with_predicted(rows.withColumn(CHANCES, F.lit([1 / self.classes] * self.classes)))
-        scored = _with_chances(self.epochs[-1], with_vector(rows, self.inputs), CHANCES)
-        return _with_predicted(scored.select(*rows.columns, vector_to_array(CHANCES).alias(CHANCES)))
+        if self.model is None:
+            scored = rows.withColumn(CHANCES, F.lit([1 / self.classes] * self.classes))
+        else:
+            chances = vector_to_array(CHANCES).alias(CHANCES)
+            scored = self.model.transform(self.with_inputs(rows)).select(*rows.columns, chances)
+        return scored.withColumn("predicted", (F.array_position(CHANCES, F.array_max(CHANCES)) - 1).cast("int"))
+
+
+@dataclass(frozen=True)
+class Trainer:
+    """Sharded rows to fit a network of these ``layers`` to, and how many fits may run ``at_once``.
+
+    An epoch is one L-BFGS step over all rows. MLlib shows the weights only when a fit ends, so training is a chain of
+    fits of ``EPOCHS_PER_FIT`` steps, and an epoch within one is reached by a shorter fit from the same start.
+    """
 
-    def predict_by_epoch(self, rows: DataFrame) -> DataFrame:
-        """:meth:`predict` as it was after each kept ``epoch``, counted from 1, in a single pass over ``rows``."""
-        scored, names = with_vector(rows, self.inputs), [f"_epoch_{place}" for place in range(len(self.epochs))]
-        for model, name in zip(self.epochs, names, strict=True):
-            scored = _with_chances(model, scored, name)
-        by_epoch = F.array(*map(vector_to_array, names)).cast("array<array<double>>")
-        stacked = scored.select(*rows.columns, F.posexplode(by_epoch).alias("epoch", CHANCES))
-        return _with_predicted(stacked.withColumn("epoch", F.col("epoch") + 1))
+    shards: DataFrame | None
+    layers: Sequence[int]
+    at_once: int
+
+    @classmethod
+    def prepare(cls, rows: DataFrame, key: str, layers: Sequence[int]) -> Trainer:
+        """For rows with an input vector and a ``label``, which is a class number from 0."""
+        size = rows.count()
+        count = shard_count(size, layers[0], _LEAST_SHARD_ROWS)
+        shards = in_shards(rows.select(key, "label", VECTOR), [key], count) if size else None
+        return cls(shards, layers, fits_at_once(rows.sparkSession, count))
+
+    def fit(self, start: Vector | None, steps: int) -> MultilayerPerceptronClassificationModel | None:
+        """The network so many ``steps`` after the weights ``start``, or after the initial ones. None without rows."""
+        if self.shards is None:
+            return None
+        weights = _initial_weights(self.layers) if start is None else start
+        settings = {"featuresCol": VECTOR, "layers": self.layers, "maxIter": steps, "initialWeights": weights}
+        model = MultilayerPerceptronClassifier(**settings).fit(self.shards)
+        model.clear(model.initialWeights)
+        return model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(CHANCES)
 
 
 def _initial_weights(layers: Sequence[int]) -> Vector:
@@ -95,11 +89,3 @@ def _initial_weights(layers: Sequence[int]) -> Vector:
         matrix *= 4 if 0 < place < len(layers) - 2 else 1
         parts += [matrix.ravel(), -matrix.sum(axis=0) / 2 if place else np.zeros(outputs)]
     return Vectors.dense(np.concatenate(parts))
-
-
-def _with_chances(model: MultilayerPerceptronClassificationModel, rows: DataFrame, name: str) -> DataFrame:
-    return model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(name).transform(rows)
-
-
-def _with_predicted(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("predicted", (F.array_position(CHANCES, F.array_max(CHANCES)) - 1).cast("int"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.probability import chance_of_one
@@ -17,8 +18,12 @@ from scorewright.runtime import CONCURRENT_ACTIONS, pin
 
 VECTOR = "features"
 CHANCES = "chances"
-ROWS_PER_SHARD = 10_000
+SHARD_BYTES = 16 << 20
+LEAST_SHARD_ROWS = 10_000
 
+_SMALL_SHARDS = 128
+# A row holds doubles, and about so many bytes of key, label, weights and headers beside them.
+_VALUE_BYTES, _ROW_OVERHEAD = 8, 96
 _QUEUED_TASKS_PER_CORE = 8
 
 
@@ -34,18 +39,24 @@ def both_classes(samples: DataFrame) -> ClassSizes:
     return sizes
 
 
-def shard_count(size: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
-    """How many tasks share ``size`` rows in every iteration.
+def shard_count(size: int, width: int, least_rows: int = LEAST_SHARD_ROWS) -> int:
+    """How many tasks share ``size`` rows of ``width`` numbers in every iteration.
 
-    It grows in proportion to the rows and depends on nothing else, so a model is the same on any cluster.
+    Each task returns a whole gradient or histogram, so a large set is cut by its bytes. A small one is cut finer, into
+    shards of ``least_rows``, to use more cores. Nothing else counts, so a model is the same on any cluster.
     """
-    return max(1, math.ceil(size / rows_per_shard))
+    by_bytes = math.ceil(size * (width * _VALUE_BYTES + _ROW_OVERHEAD) / SHARD_BYTES)
+    return max(by_bytes, min(math.ceil(size / least_rows), _SMALL_SHARDS), 1)
 
 
-def in_shards(rows: DataFrame, key: Sequence[str], size: int, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
-    """Pin ``size`` rows in shards whose content and shuffled order follow from ``key``, not from the input order."""
-    shards = rows.repartition(shard_count(size, rows_per_shard), *key)
-    return pin(shards.sortWithinPartitions(F.xxhash64(*key), *key))
+def in_shards(rows: DataFrame, key: Sequence[str], shards: int) -> DataFrame:
+    """Pin ``rows`` in shards whose content and shuffled order follow from ``key``, not from the input order."""
+    return pin(rows.repartition(shards, *key).sortWithinPartitions(F.xxhash64(*key), *key))
+
+
+def fits_at_once(spark: SparkSession, shards: int) -> int:
+    """How many fits it takes to keep the cluster busy. More would only evict each other's cached rows."""
+    return min(max(_QUEUED_TASKS_PER_CORE * spark.sparkContext.defaultParallelism // shards, 1), CONCURRENT_ACTIONS)
 
 
 def with_vector(rows: DataFrame, columns: Sequence[str], into: str = VECTOR) -> DataFrame:
@@ -58,6 +69,13 @@ def with_probability(model: Transformer, rows: DataFrame, into: str = "probabili
     return model.transform(rows).select(*rows.columns, chance_of_one(CHANCES).alias(into))
 
 
+class Learner(Protocol):
+    """Settings that can fit a model."""
+
+    def fit(self, rows: DataFrame) -> Transformer:
+        """Fit ``label`` to the feature vector of training rows."""
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Rows with a key, a ``label``, both class weights, a feature vector and perhaps a ``fold``."""
@@ -75,10 +93,14 @@ class TrainingSet:
         if folds:
             rows = rows.join(with_folds(samples.select(key, "label"), key, folds).drop("label"), key)
         weighted = with_class_weights(with_vector(rows, features), sizes).drop("class_rows", *features)
-        return cls(in_shards(weighted, [key], sizes.total), tuple(features), folds, sizes.total)
+        shards = in_shards(weighted, [key], shard_count(sizes.total, len(features)))
+        return cls(shards, tuple(features), folds, sizes.total)
 
     @property
-    def fits_at_once(self) -> int:
-        """How many fits it takes to keep the cluster busy. More would only evict each other's cached rows."""
-        tasks_wanted = _QUEUED_TASKS_PER_CORE * self.rows.sparkSession.sparkContext.defaultParallelism
-        return min(max(tasks_wanted // shard_count(self.size), 1), CONCURRENT_ACTIONS)
+    def shards(self) -> int:
+        """How many tasks share the rows."""
+        return shard_count(self.size, len(self.features))
+
+    def fit(self, settings: Learner, among: Column | str = "true") -> Transformer:
+        """Fit a model to the rows that meet the condition ``among``."""
+        return settings.fit(self.rows.where(among))

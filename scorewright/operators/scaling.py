@@ -52,11 +52,11 @@ class Standardizer:
         rows = [(column, *moments) for column, moments in self.moments.items()]
         return small_frame(spark, rows, "column string, mean double, deviation double")
 
+    def scores(self) -> dict[str, Column]:
+        """The z-score of each fitted column, in their order; a constant column gives 0."""
+        moments = self.moments.items()
+        return {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in moments}
+
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Replace the fitted columns by their z-scores; a constant column becomes 0."""
-        return rows.withColumns(
-            {
-                column: (F.col(column) - mean) / spread if spread else F.lit(0.0)
-                for column, (mean, spread) in self.moments.items()
-            }
-        )
+        """Replace the fitted columns by their :meth:`scores`."""
+        return rows.withColumns(self.scores())

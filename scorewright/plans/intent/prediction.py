@@ -1,4 +1,8 @@
-"""Predicting whether a supplier will refuse, accept or stay undecided."""
+"""Predicting whether a supplier will refuse, accept or stay undecided.
+
+Queries that are given the same ``run_dir`` share one stored training run: each trains only the epochs that it needs
+and that are not stored there yet.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +10,16 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.functions.probability import TEST, TRAIN, holdout_side, log_loss
-from scorewright.models.perceptron import EPOCHS, Perceptron
+from scorewright.functions.probability import holdout_side
+from scorewright.models.network_run import NetworkRun
+from scorewright.models.perceptron import EPOCHS, EPOCHS_PER_FIT
 from scorewright.models.training import CHANCES
 from scorewright.operators.joins import lookup
 from scorewright.operators.ranking import with_rank
-from scorewright.operators.scaling import Standardizer
-from scorewright.operators.summaries import class_counts, group_by_all, in_order
+from scorewright.operators.summaries import class_counts
 from scorewright.plans.campaigns.call_lists import likely_buyers, region_counts, regional_sheets
 from scorewright.plans.intent.labels import ACCEPT, INTENTS, latest_intents
 from scorewright.plans.suppliers.features import profile_features
@@ -28,22 +32,54 @@ from scorewright.sources.tables import Tables
 INPUTS = (*INDICATORS, "years")
 UNLABELLED = "unlabelled"
 HIDDEN_WIDTHS = (64, 128, 256, 64)
+# How many leads go on the sheet of the best overall, and then on that of each region.
+TOP_LEADS, REGIONAL_LEADS = 50, 100
 
 
 def intent_samples(tables: Tables, as_of: date = AS_OF) -> DataFrame:
-    """Every approved supplier with standardised inputs, the ``label`` of its name if any, and its ``side``."""
+    """Every approved supplier with its inputs, the ``label`` of its name if any, and its ``side``."""
     intents = latest_intents(tables.calls).select("name", F.col("intent").alias("label"))
     labels = lookup(registered_suppliers(tables.registry), intents, ["name"], "supplier_id", "inner")
     side = F.when(F.col("label").isNull(), UNLABELLED).otherwise(holdout_side("supplier_id"))
     suppliers = profile_features(tables, as_of).join(labels.select("supplier_id", "label"), "supplier_id", "left")
-    samples = stash(suppliers.withColumn("side", side))
-    return Standardizer.fit(samples, INPUTS).transform(samples)
+    return stash(suppliers.withColumn("side", side))
+
 
+def intent_run(
+    samples: DataFrame, hidden: Sequence[int], run_dir: str | None, epochs: Sequence[int] | None = None
+) -> NetworkRun:
+    """The run on :func:`intent_samples` in ``run_dir``, once ``epochs`` are stored.
+
+    By default those are every tenth, which cost no extra steps; without a folder to resume from, only the last.
+    """
+    run, every = NetworkRun(Output(samples.sparkSession, run_dir)), EPOCHS_PER_FIT if run_dir else EPOCHS
+    run.train(samples, "supplier_id", INPUTS, len(INTENTS), hidden, epochs or range(every, EPOCHS + 1, every))
+    return run
 
-def fit_intent_network(samples: DataFrame, hidden: Sequence[int], keep_every_epoch: bool = False) -> Perceptron:
-    """Train on the training side of :func:`intent_samples`."""
-    training = _side(samples, TRAIN)
-    return Perceptron.fit(training, "supplier_id", INPUTS, len(INTENTS), hidden, keep_every_epoch=keep_every_epoch)
+
+def confusion_matrix(run: NetworkRun) -> DataFrame:
+    """The held-out suppliers of a finished run by their label and predicted class."""
+    return run.confusion(EPOCHS).withColumnRenamed("rows", "suppliers")
+
+
+def publish_ranked_leads(predicted: DataFrame, output: Output, overall: int, per_region: int) -> DataFrame:
+    """Write the likely, unlabelled suppliers in rank order and on call sheets, and return all with their places."""
+    added = [F.col(CHANCES)[ACCEPT].alias("probability"), sales_region(F.col("province")).alias("region")]
+    scored = stash(predicted.select("supplier_id", "name", "province", "label", "side", *added))
+    likely = likely_buyers(scored.where(F.col("side") == UNLABELLED), inclusive=True)
+    leads = with_rank(likely, [F.desc("probability"), "supplier_id"], rank="lead_rank", keep_order=True)
+    sheets = regional_sheets(leads, "supplier_id", overall, per_region)
+    printed = sheets.repartition("sheet").sortWithinPartitions("sheet", "sheet_rank")
+    run_together(
+        output.spark,
+        [
+            partial(output.csv, "leads", leads.drop("label", "side")),
+            partial(output.csv, "sheets", printed.select("sheet", "name", "province"), ["sheet"]),
+            partial(output.report, "regions", region_counts(leads, sheets)),
+        ],
+    )
+    ranked = scored.join(leads.select("supplier_id", "lead_rank"), "supplier_id", "left")
+    return ranked.join(sheets.select("supplier_id", "sheet", "sheet_rank"), "supplier_id", "left")
 
 
 def intent_prediction_job(
@@ -52,17 +88,15 @@ def intent_prediction_job(
     output_dir: str | None = None,
     hidden: Sequence[int] = HIDDEN_WIDTHS,
     as_of: date = AS_OF,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Predict every approved supplier's intent, and list the unlabelled ones that are predicted to accept."""
     samples, output = intent_samples(Tables(spark, input_dir, strict=True), as_of), Output(spark, output_dir)
-    predicted = fit_intent_network(samples, hidden).predict(samples)
+    run = intent_run(samples, hidden, run_dir)
+    predicted = run.network(EPOCHS).predict(samples)
     is_lead = ((F.col("predicted") == ACCEPT) & F.col("label").isNull()).alias("is_lead")
-    results = pin(predicted.select("supplier_id", "name", "province", "label", "side", "predicted", is_lead, CHANCES))
-    held_out = _side(results, TEST).agg(
-        F.count("*").alias("test_rows"),
-        F.avg(_loss()).alias("test_loss"),
-        F.avg(_is_right()).alias("test_accuracy"),
-    )
+    results = pin(predicted.select("supplier_id", "name", "province", "label", "side", "predicted", is_lead))
+    held_out = run.history().where(F.col("epoch") == EPOCHS).select("test_rows", "test_loss", "test_accuracy")
     run_together(
         spark,
         [
@@ -71,77 +105,45 @@ def intent_prediction_job(
             partial(output.csv, "leads", results.where("is_lead").select("name", "province", "predicted")),
         ],
     )
-    return results.drop(CHANCES)
+    return results
 
 
 def intent_confusion_matrix(
-    spark: SparkSession, input_dir: str, hidden: Sequence[int] = HIDDEN_WIDTHS, as_of: date = AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    hidden: Sequence[int] = HIDDEN_WIDTHS,
+    as_of: date = AS_OF,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Which intents the network confuses on held-out suppliers."""
-    samples = intent_samples(Tables(spark, input_dir), as_of)
-    held_out = fit_intent_network(samples, hidden).predict(_side(samples, TEST))
-    return group_by_all(held_out, label=INTENTS, predicted=INTENTS).agg(
-        F.count("supplier_id").alias("suppliers"), F.avg(_loss()).alias("mean_log_loss")
-    )
+    return confusion_matrix(intent_run(intent_samples(Tables(spark, input_dir), as_of), hidden, run_dir))
 
 
 def intent_training_history(
-    spark: SparkSession, input_dir: str, hidden: Sequence[int] = HIDDEN_WIDTHS, as_of: date = AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    hidden: Sequence[int] = HIDDEN_WIDTHS,
+    as_of: date = AS_OF,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """The network's training loss, held-out loss and held-out accuracy after every epoch."""
-    samples = intent_samples(Tables(spark, input_dir), as_of)
-    sizes = samples.agg(*(F.count_if(F.col("side") == side) for side in (TRAIN, TEST))).first()
-    network = fit_intent_network(samples, hidden, keep_every_epoch=True)
-    predicted = network.predict_by_epoch(samples.where(F.col("label").isNotNull()))
-    counts = zip(("labelled_rows", "train_rows", "test_rows"), (sum(sizes), *sizes), strict=True)
-    history = group_by_all(predicted, epoch=range(1, EPOCHS + 1)).agg(
-        *(F.lit(count).cast("bigint").alias(name) for name, count in counts),
-        *(F.avg(F.when(F.col("side") == side, _loss())).alias(f"{side}_loss") for side in (TRAIN, TEST)),
-        F.avg(F.when(F.col("side") == TEST, _is_right())).alias("test_accuracy"),
-    )
-    return in_order(history, "epoch")
+    return intent_run(intent_samples(Tables(spark, input_dir), as_of), hidden, run_dir, range(1, EPOCHS + 1)).history()
 
 
 def ranked_intent_leads(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    overall: int = 50,
-    per_region: int = 100,
+    overall: int = TOP_LEADS,
+    per_region: int = REGIONAL_LEADS,
     hidden: Sequence[int] = HIDDEN_WIDTHS,
     as_of: date = AS_OF,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Every approved supplier's chance of accepting, with the unlabelled likely ones ranked and put on sheets.
 
     The best ``overall`` leads make the sheet ``top``, and of the rest the best ``per_region`` that of each region.
     """
-    samples, output = intent_samples(Tables(spark, input_dir, strict=True), as_of), Output(spark, output_dir)
-    added = [F.col(CHANCES)[ACCEPT].alias("probability"), sales_region(F.col("province")).alias("region")]
-    predicted = fit_intent_network(samples, hidden).predict(samples)
-    scored = stash(predicted.select("supplier_id", "name", "province", "label", "side", *added))
-    likely = likely_buyers(_side(scored, UNLABELLED), inclusive=True)
-    leads = with_rank(likely, [F.desc("probability"), "supplier_id"], rank="lead_rank", keep_order=True)
-    sheets = regional_sheets(leads, "supplier_id", overall, per_region)
-    printed = sheets.repartition("sheet").sortWithinPartitions("sheet", "sheet_rank")
-    run_together(
-        spark,
-        [
-            partial(output.csv, "leads", leads.drop("label", "side")),
-            partial(output.csv, "sheets", printed.select("sheet", "name", "province"), ["sheet"]),
-            partial(output.report, "regions", region_counts(leads, sheets)),
-        ],
-    )
-    ranked = scored.join(leads.select("supplier_id", "lead_rank"), "supplier_id", "left")
-    return ranked.join(sheets.select("supplier_id", "sheet", "sheet_rank"), "supplier_id", "left")
-
-
-def _is_right() -> Column:
-    return (F.col("predicted") == F.col("label")).cast("int")
-
-
-def _side(samples: DataFrame, side: str) -> DataFrame:
-    return samples.where(F.col("side") == side)
-
-
-def _loss() -> Column:
-    return log_loss(F.get(CHANCES, "label"))
+    samples = intent_samples(Tables(spark, input_dir, strict=True), as_of)
+    predicted = intent_run(samples, hidden, run_dir).network(EPOCHS).predict(samples)
+    return publish_ranked_leads(predicted, Output(spark, output_dir), overall, per_region)

@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from scorewright.models.search import TREE_SPACE
+from scorewright.models.training import TrainingSet
 from scorewright.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import session_settings, write_tables
@@ -50,6 +54,26 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def toy_rows() -> pd.DataFrame:
+    """400 rows whose label follows ``signal`` and ignores ``noise``."""
+    chance = np.random.default_rng(3)
+    rows = pd.DataFrame({"id": range(400), "signal": chance.normal(size=400), "noise": chance.normal(size=400)})
+    return rows.assign(label=(2 * rows.signal + chance.logistic(size=400) > 1).astype(int))
+
+
+@pytest.fixture(scope="session")
+def toy(spark, toy_rows) -> TrainingSet:
+    return TrainingSet.prepare(spark.createDataFrame(toy_rows), "id", ["signal", "noise"], folds=3)
+
+
+@pytest.fixture
+def small_ensembles(monkeypatch):
+    """Keep the trees of a search few and shallow; the search itself is unchanged."""
+    monkeypatch.setitem(TREE_SPACE, "trees", [3])
+    monkeypatch.setitem(TREE_SPACE, "max_depth", [2, 3])
+
+
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Plan as if every table were large: nothing is broadcast and shuffles keep all their partitions."""
