@@ -16,7 +16,7 @@ from scorewright.models import search
 from scorewright.models.logistic import LogisticSettings
 from scorewright.models.stacked import LeafEncoder, StackedModel
 from scorewright.models.training import OneClassError, TrainingSet, shard_count, with_probability
-from scorewright.models.trees import EarlyStoppedTrees, TreeSettings, best_tree_count
+from scorewright.models.trees import EarlyStoppedTrees, TreeSettings, best_tree_count, growth_stages
 from scorewright.plain_sql import statement
 from scorewright.plans.propensity import inspection, lead_jobs, scoring, tuning
 from scorewright.plans.suppliers.features import FEATURES
@@ -36,19 +36,6 @@ def due_ids(sample_dir) -> set[int]:
     return set(sql_frame(statement("contact_window_candidates"), sample_dir).supplier_id)
 
 
-@pytest.fixture(scope="module")
-def toy_rows() -> pd.DataFrame:
-    """400 rows whose label follows ``signal`` and ignores ``noise``."""
-    chance = np.random.default_rng(3)
-    rows = pd.DataFrame({"id": range(400), "signal": chance.normal(size=400), "noise": chance.normal(size=400)})
-    return rows.assign(label=(2 * rows.signal + chance.logistic(size=400) > 1).astype(int))
-
-
-@pytest.fixture(scope="module")
-def toy(spark, toy_rows) -> TrainingSet:
-    return TrainingSet.prepare(spark.createDataFrame(toy_rows), "id", ["signal", "noise"], folds=3)
-
-
 def balanced_weights(labels: pd.Series) -> np.ndarray:
     return (len(labels) / (2 * labels.map(labels.value_counts()))).to_numpy()
 
@@ -77,8 +64,9 @@ def test_the_depth_limit_decides_the_trees_of_a_trial(toy):
     assert [replace(trial, max_depth=depth).fit(toy.rows).trees[0].depth for depth in (10, 12)] == [10, 12]
 
 
-def test_training_tasks_grow_in_proportion_to_the_rows():
-    assert [shard_count(size) for size in (0, 8_000, 800_000, 80_000_000)] == [1, 1, 80, 8_000]
+def test_training_tasks_grow_with_the_rows_and_then_with_the_bytes():
+    assert [shard_count(size, width=20) for size in (0, 8_000, 800_000)] == [1, 1, 80]
+    assert [shard_count(*shape) for shape in [(2**26, 20), (2**32, 20), (2**26, 52)]] == [2**10, 2**16, 2**11]
 
 
 def test_trials_differ_repeat_and_stay_inside_the_space():
@@ -121,6 +109,21 @@ def test_early_stopping_gives_up_after_its_patience(losses, count):
     assert best_tree_count(losses, patience=2) == count
 
 
+def test_ensembles_double_up_to_the_limit():
+    assert [growth_stages(*case) for case in [(46, 5), (12, 5), (1, 0)]] == [[12, 23, 46], [12], [1]]
+
+
+@pytest.mark.parametrize(("learning_rate", "depth", "saves_trees"), [(1.0, 4, True), (0.01, 1, False)])
+def test_growing_in_stages_finds_the_best_round_of_the_whole_ensemble(toy, learning_rate, depth, saves_trees):
+    settings = TreeSettings(trees=14, max_depth=depth, learning_rate=learning_rate, min_leaf_rows=2)
+    rows, validation = toy.rows.where("fold > 1"), toy.rows.where("fold = 1")
+    whole, staged = settings.fit(rows), EarlyStoppedTrees.fit(settings, rows, validation, patience=2)
+    expected = EarlyStoppedTrees(whole, best_tree_count(whole.evaluateEachIteration(validation), patience=2))
+    assert staged.tree_count == expected.tree_count and (staged.model.getNumTrees < 14) == saves_trees
+    first, second = (model.with_probability(validation).select("id", "probability") for model in (staged, expected))
+    assert_rows(first, tuples(second))
+
+
 def test_the_leading_trees_predict_like_an_ensemble_stopped_there(toy):
     settings = TreeSettings(trees=5, max_depth=2)
     truncated = EarlyStoppedTrees(settings.fit(toy.rows), tree_count=3).with_probability(toy.rows)
@@ -220,13 +223,6 @@ def test_the_stored_model_ranks_its_training_rows_well(spark, sample_dir, sample
     assert roc_auc(labels, scores.reloaded_probability[labels.index]) >= 0.8
 
 
-@pytest.fixture
-def small_ensembles(monkeypatch):
-    """Keep the trees of a search few and shallow; the search itself is unchanged."""
-    monkeypatch.setitem(search.TREE_SPACE, "trees", [3])
-    monkeypatch.setitem(search.TREE_SPACE, "max_depth", [2, 3])
-
-
 def test_the_shipped_tree_search_marks_and_stores_its_best_trial(spark, sample_dir, tmp_path):
     trials = tuning.boosted_tree_search(spark, sample_dir, str(tmp_path)).toPandas()
     best = trials.loc[trials.accuracy.idxmax()]
@@ -247,7 +243,7 @@ def test_the_shipped_logistic_search_stores_its_best_model(spark, sample_dir, tm
 
 
 def test_the_lead_job_lists_the_best_of_its_own_scores(spark, sample_dir, due_ids, tmp_path, small_ensembles):
-    leads = lead_jobs.vip_lead_job(spark, sample_dir, str(tmp_path), trials=1).toPandas().sort_values("lead_rank")
+    leads = lead_jobs.vip_lead_job(spark, sample_dir, str(tmp_path), trials=2).toPandas().sort_values("lead_rank")
     scores = pd.read_parquet(tmp_path / "scores").sort_values(["probability", "supplier_id"], ascending=[False, True])
     likely = scores[scores.probability > 0.5]
     established, new = (likely.supplier_id[likely.cohort == cohort].tolist() for cohort in ("established", "new"))
@@ -263,6 +259,11 @@ def test_the_lead_job_lists_the_best_of_its_own_scores(spark, sample_dir, due_id
     inputs = {(row["dataset"], row["column"]): row for row in csv_rows(tmp_path / "reports/inputs")}
     assert inputs["candidate", "label"]["non_null"] == "0" != inputs["train_established", "label"]["non_null"]
 
+    model, trials = StackedModel.load(Output(spark, str(tmp_path))), csv_rows(tmp_path / "reports/tree_trials")
+    (best,) = (row for row in trials if row["is_best"] == "true")
+    assert len(trials) == 2 and model.encoder.trees.getStepSize() == float(best["learning_rate"])
+    assert {row["penalty"] for row in csv_rows(tmp_path / "reports/logistic_trials")} == {"l1", "l2"}
+
 
 def test_the_new_supplier_job_lists_only_likely_buyers_due_for_a_call(spark, sample_dir, due_ids, tmp_path):
     leads = lead_jobs.new_supplier_lead_job(spark, sample_dir, str(tmp_path), quota=10).toPandas()
