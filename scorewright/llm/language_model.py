@@ -31,14 +31,15 @@ from scorewright.llm.arrays import (
     slices,
     use_small_batches,
 )
-from scorewright.llm.maxent import Maxent
+from scorewright.llm.maxent import Maxent, unpacked
 from scorewright.llm.word_classes import WordClasses
 from scorewright.llm.words import NO_WORD, spaced_words
 from scorewright.operators.joins import lookup
 from scorewright.runtime import stash
 
 _FIGURES = "doc_id bigint, n_tokens bigint, log_mass double, gain double, rare array<bigint>"
-_WORDS_HELD = 1 << 21
+# So many tokens are tallied at once, and summed in single precision before that could lose any.
+_TOKENS_HELD = 1 << 21
 # Gradients travel in stripes of so many numbers. A pattern has a whole number of stripes of buckets.
 _STRIPE = 1 << 13
 # The contexts frequent enough to learn from grow with about the square root of the tokens.
@@ -91,9 +92,10 @@ class MaxentTraining:
     """How the model is fitted.
 
     The default ``patterns`` are bigrams, trigrams, and the pairs that skip one and two words. The ``vocabulary`` most
-    frequent words are arranged in classes of ``branching`` members, and ``smoothing`` is added to every count. The
-    buckets per pattern grow with the corpus within ``bucket_range``; its upper end and ``vocabulary`` bound what is
-    broadcast, by default at 270 MB.
+    frequent words are arranged in classes of ``branching`` members, an even number. The features steer the first
+    ``levels`` choices among them, and below those the counts decide, with ``smoothing`` added to each. The buckets per
+    pattern grow with the corpus within ``bucket_range``; its upper end and ``vocabulary`` bound what is broadcast, by
+    default at 140 MB.
 
     The texts are dealt by ``doc_id`` into ``steps`` batches. A step moves a weight by ``rate`` times its gradient over
     its curvature, which is estimated from the bucket's visits so far plus ``prior_visits``, and by at most
@@ -103,8 +105,9 @@ class MaxentTraining:
     patterns: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     vocabulary: int = 1 << 17
     branching: int = 8
+    levels: int = 3
     smoothing: float = 1.0
-    bucket_range: tuple[int, int] = (1 << 15, 1 << 21)
+    bucket_range: tuple[int, int] = (1 << 15, 1 << 20)
     steps: int = 4
     rate: float = 0.5
     prior_visits: float = 100.0
@@ -123,7 +126,7 @@ class MaxentTraining:
         frequent = counts.orderBy(F.desc("count"), "word").limit(self.vocabulary).toArrow()
         words, occurrences = columns_of(frequent, ["word", "count"])
         other_mass = tokens - occurrences.sum() + self.smoothing * (distinct - len(words) + 1)
-        classes = WordClasses.build(words, occurrences + self.smoothing, other_mass, self.branching)
+        classes = WordClasses.build(words, occurrences + self.smoothing, other_mass, self.branching, self.levels)
         maxent = Maxent(classes, self.patterns, self._learn(docs, classes, tokens))
         return LanguageModel(counts, tokens, self.smoothing, maxent)
 
@@ -139,16 +142,16 @@ class MaxentTraining:
     def _learn(self, docs: DataFrame, classes: WordClasses, tokens: int) -> np.ndarray:
         context, buckets = docs.sparkSession.sparkContext, self.buckets(tokens)
         waves = math.ceil(tokens / (self.steps * _TOKENS_PER_BUCKET * buckets * context.defaultParallelism))
-        shared_classes, shape = context.broadcast(vars(classes)), (len(self.patterns), buckets, self.branching + 1)
-        weights, visits = np.zeros((len(self.patterns), buckets, self.branching), np.float32), 0
+        shared_classes, shape = context.broadcast(vars(classes)), (len(self.patterns), buckets, self.branching)
+        weights, visits_so_far = np.zeros(shape, np.float32), 0
         for step in range(self.steps if tokens else 0):
             batch = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(self.steps)) == step).select("text")
             shared = context.broadcast(weights)
             task = partial(_sum_gradient, partial(_rebuilt, shared_classes, self.patterns, shared), shape)
-            sums = _added_up(batch.coalesce(waves * context.defaultParallelism), task, shape)
+            gradient, visits = unpacked(_added_up(batch.coalesce(waves * context.defaultParallelism), task, shape))
             shared.destroy()
-            visits += sums[..., -1:]
-            weights += self.move(sums[..., :-1], visits)
+            visits_so_far += visits
+            weights += self.move(gradient, visits_so_far)
         shared_classes.destroy()
         return weights
 
@@ -174,7 +177,7 @@ def _count(batches: Batches) -> Batches:
     held = []
     for _, tokens in _tokenised(batches):
         held.append(tokens.values)
-        if sum(map(len, held)) >= _WORDS_HELD:
+        if sum(map(len, held)) >= _TOKENS_HELD:
             yield _tallied(held)
             held = []
     if held:
@@ -186,9 +189,13 @@ def _tallied(tokens: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _sum_gradient(rebuild: Callable[[], Maxent], shape: tuple[int, ...], batches: Batches) -> Batches:
-    model, sums = rebuild(), np.zeros(shape)
+    model, sums, recent, held = rebuild(), np.zeros(shape), np.zeros(shape, np.float32), 0
     for _, tokens in _tokenised(batches):
-        model.add_gradient(tokens, sums)
+        model.add_gradient(tokens, recent)
+        if (held := held + len(tokens.values)) >= _TOKENS_HELD:
+            sums += recent
+            recent[:] = held = 0
+    sums += recent
     yield from _stripes({number: stripe for number, stripe in enumerate(sums.reshape(-1, _STRIPE)) if stripe.any()})
 
 

@@ -51,14 +51,15 @@ class Maxent:
         return gains
 
     def add_gradient(self, texts: Ragged, sums: np.ndarray) -> None:
-        """Add the gradient of the log-likelihood to ``sums[..., :-1]`` and the buckets' visits to ``sums[..., -1]``."""
+        """Add to float32 ``sums``, shaped like the weights, what :func:`unpacked` needs for these texts."""
         for made in self._choices(texts):
-            residuals = np.ones((len(made.tokens), sums.shape[-1]), order="F")
-            residuals[:, :-1] = -made.chances
+            residuals = -made.chances
             residuals[made.chosen] += 1
-            for of_pattern, buckets in zip(sums, made.buckets, strict=True):
-                for of_member, residual in zip(of_pattern.T, residuals.T, strict=True):
-                    np.add.at(of_member, buckets, residual)
+            residuals[:, -1] = 1
+            # Scattering is the costliest step of all, and as complex numbers two members go at once.
+            for of_pattern, buckets in zip(sums.view(np.complex64), made.buckets, strict=True):
+                for of_members, residual in zip(of_pattern.T, residuals.view(np.complex64).T, strict=True):
+                    np.add.at(of_members, buckets, residual)
 
     def contexts(self, texts: Ragged) -> np.ndarray:
         """For each pattern and token, the bucket of the words before it; those before the text's start count as 0.
@@ -87,3 +88,12 @@ class Maxent:
             odds = shares * np.exp(sum(own.take(at, axis=0) for own, at in zip(self.weights, buckets, strict=True)))
             chosen = (np.arange(len(tokens)), paths.values - numbers * branching)
             yield _Choices(tokens, chosen, buckets, shares, odds / (odds @ row_totals))
+
+
+def unpacked(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient of the log-likelihood, and how often each bucket was visited.
+
+    A bucket's gradient adds up to 0, so the last member's follows from the others and its place holds the visits.
+    """
+    others = sums[..., :-1]
+    return np.concatenate([others, -others.sum(axis=-1, keepdims=True)], axis=-1), sums[..., -1:]

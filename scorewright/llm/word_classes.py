@@ -1,7 +1,8 @@
 """Words in nested classes of about equal frequency, so that a softmax over all words becomes a few small ones.
 
 A word is predicted by choosing its class, then its class within that, and so on down to the word itself (Goodman,
-2001). The classes form a Huffman tree, so the more frequent a word is, the fewer choices it takes.
+2001). The classes form a Huffman tree, so the more frequent a word is, the fewer choices it takes. The classes far
+down are each reached too seldom to learn how a context bears on them, so only the choices near the root are listed.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ class WordClasses:
     """A tree with one leaf for each of the hashed ``words`` and a last one that all other words share.
 
     ``shares[class, member]`` is the part of a class's mass that one of its members holds. A choice is a flat place in
-    that table, and leaf ``i`` is reached by the ``choices`` from ``bounds[i]`` to ``bounds[i + 1]``.
+    that table, and the way to leaf ``i`` begins with the ``choices`` from ``bounds[i]`` to ``bounds[i + 1]``.
     """
 
     words: pd.Index
@@ -30,8 +31,11 @@ class WordClasses:
     bounds: np.ndarray
 
     @classmethod
-    def build(cls, words: np.ndarray, masses: np.ndarray, other_mass: float, branching: int) -> WordClasses:
-        """Classes of ``branching`` members each. Along a leaf's path the shares multiply to its share of all mass."""
+    def build(cls, words: np.ndarray, masses: np.ndarray, other_mass: float, branching: int, levels: int) -> WordClasses:
+        """Classes of ``branching`` members each, and each leaf's first ``levels`` choices.
+
+        Along a whole path the shares multiply to the leaf's share of all mass.
+        """
         masses = np.append(masses, other_mass).astype(float)
         classes = max(1, -(-len(words) // (branching - 1)))
         leaves = classes * (branching - 1) + 1
@@ -43,7 +47,8 @@ class WordClasses:
             mass.append(sum(parts))
             heapq.heappush(lightest, (mass[-1], leaves + number))
         shares = (np.take(mass, members) / np.array(mass[leaves:])[:, None]).astype(np.float32)
-        paths = _paths(members, leaves, len(masses))
+        upward = _paths(members, leaves, len(masses))
+        paths = upward.where(ranges(-upward.counts, upward.counts) >= -levels)
         return cls(pd.Index(words), masses, shares, paths.values, offsets_of(paths.counts))
 
     def leaves_of(self, words: np.ndarray) -> np.ndarray:
@@ -52,7 +57,7 @@ class WordClasses:
         return np.where(found < 0, len(self.words), found)
 
     def paths_to(self, leaves: np.ndarray) -> Ragged:
-        """The choices that lead to each leaf."""
+        """The listed choices that lead to each leaf."""
         depths = self.bounds[leaves + 1] - self.bounds[leaves]
         return Ragged(self.choices[ranges(self.bounds[leaves], depths)], depths)
 

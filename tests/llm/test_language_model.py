@@ -20,7 +20,7 @@ from scorewright.llm.word_classes import WordClasses
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, read_rows, tuples
 
-SMALL = MaxentTraining(vocabulary=40, branching=4, bucket_range=(1, 1), steps=2)
+SMALL = MaxentTraining(vocabulary=40, branching=4, levels=9, bucket_range=(1, 1), steps=2)
 
 
 def plain_tokens(text: str | None) -> list[bytes]:
@@ -51,15 +51,17 @@ def plain_choices(model: Maxent, text: str):
 
 @pytest.mark.parametrize("words", [0, 1, 3, 4, 500])
 def test_the_shares_along_a_path_multiply_to_the_share_of_the_word(words):
-    classes = WordClasses.build(np.arange(words), 1000 / np.arange(1, words + 1), other_mass=7, branching=4)
+    classes = WordClasses.build(np.arange(words), 1000 / np.arange(1, words + 1), other_mass=7, branching=4, levels=9)
     paths = classes.paths_to(classes.leaves_of(np.arange(words + 1)))
     products = [np.prod(classes.shares.flat[path]) for path in paths.rows()]
     assert products == pytest.approx(classes.masses / classes.masses.sum(), rel=1e-5)
     assert paths.counts[:words].tolist() == sorted(paths.counts[:words])
 
 
-def test_the_chances_of_all_next_words_add_up_to_one():
-    chance, classes = np.random.default_rng(0), WordClasses.build(np.arange(30), np.arange(1, 31), 5, branching=4)
+@pytest.mark.parametrize("levels", [1, 2, 4])
+def test_the_chances_of_all_next_words_add_up_to_one(levels):
+    chance, classes = np.random.default_rng(0), WordClasses.build(np.arange(30), np.arange(1, 31), 5, 4, levels)
+    assert classes.paths_to(np.arange(31)).counts.max() == levels
     model = Maxent(classes, SMALL.patterns, chance.normal(size=(4, 101, 4)).astype("f"))
     continued = Ragged(np.array([[3, 99, 17, word] for word in range(31)]).ravel(), np.full(31, 4))
     gains = model.gains(continued) - model.gains(Ragged(np.array([3, 99, 17]), np.array([3])))
@@ -135,7 +137,7 @@ def test_no_rows_teach_nothing_and_get_no_scores(odd_docs, no_docs):
 
 
 def test_the_weight_table_grows_with_the_corpus_up_to_its_bound():
-    assert [MaxentTraining().buckets(1 << power) for power in (0, 28, 32, 60)] == [1 << 15, 1 << 17, 1 << 19, 1 << 21]
+    assert [MaxentTraining().buckets(1 << power) for power in (0, 28, 32, 60)] == [1 << 15, 1 << 17, 1 << 19, 1 << 20]
 
 
 def test_held_out_documents_are_never_counted_and_are_likelier_than_by_counts_alone(spark, sample_dir):
