@@ -24,6 +24,7 @@ MOST_ITERATIONS = 10_000
 
 _CONVERGED = 1e-12
 _NOISE_SHARE = 1e-12
+_USUAL_L2_PASSES = 100
 _L1_SHARE = {"l1": 1.0, "l2": 0.0}
 
 
@@ -39,6 +40,10 @@ class LogisticSettings:
     max_iter: int = 1000
     tolerance: float = 1e-6
 
+    def effort(self) -> float:
+        """Roughly how many passes over the rows a fit takes. Under an L2 penalty it settles well before its limit."""
+        return self.max_iter if self.penalty == "l1" else min(self.max_iter, _USUAL_L2_PASSES)
+
     def fit(self, rows: DataFrame, vector: str = VECTOR) -> LogisticRegressionModel:
         """Fit ``label`` to the ``vector`` column of training rows."""
         total_weight = rows.agg(F.sum("balanced_weight")).first()[0]

@@ -60,8 +60,13 @@ def fits_at_once(spark: SparkSession, shards: int) -> int:
 
 
 def with_vector(rows: DataFrame, columns: Sequence[str], into: str = VECTOR) -> DataFrame:
-    """Gather number and vector columns into one vector."""
-    return VectorAssembler(inputCols=list(columns), outputCol=into).transform(rows)
+    """Gather number and vector columns into one vector.
+
+    Only its size is noted. MLlib would name every position, and send all those names with each task of each pass.
+    """
+    gathered = VectorAssembler(inputCols=list(columns), outputCol=into).transform(rows)
+    size = gathered.schema[into].metadata["ml_attr"]["num_attrs"]
+    return gathered.withMetadata(into, {"ml_attr": {"num_attrs": size}})
 
 
 def with_probability(model: Transformer, rows: DataFrame, into: str = "probability") -> DataFrame:
