@@ -8,7 +8,8 @@ import pytest
 
 from scorewright.models.neural import parallel
 from scorewright.models.neural.network import Network
-from scorewright.models.perceptron import Perceptron
+from scorewright.models.perceptron import Perceptron, Trainer
+from scorewright.operators.scaling import Standardizer
 from scorewright.plain_sql import expand, statement
 from scorewright.plans.samples.synthesis import adversarial_class_balancing, adversarial_imputation
 from scorewright.plans.suppliers.features import FEATURES
@@ -57,20 +58,19 @@ def test_the_classifier_learns_a_curved_border_whatever_the_row_order(spark):
     points = pd.DataFrame(np.random.default_rng(1).normal(size=(3000, 2)), columns=["x", "y"]).reset_index()
     points["label"] = (points.x * points.y > 0).astype(int)
     training, held_out = spark.createDataFrame(points[:2400]), spark.createDataFrame(points[2400:])
-
-    def fit(rows, keep_every_epoch: bool = False) -> Perceptron:
-        return Perceptron.fit(rows, "index", ["x", "y"], 2, (16, 16), epochs=24, keep_every_epoch=keep_every_epoch)
-
-    network = fit(training, keep_every_epoch=True)
-    predicted = network.predict(held_out).toPandas()
-    accuracy = (predicted.predicted == predicted.label).mean()
-    loss = -np.log(np.stack(predicted.chances)[predicted.index, predicted.label]).mean()
-    assert accuracy > 0.9
-    last = network.predict_by_epoch(held_out).where("epoch = 24")
-    figures = last.selectExpr("avg(-ln(chances[label]))", "avg(int(predicted = label))").first()
-    assert tuple(figures) == pytest.approx((loss, accuracy), abs=1e-5)
-    assert not any(operator in plan_of(last) for operator in ("EvalPython", "MapInArrow"))
-    assert fit(training.orderBy("x").repartition(3)).epochs[-1].weights == network.epochs[-1].weights
+    unscaled = Standardizer({"x": (0.0, 1.0), "y": (0.0, 1.0)})
+
+    def fit(rows) -> Perceptron:
+        trainer, model = Trainer.prepare(Perceptron(unscaled, 2, None).with_inputs(rows), "index", [2, 16, 16, 2]), None
+        for steps in (10, 10, 4):
+            model = trainer.fit(model and model.weights, steps)
+        return Perceptron(unscaled, 2, model)
+
+    network = fit(training)
+    predicted = network.predict(held_out)
+    assert predicted.selectExpr("avg(int(predicted = label))").first()[0] > 0.9
+    assert not any(operator in plan_of(predicted) for operator in ("EvalPython", "MapInArrow"))
+    assert fit(training.orderBy("x").repartition(3)).model.weights == network.model.weights
 
 
 def test_imputation_restores_hidden_cells_better_than_the_mean(spark, sample_dir, tmp_path):
