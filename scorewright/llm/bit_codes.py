@@ -3,6 +3,9 @@
 After a random rotation a vector is ``alignment * code + residual``, where the code is the unit vector of its signs and
 the residual stands at a right angle to it. A query's product with the code takes a few popcounts. Its product with the
 residual is unknown, but by Cauchy-Schwarz at most the residual's length times that of the query's part across the code.
+
+One code leaves a residual of about 0.6 of the length, which rules out little unless the vectors are clustered. The
+residual can therefore be rotated and coded in turn, and each such layer narrows the interval by that factor again.
 """
 
 from __future__ import annotations
@@ -13,13 +16,13 @@ from typing import NamedTuple
 import numpy as np
 
 _WORD_BITS = 64
-_QUERY_BITS = 4
+_QUERY_BITS = 6
 # Widening the intervals by this share of the query's length outweighs all floating-point rounding.
 _SLACK = 1e-6
 
 
 class BitCodes(NamedTuple):
-    """Per vector, its signs in 64-bit words, its length along them, and its length across them."""
+    """Per vector: each layer's signs in 64-bit words, its alignment with them, and the length of the last residual."""
 
     words: np.ndarray
     alignments: np.ndarray
@@ -32,37 +35,55 @@ class BitCodes(NamedTuple):
 
 @dataclass(frozen=True)
 class Quantiser:
-    """A rotation into a whole number of 64-bit words of coordinates. It learns nothing from the data."""
+    """Per layer, a rotation into a whole number of 64-bit words of coordinates. It learns nothing from the data."""
 
-    rotation: np.ndarray
+    rotations: tuple[np.ndarray, ...]
 
     @classmethod
-    def draw(cls, width: int, seed: int) -> Quantiser:
+    def draw(cls, width: int, layers: int, seed: int) -> Quantiser:
         """For vectors of ``width`` components."""
-        padded = _WORD_BITS * -(-width // _WORD_BITS)
-        return cls(np.linalg.qr(np.random.default_rng(seed).standard_normal((padded, width)))[0].T)
+        padded, generator = _WORD_BITS * -(-width // _WORD_BITS), np.random.default_rng(seed)
+        shapes = [(padded, width), *[(padded, padded)] * (layers - 1)]
+        return cls(tuple(np.linalg.qr(generator.standard_normal(shape))[0].T for shape in shapes))
+
+    @property
+    def width(self) -> int:
+        """The components of a vector."""
+        return len(self.rotations[0])
 
     def encode(self, vectors: np.ndarray) -> BitCodes:
-        """The code of each row."""
-        turned, root = vectors @ self.rotation, np.sqrt(self.rotation.shape[1])
-        alignments = np.abs(turned).sum(axis=1) / root
-        residuals = np.linalg.norm(np.abs(turned) - alignments[:, None] / root, axis=1)
-        return BitCodes(_packed(turned >= 0), alignments, residuals)
+        """The codes of each row."""
+        left, words, alignments = vectors, [], []
+        for rotation in self.rotations:
+            turned = left @ rotation
+            sizes = np.abs(turned).mean(axis=1, keepdims=True)
+            left = turned - np.where(turned >= 0, sizes, -sizes)
+            words.append(_packed(turned >= 0))
+            alignments.append(sizes * np.sqrt(rotation.shape[1]))
+        return BitCodes(np.stack(words, axis=1), np.hstack(alignments), np.linalg.norm(left, axis=1))
 
     def intervals(self, query: np.ndarray, codes: BitCodes) -> tuple[np.ndarray, np.ndarray]:
         """For each coded vector, the centre and the radius of an interval that holds its product with ``query``."""
-        turned, coordinates, top = query @ self.rotation, self.rotation.shape[1], (1 << _QUERY_BITS) - 1
-        length = np.linalg.norm(turned)
-        # The query is rounded to odd multiples of a step, which makes it a weighted sum of a few sign vectors.
-        step = np.abs(turned).max() / top
-        levels = np.rint((turned / (step or 1) + top) / 2).astype(np.int64)
-        error = np.linalg.norm(turned - step * (2 * levels - top)) + _SLACK * length
-        planes = _packed((levels >> np.arange(_QUERY_BITS)[:, None]) & 1)
-        differing = (np.bitwise_count(codes.words ^ plane).sum(axis=1, dtype=np.int32) for plane in planes)
-        distance = sum(count << bit for bit, count in enumerate(differing))
-        along = (top * coordinates - 2 * distance) * (step / np.sqrt(coordinates))
-        across = np.sqrt(length**2 - np.maximum(np.abs(along) - error, 0) ** 2)
-        return codes.alignments * along, codes.alignments * error + codes.residuals * across
+        turned, length, centres, radii = query, np.linalg.norm(query), 0.0, 0.0
+        for layer, rotation in enumerate(self.rotations):
+            turned = turned @ rotation
+            along, rounding = _products(turned, codes.words[:, layer])
+            error = rounding + _SLACK * length
+            centres += codes.alignments[:, layer] * along
+            radii += codes.alignments[:, layer] * error
+        return centres, radii + codes.residuals * np.sqrt(length**2 - np.maximum(np.abs(along) - error, 0) ** 2)
+
+
+def _products(query: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, float]:
+    """The product of a rotated query with each code by popcounts, and the most by which any of them is off."""
+    top = (1 << _QUERY_BITS) - 1
+    # The query is rounded to odd multiples of a step, which makes it a weighted sum of a few sign vectors.
+    step = np.abs(query).max() / top
+    levels = np.rint((query / (step or 1) + top) / 2).astype(np.int64)
+    planes = _packed((levels >> np.arange(_QUERY_BITS)[:, None]) & 1)
+    differing = sum(np.bitwise_count(words ^ plane).astype(np.int16) << bit for bit, plane in enumerate(planes))
+    along = (top * len(query) - 2 * differing.sum(axis=1)) * (step / np.sqrt(len(query)))
+    return along, np.linalg.norm(query - step * (2 * levels - top))
 
 
 def _packed(bits: np.ndarray) -> np.ndarray:

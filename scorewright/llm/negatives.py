@@ -1,6 +1,6 @@
 """Hard negatives for contrastive training: rows of another label that score almost as high as an anchor's positives.
 
-Every row is stored once with its one-bit code. Blocks of anchors then meet shards of rows on the executors, first to
+Every row is stored once with its one-bit codes. Blocks of anchors then meet shards of rows on the executors, first to
 find the positives and then the negatives. The codes bound each score from both sides, and only the rows whose interval
 reaches the wanted range are scored in whole numbers. The bounds always hold, so the result is that of a full scan.
 """
@@ -77,13 +77,15 @@ class NegativeMiner:
 
     A component ``x`` counts as ``floor(scale * x)``, and a score is the inner product of those whole numbers. A task
     holds about ``task_values`` components of rows and an eighth as many of anchors. Both are dealt by their ids, so a
-    frequent label or vector burdens no task more than another.
+    frequent label or vector burdens no task more than another. More ``layers`` of codes leave fewer rows to be scored,
+    and change no result.
     """
 
     positives: int = 5
     negatives: int = 5
     least_percent: int = 80
     scale: int = 256
+    layers: int = 4
     task_values: int = 1 << 21
     seed: int = 0
 
@@ -100,7 +102,7 @@ class NegativeMiner:
         extents = [side.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first() for side in (rows, asked)]
         (size, anchor_count), widths = zip(*extents, strict=True)
         width, cores = max(*widths, 1), vectors.sparkSession.sparkContext.defaultParallelism
-        quantiser = Quantiser.draw(width, self.seed)
+        quantiser = Quantiser.draw(width, self.layers, self.seed)
         grid = _Grid(
             stash(rows.withColumn("coded", _coded(quantiser)).select(*rows.columns, "coded.*")),
             quantiser,
@@ -158,11 +160,11 @@ def _window(*bounds: Column) -> Column:
 
 
 def _coded(quantiser: Quantiser) -> Column:
-    @F.arrow_udf("code binary, alignment double, residual double")
+    @F.arrow_udf("words binary, alignments binary, residual double")
     def encode(vectors: pa.Array) -> pa.Array:
-        words, *lengths = quantiser.encode(_matrix(vectors, len(quantiser.rotation)))
-        code = Ragged(words.ravel(), np.full(*words.shape)).to_binary()
-        return pa.StructArray.from_arrays([code, *lengths], ["code", "alignment", "residual"])
+        *by_layer, residuals = quantiser.encode(_matrix(vectors, quantiser.width))
+        packed = [Ragged(part.ravel(), np.full(len(part), part[0].size)).to_binary() for part in by_layer]
+        return pa.StructArray.from_arrays([*packed, residuals], ["words", "alignments", "residual"])
 
     return encode("vector")
 
@@ -177,9 +179,11 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 def _search_cell(quantiser: Quantiser, k: int, same_label: bool, anchors: pa.Table, rows: pa.Table) -> pa.Table:
     if not (len(anchors) and len(rows)):
         return _HITS.empty_table()
-    width, (ids, labels, *lengths) = len(quantiser.rotation), columns_of(rows, ["id", "label", "alignment", "residual"])
-    words = bytes_of(rows["code"].combine_chunks()).values.view(np.uint64).reshape(len(rows), -1)
-    shard, hits = Shard(quantiser, ids, _matrix(rows["vector"], width), BitCodes(words, *lengths)), []
+    width, (ids, labels, residuals) = quantiser.width, columns_of(rows, ["id", "label", "residual"])
+    words, alignments = (bytes_of(rows[name].combine_chunks()).values for name in ("words", "alignments"))
+    shape = (len(rows), len(quantiser.rotations))
+    codes = BitCodes(words.view(np.uint64).reshape(*shape, -1), alignments.view(float).reshape(shape), residuals)
+    shard, hits = Shard(quantiser, ids, _matrix(rows["vector"], width), codes), []
     described = anchors.select(["id", "label", "windows"]).to_pylist()
     for anchor, vector in zip(described, _matrix(anchors["vector"], width), strict=True):
         eligible = np.flatnonzero(((labels == anchor["label"]) == same_label) & (ids != anchor["id"]))

@@ -16,7 +16,7 @@ from scorewright.runtime import small_frame
 CLASHING_COLUMNS = """
     id key size value count row cell rate draw score label topic n_tokens probability digest ids length offset
     sequence_id component_id payload original vector indexed message parsed place document _salt word rare gain
-    rank terms bytes block code windows""".split()
+    rank terms bytes block words windows""".split()
 
 _SYLLABLES = [start + end for start in "bdfgklmnprstvz" for end in ("a", "e", "io", "un", "är")]
 

@@ -46,11 +46,13 @@ def plain_negatives(rows: list[tuple], anchor_every: int) -> list[tuple]:
     return triples
 
 
+@pytest.mark.parametrize("layers", [1, 3])
 @pytest.mark.parametrize("width", [1, 5, 64, 200])
-def test_every_product_lies_in_its_interval(width):
-    chance, quantiser = np.random.default_rng(width), Quantiser.draw(width, seed=0)
+def test_every_product_lies_in_its_interval(width, layers):
+    chance, quantiser = np.random.default_rng(width), Quantiser.draw(width, layers, seed=0)
     spread = (chance.normal(size=(300, width)) * 10 ** chance.uniform(0, 7, (300, 1))).astype(np.int64)
-    on_a_code = (np.sign(chance.normal(size=(5, quantiser.rotation.shape[1]))) @ quantiser.rotation.T * 1e7).astype(int)
+    back = quantiser.rotations[0].T
+    on_a_code = (np.sign(chance.normal(size=(5, len(back)))) @ back * 1e7).astype(int)
     vectors = np.vstack([spread, -spread[:9], on_a_code, np.eye(2, width, dtype=int), np.zeros((1, width), int)])
     codes = quantiser.encode(vectors)
     for query in vectors:
@@ -58,9 +60,11 @@ def test_every_product_lies_in_its_interval(width):
         assert np.all((centres - radii <= vectors @ query) & (vectors @ query <= centres + radii))
 
 
-def test_the_codes_rule_out_most_rows_of_other_clusters():
-    chance, quantiser = np.random.default_rng(0), Quantiser.draw(64, seed=0)
-    vectors = (30 * chance.normal(size=(50, 64)).repeat(200, axis=0) + 6 * chance.normal(size=(10_000, 64))).astype(int)
+@pytest.mark.parametrize(("between", "within", "layers"), [(30, 6, 1), (0, 30, 4)], ids=["clustered", "even"])
+def test_the_codes_rule_out_most_rows(between, within, layers):
+    chance, quantiser = np.random.default_rng(0), Quantiser.draw(64, layers, seed=1)
+    vectors = between * chance.normal(size=(50, 64)).repeat(200, axis=0) + within * chance.normal(size=(10_000, 64))
+    vectors = (256 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(int)
     shard, scores = Shard(quantiser, np.arange(10_000), vectors, quantiser.encode(vectors)), vectors @ vectors[0]
     most = int(np.sort(scores)[-5])
     search = (vectors[0], shard.ids, [Window(0, most * 8 // 10, most)], 5)
