@@ -44,7 +44,7 @@ _TOKENS_HELD = 1 << 21
 _STRIPE = 1 << 13
 # The contexts frequent enough to learn from grow with about the square root of the tokens.
 _BUCKETS_PER_ROOT = 8
-# A task reads at least so many tokens per bucket, so that the gradient it sends is smaller than the text it read.
+# In a large corpus a task reads about so many tokens per bucket, so its gradient is smaller than its text.
 _TOKENS_PER_BUCKET = 64
 
 

@@ -31,7 +31,9 @@ class WordClasses:
     bounds: np.ndarray
 
     @classmethod
-    def build(cls, words: np.ndarray, masses: np.ndarray, other_mass: float, branching: int, levels: int) -> WordClasses:
+    def build(
+        cls, words: np.ndarray, masses: np.ndarray, other_mass: float, branching: int, levels: int
+    ) -> WordClasses:
         """Classes of ``branching`` members each, and each leaf's first ``levels`` choices.
 
         Along a whole path the shares multiply to the leaf's share of all mass.
