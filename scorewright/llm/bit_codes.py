@@ -11,12 +11,14 @@ residual can therefore be rotated and coded in turn, and each such layer narrows
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 
 _WORD_BITS = 64
 _QUERY_BITS = 6
+_TOP_LEVEL = (1 << _QUERY_BITS) - 1
 # Widening the intervals by this share of the query's length outweighs all floating-point rounding.
 _SLACK = 1e-6
 
@@ -33,6 +35,29 @@ class BitCodes(NamedTuple):
         return BitCodes(*(part.take(rows, axis=0) for part in self))
 
 
+class Probe(NamedTuple):
+    """A query, rounded in each layer to odd multiples of a step, which makes it a weighted sum of a few sign vectors.
+
+    Those are its ``planes``. A product with a unit vector is off by at most the layer's error.
+    """
+
+    length: float
+    planes: np.ndarray
+    steps: np.ndarray
+    errors: np.ndarray
+
+    def intervals(self, codes: BitCodes) -> tuple[np.ndarray, np.ndarray]:
+        """For each coded vector, the centre and the radius of an interval that holds its product with the query."""
+        coordinates, centres = _WORD_BITS * self.planes.shape[-1], 0.0
+        for layer, planes in enumerate(self.planes):
+            differing = (np.bitwise_count(codes.words[:, layer] ^ plane).astype(np.int16) for plane in planes)
+            distance = sum(count << bit for bit, count in enumerate(differing)).sum(axis=1)
+            along = (_TOP_LEVEL * coordinates - 2 * distance) * (self.steps[layer] / np.sqrt(coordinates))
+            centres += codes.alignments[:, layer] * along
+        across = np.sqrt(self.length**2 - np.maximum(np.abs(along) - self.errors[-1], 0) ** 2)
+        return centres, codes.alignments @ self.errors + codes.residuals * across
+
+
 @dataclass(frozen=True)
 class Quantiser:
     """Per layer, a rotation into a whole number of 64-bit words of coordinates. It learns nothing from the data."""
@@ -62,29 +87,14 @@ class Quantiser:
             alignments.append(sizes * np.sqrt(rotation.shape[1]))
         return BitCodes(np.stack(words, axis=1), np.hstack(alignments), np.linalg.norm(left, axis=1))
 
-    def intervals(self, query: np.ndarray, codes: BitCodes) -> tuple[np.ndarray, np.ndarray]:
-        """For each coded vector, the centre and the radius of an interval that holds its product with ``query``."""
-        turned, length, centres, radii = query, np.linalg.norm(query), 0.0, 0.0
-        for layer, rotation in enumerate(self.rotations):
-            turned = turned @ rotation
-            along, rounding = _products(turned, codes.words[:, layer])
-            error = rounding + _SLACK * length
-            centres += codes.alignments[:, layer] * along
-            radii += codes.alignments[:, layer] * error
-        return centres, radii + codes.residuals * np.sqrt(length**2 - np.maximum(np.abs(along) - error, 0) ** 2)
-
-
-def _products(query: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, float]:
-    """The product of a rotated query with each code by popcounts, and the most by which any of them is off."""
-    top = (1 << _QUERY_BITS) - 1
-    # The query is rounded to odd multiples of a step, which makes it a weighted sum of a few sign vectors.
-    step = np.abs(query).max() / top
-    levels = np.rint((query / (step or 1) + top) / 2).astype(np.int64)
-    planes = _packed((levels >> np.arange(_QUERY_BITS)[:, None]) & 1)
-    differing = sum(np.bitwise_count(words ^ plane).astype(np.int16) << bit for bit, plane in enumerate(planes))
-    along = (top * len(query) - 2 * differing.sum(axis=1)) * (step / np.sqrt(len(query)))
-    return along, np.linalg.norm(query - step * (2 * levels - top))
+    def probe(self, query: np.ndarray) -> Probe:
+        """Prepare a query once for any number of codes."""
+        turned, length = np.array([*accumulate(self.rotations, np.matmul, initial=query)][1:]), np.linalg.norm(query)
+        steps = np.abs(turned).max(axis=1, keepdims=True) / _TOP_LEVEL
+        levels = np.rint((turned / (steps if length else 1) + _TOP_LEVEL) / 2).astype(np.int64)
+        errors = np.linalg.norm(turned - steps * (2 * levels - _TOP_LEVEL), axis=1) + _SLACK * length
+        return Probe(length, _packed((levels[:, None] >> np.arange(_QUERY_BITS)[:, None]) & 1), steps[:, 0], errors)
 
 
 def _packed(bits: np.ndarray) -> np.ndarray:
-    return np.packbits(bits, axis=1).view(np.uint64)
+    return np.packbits(bits, axis=-1).view(np.uint64)

@@ -8,7 +8,6 @@ keeps only each item's best documents, so neither texts nor postings are shuffle
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -22,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import WORD_SLICE_BYTES, Batches, Ragged, release_memory, slices, use_small_batches
+from scorewright.llm.blocks import query_blocks
 from scorewright.llm.identity import one_row_per_id
 from scorewright.llm.tiles import Leaders, Postings, exact_product
 from scorewright.llm.words import search_terms
-from scorewright.operators.ranking import top_k, with_running_totals
+from scorewright.operators.ranking import top_k
 from scorewright.runtime import Scratch, stash
 
 _POSTINGS = "doc_id bigint, length bigint, terms array<int>, counts array<int>"
@@ -88,18 +88,9 @@ class LexicalSearch:
         """
         use_small_batches(docs.sparkSession)
         texts, asked = _texts(docs, "doc_id"), _texts(items, "item_id")
-        return reduce(DataFrame.union, [self._search_block(texts, block) for block in self._blocks(asked)])
-
-    def _blocks(self, items: DataFrame) -> Iterator[pa.Table]:
-        sized = items.withColumn("bytes", F.zeroifnull(F.octet_length("text")).cast("bigint") + self.k * _BYTES_PER_HIT)
-        if sized.agg(F.zeroifnull(F.sum("bytes"))).first()[0] <= self.block_bytes:
-            yield items.toArrow()
-            return
-        block = F.expr(f"(running_bytes - bytes) div {self.block_bytes}").alias("block")
-        with Scratch(items.sparkSession) as scratch:
-            dealt = scratch.stash(with_running_totals(sized, ["item_id"], ["bytes"]).select(*items.columns, block))
-            for (number,) in dealt.select("block").distinct().collect():
-                yield dealt.where(F.col("block") == number).toArrow()
+        size = F.zeroifnull(F.octet_length("text")).cast("bigint") + self.k * _BYTES_PER_HIT
+        blocks = query_blocks(asked, "item_id", size, self.block_bytes)
+        return reduce(DataFrame.union, [self._search_block(texts, block) for block in blocks])
 
     def _search_block(self, texts: DataFrame, items: pa.Table) -> DataFrame:
         share = texts.sparkSession.sparkContext.broadcast

@@ -1,35 +1,39 @@
 """Hard negatives for contrastive training: rows of another label that score almost as high as an anchor's positives.
 
-Every row is stored once with its one-bit codes. Blocks of anchors then meet shards of rows on the executors, first to
-find the positives and then the negatives. The codes bound each score from both sides, and only the rows whose interval
+Every row is stored once with its one-bit codes. Each block of anchors is broadcast and scans that table twice, for the
+positives and then for the negatives. The codes bound each score from both sides, and only the rows whose interval
 reaches the wanted range are scored in whole numbers. The bounds always hold, so the result is that of a full scan.
+No vector is shuffled, only each task's few best hits, so a frequent label or vector burdens no task more than another.
 """
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from scorewright.llm.arrays import Ragged, bytes_of, columns_of
+from scorewright.llm.arrays import Batches, Ragged, bytes_of, use_small_batches
 from scorewright.llm.bit_codes import BitCodes, Quantiser
+from scorewright.llm.blocks import query_blocks
 from scorewright.llm.identity import one_row_per_id
 from scorewright.operators.ranking import top_k
-from scorewright.runtime import shuffle_tasks, stash
+from scorewright.runtime import stash
 
 _HITS = pa.schema(dict.fromkeys(["anchor_id", "positive_id", "positive_score", "id", "score"], pa.int64()))
 _LARGEST_SCORE = 2**63 - 1
 # The rows with the best estimates are scored first, so many per wanted row, to raise the bar for the others.
 _SEEDS_PER_HIT = 16
-_LEAST_SHARD_ROWS = 1024
+_BYTES_PER_COMPONENT, _BYTES_PER_HIT = 8, 128
 
 
 class Window(NamedTuple):
@@ -40,45 +44,54 @@ class Window(NamedTuple):
     most: int
 
 
-@dataclass(frozen=True)
-class Shard:
-    """The rows that one task holds."""
+class Shard(NamedTuple):
+    """The rows that a task holds at one time."""
 
-    quantiser: Quantiser
     ids: np.ndarray
     vectors: np.ndarray
     codes: BitCodes
 
-    def survivors(self, anchor: np.ndarray, rows: np.ndarray, windows: list[Window], k: int) -> np.ndarray:
-        """Those of ``rows`` that their codes cannot rule out as one of the ``k`` best in some window."""
-        centres, radii = self.quantiser.intervals(anchor, self.codes.take(rows))
+
+class AnchorSearch:
+    """One anchor's ``k`` best rows so far in each of its windows, as sorted ``(-score, id)``."""
+
+    def __init__(self, quantiser: Quantiser, anchor: np.ndarray, windows: list[Window], k: int) -> None:
+        self.anchor, self.probe, self.k = anchor, quantiser.probe(anchor), k
+        self.best: dict[Window, list[tuple[int, int]]] = {window: [] for window in windows}
+
+    def survivors(self, shard: Shard, rows: np.ndarray) -> np.ndarray:
+        """Those of ``rows`` that their codes cannot rule out as one of the best in some window."""
+        centres, radii = self.probe.intervals(shard.codes.take(rows))
         lower, upper, possible = centres - radii, centres + radii, np.zeros(len(rows), bool)
-        cut = len(rows) - k * _SEEDS_PER_HIT
-        seeds = np.sort(self.vectors[rows[np.argpartition(centres, cut)[cut:]] if cut > 0 else rows] @ anchor)
-        for _, least, most in windows:
-            within = seeds[(seeds >= least) & (seeds <= most)]
-            possible |= (upper >= (within[-k] if len(within) >= k else least)) & (lower <= most)
+        cut = len(rows) - self.k * _SEEDS_PER_HIT
+        seeds = shard.vectors[rows[np.argpartition(centres, cut)[cut:]] if cut > 0 else rows] @ self.anchor
+        for (_, least, most), kept in self.best.items():
+            known = sorted([*seeds[(seeds >= least) & (seeds <= most)].tolist(), *(-minus for minus, _ in kept)])
+            possible |= (upper >= (known[-self.k] if len(known) >= self.k else least)) & (lower <= most)
         return rows[possible]
 
-    def best(self, anchor: np.ndarray, rows: np.ndarray, windows: list[Window], k: int) -> list[tuple[int, ...]]:
-        """``(positive_id, positive_score, id, score)`` of the ``k`` best of ``rows`` in each window."""
-        rows, hits = self.survivors(anchor, rows, windows, k), []
-        ids, scores = self.ids[rows], self.vectors.take(rows, axis=0) @ anchor
-        for positive_id, least, most in windows:
+    def offer(self, shard: Shard, rows: np.ndarray) -> None:
+        """Take in some ``rows`` of a shard."""
+        rows = self.survivors(shard, rows)
+        ids, scores = shard.ids[rows], shard.vectors.take(rows, axis=0) @ self.anchor
+        for (_, least, most), kept in self.best.items():
             within = np.flatnonzero((scores >= least) & (scores <= most))
-            best = within[np.lexsort((ids[within], -scores[within]))[:k]]
-            hits += [(positive_id, most, *hit) for hit in zip(ids[best].tolist(), scores[best].tolist(), strict=True)]
-        return hits
+            leading = within[np.lexsort((ids[within], -scores[within]))[: self.k]]
+            kept[:] = sorted([*kept, *zip((-scores[leading]).tolist(), ids[leading].tolist(), strict=True)])[: self.k]
+
+    def hits(self) -> Iterator[tuple[int, int, int, int]]:
+        """``(positive_id, positive_score, id, score)`` of each row that is kept."""
+        for (positive_id, _, most), kept in self.best.items():
+            yield from ((positive_id, most, found, -minus) for minus, found in kept)
 
 
 @dataclass(frozen=True)
 class NegativeMiner:
     """For each anchor's best ``positives``, finds the best ``negatives`` that reach ``least_percent`` of its score.
 
-    A component ``x`` counts as ``floor(scale * x)``, and a score is the inner product of those whole numbers. A task
-    holds about ``task_values`` components of rows and an eighth as many of anchors. Both are dealt by their ids, so a
-    frequent label or vector burdens no task more than another. More ``layers`` of codes leave fewer rows to be scored,
-    and change no result.
+    A component ``x`` counts as ``floor(scale * x)``, and a score is the inner product of those whole numbers. More
+    ``layers`` of codes leave fewer rows to be scored, and change no result. A block holds about ``block_bytes`` of
+    anchors, counting their vectors and their hits, and only one block at a time is collected and broadcast.
     """
 
     positives: int = 5
@@ -86,7 +99,7 @@ class NegativeMiner:
     least_percent: int = 80
     scale: int = 256
     layers: int = 4
-    task_values: int = 1 << 21
+    block_bytes: int = 32 << 20
     seed: int = 0
 
     def mine(self, vectors: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -98,24 +111,14 @@ class NegativeMiner:
         scaled length is 2 ** 31 or more, as its scores would not fit 64 bits. Of rows that share an id the least vector
         counts, and shorter vectors are padded with zeros. Other columns are ignored, and an empty table gives no rows.
         """
+        use_small_batches(vectors.sparkSession)
         rows, asked = self._usable(vectors), stash(self._usable(anchors))
-        extents = [side.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first() for side in (rows, asked)]
-        (size, anchor_count), widths = zip(*extents, strict=True)
-        width, cores = max(*widths, 1), vectors.sparkSession.sparkContext.defaultParallelism
+        width = rows.select("vector").union(asked.select("vector")).agg(F.max(F.size("vector"))).first()[0] or 1
         quantiser = Quantiser.draw(width, self.layers, self.seed)
-        grid = _Grid(
-            stash(rows.withColumn("coded", _coded(quantiser)).select(*rows.columns, "coded.*")),
-            quantiser,
-            shards=max(math.ceil(size * width / self.task_values), min(size // _LEAST_SHARD_ROWS, cores), 1),
-            blocks=max(math.ceil(8 * anchor_count * width / self.task_values), 1),
-        )
-
-        anything = F.array(_window(F.col("id"), F.lit(-_LARGEST_SCORE), F.lit(_LARGEST_SCORE)))
-        positives = grid.best(asked.withColumn("windows", anything), self.positives, same_label=True)
-        least = F.ceil(F.col("score").cast("decimal(19)") * self.least_percent / 100).cast("bigint")
-        windows = F.collect_list(_window(F.col("id"), least, F.col("score")))
-        wanted = positives.groupBy("anchor_id").agg(windows).toDF("id", "windows")
-        return grid.best(asked.join(wanted, "id"), self.negatives, same_label=False).selectExpr(
+        coded = stash(rows.withColumn("coded", _coded(quantiser)).select(*rows.columns, "coded.*"))
+        size = F.lit(width * _BYTES_PER_COMPONENT + self.positives * self.negatives * _BYTES_PER_HIT)
+        found = [self._mine_block(coded, quantiser, each) for each in query_blocks(asked, "id", size, self.block_bytes)]
+        return reduce(DataFrame.union, found).selectExpr(
             "anchor_id", "positive_id", "rank", "id AS negative_id", "positive_score", "score AS negative_score"
         )
 
@@ -127,36 +130,19 @@ class NegativeMiner:
         usable = named.where(F.col("label").isNotNull() & fits)
         return one_row_per_id(usable.withColumn("vector", F.expr("transform(vector, x -> floor(x))")), "id", "vector")
 
+    def _mine_block(self, coded: DataFrame, quantiser: Quantiser, anchors: pa.Table) -> DataFrame:
+        def best(windows: dict[int, list[tuple[int, int, int]]], k: int, same_label: bool) -> DataFrame:
+            asked = coded.sparkSession.sparkContext.broadcast((anchors, windows))
+            hits = coded.mapInArrow(partial(_search, quantiser, asked, k, same_label), from_arrow_schema(_HITS))
+            ranked = stash(top_k(hits, "score", "id", k, ["anchor_id", "positive_id"]))
+            asked.destroy()
+            return ranked
 
-@dataclass(frozen=True)
-class _Grid:
-    """The coded rows, and how many shards of them and blocks of anchors there are. Each pair of those is a cell."""
-
-    rows: DataFrame
-    quantiser: Quantiser
-    shards: int
-    blocks: int
-
-    def best(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
-        """The ``k`` best rows, with their ``rank``, for each of the ``windows`` of each anchor."""
-        spark = anchors.sparkSession
-        tasks = min(self.shards * self.blocks, max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism))
-        first = F.pmod(F.hash("id"), F.lit(self.blocks)) * self.shards
-        shard, last = F.pmod(F.hash("id"), F.lit(self.shards)), F.lit(self.shards * self.blocks - 1)
-        asked, offered = (
-            side.withColumn("cell", F.explode(cells)).repartitionById(tasks, "cell").groupBy("cell")
-            for side, cells in [
-                (anchors, F.sequence(first, first + self.shards - 1)),
-                (self.rows, F.sequence(shard, last, F.lit(self.shards))),
-            ]
-        )
-        search = partial(_search_cell, self.quantiser, k, same_label)
-        hits = asked.cogroup(offered).applyInArrow(lambda block, rows: search(block, rows), from_arrow_schema(_HITS))
-        return top_k(hits, "score", "id", k, ["anchor_id", "positive_id"])
-
-
-def _window(*bounds: Column) -> Column:
-    return F.struct(*(bound.alias(name) for bound, name in zip(bounds, Window._fields, strict=True)))
+        anything = {anchor: [(anchor, -_LARGEST_SCORE, _LARGEST_SCORE)] for anchor in anchors["id"].to_pylist()}
+        below_positives = defaultdict(list)
+        for hit in best(anything, self.positives, same_label=True).collect():
+            below_positives[hit.anchor_id].append((hit.id, -(-hit.score * self.least_percent // 100), hit.score))
+        return best(below_positives, self.negatives, same_label=False)
 
 
 def _coded(quantiser: Quantiser) -> Column:
@@ -176,17 +162,25 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _search_cell(quantiser: Quantiser, k: int, same_label: bool, anchors: pa.Table, rows: pa.Table) -> pa.Table:
-    if not (len(anchors) and len(rows)):
-        return _HITS.empty_table()
-    width, (ids, labels, residuals) = quantiser.width, columns_of(rows, ["id", "label", "residual"])
-    words, alignments = (bytes_of(rows[name].combine_chunks()).values for name in ("words", "alignments"))
+def _shard(rows: pa.RecordBatch, quantiser: Quantiser) -> Shard:
     shape = (len(rows), len(quantiser.rotations))
-    codes = BitCodes(words.view(np.uint64).reshape(*shape, -1), alignments.view(float).reshape(shape), residuals)
-    shard, hits = Shard(quantiser, ids, _matrix(rows["vector"], width), codes), []
-    described = anchors.select(["id", "label", "windows"]).to_pylist()
-    for anchor, vector in zip(described, _matrix(anchors["vector"], width), strict=True):
-        eligible = np.flatnonzero(((labels == anchor["label"]) == same_label) & (ids != anchor["id"]))
-        windows = [Window(**window) for window in anchor["windows"]]
-        hits += [(anchor["id"], *hit) for hit in shard.best(vector, eligible, windows, k)]
-    return pa.table(list(np.array(hits, np.int64).reshape(-1, len(_HITS)).T), schema=_HITS)
+    words = bytes_of(rows["words"]).values.view(np.uint64).reshape(*shape, -1)
+    alignments = bytes_of(rows["alignments"]).values.view(float).reshape(shape)
+    codes = BitCodes(words, alignments, np.asarray(rows["residual"]))
+    return Shard(np.asarray(rows["id"]), _matrix(rows["vector"], quantiser.width), codes)
+
+
+def _search(quantiser: Quantiser, asked: Broadcast, k: int, same_label: bool, batches: Batches) -> Batches:
+    anchors, windows = asked.value
+    keys = zip(anchors["id"].to_pylist(), anchors["label"].to_pylist(), strict=True)
+    searches = {
+        (anchor_id, label): AnchorSearch(quantiser, vector, [Window(*each) for each in windows[anchor_id]], k)
+        for (anchor_id, label), vector in zip(keys, _matrix(anchors["vector"], quantiser.width), strict=True)
+        if anchor_id in windows
+    }
+    for batch in batches:
+        shard, labels = _shard(batch, quantiser), np.asarray(batch["label"])
+        for (anchor_id, label), search in searches.items():
+            search.offer(shard, np.flatnonzero(((labels == label) == same_label) & (shard.ids != anchor_id)))
+    hits = [(anchor_id, *hit) for (anchor_id, _), search in searches.items() for hit in search.hits()]
+    yield pa.record_batch(list(np.array(hits, np.int64).reshape(-1, len(_HITS)).T), schema=_HITS)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from scorewright.llm import queries
 from scorewright.llm.bit_codes import Quantiser
-from scorewright.llm.negatives import NegativeMiner, Shard, Window
+from scorewright.llm.negatives import AnchorSearch, NegativeMiner, Shard, Window
 from scorewright.runtime import small_frame
 from tests.llm.corpus import CLASHING_COLUMNS, stated_rows
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, session_settings
 
 UNUSABLE = [
     (None, [1.0], 0),
@@ -56,7 +56,7 @@ def test_every_product_lies_in_its_interval(width, layers):
     vectors = np.vstack([spread, -spread[:9], on_a_code, np.eye(2, width, dtype=int), np.zeros((1, width), int)])
     codes = quantiser.encode(vectors)
     for query in vectors:
-        centres, radii = quantiser.intervals(query, codes)
+        centres, radii = quantiser.probe(query).intervals(codes)
         assert np.all((centres - radii <= vectors @ query) & (vectors @ query <= centres + radii))
 
 
@@ -65,14 +65,16 @@ def test_the_codes_rule_out_most_rows(between, within, layers):
     chance, quantiser = np.random.default_rng(0), Quantiser.draw(64, layers, seed=1)
     vectors = between * chance.normal(size=(50, 64)).repeat(200, axis=0) + within * chance.normal(size=(10_000, 64))
     vectors = (256 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(int)
-    shard, scores = Shard(quantiser, np.arange(10_000), vectors, quantiser.encode(vectors)), vectors @ vectors[0]
+    shard, scores = Shard(np.arange(10_000), vectors, quantiser.encode(vectors)), vectors @ vectors[0]
     most = int(np.sort(scores)[-5])
-    search = (vectors[0], shard.ids, [Window(0, most * 8 // 10, most)], 5)
-    assert len(shard.survivors(*search)) < 1000
-    assert [hit[-1] for hit in shard.best(*search)] == sorted(scores[scores <= most], reverse=True)[:5]
+    search = AnchorSearch(quantiser, vectors[0], [Window(0, most * 8 // 10, most)], k=5)
+    assert len(search.survivors(shard, shard.ids)) < 1000
+    for rows in np.split(shard.ids, [2, 90, 5000]):
+        search.offer(shard, rows)
+    assert [hit[-1] for hit in search.hits()] == sorted(scores[scores <= most], reverse=True)[:5]
 
 
-@pytest.mark.parametrize("miner", [NegativeMiner(), NegativeMiner(task_values=500)], ids=["one cell", "many cells"])
+@pytest.mark.parametrize("miner", [NegativeMiner(), NegativeMiner(block_bytes=50_000)], ids=["one block", "four"])
 def test_negatives_equal_those_from_every_pair(spark, as_on_a_cluster, miner):
     chance = np.random.default_rng(2)
     rows = [(key, (chance.integers(-3, 4, 6) / 200).tolist(), int(chance.integers(4))) for key in range(-20, 280)]
@@ -80,9 +82,9 @@ def test_negatives_equal_those_from_every_pair(spark, as_on_a_cluster, miner):
     rows += [(500, [0.0] * 6, 0), (510, [], 1), (520, [0.01], 2), (530, [0.01] * 9, 3), (2**63 - 1, [0.02] * 6, 1)]
     rows += [(600, [0.01] * 6, 7), (601, [-0.01] * 6, 7), (610, [0.01] * 6, 8), rows[20], (10, [-1.0] * 6, rows[30][2])]
     table = embeddings(spark, rows + UNUSABLE)
-    found = miner.mine(table, table.where("vec_id % 10 = 0"))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = miner.mine(table, table.where("vec_id % 10 = 0"))
     assert_rows(found, plain_negatives(rows, anchor_every=10))
-    assert not any(word in plan_of(found) for word in ("Cartesian", "NestedLoop"))
 
 
 def test_the_ends_of_the_range_belong_to_it(spark):
