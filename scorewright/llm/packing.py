@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from scorewright.llm.arrays import Batches, Ragged, bytes_of, columns_of, offsets_of, ranges, runs
+from scorewright.llm.arrays import Batches, Ragged, binary_array, bytes_of, columns_of, offsets_of, ranges, runs
 from scorewright.llm.tokens import ID_BYTES, SharedTokenizer
 from scorewright.runtime import stash
 
@@ -104,6 +104,13 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def pack_and_assemble(pieces: DataFrame, capacity: Capacity, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+    """:func:`assemble_sequences` of :func:`pack` with one shuffle less, as a sequence never leaves its shard's task."""
+    placed = pack(pieces.select("doc_id", "piece", "length", "ids"), capacity, shard_pieces)
+    schema = "sequence_id bigint, ids binary, doc_ids array<bigint>, lengths array<bigint>"
+    return placed.sortWithinPartitions(*_PLACEMENT).mapInArrow(_assemble, schema)
+
+
 class Bins:
     """The residual capacities of one shard's sequences."""
 
@@ -165,3 +172,23 @@ def _place(capacity: Capacity, batches: Batches) -> Batches:
             sequences[run], offsets[run] = bins.place(int(lengths[run.start]), run.stop - run.start)
         carried = batch.drop_columns("sequence_id")
         yield carried.append_column("sequence_id", first_ids + sequences).append_column("offset", offsets)
+
+
+def _assemble(batches: Batches) -> Batches:
+    """Join sorted pieces into sequences. A batch's last sequence waits, as it may go on in the next batch."""
+    waiting = []
+    for batch in batches:
+        pieces = pa.concat_batches([*waiting, batch])
+        last = runs(np.asarray(pieces["sequence_id"]))[-1]
+        waiting = [pieces[last]]
+        if last.start:
+            yield _sequences(pieces[: last.start])
+    yield from map(_sequences, waiting)
+
+
+def _sequences(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    numbers, counts = np.unique(np.asarray(pieces["sequence_id"]), return_counts=True)
+    bounds, ids = offsets_of(counts).astype(np.int32), bytes_of(pieces["ids"])
+    lists = [pa.ListArray.from_arrays(bounds, pieces[column]) for column in ("doc_id", "length")]
+    joined = binary_array(ids.values, offsets_of(ids.counts)[bounds])
+    return pa.record_batch([numbers, joined, *lists], ["sequence_id", "ids", "doc_ids", "lengths"])

@@ -20,7 +20,7 @@ from scorewright.llm.lexical import LexicalSearch
 from scorewright.llm.mixing import Mixture, Tempered, with_tokens_and_topic
 from scorewright.llm.negatives import NegativeMiner
 from scorewright.llm.neighbours import CurveSearch
-from scorewright.llm.packing import Capacity, assemble_sequences, cut_pieces, pack
+from scorewright.llm.packing import Capacity, cut_pieces, pack, pack_and_assemble
 from scorewright.llm.quality import QualityModel
 from scorewright.llm.quotations import build_conversations, link_replies
 from scorewright.llm.token_files import read_token_files, write_token_files
@@ -85,7 +85,7 @@ def packed_sequences(spark: SparkSession, input_dir: str, tokenizer_file: str |
     """All documents as training sequences within ``LIMITED_SEQUENCE``, with what each uses of its three limits."""
     docs = Tables(spark, input_dir).read("documents")
     pieces = cut_pieces(docs, corpus_tokenizer(spark, tokenizer_file), LIMITED_PIECE)
-    return assemble_sequences(pack(pieces, LIMITED_SEQUENCE, SHARD_PIECES_WITH_IDS)).selectExpr(
+    return pack_and_assemble(pieces, LIMITED_SEQUENCE, SHARD_PIECES_WITH_IDS).selectExpr(
         "sequence_id",
         "aggregate(lengths, 0L, (total, n) -> total + n) AS n_tokens",
         "size(lengths) AS n_pieces",

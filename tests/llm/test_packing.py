@@ -12,9 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorewright.llm import queries
-from scorewright.llm.packing import Bins, Capacity, assemble_sequences, cut_pieces, pack
+from scorewright.llm.packing import Bins, Capacity, assemble_sequences, cut_pieces, pack, pack_and_assemble
 from tests.llm.corpus import ODD_TEXTS
-from tests.support import assert_rows, read_rows, tuples
+from tests.support import assert_rows, read_rows, session_settings, tuples
 
 
 def place_in_turn(lengths: list[int], capacity: Capacity) -> list[tuple[int, int]]:
@@ -77,6 +77,8 @@ def test_odd_documents_are_packed_whole_within_all_limits(spark, odd_docs, plain
         assert (np.array([sum(row.lengths), len(row.lengths), sum(np.square(row.lengths))]) <= capacity.limits()).all()
     for piece in placed.collect():
         assert sequences[piece.sequence_id].ids[4 * piece.offset :].startswith(piece.ids)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert {row.sequence_id: row for row in pack_and_assemble(pieces, capacity, 500).collect()} == sequences
 
 
 def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, sample_dir, plain_ids):
