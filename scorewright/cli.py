@@ -32,6 +32,7 @@ _OPTION_FORMS: dict[Any, dict[str, Any]] = {
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
+    float | None: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},
     Sequence[int]: {"type": int, "nargs": "+"},
