@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorewright.operators.dedupe import last_per_key
 from scorewright.operators.joins import broadcast_if_few, lookup
-from scorewright.runtime import run_together, stash
+from scorewright.runtime import Scratch, run_together
 from scorewright.sources.outputs import Output
 from scorewright.sources.stored_table import StoredTable, newest_per
 from scorewright.sources.tables import SCHEMAS, Tables
@@ -58,9 +58,10 @@ class IntentLabels:
         """One pass cuts the history to the batch's names; everything after it costs as much as those names."""
         arrived = valid.select(*_CALL_COLUMNS)
         names = broadcast_if_few(arrived.select("name").distinct())
-        earlier = stash(lookup(self.calls.read(), names, ["name"], "call_id", "left_semi"))
-        self.calls.upsert(arrived.distinct().join(earlier, "call_id", "left_anti"))
-        self.labels.upsert(latest_intents(earlier.unionByName(arrived)))
+        with Scratch(valid.sparkSession) as scratch:
+            earlier = scratch.stash(lookup(self.calls.read(), names, ["name"], "call_id", "left_semi"))
+            self.calls.upsert(arrived.distinct().join(earlier, "call_id", "left_anti"))
+            self.labels.upsert(latest_intents(earlier.unionByName(arrived)))
 
 
 def call_outcome_upsert(
