@@ -22,11 +22,14 @@ from scorewright.sources.tables import Tables
 
 FIRST_START = date(2019, 10, 12)
 CAMPAIGN_DAYS = 10
+PAST_CAMPAIGNS = tuple(range(1, 9))
 SEMESTER = timedelta(days=183)
 
 _TABLE = "snapshots"
 _COUNTERS = ("operate_total", "tender_count", "iswin_count", "semester_tender_count")
 
+SNAPSHOT_FEATURES = ("years", *_COUNTERS)
+
 
 class Campaign(NamedTuple):
     """A campaign runs from the midnight that begins ``start`` up to, but not including, that of ``end``."""
@@ -64,14 +67,14 @@ def publish_snapshots(tables: Tables, output: Output, calendar: Sequence[Campaig
 def read_snapshots(output: Output) -> DataFrame:
     """The rows of all stored campaigns. A filter on ``campaign`` reads only its folder."""
     stored = output.spark.read.parquet(output.path(_TABLE))
-    return stored.select(F.col("campaign").cast("int"), "supplier_id", "label", "years", *_COUNTERS)
+    return stored.select(F.col("campaign").cast("int"), "supplier_id", "label", *SNAPSHOT_FEATURES)
 
 
 def campaign_snapshot_job(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    campaigns: Sequence[int] = tuple(range(1, 9)),
+    campaigns: Sequence[int] = PAST_CAMPAIGNS,
     first_start: date = FIRST_START,
     campaign_days: int = CAMPAIGN_DAYS,
 ) -> DataFrame:
