@@ -88,6 +88,12 @@ def bytes_of(cells: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets))
 
 
+def code_points(texts: pa.Array) -> Ragged:
+    """The code points of a string column without nulls."""
+    points = np.frombuffer(bytes_of(texts).values.tobytes().decode().encode("utf-32-le"), "<u4")
+    return Ragged(points, pc.utf8_length(texts).to_numpy().astype(np.int64))
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of ``data`` cut at ``offsets``, without copying them."""
     bounds = pa.array(offsets, pa.int32()).buffers()[1]

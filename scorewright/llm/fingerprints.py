@@ -4,7 +4,11 @@ A random walk (Chakraborty, Goldenberg and Koucky, 2016) writes down the charact
 fixed by the step and that character, to decide whether to move on. All texts share the coins. An edit puts two
 walks out of step, but once they happen to meet again they stay together. A fingerprint is an even sample of what
 several such walks write. Bands of sampled positions find candidates, and the exact edit distance verifies them
-(Zhang and Zhang, 2017). The links that the bands miss are found by :mod:`scorewright.llm.segments`.
+(Zhang and Zhang, 2017).
+
+A header or an added paragraph puts two walks too far out of step to meet again. So further bands sample short walks
+from shifted starts, the *anchors*, which the text's own content picks and which therefore move along with it. The links
+that all bands miss are found by :mod:`scorewright.llm.segments`.
 """
 
 from __future__ import annotations
@@ -20,7 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.arrays import SLICE_BYTES, Ragged, bytes_of, offsets_of, per_text, ranges, runs
+from scorewright.llm.arrays import SLICE_BYTES, Ragged, bytes_of, code_points, offsets_of, per_text, runs
+from scorewright.llm.edit_distance import within_edits
 from scorewright.llm.identity import one_row_per_id
 from scorewright.llm.linking import Linker, with_component, with_representative
 from scorewright.llm.segments import TILE_CHARS, segment_candidates
@@ -36,11 +41,10 @@ _PERIOD = 512
 _MEAN_STEPS, _MOST_STEPS = 2, 3
 # With fewer walks than this under way, a plain loop is faster than a vectorised step.
 _LEAST_LANES = 48
-# Together these bound the working memory of verification.
-_DIAGONALS_AT_ONCE, _LONGEST_STRETCH = 1 << 16, 128
-# Following diagonals costs the square of the edits. Beyond so many, whole columns as bit vectors are faster.
-_DIAGONAL_EDITS = 32
-_COLUMNS_AT_ONCE = 128
+# An anchor is picked by the hash of eight symbols. Of the walk from it, these steps are sampled.
+_ANCHOR_SYMBOLS, _ANCHOR_STEPS = 8, (1, 7, 13, 19, 25, 31)
+# Together these bound the working memory for anchors, bands and comparisons.
+_PLACES_AT_ONCE, _TEXTS_AT_ONCE = 1 << 16, 2048
 
 
 @dataclass(frozen=True)
@@ -63,8 +67,8 @@ class EditEmbedding:
 
         @F.arrow_udf("double")
         def compare_fingerprints(ones: pa.Array, others: pa.Array) -> pa.Array:
-            pairs = zip(ones.to_pylist(), others.to_pylist(), strict=True)
-            return pa.array([None if None in pair else self.compare(*pair) for pair in pairs], pa.float64())
+            parts = runs(np.arange(len(ones)) // _TEXTS_AT_ONCE)
+            return pa.concat_arrays([self.compare(ones[part], others[part]) for part in parts])
 
         return compare_fingerprints(one, other)
 
@@ -72,7 +76,7 @@ class EditEmbedding:
         """The fingerprint of each of a few texts."""
         sizes, symbols = pc.utf8_length(texts).to_numpy().astype(np.int64), _symbols(texts)
         bounds, written = offsets_of(sizes), np.append(symbols, np.uint8(_END))
-        steps = np.array([self.stride(size) for size in sizes.tolist()])[:, None] * np.arange(self.samples)
+        steps = self.stride(sizes)[:, None] * np.arange(self.samples)
         sampled = []
         for stays in self._stays(symbols, sizes):
             arrivals = offsets_of(stays)
@@ -80,23 +84,45 @@ class EditEmbedding:
             sampled.append(written[np.where(places < bounds[1:, None], places, -1)])
         return pa.array([f"{size}:{'.'.join(map(_printed, walks))}" for size, *walks in zip(sizes, *sampled)])
 
-    def compare(self, one: str, other: str) -> float:
-        """The likeness of two fingerprints, at the steps that both have sampled."""
-        (size, finer), (longer, coarser) = sorted(map(self.parse, (one, other)), key=lambda parsed: parsed[0])
-        places = np.arange(self.samples + 1) * (self.stride(longer) // self.stride(size))
-        finer = finer.take(places, axis=1, mode="clip")
-        compared = ((finer != _END) | (coarser != _END)).sum(axis=1)
-        return float(1 - ((finer != coarser).sum(axis=1) / np.maximum(compared, 1)).min())
-
-    def parse(self, fingerprint: str) -> tuple[int, np.ndarray]:
-        """The text's length and one row per walk: its samples, filled up with at least one end mark."""
-        size, _, walks = fingerprint.partition(":")
-        rows = (base64.b64decode(walk).ljust(self.samples + 1, bytes([_END])) for walk in walks.split("."))
-        return int(size), np.frombuffer(b"".join(rows), np.uint8).reshape(self.walks, -1)
-
-    def stride(self, size: int) -> int:
+    def compare(self, ones: pa.Array, others: pa.Array) -> pa.Array:
+        """The likeness of each of a few pairs of fingerprints, at the steps that both have sampled."""
+        missing, of_empty_text = pc.or_(ones.is_null(), others.is_null()), "0:" + "." * (self.walks - 1)
+        sides = [self.parse(side.fill_null(of_empty_text)) for side in (ones, others)]
+        steps = self.stride(np.maximum(sides[0][0], sides[1][0]))[:, None, None] * np.arange(self.samples + 1)
+        one, other = (self.samples_at(*side, steps) for side in sides)
+        compared = ((one != _END) | (other != _END)).sum(axis=-1)
+        differing = (one != other).sum(axis=-1) / np.maximum(compared, 1)
+        return pa.array(1 - differing.min(axis=1), mask=np.asarray(missing))
+
+    def parse(self, fingerprints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's length, and by text and walk its samples, filled up with at least one end mark."""
+        fields = pc.split_pattern_regex(fingerprints, "[:.]")
+        walks = pc.ascii_rtrim(pc.list_slice(fields, 1).flatten(), "=")
+        # Padded to one length of whole base64 groups, all walks can be decoded in one call.
+        groups = self.samples // 3 + 1
+        padded = bytes_of(pc.ascii_rpad(walks, 4 * groups, "A")).values.tobytes()
+        decoded = np.frombuffer(base64.b64decode(padded), np.uint8).reshape(-1, 3 * groups)[:, : self.samples + 1]
+        written = np.arange(self.samples + 1) < 3 * pc.binary_length(walks).to_numpy()[:, None] // 4
+        sizes = pc.list_element(fields, 0).cast(pa.int64()).to_numpy()
+        return sizes, np.where(written, decoded, np.uint8(_END)).reshape(len(sizes), self.walks, self.samples + 1)
+
+    def samples_at(self, sizes: np.ndarray, samples: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """What parsed fingerprints hold for ``steps``, which are given by text and walk as multiples of its stride."""
+        return np.take_along_axis(samples, np.minimum(steps // self.stride(sizes)[:, None, None], self.samples), -1)
+
+    def anchored_samples(self, texts: pa.Array, anchors: int) -> np.ndarray:
+        """By text and anchor, the samples of a short walk from there; end marks where a text lacks the anchor."""
+        symbols = np.append(_symbols(texts), np.full(_ANCHOR_STEPS[-1] + 1, _END, np.uint8))
+        places = _anchors(symbols, offsets_of(pc.utf8_length(texts).to_numpy()), anchors)
+        coins, written = self.coins()[0], []
+        for step in range(_ANCHOR_STEPS[-1] + 1):
+            written.append(symbols.take(places))
+            places = places + coins[step].take(written[-1])
+        return np.stack([written[step] for step in _ANCHOR_STEPS], axis=-1)
+
+    def stride(self, sizes: np.ndarray | int) -> np.ndarray:
         """The steps between samples. As a power of two, it makes a longer text's samples a subset of a shorter's."""
-        return 1 << max(math.ceil(_MOST_STEPS * size / self.samples) - 1, 0).bit_length()
+        return 1 << np.ceil(np.log2(np.maximum(_MOST_STEPS * sizes / self.samples, 1))).astype(np.int64)
 
     def coins(self) -> np.ndarray:
         """Whether a walk moves on, by walk, step and symbol. On the last step of a period it always does."""
@@ -123,9 +149,14 @@ class EditEmbedding:
 class EditJoin:
     """Links texts that differ in at most ``edit_share`` of the longer one, and by ``most_edits`` if that is given.
 
-    Texts are candidates if they agree at all ``band_width`` positions of one of the ``bands`` of some walk. That
-    gathers close copies without pairing them all. An exact segment filter then finds every link left between the
-    groups, so none is wrong or missed, and neither the bands nor ``tile_chars`` change the result.
+    Texts are candidates if they agree at all ``band_width`` positions of one of the ``bands`` of some walk, or
+    on the walks from all ``band_anchors`` anchors of one of the ``anchored_bands``. That gathers close copies without
+    pairing them all. An exact segment filter then finds every link left between the groups, so none is wrong or missed,
+    and neither the bands nor ``tile_chars`` change the result.
+
+    The cost of that filter grows with the square of the texts of like length. A join that is not ``exhaustive`` leaves
+    it out. It shuffles a fixed number of keys per text, and only the texts of candidates. Its links are verified all
+    the same, but it misses some copies whose edits are both many and scattered.
     """
 
     embedding: EditEmbedding = EditEmbedding(walks=6)
@@ -133,6 +164,9 @@ class EditJoin:
     edit_share: float = 0.1
     bands: int = 4
     band_width: int = 12
+    anchored_bands: int = 16
+    band_anchors: int = 4
+    exhaustive: bool = True
     tile_chars: int = TILE_CHARS
 
     def __post_init__(self) -> None:
@@ -166,11 +200,26 @@ class EditJoin:
         )
         shared = stash(postings.groupBy("key").count().where("count > 1").drop("count"))
         linker = Linker(stash(postings.join(shared, "key")), texts.toDF("id", "value"), self._similar)
-        banded = linker.components()
-        candidates = segment_candidates(_distinct_texts(texts, members, banded), self._limits, self.tile_chars)
-        grouped = with_component(members, linker.merged(banded, candidates))
+        components = linker.components()
+        if self.exhaustive:
+            distinct = _distinct_texts(texts, members, components)
+            components = linker.merged(components, segment_candidates(distinct, self._limits, self.tile_chars))
+        grouped = with_component(members, components)
         return grouped.select("doc_id", "n_chars", "component_id", "representative_id")
 
+    def band_keys(self, texts: pa.Array) -> Ragged:
+        """Each text's bands in its own class of lengths and in the one below, so that neighbouring classes meet."""
+        sizes, samples = self.embedding.parse(self.embedding.fingerprints(texts))
+        lower = (np.log(np.maximum(sizes, 1)) / math.log(self._growth())).astype(np.int64)
+        anchored, complete = self._anchored_bands(texts)
+        keys, present = [], []
+        for classes in (lower, lower + 1):
+            whole = self._whole_bands(sizes, samples, classes)
+            keys += [whole, anchored + scrambled(~classes.view(np.uint64))[:, None]]
+            present += [np.ones(whole.shape, bool), complete]
+        kept = np.hstack(present)
+        return Ragged(np.hstack(keys).view(np.int64)[kept], kept.sum(axis=1))
+
     def _limits(self, longer: np.ndarray) -> np.ndarray:
         """The edits allowed in pairs whose longer texts have these lengths."""
         return (self.edit_share * longer).astype(np.int64).clip(0, self.most_edits)
@@ -185,19 +234,23 @@ class EditJoin:
         return 1 / (1 - self.edit_share)
 
     def _band_lists(self, texts: pa.Array) -> pa.Array:
-        """Each text's bands in its own class of lengths and in the one below, so that neighbouring classes meet."""
-        lists, layouts = [], {}
-        for size, samples in map(self.embedding.parse, self.embedding.fingerprints(texts).to_pylist()):
-            own, keys = int(math.log(max(size, 1), self._growth())) + 1, []
-            for length_class in (own - 1, own):
-                if length_class not in layouts:
-                    layouts[length_class] = self._layout(length_class)
-                steps, factors = layouts[length_class]
-                places = np.minimum(steps // self.embedding.stride(size), self.embedding.samples)
-                picked = samples[np.arange(len(samples))[:, None, None], places]
-                keys.append(((picked + np.uint64(1)) * factors).sum(axis=-1).ravel())
-            lists.append(np.concatenate(keys).view(np.int64))
-        return pa.array(lists, pa.list_(pa.int64()))
+        parts = runs(np.arange(len(texts)) // _TEXTS_AT_ONCE)
+        return pa.concat_arrays([self.band_keys(texts[part]).to_lists() for part in parts])
+
+    def _whole_bands(self, sizes: np.ndarray, samples: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """By text, the keys of the bands that span its whole walks, as laid out for its class in ``classes``."""
+        distinct, places = np.unique(classes, return_inverse=True)
+        steps, factors = (np.stack(part)[places] for part in zip(*map(self._layout, distinct.tolist()), strict=True))
+        picked = self.embedding.samples_at(sizes, samples, steps.reshape(len(sizes), self.embedding.walks, -1))
+        return ((picked.reshape(steps.shape) + np.uint64(1)) * factors).sum(axis=-1).reshape(len(sizes), -1)
+
+    def _anchored_bands(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """By text and anchored band, the hash of its samples and whether the text has all of its anchors."""
+        shape = (self.anchored_bands, self.band_anchors * len(_ANCHOR_STEPS))
+        samples = self.embedding.anchored_samples(texts, self.anchored_bands * self.band_anchors)
+        samples = samples.reshape(len(texts), *shape)
+        factors = scrambled(np.arange(1, math.prod(shape) + 1, dtype=np.uint64)).reshape(shape)
+        return ((samples + np.uint64(1)) * factors).sum(axis=-1), (samples != _END).all(axis=-1)
 
     def _layout(self, length_class: int) -> tuple[np.ndarray, np.ndarray]:
         """The steps that each band reads, one from every stretch of the class's longest walk, and hash factors."""
@@ -212,8 +265,7 @@ class EditJoin:
         @F.arrow_udf("boolean")
         def verify_edits(ones: pa.Array, others: pa.Array) -> pa.Array:
             limits = self._limits(np.maximum(pc.utf8_length(ones), pc.utf8_length(others)))
-            parts = runs(np.arange(len(limits)) * (2 * _DIAGONAL_EDITS + 1) // _DIAGONALS_AT_ONCE)
-            return pa.array(np.concatenate([within_edits(ones[part], others[part], limits[part]) for part in parts]))
+            return pa.array(within_edits(ones, others, limits))
 
         return verify_edits(one, other)
 
@@ -227,110 +279,34 @@ def _distinct_texts(texts: DataFrame, members: DataFrame, components: DataFrame)
     )
 
 
-def within_edits(ones: pa.Array, others: pa.Array, limits: np.ndarray) -> np.ndarray:
-    """Whether the edit distance of each pair of texts is at most its limit.
-
-    Pairs with few edits are settled together. Each of the others is then compared up to its whole limit.
-    """
-    near = _within_diagonals(ones, others, np.minimum(limits, _DIAGONAL_EDITS))
-    rest = np.flatnonzero(~near & (limits > _DIAGONAL_EDITS))
-    if len(rest):
-        texts = (_code_points(side.take(rest)).rows() for side in (ones, others))
-        near[rest] = list(map(_within_band, *texts, limits[rest].tolist()))
-    return near
-
-
-def _within_band(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
-    """Whether two rows of code points are at most ``limit`` edits apart, in memory that grows only with the limit.
-
-    A column of the distance table is kept as two bit vectors, of where it rises and where it falls (Myers, 1999).
-    They cover the rows that a path within the limit can cross, and the work stops once no such path is left.
-    """
-    gap = len(one) - len(other)
-    if abs(gap) > limit:
-        return False
-    top = bottom = at_top = rises = falls = 0
-    for start in range(0, len(other), _COLUMNS_AT_ONCE):
-        points = other[start : start + _COLUMNS_AT_ONCE].tolist()
-        end, passed = start + len(points), max(start - (limit - gap) // 2 - 1 - top, 0)
-        above = (1 << passed) - 1
-        at_top += (rises & above).bit_count() - (falls & above).bit_count() + len(points)
-        top, known, bottom = top + passed, bottom, min(end + (limit + gap) // 2, len(one))
-        rows, band = one[top:bottom], (1 << bottom - top) - 1
-        rises, falls = rises >> passed | band >> known - top << known - top, falls >> passed
-        matches = {point: _as_bits(rows == point) for point in set(points)}
-        for point in points:
-            free = matches[point] | falls
-            level = ((free & rises) + rises ^ rises) | free
-            grown = (falls | band ^ (level | rises)) << 1 | 1
-            rises, falls = ((rises & level) << 1 | band ^ (level | grown)) & band, grown & level & band
-        distances = at_top + offsets_of(_as_flags(rises, len(rows)) - _as_flags(falls, len(rows)))
-        if (distances + np.abs(np.arange(top, bottom + 1) - end - gap)).min() > limit:
-            return False
-    return True
-
-
-def _as_bits(flags: np.ndarray) -> int:
-    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
-
-
-def _as_flags(bits: int, count: int) -> np.ndarray:
-    packed = np.frombuffer(bits.to_bytes(count // 8 + 1, "little"), np.uint8)
-    return np.unpackbits(packed, count=count, bitorder="little").view(np.int8)
-
-
-def _within_diagonals(ones: pa.Array, others: pa.Array, limits: np.ndarray) -> np.ndarray:
-    """Whether each pair of texts is within its limit, for small limits.
-
-    After each further edit, every diagonal that can still end in time is followed as far as the texts match
-    (Ukkonen, 1985). The diagonals of all pairs advance together.
-    """
-    texts = _code_points(pa.concat_arrays([ones, others]))
-    sizes, starts = texts.counts.reshape(2, -1), offsets_of(texts.counts)[:-1].reshape(2, -1)
-    goals, most = sizes[1] - sizes[0], int(limits.max(initial=0))
-    middles = np.arange(len(limits)) * (2 * most + 3) + most + 1
-    reached, near = np.full(len(limits) * (2 * most + 3), -2), np.zeros(len(limits), bool)
-    reached[middles] = -1
-    for edits in range(most + 1):
-        lowest, highest = np.maximum(-edits, goals - limits + edits), np.minimum(edits, goals + limits - edits)
-        widths = np.where(near, 0, np.maximum(highest - lowest + 1, 0))
-        pairs, diagonals = np.repeat(np.arange(len(limits)), widths), ranges(lowest, widths)
-        cells, ends = middles[pairs] + diagonals, np.minimum(sizes[0][pairs], sizes[1][pairs] - diagonals)
-        rows = np.minimum(np.maximum(np.maximum(reached[cells], reached[cells + 1]) + 1, reached[cells - 1]), ends)
-        inside = (rows >= 0) & (rows + diagonals >= 0)
-        room = np.where(inside, ends - rows, 0)
-        rows += _matching(texts.values, starts[0][pairs] + rows, starts[1][pairs] + rows + diagonals, room)
-        reached[cells] = np.where(inside, rows, -2)
-        near[pairs[(diagonals == goals[pairs]) & (rows == ends)]] = True
-    return near
-
-
-def _matching(points: np.ndarray, ones: np.ndarray, others: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """How far, up to ``room``, ``points`` agree from each two places on. The stretches compared double in length."""
-    lengths, going, width = np.zeros_like(room), np.flatnonzero(room), 2
-    going = going[points[ones[going]] == points[others[going]]]
-    while len(going):
-        ahead = lengths[going, None] + np.arange(width)
-        one, other = (points.take(places[going, None] + ahead, mode="clip") for places in (ones, others))
-        agreeing = np.logical_and.accumulate(one == other, axis=1).sum(axis=1)
-        lengths[going] += agreeing
-        going, width = going[(agreeing == width) & (lengths[going] < room[going])], min(2 * width, _LONGEST_STRETCH)
-    return np.minimum(lengths, room)
-
-
-def _code_points(texts: pa.Array) -> Ragged:
-    points = np.frombuffer(bytes_of(texts).values.tobytes().decode().encode("utf-32-le"), "<u4")
-    return Ragged(points, pc.utf8_length(texts).to_numpy().astype(np.int64))
-
-
 def _symbols(texts: pa.Array) -> np.ndarray:
     """One byte per code point: ASCII as it is, and the rest folded into the bytes between it and the end mark."""
-    points = _code_points(texts).values
+    points = code_points(texts).values
     symbols, beyond = points.astype(np.uint8), np.flatnonzero(points > 127)
     symbols[beyond] = 128 + points[beyond] % (_END - 128)
     return symbols
 
 
+def _anchors(symbols: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
+    """Where in ``symbols`` the ``count`` anchors of the texts between ``bounds`` lie; if missing, after the last text.
+
+    The hash of the symbols at a place deals it to one of the anchors, which goes to the place with the least hash
+    (Li, Owen and Zhang, 2012). Only places with room for a whole walk before the end of their text take part.
+    """
+    total, place_bits = int(bounds[-1]), np.uint64(0xFFFFFFFF)
+    pieces = np.ndarray(total, f"<u{_ANCHOR_SYMBOLS}", symbols, strides=(1,))
+    least = np.full((len(bounds) - 1, count), ~place_bits | np.uint64(total))
+    for start in range(0, total if count else 0, _PLACES_AT_ONCE):
+        places = np.arange(start, min(start + _PLACES_AT_ONCE, total))
+        owners = np.repeat(np.arange(len(least)), np.diff(bounds.clip(start, start + len(places))))
+        roomy = places + _ANCHOR_STEPS[-1] < bounds[owners + 1]
+        places, owners = places[roomy], owners[roomy]
+        hashes = scrambled(pieces[places])
+        dealt = ((hashes & place_bits) * np.uint64(count) >> 32).view(np.int64)
+        np.minimum.at(least.ravel(), owners * count + dealt, (hashes & ~place_bits) | places.view(np.uint64))
+    return (least & place_bits).view(np.int64)
+
+
 def _run_automaton(moves: np.ndarray, symbols: np.ndarray, lengths: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The state after each symbol, for lanes of the given lengths that go from state to ``moves[state + symbol]``."""
     order = np.argsort(-lengths)

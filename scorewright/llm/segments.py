@@ -16,7 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import (
@@ -33,11 +33,13 @@ from scorewright.llm.arrays import (
     use_small_batches,
 )
 from scorewright.llm.words import scrambled
+from scorewright.operators.joins import broadcast_if_few
 from scorewright.runtime import small_frame
 
 Limits = Callable[[np.ndarray], np.ndarray]
 
 TILE_CHARS = 12 << 20
+_CLASSES_PER_DOUBLING = 3
 # With one byte per character, a segment fits a 64-bit word.
 _WIDEST = 8
 _ZONE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -54,19 +56,26 @@ def segment_candidates(texts: DataFrame, limits: Limits, tile_chars: int = TILE_
     sizes, counts = columns_of(texts.groupBy("size").count().toArrow().sort_by("size"), ["size", "count"])
     layout = _tiles(sizes, counts, limits(sizes), tile_chars)
     schema = "tile int, lowest bigint, shortest bigint, longest bigint, part int, parts int"
-    tiles = F.broadcast(small_frame(texts.sparkSession, layout, schema))
+    classes = F.explode(F.sequence(_size_class("lowest"), _size_class("longest")))
+    tiles = broadcast_if_few(small_frame(texts.sparkSession, layout, schema).withColumn("size_class", classes))
     indexed = (F.col("size") >= F.col("shortest")) & (F.pmod(F.xxhash64("id"), "parts") == F.col("part"))
-    sent = texts.join(tiles, F.col("size").between(F.col("lowest"), F.col("longest")))
+    met = texts.withColumn("size_class", _size_class("size")).join(tiles, "size_class")
+    sent = met.where("size BETWEEN lowest AND longest")
     sent = sent.select("tile", indexed.alias("indexed"), "id", "group", "size", "text")
     dealt = sent.repartitionById(max(len(layout), 1), "tile").sortWithinPartitions(F.desc("indexed"), "group")
     return dealt.mapInArrow(partial(_search_tile, limits), "left bigint, right bigint")
 
 
+def _size_class(size: str) -> Column:
+    """A key on which texts meet the tiles of about their size."""
+    return F.floor(_CLASSES_PER_DOUBLING * F.log2(size))
+
+
 def _tiles(sizes: np.ndarray, counts: np.ndarray, limits: np.ndarray, tile_chars: int) -> list[tuple[int, ...]]:
     """Each tile's number, lowest size of a partner, own sizes, and part of the texts that have these sizes."""
     sizes, chars, limits = (values[limits > 0] for values in (sizes, sizes * counts, limits))
     tiles = []
-    for span in runs(offsets_of(chars)[:-1] // tile_chars, (3 * np.log2(sizes)).astype(int)):
+    for span in runs(offsets_of(chars)[:-1] // tile_chars, (_CLASSES_PER_DOUBLING * np.log2(sizes)).astype(int)):
         bounds = int((sizes[span] - limits[span]).min()), int(sizes[span][0]), int(sizes[span][-1])
         parts = max(1, round(chars[span].sum() / tile_chars))
         tiles += [(len(tiles) + part, *bounds, part, parts) for part in range(parts)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations, compress
+from itertools import combinations, compress, product, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from scorewright.llm.fingerprints import EditEmbedding, EditJoin, within_edits
+from scorewright.llm.edit_distance import within_edits
+from scorewright.llm.fingerprints import EditEmbedding, EditJoin
+from scorewright.llm.segments import segment_candidates
 from tests.brute_force import edit_distance
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, least_per_id, prose, smallest_reachable
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 EMBEDDING = EditEmbedding()
 
@@ -42,7 +44,23 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
 
 
 def likeness(one: str, other: str) -> float:
-    return EMBEDDING.compare(*EMBEDDING.fingerprints(pa.array([one, other])).to_pylist())
+    return EMBEDDING.compare(*(EMBEDDING.fingerprints(pa.array([text])) for text in (one, other)))[0].as_py()
+
+
+def plain_likeness(one: str, other: str, coins: list) -> float:
+    stride, shares = 1, []
+    while stride * EMBEDDING.samples < 3 * max(len(one), len(other)):
+        stride *= 2
+    for own in coins:
+        pairs = list(zip_longest(*(plain_walk(text, own)[::stride][: EMBEDDING.samples] for text in (one, other))))
+        shares.append(sum(left == right for left, right in pairs) / len(pairs) if pairs else 1)
+    return max(shares)
+
+
+def share_meeting(join: EditJoin, ones: list[str], others: list[str]) -> float:
+    """The share of the pairs that have a band in common."""
+    keys = (join.band_keys(pa.array(side)).rows() for side in (ones, others))
+    return np.mean([np.isin(one, other).any() for one, other in zip(*keys, strict=True)])
 
 
 def test_a_fingerprint_samples_the_whole_plain_walk_whatever_it_is_batched_with():
@@ -50,7 +68,7 @@ def test_a_fingerprint_samples_the_whole_plain_walk_whatever_it_is_batched_with(
     together, coins = EMBEDDING.fingerprints(pa.array(texts)).to_pylist(), EMBEDDING.coins().tolist()
     for text, fingerprint in zip(texts, together, strict=True):
         assert EMBEDDING.fingerprints(pa.array([text])).to_pylist() == [fingerprint]
-        size, walks = EMBEDDING.parse(fingerprint)
+        (size,), (walks,) = EMBEDDING.parse(pa.array([fingerprint]))
         expected = [plain_walk(text, own)[:: EMBEDDING.stride(len(text))] for own in coins]
         assert (size, [walk[walk < 255].tolist() for walk in walks]) == (len(text), expected)
 
@@ -63,6 +81,46 @@ def test_likeness_falls_with_the_share_that_differs():
     assert likeness(text, prose(2, 400)) < 0.2
 
 
+def test_likeness_equals_that_of_plain_walks():
+    # The corrupted copies are made up for the test.
+    chance, text, coins = random.Random(9), prose(9, 300), EMBEDDING.coins().tolist()
+    texts = ["", "a", "ab", "漢字 é\U0001f600", text, edited(text, 5, chance), *(text[:end] for end in (85, 86, 700))]
+    ones, others = zip(*product(texts, texts), strict=True)
+    found = EMBEDDING.compare(*(EMBEDDING.fingerprints(pa.array(side)) for side in (ones, others)))
+    assert found.to_pylist() == pytest.approx([plain_likeness(*pair, coins) for pair in product(texts, texts)])
+
+
+def test_anchored_bands_meet_copies_whose_walks_are_out_of_step():
+    originals, strangers = ([prose(seed + n, 900)[:2000] for n in range(40)] for seed in (400, 500))
+    headed = [stranger[:60] + text for text, stranger in zip(originals, strangers, strict=True)]
+    spliced = [text[:300] + stranger[:150] + text[300:] for text, stranger in zip(originals, strangers, strict=True)]
+    for copies in (headed, spliced):
+        assert share_meeting(EditJoin(), originals, copies) == 1
+        assert share_meeting(EditJoin(anchored_bands=0), originals, copies) < 0.3
+    assert share_meeting(EditJoin(), originals, strangers) == 0
+
+
+def test_a_text_has_the_same_bands_whatever_it_is_batched_with():
+    texts = ["", "a", prose(1, 40)[:32], "z" * 3000, LONG_TEXT, "漢字 é\U0001f600" * 20, prose(2, 300), ""]
+    together = EditJoin().band_keys(pa.array(texts)).to_lists().to_pylist()
+    assert together == [EditJoin().band_keys(pa.array([text])).values.tolist() for text in texts]
+    assert [len(together[place]) for place in (0, 3, 4)] == [48, 48, 80]
+
+
+def test_the_bands_alone_group_shifted_copies_and_verify_them(spark, monkeypatch):
+    monkeypatch.delattr("scorewright.llm.fingerprints.segment_candidates")
+    originals, header = [prose(seed, 900)[:1800] for seed in range(600, 612)], prose(599, 100)
+    copies = [header[: 191 + number] + text for number, text in enumerate(originals)]
+    found = EditJoin(exhaustive=False).groups(documents(spark, enumerate(originals + copies)))
+    assert tuples(found.select("doc_id", "component_id")) == [(key, key % 12 if key < 22 else key) for key in range(24)]
+
+
+def test_texts_meet_their_tiles_on_a_key(spark):
+    texts = spark.range(20, 40).selectExpr("id", "id AS group", "id AS size", "repeat('a', id) AS text")
+    plan = plan_of(segment_candidates(texts, lambda sizes: sizes // 10))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.text("ab", max_size=9), st.text("ab", max_size=9), st.sampled_from(["", "ab" * 70]), st.integers(0, 9))
 def test_the_bounded_distance_agrees_with_the_full_table(one, other, shared, limit):
