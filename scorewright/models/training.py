@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.probability import chance_of_one
 from scorewright.operators.splits import ClassSizes, with_class_weights, with_folds
 from scorewright.runtime import CONCURRENT_ACTIONS, pin
+from scorewright.sources.journal import fingerprint
 
 VECTOR = "features"
 CHANCES = "chances"
@@ -106,6 +107,14 @@ class TrainingSet:
         """How many tasks share the rows."""
         return shard_count(self.size, len(self.features))
 
+    def identity(self) -> str:
+        """A digest of all that a result on these rows depends on, besides the settings."""
+        return fingerprint(self.rows)
+
+    def rows_for(self, settings: Learner, fold: int) -> DataFrame:
+        """All rows, with the vectors on which ``settings`` are fitted and rated when ``fold`` is held out."""
+        return self.rows
+
     def fit(self, settings: Learner, among: Column | str = "true") -> Transformer:
         """Fit a model to the rows that meet the condition ``among``."""
         return settings.fit(self.rows.where(among))

@@ -36,7 +36,8 @@ class Journal:
 
     A task is described by everything that its result depends on, so no result is ever taken for that of another task.
     A receipt that is damaged or half written counts as missing. ``run`` is one more than the last run that left a
-    receipt. Threads may share a journal, but only one run at a time may use a folder.
+    receipt. Threads may share a journal. Runs that share a folder see the receipts that were there when they began, and
+    only one of them at a time may call :meth:`refresh`.
     """
 
     def __init__(self, output: Output) -> None:
@@ -65,14 +66,21 @@ class Journal:
 
         This is for results that are replaced where they lie. Returns the number of the write that is now in place.
         """
-        last = max((each.task["write"] for each in self.having("place") if each.task["place"] == place), default=0)
-        if self.find({"place": place, "write": last, "source": source}):
+        last = self._last_write(place)
+        if self.holds(place, source):
             return last
         self.once({"place": place, "write": last + 1}, lambda: "begun")
         write()
         self.once({"place": place, "write": last + 1, "source": source}, lambda: "finished")
         return last + 1
 
+    def holds(self, place: str, source: Any) -> bool:
+        """Whether the last write to ``place`` was from ``source`` and came to its end."""
+        return self.find({"place": place, "write": self._last_write(place), "source": source}) is not None
+
+    def _last_write(self, place: str) -> int:
+        return max((each.task["write"] for each in self.having("place") if each.task["place"] == place), default=0)
+
     def _read(self) -> list[Receipt]:
         receipts = []
         if folders.exists(self._spark, self._folder):
