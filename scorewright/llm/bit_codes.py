@@ -5,11 +5,13 @@ the residual stands at a right angle to it. A query's product with the code take
 residual is unknown, but by Cauchy-Schwarz at most the residual's length times that of the query's part across the code.
 
 One code leaves a residual of about 0.6 of the length, which rules out little unless the vectors are clustered. The
-residual can therefore be rotated and coded in turn, and each such layer narrows the interval by that factor again.
+residual can therefore be rotated and coded in turn, and each such layer narrows the interval by that factor again. The
+interval holds after any number of layers, so a vector that is ruled out early costs no further popcounts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -23,6 +25,18 @@ _TOP_LEVEL = (1 << _QUERY_BITS) - 1
 _SLACK = 1e-6
 
 
+class Layer(NamedTuple):
+    """One code of many vectors: a row per 64-bit word of signs, the alignments, and the lengths still left uncoded."""
+
+    words: np.ndarray
+    alignments: np.ndarray
+    residuals: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Layer:
+        """The code of some of the vectors."""
+        return Layer(*(part.take(rows, axis=-1) for part in self))
+
+
 class BitCodes(NamedTuple):
     """Per vector: each layer's signs in 64-bit words, its alignment with them, and the length of the last residual."""
 
@@ -30,9 +44,25 @@ class BitCodes(NamedTuple):
     alignments: np.ndarray
     residuals: np.ndarray
 
-    def take(self, rows: np.ndarray) -> BitCodes:
-        """The codes of some of the vectors."""
-        return BitCodes(*(part.take(rows, axis=0) for part in self))
+    def layers(self) -> list[Layer]:
+        """The codes in order. A residual is the next code and the next residual, which stand at a right angle."""
+        layers, residuals = [], self.residuals
+        for depth in reversed(range(self.alignments.shape[1])):
+            layers.insert(0, Layer(self.words[:, depth].T.copy(), self.alignments[:, depth].copy(), residuals))
+            residuals = np.hypot(residuals, self.alignments[:, depth])
+        return layers
+
+
+class Intervals(NamedTuple):
+    """Bounds on a query's products with some vectors. Further layers never take the ``rounding`` off the ``radii``."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    rounding: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Intervals:
+        """The intervals of some of the vectors."""
+        return Intervals(*(part.take(rows) for part in self))
 
 
 class Probe(NamedTuple):
@@ -48,14 +78,21 @@ class Probe(NamedTuple):
 
     def intervals(self, codes: BitCodes) -> tuple[np.ndarray, np.ndarray]:
         """For each coded vector, the centre and the radius of an interval that holds its product with the query."""
-        coordinates, centres = _WORD_BITS * self.planes.shape[-1], 0.0
-        for layer, planes in enumerate(self.planes):
-            differing = (np.bitwise_count(codes.words[:, layer] ^ plane).astype(np.int16) for plane in planes)
-            distance = sum(count << bit for bit, count in enumerate(differing)).sum(axis=1)
-            along = (_TOP_LEVEL * coordinates - 2 * distance) * (self.steps[layer] / np.sqrt(coordinates))
-            centres += codes.alignments[:, layer] * along
-        across = np.sqrt(self.length**2 - np.maximum(np.abs(along) - self.errors[-1], 0) ** 2)
-        return centres, codes.alignments @ self.errors + codes.residuals * across
+        return self.narrow(None, 0, codes.layers())[:2]
+
+    def narrow(self, known: Intervals | None, read: int, layers: Sequence[Layer]) -> Intervals:
+        """The intervals once the next ``layers`` are added to the ``read`` ones that gave the ``known`` intervals."""
+        coordinates = _WORD_BITS * self.planes.shape[-1]
+        centres, _, rounding = known or (0.0, None, 0.0)
+        for depth, layer in enumerate(layers, start=read):
+            distances = np.zeros(layer.words.shape, np.uint16)
+            for plane in self.planes[depth, ::-1]:
+                distances += distances + np.bitwise_count(layer.words ^ plane[:, None])
+            agreement = _TOP_LEVEL * coordinates - 2 * distances.sum(axis=0, dtype=np.int32)
+            along, error = agreement * (self.steps[depth] / np.sqrt(coordinates)), self.errors[depth]
+            centres, rounding = centres + layer.alignments * along, rounding + layer.alignments * error
+        across = np.sqrt(self.length**2 - np.maximum(np.abs(along) - error, 0) ** 2)
+        return Intervals(centres, rounding + layer.residuals * across, rounding)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from scorewright.llm.arrays import Batches, Ragged, bytes_of, use_small_batches
-from scorewright.llm.bit_codes import BitCodes, Quantiser
+from scorewright.llm.bit_codes import BitCodes, Layer, Quantiser
 from scorewright.llm.blocks import query_blocks
 from scorewright.llm.identity import one_row_per_id
 from scorewright.operators.ranking import top_k
@@ -33,6 +33,8 @@ _HITS = pa.schema(dict.fromkeys(["anchor_id", "positive_id", "positive_score", "
 _LARGEST_SCORE = 2**63 - 1
 # The rows with the best estimates are scored first, so many per wanted row, to raise the bar for the others.
 _SEEDS_PER_HIT = 16
+# So few rows are scored faster than another layer is read.
+_FEW_ROWS = 64
 _BYTES_PER_COMPONENT, _BYTES_PER_HIT = 8, 128
 
 
@@ -44,13 +46,19 @@ class Window(NamedTuple):
     most: int
 
 
-class Shard(NamedTuple):
+@dataclass(frozen=True)
+class Shard:
     """The rows that a task holds at one time."""
 
     ids: np.ndarray
     vectors: np.ndarray
     codes: BitCodes
 
+    @cached_property
+    def layers(self) -> list[Layer]:
+        """The codes, laid out once for all anchors."""
+        return self.codes.layers()
+
 
 class AnchorSearch:
     """One anchor's ``k`` best rows so far in each of its windows, as sorted ``(-score, id)``."""
@@ -58,21 +66,33 @@ class AnchorSearch:
     def __init__(self, quantiser: Quantiser, anchor: np.ndarray, windows: list[Window], k: int) -> None:
         self.anchor, self.probe, self.k = anchor, quantiser.probe(anchor), k
         self.best: dict[Window, list[tuple[int, int]]] = {window: [] for window in windows}
+        self._coarse_layers = 0
 
     def survivors(self, shard: Shard, rows: np.ndarray) -> np.ndarray:
-        """Those of ``rows`` that their codes cannot rule out as one of the best in some window."""
-        centres, radii = self.probe.intervals(shard.codes.take(rows))
-        lower, upper, possible = centres - radii, centres + radii, np.zeros(len(rows), bool)
-        cut = len(rows) - self.k * _SEEDS_PER_HIT
-        seeds = shard.vectors[rows[np.argpartition(centres, cut)[cut:]] if cut > 0 else rows] @ self.anchor
-        for (_, least, most), kept in self.best.items():
-            known = sorted([*seeds[(seeds >= least) & (seeds <= most)].tolist(), *(-minus for minus, _ in kept)])
-            possible |= (upper >= (known[-self.k] if len(known) >= self.k else least)) & (lower <= most)
-        return rows[possible]
+        """Those of ``rows`` that their codes cannot rule out as one of the best in some window.
+
+        Once the first layers have ruled out most rows, the deeper ones are read only for the rest. Layers that prove
+        too coarse for that are from then on read together with the next.
+        """
+        known, read, deepest = None, 0, len(shard.layers)
+        for depth in range(self._coarse_layers + 1, deepest + 1):
+            known = self.probe.narrow(known, read, [layer.take(rows) for layer in shard.layers[read:depth]])
+            if not read:
+                bars, mosts = self._ranges_to_beat(shard, rows, known.centres)
+            lower, upper, read = known.centres - known.radii, known.centres + known.radii, depth
+            possible = np.flatnonzero(((upper >= bars[:, None]) & (lower <= mosts[:, None])).any(axis=0))
+            if depth == deepest or len(possible) <= _FEW_ROWS:
+                break
+            if len(possible) < len(rows) / 2:
+                rows, known = rows.take(possible), known.take(possible)
+            elif depth == self._coarse_layers + 1:
+                self._coarse_layers = depth
+        return rows.take(possible)
 
     def offer(self, shard: Shard, rows: np.ndarray) -> None:
         """Take in some ``rows`` of a shard."""
-        rows = self.survivors(shard, rows)
+        if not len(rows := self.survivors(shard, rows)):
+            return
         ids, scores = shard.ids[rows], shard.vectors.take(rows, axis=0) @ self.anchor
         for (_, least, most), kept in self.best.items():
             within = np.flatnonzero((scores >= least) & (scores <= most))
@@ -84,6 +104,17 @@ class AnchorSearch:
         for (positive_id, _, most), kept in self.best.items():
             yield from ((positive_id, most, found, -minus) for minus, found in kept)
 
+    def _ranges_to_beat(self, shard: Shard, rows: np.ndarray, estimates: np.ndarray) -> np.ndarray:
+        """The lower and the upper ends of the windows. A lower end rises once ``k`` rows are known to reach it."""
+        if all(len(kept) == self.k for kept in self.best.values()):
+            return np.array([(-kept[-1][0], window.most) for window, kept in self.best.items()], float).T
+        cut, ranges = len(rows) - self.k * _SEEDS_PER_HIT, []
+        seeds = shard.vectors[rows[np.argpartition(estimates, cut)[cut:]] if cut > 0 else rows] @ self.anchor
+        for (_, least, most), kept in self.best.items():
+            known = sorted([*seeds[(seeds >= least) & (seeds <= most)].tolist(), *(-minus for minus, _ in kept)])
+            ranges.append((known[-self.k] if len(known) >= self.k else least, most))
+        return np.array(ranges, float).T
+
 
 @dataclass(frozen=True)
 class NegativeMiner:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorewright.llm import queries
-from scorewright.llm.bit_codes import Quantiser
+from scorewright.llm.bit_codes import Probe, Quantiser
 from scorewright.llm.negatives import AnchorSearch, NegativeMiner, Shard, Window
 from scorewright.runtime import small_frame
 from tests.llm.corpus import CLASHING_COLUMNS, stated_rows
@@ -56,8 +56,12 @@ def test_every_product_lies_in_its_interval(width, layers):
     vectors = np.vstack([spread, -spread[:9], on_a_code, np.eye(2, width, dtype=int), np.zeros((1, width), int)])
     codes = quantiser.encode(vectors)
     for query in vectors:
-        centres, radii = quantiser.probe(query).intervals(codes)
+        probe, known = quantiser.probe(query), None
+        centres, radii = probe.intervals(codes)
         assert np.all((centres - radii <= vectors @ query) & (vectors @ query <= centres + radii))
+        for depth, layer in enumerate(codes.layers()):
+            known = probe.narrow(known, depth, [layer])
+            assert np.all(np.abs(vectors @ query - known.centres) <= known.radii)
 
 
 @pytest.mark.parametrize(("between", "within", "layers"), [(30, 6, 1), (0, 30, 4)], ids=["clustered", "even"])
@@ -74,6 +78,21 @@ def test_the_codes_rule_out_most_rows(between, within, layers):
     assert [hit[-1] for hit in search.hits()] == sorted(scores[scores <= most], reverse=True)[:5]
 
 
+def test_deeper_layers_are_read_only_for_the_rows_that_are_left(monkeypatch):
+    chance, quantiser, narrow, read = np.random.default_rng(0), Quantiser.draw(256, 4, seed=1), Probe.narrow, []
+    vectors = (30 * chance.normal(size=(50, 256)).repeat(100, axis=0) + 6 * chance.normal(size=(5000, 256))).astype(int)
+
+    def counting(probe, known, depth, layers):
+        read.extend(len(layer.alignments) for layer in layers)
+        return narrow(probe, known, depth, layers)
+
+    monkeypatch.setattr(Probe, "narrow", counting)
+    search = AnchorSearch(quantiser, vectors[0], [Window(0, 0, 2**62)], k=5)
+    search.offer(Shard(np.arange(5000), vectors, quantiser.encode(vectors)), np.arange(5000))
+    assert read[0] == 5000 and sum(read[1:]) <= 300
+    assert [hit[-1] for hit in search.hits()] == sorted(vectors @ vectors[0], reverse=True)[:5]
+
+
 @pytest.mark.parametrize("miner", [NegativeMiner(), NegativeMiner(block_bytes=50_000)], ids=["one block", "four"])
 def test_negatives_equal_those_from_every_pair(spark, as_on_a_cluster, miner):
     chance = np.random.default_rng(2)
