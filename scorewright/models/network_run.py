@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Collection, Sequence
 from functools import partial
 
@@ -38,6 +40,12 @@ class NetworkRun:
         """The receipts of the stored epochs, in order."""
         return dict(sorted((each.task["epoch"], each) for each in self.journal.having("epoch")))
 
+    @property
+    def layers(self) -> list[int]:
+        """The widths of the network, from its inputs to its classes."""
+        (setup,) = self.journal.having("layers")
+        return setup.task["layers"]
+
     def train(
         self,
         samples: DataFrame,
@@ -46,18 +54,24 @@ class NetworkRun:
         classes: int,
         hidden: Sequence[int],
         epochs: Collection[int],
+        parent: Perceptron | None = None,
     ) -> None:
         """Store those of ``epochs`` that are not stored yet, each as soon as it ends.
 
         ``samples`` are read several times. All of them set the scale of the ``inputs``; those whose ``side`` is
         ``'train'`` are fitted, and all with a ``label`` are rated. A folder that was begun on other rows or with other
         layers is refused. The network after an epoch is the same whichever others are stored and wherever a run stops.
+
+        With a ``parent``, a network trained on earlier rows, the run begins at its weights and keeps its scale. It then
+        needs few epochs, and its test figures hold as long as no test row was among the parent's training rows.
         """
         rows, layers = samples.select(key, "label", "side", *inputs), [len(inputs), *hidden, classes]
         setup = {"inputs": list(inputs), "layers": layers, "rows": fingerprint(rows)}
+        if inherits := parent is not None and parent.model is not None:
+            setup["parent"] = _digest_of_parent(parent, inputs, layers)
         if any(each.task != setup for each in self.journal.having("layers")):
-            raise ValueError(f"{self.output.folder} holds a run on other rows or with other layers")
-        self.journal.once(setup, lambda: Standardizer.fit(rows, inputs).moments)
+            raise ValueError(f"{self.output.folder} holds a run from another start, on other rows or with other layers")
+        self.journal.once(setup, lambda: (parent.standardizer if inherits else Standardizer.fit(rows, inputs)).moments)
         if not (missing := set(epochs) - set(self.epochs)):
             return
 
@@ -72,7 +86,8 @@ class NetworkRun:
         needed = missing | set(range(EPOCHS_PER_FIT, max(missing), EPOCHS_PER_FIT)) - set(self.epochs)
         for done in range(0, max(missing), EPOCHS_PER_FIT):
             if stops := [epoch for epoch in range(done + EPOCHS_PER_FIT, done, -1) if epoch in needed]:
-                start = model.weights if done and (model := self._model(done)) else None
+                model = self._model(done) if done else parent and parent.model
+                start = model.weights if model else None
                 run_together(rows.sparkSession, [partial(reach, stop, done, start) for stop in stops], trainer.at_once)
 
     def network(self, epoch: int | None = None) -> Perceptron:
@@ -129,3 +144,11 @@ class NetworkRun:
             self.output.model(name, model)
         cells = self._network(model).predict(labelled).groupBy("side", "label", "predicted")
         return {"weights": name, "cells": cells.agg(F.count("*"), F.sum(log_loss(F.get(CHANCES, "label")))).collect()}
+
+
+def _digest_of_parent(parent: Perceptron, inputs: Sequence[str], layers: list[int]) -> str:
+    """What tells the weights and the scale of ``parent`` from all others; an error unless they fit the new run."""
+    moments = parent.standardizer.moments
+    if list(moments) != list(inputs) or parent.model.getLayers() != layers:
+        raise ValueError(f"a network of the layers {parent.model.getLayers()} on {list(moments)} cannot start this run")
+    return hashlib.sha256(parent.model.weights.toArray().tobytes() + json.dumps(moments).encode()).hexdigest()

@@ -36,9 +36,12 @@ HIDDEN_WIDTHS = (64, 128, 256, 64)
 TOP_LEADS, REGIONAL_LEADS = 50, 100
 
 
-def intent_samples(tables: Tables, as_of: date = AS_OF) -> DataFrame:
-    """Every approved supplier with its inputs, the ``label`` of its name if any, and its ``side``."""
-    intents = latest_intents(tables.calls).select("name", F.col("intent").alias("label"))
+def intent_samples(tables: Tables, as_of: date = AS_OF, calls: DataFrame | None = None) -> DataFrame:
+    """Every approved supplier with its inputs, the ``label`` of its name if any, and its ``side``.
+
+    The labels come from all calls, or from the given ``calls``. A supplier's id alone decides between train and test.
+    """
+    intents = latest_intents(tables.calls if calls is None else calls).select("name", F.col("intent").alias("label"))
     labels = lookup(registered_suppliers(tables.registry), intents, ["name"], "supplier_id", "inner")
     side = F.when(F.col("label").isNull(), UNLABELLED).otherwise(holdout_side("supplier_id"))
     suppliers = profile_features(tables, as_of).join(labels.select("supplier_id", "label"), "supplier_id", "left")
