@@ -7,17 +7,18 @@ import json
 from collections.abc import Collection, Sequence
 from functools import partial
 
+import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
-from pyspark.ml.linalg import Vector
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.probability import TEST, TRAIN, log_loss
-from scorewright.models.perceptron import EPOCHS_PER_FIT, Perceptron, Trainer
-from scorewright.models.training import CHANCES
+from scorewright.models.perceptron import EPOCHS_PER_FIT, Perceptron, Trainer, model_with, predict_in_batches
+from scorewright.models.training import CHANCES, VECTOR
 from scorewright.operators.scaling import Standardizer
 from scorewright.operators.summaries import group_by_all, in_order
-from scorewright.runtime import run_together, small_frame
+from scorewright.runtime import pin, run_together, small_frame
 from scorewright.sources.journal import Journal, Receipt, fingerprint
 from scorewright.sources.outputs import Output
 
@@ -75,20 +76,21 @@ class NetworkRun:
         if not (missing := set(epochs) - set(self.epochs)):
             return
 
-        trainer = Trainer.prepare(self._network(None).with_inputs(rows.where(F.col("side") == TRAIN)), key, layers)
-        labelled = rows.where(F.col("label").isNotNull())
+        untrained, labelled = self._network(None), rows.where(F.col("label").isNotNull())
+        trainer = Trainer.prepare(untrained.with_inputs(rows.where(F.col("side") == TRAIN)), key, layers)
+        if trainer.tasks:
+            scaled = untrained.with_inputs(labelled).select("side", "label", vector_to_array(VECTOR).alias(VECTOR))
+            labelled = pin(scaled.repartition(trainer.tasks))
 
-        def reach(epoch: int, done: int, start: Vector | None) -> None:
-            self._models[epoch] = trainer.fit(start, epoch - done)
-            if epoch in missing:
-                self.journal.once({"epoch": epoch}, partial(self._store, epoch, labelled))
+        def store(done: int, step: int, weights: np.ndarray | None) -> None:
+            if (epoch := done + step) in missing:
+                self.journal.once({"epoch": epoch}, partial(self._store, epoch, weights, labelled))
 
         needed = missing | set(range(EPOCHS_PER_FIT, max(missing), EPOCHS_PER_FIT)) - set(self.epochs)
         for done in range(0, max(missing), EPOCHS_PER_FIT):
-            if stops := [epoch for epoch in range(done + EPOCHS_PER_FIT, done, -1) if epoch in needed]:
+            if stop := max((epoch for epoch in needed if done < epoch <= done + EPOCHS_PER_FIT), default=0):
                 model = self._model(done) if done else parent and parent.model
-                start = model.weights if model else None
-                run_together(rows.sparkSession, [partial(reach, stop, done, start) for stop in stops], trainer.at_once)
+                self._models[stop] = trainer.fit(model.weights if model else None, stop - done, partial(store, done))
 
     def network(self, epoch: int | None = None) -> Perceptron:
         """The network after a stored epoch, by default the last."""
@@ -138,12 +140,23 @@ class NetworkRun:
             self._models[epoch] = name and MultilayerPerceptronClassificationModel.load(self.output.path(name))
         return self._models[epoch]
 
-    def _store(self, epoch: int, labelled: DataFrame) -> dict:
-        model = self._models[epoch]
-        if name := model and f"epochs/{epoch}":
-            self.output.model(name, model)
-        cells = self._network(model).predict(labelled).groupBy("side", "label", "predicted")
-        return {"weights": name, "cells": cells.agg(F.count("*"), F.sum(log_loss(F.get(CHANCES, "label")))).collect()}
+    def _store(self, epoch: int, weights: np.ndarray | None, labelled: DataFrame) -> dict:
+        if weights is None:
+            return {"weights": None, "cells": _tallied(self._network(None).predict(labelled))}
+        spark, name, layers = self.output.spark, f"epochs/{epoch}", self.layers
+        _, cells = run_together(
+            spark,
+            [
+                lambda: self.output.model(name, model_with(spark, layers, weights)),
+                lambda: _tallied(predict_in_batches(labelled, layers, weights)),
+            ],
+        )
+        return {"weights": name, "cells": cells}
+
+
+def _tallied(predicted: DataFrame) -> list[tuple]:
+    cells = predicted.groupBy("side", "label", "predicted")
+    return cells.agg(F.count("*"), F.sum(log_loss(F.get(CHANCES, "label")))).collect()
 
 
 def _digest_of_parent(parent: Perceptron, inputs: Sequence[str], layers: list[int]) -> str:

@@ -77,11 +77,15 @@ class Shards:
 
     def sum(self, work: Callable[[Blocks], np.ndarray]) -> np.ndarray:
         """Run ``work`` on the blocks of each shard and add up the resulting vectors in a tree."""
-        vectors, count = self.rows.mapInArrow(partial(_run_task, work), _VECTOR_SCHEMA), self.count
-        while count > FAN_IN:
-            count = math.ceil(count / FAN_IN)
-            vectors = vectors.repartition(count).mapInArrow(_add_vectors, _VECTOR_SCHEMA)
-        return _to_matrix(vectors.toArrow().column(0).combine_chunks()).sum(axis=0)
+        return add_up(self.rows.mapInArrow(partial(_run_task, work), _VECTOR_SCHEMA), self.count)
+
+
+def add_up(vectors: DataFrame, count: int) -> np.ndarray:
+    """The sum, formed in a tree, of the one ``vector`` that each of ``count`` tasks returns."""
+    while count > FAN_IN:
+        count = math.ceil(count / FAN_IN)
+        vectors = vectors.repartition(count).mapInArrow(_add_vectors, _VECTOR_SCHEMA)
+    return _to_matrix(vectors.toArrow().column(0).combine_chunks()).sum(axis=0)
 
 
 def train(shards: Shards, objective: Objective, schedule: Schedule, seed: int = SEED) -> np.ndarray:

@@ -1,28 +1,36 @@
-"""A neural classifier for any number of classes: MLlib's multilayer perceptron."""
+"""A neural classifier for any number of classes: MLlib's multilayer perceptron, trained step by step."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vector, Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.probability import SEED
-from scorewright.models.training import CHANCES, VECTOR, fits_at_once, in_shards, shard_count
+from scorewright.models.neural.classifier import chances, stacks, summed_gradient
+from scorewright.models.neural.descent import descend
+from scorewright.models.neural.parallel import add_up
+from scorewright.models.training import CHANCES, VECTOR, in_shards, shard_count
 from scorewright.operators.scaling import Standardizer
+from scorewright.runtime import pin
 
 EPOCHS = 50
 EPOCHS_PER_FIT = 10
 
 # A row costs a network far more than it costs a tree or a linear model, so a small set is cut finer.
 _LEAST_SHARD_ROWS = 2_000
+# Each task is sent all weights and returns a whole gradient, so it takes several shards, up to about so many rows.
+_TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -42,40 +50,85 @@ class Perceptron:
         if self.model is None:
             scored = rows.withColumn(CHANCES, F.lit([1 / self.classes] * self.classes))
         else:
-            chances = vector_to_array(CHANCES).alias(CHANCES)
-            scored = self.model.transform(self.with_inputs(rows)).select(*rows.columns, chances)
-        return scored.withColumn("predicted", (F.array_position(CHANCES, F.array_max(CHANCES)) - 1).cast("int"))
+            as_array = vector_to_array(CHANCES).alias(CHANCES)
+            scored = self.model.transform(self.with_inputs(rows)).select(*rows.columns, as_array)
+        return _with_predicted(scored)
 
 
 @dataclass(frozen=True)
 class Trainer:
-    """Sharded rows to fit a network of these ``layers`` to, and how many fits may run ``at_once``.
+    """Rows, packed in ``stacks`` that so many ``tasks`` share, to fit a network of these ``layers`` to.
 
-    An epoch is one L-BFGS step over all rows. MLlib shows the weights only when a fit ends, so training is a chain of
-    fits of ``EPOCHS_PER_FIT`` steps, and an epoch within one is reached by a shorter fit from the same start.
+    An epoch is one L-BFGS step over all rows, and training is a chain of fits of ``EPOCHS_PER_FIT`` steps. They are the
+    steps that MLlib would take, but it shows the weights only when a fit ends, and its passes are much slower.
     """
 
-    shards: DataFrame | None
+    stacks: DataFrame | None
     layers: Sequence[int]
-    at_once: int
+    tasks: int
+    _last_pass: list[np.ndarray] = field(default_factory=list, compare=False)
 
     @classmethod
     def prepare(cls, rows: DataFrame, key: str, layers: Sequence[int]) -> Trainer:
         """For rows with an input vector and a ``label``, which is a class number from 0."""
-        size = rows.count()
+        size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        if not size:
+            return cls(None, layers, 0)
         count = shard_count(size, layers[0], _LEAST_SHARD_ROWS)
-        shards = in_shards(rows.select(key, "label", VECTOR), [key], count) if size else None
-        return cls(shards, layers, fits_at_once(rows.sparkSession, count))
-
-    def fit(self, start: Vector | None, steps: int) -> MultilayerPerceptronClassificationModel | None:
-        """The network so many ``steps`` after the weights ``start``, or after the initial ones. None without rows."""
-        if self.shards is None:
-            return None
-        weights = _initial_weights(self.layers) if start is None else start
-        settings = {"featuresCol": VECTOR, "layers": self.layers, "maxIter": steps, "initialWeights": weights}
-        model = MultilayerPerceptronClassifier(**settings).fit(self.shards)
-        model.clear(model.initialWeights)
-        return model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(CHANCES)
+        tasks = min(count, cores * math.ceil(size / cores / _TASK_ROWS))
+        values = F.array_prepend(vector_to_array(VECTOR), F.col("label").cast("double")).alias(VECTOR)
+        packed = in_shards(rows.select(key, values), [key], count).select(VECTOR).mapInArrow(stacks, "stack binary")
+        return cls(pin(packed.repartition(tasks)), layers, tasks)
+
+    def fit(
+        self, start: Vector | None, steps: int, after_step: Callable[[int, np.ndarray | None], None] | None = None
+    ) -> MultilayerPerceptronClassificationModel | None:
+        """The network so many ``steps`` after the weights ``start``, or after the initial ones. None without rows.
+
+        ``after_step`` is told the number of each step, from 1, and its weights before the next begins.
+        """
+        weights = (_initial_weights(self.layers) if start is None else start).toArray()
+        path = descend(self._measure, weights)
+        for step in range(1, steps + 1):
+            weights = None if self.stacks is None else next(path)
+            if after_step:
+                after_step(step, weights)
+        return None if self.stacks is None else model_with(self.stacks.sparkSession, self.layers, weights)
+
+    def _measure(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean loss and its gradient. A fit that starts where the last one ended needs no pass for them."""
+        if not (self._last_pass and np.array_equal(weights, self._last_pass[0])):
+            sums = self.stacks.mapInArrow(partial(summed_gradient, self.layers, weights), "vector array<double>")
+            self._last_pass[:] = weights, add_up(sums, self.tasks)
+        total = self._last_pass[1]
+        return total[1] / total[0], total[2:] / total[0]
+
+
+def model_with(
+    spark: SparkSession, layers: Sequence[int], weights: np.ndarray
+) -> MultilayerPerceptronClassificationModel:
+    """An ordinary MLlib network with these weights. MLlib has no constructor for one, so it is fitted in no steps."""
+    row = spark.range(1, numPartitions=1).select("id", array_to_vector(F.array_repeat(F.lit(0.0), layers[0])))
+    settings = {"featuresCol": VECTOR, "layers": layers, "maxIter": 0, "initialWeights": Vectors.dense(weights)}
+    model = MultilayerPerceptronClassifier(**settings).fit(row.toDF("label", VECTOR))
+    model.clear(model.initialWeights)
+    return model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(CHANCES)
+
+
+def predict_in_batches(rows: DataFrame, layers: Sequence[int], weights: np.ndarray) -> DataFrame:
+    """Like :meth:`Perceptron.predict`, for many passes over rows whose standardised inputs are stored as an array."""
+
+    @F.arrow_udf("array<double>")
+    def class_chances(inputs: pa.Array) -> pa.Array:
+        found = chances(layers, weights, np.asarray(inputs.flatten()).reshape(-1, layers[0]))
+        return pa.FixedSizeListArray.from_arrays(found.ravel(), layers[-1]).cast(pa.list_(pa.float64()))
+
+    # Marked so, it is evaluated once rather than for every use of its result.
+    return _with_predicted(rows.withColumn(CHANCES, class_chances.asNondeterministic()(VECTOR)))
+
+
+def _with_predicted(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("predicted", (F.array_position(CHANCES, F.array_max(CHANCES)) - 1).cast("int"))
 
 
 def _initial_weights(layers: Sequence[int]) -> Vector:
