@@ -7,7 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from scorewright.models import search
+from scorewright.models import cross_fitting, search
 from scorewright.models.logistic import LogisticSettings
 from scorewright.models.training import in_shards, linear_tasks
 from tests.work import counted_work
@@ -28,3 +28,11 @@ def test_a_search_counts_its_rows_by_their_bytes_to_fit_folds_side_by_side(toy,
     large = replace(toy, size=1_000_000)
     search.Search.run([LogisticSettings()], large, max_fits=0)
     assert (large.shards, asked.call_args.args[1]) == (100, 7)
+
+
+def test_cross_fitting_counts_its_rows_by_their_bytes_to_fit_stacks_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(cross_fitting, "fits_at_once", asked := Mock(return_value=1))
+    monkeypatch.setattr(cross_fitting, "run_together", Mock(return_value=[]))
+    samples = spark.range(1_000_000).selectExpr("id", "id % 2 AS label", "id % 5 AS fold", "0d AS x", "0d AS y")
+    cross_fitting.CrossFittedStack.fit(samples, "id", ["x", "y"])
+    assert asked.call_args.args[1] == 7
