@@ -9,7 +9,7 @@ such as a city or a legal form, comes last in the order wherever in the key it s
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import combinations
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.operators.joins import BROADCAST_ROWS, TILE_ROWS, join_in_tiles, keep_listed, lookup
-from scorewright.runtime import run_together, stash
+from scorewright.runtime import stash
 
 # For each width of segment, how many of them make a signature. Single characters tell short keys of a large script
 # apart, and wide segments long keys of a small one.
@@ -26,13 +26,14 @@ SIGNATURE_SIZES = {1: 8, 2: 3, 4: 2}
 
 @dataclass(frozen=True)
 class SegmentIndex:
-    """The ``known`` keys, numbered, and how often their most frequent segments occur.
+    """The ``known`` keys, numbered, the ``rarest`` segments of each, and how often the most frequent ones occur.
 
     Each width finds every match on its own, so a wanted key uses the one whose lists are shortest for it. The
     ``frequencies`` only order the segments: no choice of them changes a result.
     """
 
     known: DataFrame
+    rarest: DataFrame
     frequencies: DataFrame
     limit: int
     tile_rows: int
@@ -42,7 +43,14 @@ class SegmentIndex:
         """Index a column of texts for searches within ``limit`` edits. Repeats count once, and nulls not at all."""
         known = _numbered(keys)
         counted = _segments(known).groupBy("segment").count().where("count > 1")
-        return cls(known, stash(counted.orderBy(F.desc("count"), "segment").limit(BROADCAST_ROWS)), limit, tile_rows)
+        frequencies = stash(counted.orderBy(F.desc("count"), "segment").limit(BROADCAST_ROWS))
+        return cls(known, _rarest(known, frequencies, limit), frequencies, limit, tile_rows)
+
+    def within(self, limit: int) -> SegmentIndex:
+        """The same index for searches within fewer edits, which meet far fewer keys."""
+        if not 0 <= limit <= self.limit:
+            raise ValueError(f"an index for {self.limit} edits cannot search within {limit}")
+        return replace(self, limit=limit)
 
     def matches(self, keys: DataFrame) -> DataFrame:
         """Every pair of a ``wanted`` text in the column ``keys`` and a ``known`` one within the limit.
@@ -64,11 +72,8 @@ class SegmentIndex:
         return close.select("wanted_no", "known_no").distinct()
 
     def _meetings(self, wanted: DataFrame) -> DataFrame:
-        asked, rarest = run_together(
-            wanted.sparkSession,
-            [lambda: stash(self._signatures(self._rarest(wanted), self.limit)), lambda: self._rarest(self.known)],
-        )
-        postings = stash(keep_listed(self._signatures(rarest, 0), asked, ["signature"], "number"))
+        asked = stash(self._signatures(_rarest(wanted, self.frequencies, self.limit), self.limit))
+        postings = stash(keep_listed(self._signatures(self.rarest, 0), asked, ["signature"], "number"))
         costed = stash(lookup(asked, postings.groupBy("signature").count(), ["signature"], "number"))
         costs = costed.groupBy("number", "width").agg(F.zeroifnull(F.sum("count")).alias("cost"))
         cheapest = costs.groupBy("number").agg(F.min(F.struct("cost", "width"))["width"].alias("width"))
@@ -79,14 +84,6 @@ class SegmentIndex:
         )
         return join_in_tiles(left, right, ["signature"], ("wanted_no", "known_no"), self.tile_rows)
 
-    def _rarest(self, keys: DataFrame) -> DataFrame:
-        """The leading segments of each key and width, each as one number that sorts by frequency and then hash."""
-        frequency = F.least(F.zeroifnull("count"), F.lit(2**31 - 1))
-        counted = _segments(keys).join(F.broadcast(self.frequencies), "segment", "left")
-        ordered = F.sort_array(F.collect_set(F.shiftleft(frequency, 32) + F.col("segment")))
-        leading = max(self.limit * width + size for width, size in SIGNATURE_SIZES.items())
-        return stash(counted.groupBy("number", "length", "width").agg(F.slice(ordered, 1, leading).alias("rarest")))
-
     def _signatures(self, rarest: DataFrame, reach: int) -> DataFrame:
         """Each key's signatures in every class of lengths within ``reach`` of its own.
 
@@ -96,20 +93,35 @@ class SegmentIndex:
         classed = rarest.withColumn("class", F.explode(F.sequence(first, last)))
 
         def of_width(width: int, size: int) -> DataFrame:
-            choices = ", ".join(f"array{places}" for places in combinations(range(self.limit * width + size), size))
-            chosen = ", ".join(f"get(rarest, places[{place}])" for place in range(size))
-            signatures = F.expr(f"transform(array({choices}), places -> xxhash64(width, class, {chosen}))")
-            signature = F.explode(F.array_distinct(signatures)).alias("signature")
-            return classed.where(F.col("width") == width).select("number", "length", "width", signature)
+            combined = combinations(range(self.limit * width + size), size)
+            choices = ", ".join(f"struct{(*places, _least_segments(places))}" for places in combined)
+            chosen = ", ".join(f"get(rarest, col{place + 1})" for place in range(size))
+            options = classed.where(F.col("width") == width).selectExpr("*", f"inline(array({choices}))")
+            signature = F.expr(f"xxhash64(width, class, {chosen})").alias("signature")
+            return options.where(f"size(rarest) >= col{size + 1}").select("number", "length", "width", signature)
 
         return reduce(DataFrame.union, (of_width(*scheme) for scheme in SIGNATURE_SIZES.items()))
 
 
+def _least_segments(places: tuple[int, ...]) -> int:
+    """Where the last unbroken run of ``places`` starts. With fewer segments, an earlier choice signs alike."""
+    return max(place for place in places if place - 1 not in places)
+
+
 def _numbered(keys: DataFrame) -> DataFrame:
     """The distinct keys, each with a number that stands for it in the index, however long it is."""
     return stash(keys.toDF("key").dropna().distinct().withColumn("number", F.monotonically_increasing_id()))
 
 
+def _rarest(keys: DataFrame, frequencies: DataFrame, limit: int) -> DataFrame:
+    """The leading segments of each key and width, each as one number that sorts by frequency and then hash."""
+    frequency = F.least(F.zeroifnull("count"), F.lit(2**31 - 1))
+    counted = _segments(keys).join(F.broadcast(frequencies), "segment", "left")
+    ordered = F.sort_array(F.collect_set(F.shiftleft(frequency, 32) + F.col("segment")))
+    leading = max(limit * width + size for width, size in SIGNATURE_SIZES.items())
+    return stash(counted.groupBy("number", "length", "width").agg(F.slice(ordered, 1, leading).alias("rarest")))
+
+
 def _segments(keys: DataFrame) -> DataFrame:
     """One row per hashed ``segment`` of every width, with those that jut out over an end of the key."""
     widest, spelled = max(SIGNATURE_SIZES), F.split("key", "").alias("characters")

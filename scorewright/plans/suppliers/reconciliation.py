@@ -30,7 +30,8 @@ def name_reconciliation_job(spark: SparkSession, input_dir: str, max_distance: i
     """For each name on a list, purchase or call sheet that is in no registry row, suggest the nearest row.
 
     Names are compared by the edit distance of their :func:`plain_form`. ``matches`` counts the registry rows at the
-    smallest distance up to ``max_distance``, and the one with the lowest id is suggested.
+    smallest distance up to ``max_distance``, and the one with the lowest id is suggested. Each further edit brings
+    many times more rows of a large registry within reach, so a name is searched no farther than its nearest.
     """
     tables = Tables(spark, input_dir)
     hand_kept = (tables.name_lists, tables.conversions, tables.calls)
@@ -44,10 +45,12 @@ def name_reconciliation_job(spark: SparkSession, input_dir: str, max_distance: i
     unmatched, entries = run_together(spark, [lambda: stash(unmatched), lambda: stash(entries)])
 
     wanted = unmatched.where("form <> ''").select("form").distinct()
-    equal = wanted.join(entries, "form").withColumn("distance", F.lit(0))
-    pairs = SegmentIndex.of(entries.select("form"), max_distance).matches(wanted.join(entries, "form", "left_anti"))
-    near = pairs.join(entries.withColumnRenamed("form", "known"), "known").drop("known")
-    near = near.withColumnRenamed("wanted", "form")
-    tied = first_per_key(equal.unionByName(near), ["form", "distance"], ["supplier_id"], matches=F.sum("matches"))
-    suggested = unmatched.join(first_per_key(tied, ["form"], ["distance"]), "form", "left").fillna(0, ["matches"])
+    found = [wanted.join(entries, "form").withColumn("distance", F.lit(0))]
+    index, known = SegmentIndex.of(entries.select("form"), max_distance), entries.withColumnRenamed("form", "known")
+    for distance in range(1, max_distance + 1):
+        wanted = stash(wanted.join(found[-1], "form", "left_anti"))
+        pairs = index.within(distance).matches(wanted).withColumnRenamed("wanted", "form")
+        near = pairs.join(known, "known").drop("known")
+        found.append(stash(first_per_key(near, ["form"], ["supplier_id"], matches=F.sum("matches"))))
+    suggested = unmatched.join(reduce(DataFrame.unionByName, found), "form", "left").fillna(0, ["matches"])
     return suggested.select("name", "mentions", "distance", "matches", "supplier_id", "registry_name")

@@ -54,6 +54,24 @@ def test_suggestions_equal_those_from_every_pair(spark, tmp_path, as_on_a_cluste
     assert {row[2] for row in expected} == {None, *range(limit + 1)}
 
 
+def test_a_name_is_searched_no_farther_than_its_nearest_row(spark, tmp_path, monkeypatch):
+    registered = ["north"] + [f"n{one}{other}ty" for one in "abcde" for other in "abcde"]
+    folder = write_tables(
+        tmp_path,
+        supplier_registry=[{"id": number, "name": name} for number, name in enumerate(registered)],
+        name_lists=[{"list_name": "paid", "name": "norty"}],
+    )
+    searches, matches = [], SegmentIndex.matches
+
+    def noting(index, keys):
+        searches.append(matches(index, keys))
+        return searches[-1]
+
+    monkeypatch.setattr(SegmentIndex, "matches", noting)
+    assert_rows(name_reconciliation_job(spark, folder), [("norty", 1, 1, 1, 0, "north")])
+    assert sum(pairs.count() for pairs in searches) == 1
+
+
 def column(spark, names):
     return small_frame(spark, [(name,) for name in names], "name string")
 
