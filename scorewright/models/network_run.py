@@ -79,12 +79,13 @@ class NetworkRun:
         untrained, labelled = self._network(None), rows.where(F.col("label").isNotNull())
         trainer = Trainer.prepare(untrained.with_inputs(rows.where(F.col("side") == TRAIN)), key, layers)
         if trainer.tasks:
-            scaled = untrained.with_inputs(labelled).select("side", "label", vector_to_array(VECTOR).alias(VECTOR))
+            others = untrained.with_inputs(labelled.where(~F.col("side").eqNullSafe(TRAIN)))
+            scaled = others.select("side", "label", vector_to_array(VECTOR).alias(VECTOR))
             labelled = pin(scaled.repartition(trainer.tasks))
 
         def store(done: int, step: int, weights: np.ndarray | None) -> None:
             if (epoch := done + step) in missing:
-                self.journal.once({"epoch": epoch}, partial(self._store, epoch, weights, labelled))
+                self.journal.once({"epoch": epoch}, partial(self._store, epoch, weights, trainer, labelled))
 
         needed = missing | set(range(EPOCHS_PER_FIT, max(missing), EPOCHS_PER_FIT)) - set(self.epochs)
         for done in range(0, max(missing), EPOCHS_PER_FIT):
@@ -140,7 +141,8 @@ class NetworkRun:
             self._models[epoch] = name and MultilayerPerceptronClassificationModel.load(self.output.path(name))
         return self._models[epoch]
 
-    def _store(self, epoch: int, weights: np.ndarray | None, labelled: DataFrame) -> dict:
+    def _store(self, epoch: int, weights: np.ndarray | None, trainer: Trainer, labelled: DataFrame) -> dict:
+        """The step has rated the rows of ``trainer`` already, so ``labelled`` holds only the others."""
         if weights is None:
             return {"weights": None, "cells": _tallied(self._network(None).predict(labelled))}
         spark, name, layers = self.output.spark, f"epochs/{epoch}", self.layers
@@ -151,7 +153,7 @@ class NetworkRun:
                 lambda: _tallied(predict_in_batches(labelled, layers, weights)),
             ],
         )
-        return {"weights": name, "cells": cells}
+        return {"weights": name, "cells": [(TRAIN, *cell) for cell in trainer.tallies(weights)] + cells}
 
 
 def _tallied(predicted: DataFrame) -> list[tuple]:

@@ -11,16 +11,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+from scorewright.functions.probability import LEAST_PROBABILITY
+
 Batches = Iterator[pa.RecordBatch]
 
 # As in MLlib, the loss is the mean over stacks of so many rows. A stack's activations stay in the processor's cache.
 STACK_ROWS = 128
 
+_MOST_LOSS = -np.log(LEAST_PROBABILITY)
+
 
 def chances(widths: Sequence[int], weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """The probability of every class for each row of ``inputs``."""
-    layers, starts = _layers(widths, weights), range(STACK_ROWS, len(inputs), STACK_ROWS)
-    return np.exp(np.vstack([_forward(layers, stack)[-1] for stack in np.split(inputs, starts)]))
+    layers, units, starts = _layers(widths, weights), _room(widths), range(STACK_ROWS, len(inputs), STACK_ROWS)
+    return np.exp(np.vstack([_forward(layers, stack, units)[-1] for stack in np.split(inputs, starts)]))
 
 
 def stacks(batches: Batches) -> Batches:
@@ -32,37 +36,51 @@ def stacks(batches: Batches) -> Batches:
 
 
 def summed_gradient(widths: Sequence[int], weights: np.ndarray, batches: Batches) -> Batches:
-    """One vector for all :func:`stacks` of a task: their number, and the sums of their mean losses and gradients."""
-    total = np.zeros(2 + len(weights))
-    layers, gradients = _layers(widths, weights), _layers(widths, total[2:])
+    """One vector for all :func:`stacks` of a task: their number, and the sums of their mean losses and gradients.
+
+    It ends with the rows, and then with their summed losses, by label and predicted class.
+    """
+    classes, total = widths[-1], np.zeros(2 + len(weights) + 2 * widths[-1] ** 2)
+    (head, summed, tallies), own = np.split(total, [2, 2 + len(weights)]), np.empty_like(weights)
+    layers, gradients, units, slopes = _layers(widths, weights), _layers(widths, own), _room(widths), _room(widths)
+    counts, losses = tallies.reshape(2, -1)
     for packed in (packed for batch in batches for packed in batch[0]):
         rows = np.frombuffer(packed.as_py()).reshape(-1, 1 + widths[0])
-        *trace, logs = _forward(layers, rows[:, 1:])
+        *trace, logs = _forward(layers, rows[:, 1:], units)
         truth, slope = (np.arange(len(rows)), rows[:, 0].astype(int)), np.exp(logs)
-        total[:2] += 1, -logs[truth].mean()
+        head += 1, -logs[truth].mean()
+        cells = truth[1] * classes + slope.argmax(axis=1)
+        np.add.at(counts, cells, 1.0)
+        np.add.at(losses, cells, np.minimum(-logs[truth], _MOST_LOSS))
         slope[truth] -= 1
         slope /= len(rows)
-        for layer, gradient, inputs in zip(layers[::-1], gradients[::-1], trace[::-1], strict=True):
-            gradient[:-1] += inputs.T @ slope
-            gradient[-1] += slope.sum(axis=0)
-            if inputs is not trace[0]:
-                slope = slope @ layer[:-1].T
+        for place, inputs in reversed(list(enumerate(trace))):
+            np.matmul(inputs.T, slope, out=gradients[place][:-1])
+            slope.sum(axis=0, out=gradients[place][-1])
+            if place:
+                slope = np.matmul(slope, layers[place][:-1].T, out=slopes[place - 1][: len(rows)])
                 slope *= inputs
                 slope *= np.subtract(1, inputs, out=inputs)
+        summed += own
     yield pa.record_batch({"vector": [total]})
 
 
+def _room(widths: Sequence[int]) -> list[np.ndarray]:
+    """A matrix for each hidden layer that all stacks use in turn."""
+    return [np.empty((STACK_ROWS, width)) for width in widths[1:-1]]
+
+
 def _layers(widths: Sequence[int], weights: np.ndarray) -> list[np.ndarray]:
     """Each layer's part of ``weights`` as a matrix whose last row holds the biases."""
     ends = np.cumsum([(inputs + 1) * outputs for inputs, outputs in pairwise(widths)])
     return [part.reshape(-1, width) for part, width in zip(np.split(weights, ends[:-1]), widths[1:], strict=True)]
 
 
-def _forward(layers: Sequence[np.ndarray], inputs: np.ndarray) -> list[np.ndarray]:
+def _forward(layers: Sequence[np.ndarray], inputs: np.ndarray, room: Sequence[np.ndarray]) -> list[np.ndarray]:
     """The inputs, the outputs of each hidden layer, and the logarithms of the probabilities."""
     trace = [inputs]
-    for layer in layers[:-1]:
-        units = trace[-1] @ layer[:-1]
+    for layer, free in zip(layers[:-1], room, strict=True):
+        units = np.matmul(trace[-1], layer[:-1], out=free[: len(inputs)])
         with np.errstate(over="ignore"):
             np.exp(np.subtract(-layer[-1], units, out=units), out=units)
         units += 1

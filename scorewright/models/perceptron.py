@@ -95,13 +95,21 @@ class Trainer:
                 after_step(step, weights)
         return None if self.stacks is None else model_with(self.stacks.sparkSession, self.layers, weights)
 
+    def tallies(self, weights: np.ndarray) -> list[tuple[int, int, int, float]]:
+        """The rows and their summed loss by label and predicted class. The weights of the last step need no pass."""
+        rows, losses = self._sums(weights)[2 + len(weights) :].reshape(2, self.layers[-1], -1)
+        return [(*cell, int(rows[cell]), float(losses[cell])) for cell in np.ndindex(rows.shape) if rows[cell]]
+
     def _measure(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean loss and its gradient. A fit that starts where the last one ended needs no pass for them."""
+        total = self._sums(weights)
+        return total[1] / total[0], total[2 : 2 + len(weights)] / total[0]
+
+    def _sums(self, weights: np.ndarray) -> np.ndarray:
         if not (self._last_pass and np.array_equal(weights, self._last_pass[0])):
             sums = self.stacks.mapInArrow(partial(summed_gradient, self.layers, weights), "vector array<double>")
             self._last_pass[:] = weights, add_up(sums, self.tasks)
-        total = self._last_pass[1]
-        return total[1] / total[0], total[2:] / total[0]
+        return self._last_pass[1]
 
 
 def model_with(
