@@ -22,9 +22,13 @@ _MOST_LOSS = -np.log(LEAST_PROBABILITY)
 
 
 def chances(widths: Sequence[int], weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """The probability of every class for each row of ``inputs``."""
+    """The probability of every class for each row of ``inputs``.
+
+    The last stack is filled up, because a product of another shape could round the same row differently.
+    """
     layers, units, starts = _layers(widths, weights), _room(widths), range(STACK_ROWS, len(inputs), STACK_ROWS)
-    return np.exp(np.vstack([_forward(layers, stack, units)[-1] for stack in np.split(inputs, starts)]))
+    filled = np.pad(inputs, [(0, -len(inputs) % STACK_ROWS), (0, 0)])
+    return np.exp(np.vstack([_forward(layers, stack, units)[-1] for stack in np.split(filled, starts)]))[: len(inputs)]
 
 
 def stacks(batches: Batches) -> Batches:

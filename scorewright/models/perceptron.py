@@ -54,6 +54,13 @@ class Perceptron:
             scored = self.model.transform(self.with_inputs(rows)).select(*rows.columns, as_array)
         return _with_predicted(scored)
 
+    def predict_many(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`predict`, for whole tables: it needs Python workers, which score a batch of rows at once."""
+        if self.model is None:
+            return self.predict(rows)
+        inputs = F.array(*self.standardizer.scores().values())
+        return predict_in_batches(rows, self.model.getLayers(), self.model.weights.toArray(), inputs)
+
 
 @dataclass(frozen=True)
 class Trainer:
@@ -123,16 +130,18 @@ def model_with(
     return model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(CHANCES)
 
 
-def predict_in_batches(rows: DataFrame, layers: Sequence[int], weights: np.ndarray) -> DataFrame:
-    """Like :meth:`Perceptron.predict`, for many passes over rows whose standardised inputs are stored as an array."""
+def predict_in_batches(
+    rows: DataFrame, layers: Sequence[int], weights: np.ndarray, scaled: Column | str = VECTOR
+) -> DataFrame:
+    """Like :meth:`Perceptron.predict`, from the array of ``scaled`` inputs. MLlib would multiply row by row."""
 
     @F.arrow_udf("array<double>")
     def class_chances(inputs: pa.Array) -> pa.Array:
-        found = chances(layers, weights, np.asarray(inputs.flatten()).reshape(-1, layers[0]))
+        found = chances(layers, weights, inputs.flatten().to_numpy().reshape(-1, layers[0]))
         return pa.FixedSizeListArray.from_arrays(found.ravel(), layers[-1]).cast(pa.list_(pa.float64()))
 
     # Marked so, it is evaluated once rather than for every use of its result.
-    return _with_predicted(rows.withColumn(CHANCES, class_chances.asNondeterministic()(VECTOR)))
+    return _with_predicted(rows.withColumn(CHANCES, class_chances.asNondeterministic()(scaled)))
 
 
 def _with_predicted(scored: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def intent_prediction_job(
     """Predict every approved supplier's intent, and list the unlabelled ones that are predicted to accept."""
     samples, output = intent_samples(Tables(spark, input_dir, strict=True), as_of), Output(spark, output_dir)
     run = intent_run(samples, hidden, run_dir)
-    predicted = run.network(EPOCHS).predict(samples)
+    predicted = run.network(EPOCHS).predict_many(samples)
     is_lead = ((F.col("predicted") == ACCEPT) & F.col("label").isNull()).alias("is_lead")
     results = pin(predicted.select("supplier_id", "name", "province", "label", "side", "predicted", is_lead))
     held_out = run.history().where(F.col("epoch") == EPOCHS).select("test_rows", "test_loss", "test_accuracy")
@@ -148,5 +148,5 @@ def ranked_intent_leads(
     The best ``overall`` leads make the sheet ``top``, and of the rest the best ``per_region`` that of each region.
     """
     samples = intent_samples(Tables(spark, input_dir, strict=True), as_of)
-    predicted = intent_run(samples, hidden, run_dir).network(EPOCHS).predict(samples)
+    predicted = intent_run(samples, hidden, run_dir).network(EPOCHS).predict_many(samples)
     return publish_ranked_leads(predicted, Output(spark, output_dir), overall, per_region)

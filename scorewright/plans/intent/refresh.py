@@ -39,7 +39,7 @@ def refresh_intent_network(
     stops = {*range(EPOCHS_PER_FIT, epochs, EPOCHS_PER_FIT), epochs}
     run.train(samples, "supplier_id", INPUTS, len(INTENTS), earlier.layers[1:-1], stops, parent)
 
-    both = run.network(epochs).predict(parent.predict(samples).withColumnsRenamed(_EARLIER))
+    both = run.network(epochs).predict_many(parent.predict_many(samples).withColumnsRenamed(_EARLIER))
     columns = ["supplier_id", "label", "side", *_EARLIER.values(), F.col(CHANCES).alias("probabilities"), "predicted"]
     predictions = run.output.table("predictions", both.select(columns))
     run.output.report("comparison", _comparison(predictions))

@@ -49,7 +49,7 @@ def score_with_intent_run(
 ) -> DataFrame:
     """Predict every approved supplier's intent with a stored ``epoch``, by default the last. No calls are read."""
     network = NetworkRun(Output(spark, run_dir)).network(epoch)
-    predicted = network.predict(profile_features(Tables(spark, input_dir, strict=True), as_of))
+    predicted = network.predict_many(profile_features(Tables(spark, input_dir, strict=True), as_of))
     return predicted.select("supplier_id", F.col(CHANCES).alias("probabilities"), "predicted")
 
 
@@ -70,7 +70,7 @@ def intent_model_store_job(
     train_intent_network(spark, input_dir, output.folder, stop_after, hidden, as_of)
     samples = intent_samples(Tables(spark, input_dir, strict=True), as_of)
     run = intent_run(samples, hidden, output.folder, range(1, EPOCHS + 1))
-    predicted = stash(run.network(EPOCHS).predict(samples).select(*_DESCRIPTION, CHANCES))
+    predicted = stash(run.network(EPOCHS).predict_many(samples).select(*_DESCRIPTION, CHANCES))
 
     publications = [
         partial(output.report, "history", run.history()),
