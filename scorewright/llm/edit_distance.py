@@ -2,103 +2,108 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from scorewright.llm.arrays import code_points, offsets_of, ranges, runs
 
 # Together these bound the working memory.
-_DIAGONALS_AT_ONCE, _LONGEST_STRETCH = 1 << 16, 128
-# Following diagonals costs the square of the edits. Beyond so many, whole columns as bit vectors are faster.
-_DIAGONAL_EDITS = 32
-_COLUMNS_AT_ONCE = 128
+_DIAGONALS_AT_ONCE, _LONGEST_STRETCH, _COLUMNS_AT_ONCE = 1 << 16, 128, 64
+# Following diagonals costs the square of the edits. Beyond so many, or in short texts, bit vectors are faster.
+_DIAGONAL_EDITS, _SHORT_TEXT = 32, 1024
+# A step over fewer diagonals than this, of all pairs together, is hardly faster.
+_LEAST_DIAGONALS = 2048
 
 
 def within_edits(ones: pa.Array, others: pa.Array, limits: np.ndarray) -> np.ndarray:
     """Whether the edit distance of each pair of texts is at most its limit.
 
-    Pairs with few edits are settled together. Each of the others is then compared up to its whole limit.
+    Long pairs with few edits are settled first. The others are compared in a band of diagonals, which doubles in
+    width for those that it leaves open until it spans their whole limit. Many pairs advance together throughout.
     """
-    near = np.zeros(len(limits), bool)
-    for part in runs(np.arange(len(limits)) * (2 * _DIAGONAL_EDITS + 1) // _DIAGONALS_AT_ONCE):
-        near[part] = _within_diagonals(ones[part], others[part], np.minimum(limits[part], _DIAGONAL_EDITS))
-        rest = part.start + np.flatnonzero(~near[part] & (limits[part] > _DIAGONAL_EDITS))
-        if len(rest):
-            texts = (code_points(side.take(rest)).rows() for side in (ones, others))
-            near[rest] = list(map(_within_band, *texts, limits[rest].tolist()))
+    near, long = np.zeros(len(limits), bool), pc.utf8_length(ones).to_numpy() > _SHORT_TEXT
+    for part in _lots(np.flatnonzero(long), 2 * _DIAGONAL_EDITS + 1):
+        near[part] = _within_diagonals(ones.take(part), others.take(part), np.minimum(limits[part], _DIAGONAL_EDITS))
+    if len(rest := np.flatnonzero(~near & (~long | (limits > _DIAGONAL_EDITS)))):
+        near[rest] = _within_bands(ones.take(rest), others.take(rest), limits[rest])
     return near
 
 
-@dataclass
-class _Column:
-    """The rows from ``top`` to ``bottom`` of one column of the distance table (Myers, 1999).
+def _lots(pairs: np.ndarray, diagonals: int) -> list[np.ndarray]:
+    """The ``pairs``, as many at a time as fit the working memory with so many diagonals each."""
+    return [pairs[part] for part in runs(np.arange(len(pairs)) * diagonals // _DIAGONALS_AT_ONCE)]
 
-    Neighbouring cells differ by at most one. So the column is the distance ``at_top`` and two bit vectors, of the rows
-    at which it ``rises`` and at which it ``falls`` on the way down.
-    """
 
-    top: int = 0
-    bottom: int = 0
-    at_top: int = 0
-    rises: int = 0
-    falls: int = 0
-
-    def slide(self, top: int, bottom: int) -> None:
-        """Forget the rows above ``top``, and take in those down to ``bottom`` as reached by deletions."""
-        passed = top - self.top
-        above = (1 << passed) - 1
-        self.at_top += (self.rises & above).bit_count() - (self.falls & above).bit_count()
-        new_rows = (1 << (bottom - top)) - (1 << (self.bottom - top))
-        self.rises, self.falls = (self.rises >> passed) | new_rows, self.falls >> passed
-        self.top, self.bottom = top, bottom
-
-    def advance(self, down: np.ndarray, across: list[int]) -> None:
-        """Move one column to the right for each code point in ``across``. ``down`` is the text along the rows."""
-        rows, rises, falls = down[self.top : self.bottom], self.rises, self.falls
-        all_rows, matches = (1 << len(rows)) - 1, {point: _as_bits(rows == point) for point in set(across)}
-        for point in across:
-            free = matches[point] | falls
-            # The cells that equal their upper left neighbour. The carry of the sum takes a match down a run of rises.
-            level = (((free & rises) + rises) ^ rises) | free
-            # The cells that are one more, or one less, than their left neighbour, each moved down by a row.
-            grown = ((falls | (all_rows ^ (level | rises))) << 1) | 1
-            shrunk = (rises & level) << 1
-            rises, falls = (shrunk | (all_rows ^ (level | grown))) & all_rows, grown & level & all_rows
-        self.at_top, self.rises, self.falls = self.at_top + len(across), rises, falls
-
-    def distances(self) -> np.ndarray:
-        """The cells from ``top`` to ``bottom``, both included."""
-        count = self.bottom - self.top
-        return self.at_top + offsets_of(_as_flags(self.rises, count) - _as_flags(self.falls, count))
-
-
-def _within_band(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
-    """Whether two rows of code points are at most ``limit`` edits apart.
-
-    Only the rows that a path within the limit can cross are computed, and the work stops once no such path is left.
+def _within_bands(ones: pa.Array, others: pa.Array, limits: np.ndarray) -> np.ndarray:
+    texts = code_points(pa.concat_arrays([ones, others]))
+    sizes, starts = texts.counts.reshape(2, -1), offsets_of(texts.counts)[:-1].reshape(2, -1)
+    # Numbered consecutively, the code points that occur mostly fit a byte, and are compared faster.
+    numbers = np.cumsum(np.bincount(texts.values, minlength=1) > 0)
+    points = numbers.astype(np.min_scalar_type(numbers[-1]))[np.append(texts.values, np.uint32(0))]
+    near, gaps, bits = np.zeros(len(limits), bool), np.abs(sizes[0] - sizes[1]), 64
+    undecided = gaps <= limits
+    while undecided.any():
+        bits = max(bits, _LEAST_DIAGONALS // int(undecided.sum()))
+        reach = np.minimum(limits, bits - 2)
+        for part in _lots(np.flatnonzero(undecided & (gaps <= reach)), bits):
+            near[part] = _within_band(points, starts[:, part], sizes[:, part], reach[part])
+        undecided, bits = undecided & ~near & (reach < limits), 2 * bits
+    return near
+
+
+def _within_band(points: np.ndarray, starts: np.ndarray, sizes: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Whether pairs of stretches of ``points``, whose sizes differ by no more than their limits, are within those.
+
+    Only the diagonals that a path within the limit can cross are computed. The distance is read off the one that ends
+    in the last cell. It never falls along a diagonal, so a pair is dropped as soon as it passes its limit.
+    """
+    gaps, width = sizes[0] - sizes[1], 8 * ((int(limits.max()) + 1) // 8 + 1)
+    above, edits, going = (limits - gaps) // 2, np.abs(gaps), np.arange(len(limits))
+    # The band starts above the table, where the distance falls towards the first row.
+    falling = np.arange(width - 1) < above[:, None]
+    rises, falls = (np.packbits(flags, axis=1, bitorder="little") for flags in (~falling, falling))
+    columns, rows = np.arange(_COLUMNS_AT_ONCE)[:, None], np.arange(_COLUMNS_AT_ONCE + width - 1)
+    while len(going):
+        down = points.take((starts[0] - above)[going, None] + rows, mode="clip")
+        across = points.take(starts[1, going] + columns, mode="clip")
+        matches = np.equal(sliding_window_view(down, width, axis=1).swapaxes(0, 1), across[:, :, None], order="C")
+        levels, rises, falls = _advance(np.packbits(matches, bitorder="little"), rises, falls)
+        byte, bit = np.divmod((above + gaps)[going], 8)
+        grown = levels[:, np.arange(len(going)), byte] >> bit & 1 == 0
+        edits[going] += (grown & (columns < sizes[1, going])).sum(axis=0)
+        columns, rows = columns + _COLUMNS_AT_ONCE, rows + _COLUMNS_AT_ONCE
+        kept = (edits[going] <= limits[going]) & (columns[0] < sizes[1, going])
+        going, rises, falls = going[kept], rises[kept], falls[kept]
+    return edits <= limits
+
+
+def _advance(matches: np.ndarray, rises: np.ndarray, falls: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Move bands one column to the right and one row down for each column of ``matches`` (Myers, 1999; Hyyrö, 2003).
+
+    Neighbouring cells differ by at most one, so a band is two bit vectors, of the rows at which it ``rises`` and at
+    which it ``falls`` on the way down. All bands share one long integer, in which the spare last bit of each stops
+    the carry. Returns by column the cells that equal their upper left neighbour, and the last rises and falls.
     """
-    gap, column = len(one) - len(other), _Column()
-    if abs(gap) > limit:
-        return False
-    for start in range(0, len(other), _COLUMNS_AT_ONCE):
-        end = min(start + _COLUMNS_AT_ONCE, len(other))
-        column.slide(max(start - (limit - gap) // 2 - 1, 0), min(end + (limit + gap) // 2, len(one)))
-        column.advance(one, other[start:end].tolist())
-        edits_to_come = np.abs(np.arange(column.top, column.bottom + 1) - end - gap)
-        if (column.distances() + edits_to_come).min() > limit:
-            return False
-    return True
-
-
-def _as_bits(flags: np.ndarray) -> int:
-    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
-
-
-def _as_flags(bits: int, count: int) -> np.ndarray:
-    packed = np.frombuffer(bits.to_bytes(count // 8 + 1, "little"), np.uint8)
-    return np.unpackbits(packed, count=count, bitorder="little").view(np.int8)
+    shape, levels = rises.shape, []
+    cells = _as_number((b"\xff" * (shape[1] - 1) + b"\x7f") * shape[0])
+    size, rising, falling = rises.size, _as_number(rises.tobytes()), _as_number(falls.tobytes())
+    for column in matches.view(f"V{size}").tolist():
+        free = _as_number(column) | falling
+        # The carry of the sum takes a match down a run of rises.
+        level = ((((free & rising) + rising) ^ rising) | free) & cells
+        # The cells that are one more than their left neighbour, and those above a level one.
+        grown, above_level = falling | (cells ^ (level | rising)), (level >> 1) & cells
+        rising, falling = (rising & level) | (cells ^ (above_level | grown)), above_level & grown
+        levels.append(level)
+    packed = b"".join([number.to_bytes(size, "little") for number in (*levels, rising, falling)])
+    vectors = np.frombuffer(packed, np.uint8).reshape(-1, *shape)
+    return vectors[:-2], vectors[-2], vectors[-1]
+
+
+def _as_number(bits: bytes) -> int:
+    return int.from_bytes(bits, "little")
 
 
 def _within_diagonals(ones: pa.Array, others: pa.Array, limits: np.ndarray) -> np.ndarray:

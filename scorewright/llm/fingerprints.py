@@ -200,7 +200,8 @@ class EditJoin:
         )
         shared = stash(postings.groupBy("key").count().where("count > 1").drop("count"))
         linker = Linker(stash(postings.join(shared, "key")), texts.toDF("id", "value"), self._similar)
-        components = linker.components()
+        # Texts with a common passage share bands. The segment filter tells them apart without shuffling every pair.
+        components = linker.gathered() if self.exhaustive else linker.components()
         if self.exhaustive:
             distinct = _distinct_texts(texts, members, components)
             components = linker.merged(components, segment_candidates(distinct, self._limits, self.tile_chars))

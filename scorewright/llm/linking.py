@@ -13,8 +13,9 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.llm.components import connected_components
@@ -22,6 +23,8 @@ from scorewright.operators.joins import broadcast_if_few, lookup
 from scorewright.runtime import Scratch, stash
 
 TILE_POSTINGS = 2048
+# How many of its candidates a group tries at first, and how many times more in each later pass.
+_FIRST_TRIES, _MORE_TRIES = 3, 32
 
 
 @dataclass(frozen=True)
@@ -44,31 +47,62 @@ class Linker:
 
         Every item is compared with one leader, which joins a group of near copies by as many comparisons as it has
         members. That is repeated while it halves the pairs left between groups and they outnumber the postings.
-        All candidates that then lie in different groups are compared too, so no link between two groups is lost.
+        All candidates that then lie in different groups are :meth:`merged`, so no link between two groups is lost.
         """
+        known, grouped, lists = self._gather(lambda postings, _: self._leader_pairs(postings))
+        return self.merged(known, self._candidates(grouped, lists))
+
+    def gathered(self) -> DataFrame:
+        """Parts of the components, for a caller that finds the links between them itself and has them :meth:`merged`.
+
+        Leaders are drawn anew for each list and pass, which also joins a loose group with no member close to all.
+        """
+        return self._gather(self._drawn_pairs)[0]
+
+    def merged(self, components: DataFrame, pairs: DataFrame) -> DataFrame:
+        """``components``, joined by those of the further candidates ``(left, right)`` that are similar.
+
+        A group with many candidates tries a few first, and more in each pass. A pair is spared only once its ends
+        are connected, so the result is that of comparing them all.
+        """
+        pairs, tries = stash(pairs), _FIRST_TRIES
+        with Scratch(pairs.sparkSession) as scratch:
+            while True:
+                pairs = scratch.replace(_between_groups(pairs, components))
+                drawn = _with_turn(pairs, tries)
+                now, waiting = drawn.agg(F.count_if("turn"), F.count_if(~F.col("turn"))).first()
+                if waiting <= now:
+                    return connected_components(self._verified(pairs.select("left", "right")).union(components))
+                tried, pairs = (drawn.where(turn).select("left", "right") for turn in ("turn", "NOT turn"))
+                components, tries = connected_components(self._verified(tried).union(components)), tries * _MORE_TRIES
+
+    def _gather(self, pick: Callable[[DataFrame, int], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The components from passes over picked pairs, the postings with their ``group``, and the mixed lists."""
         grouped, known = self.postings.withColumn("group", F.col("id")), None
         few, pairs, scratch = self.postings.count(), math.inf, Scratch(self.postings.sparkSession)
-        while True:
-            led = self._verified(self._leader_pairs(grouped))
+        for number in count():
+            led = self._verified(pick(grouped, number))
             known = connected_components(led if known is None else led.union(known))
             labelled = self.postings.join(known, "id", "left").withColumn("group", F.coalesce("component", "id"))
             grouped = scratch.replace(labelled.drop("component"))
             lists = self._mixed_lists(grouped)
             before, pairs = pairs, lists.agg(F.zeroifnull(F.sum("pairs"))).first()[0]
             if not few < pairs <= before / 2:
-                return connected_components(self._verified(self._candidates(grouped, lists)).union(known))
+                return known, grouped, lists
 
-    def merged(self, components: DataFrame, pairs: DataFrame) -> DataFrame:
-        """``components``, joined by those of the further candidates ``(left, right)`` that are similar."""
-        return connected_components(self._verified(pairs).union(components))
+    def _drawn_pairs(self, postings: DataFrame, seed: int) -> DataFrame:
+        """Each group with a few leaders from other groups, those first that lead most of a member's lists."""
+        lot = F.struct(F.xxhash64("key", "id", F.lit(seed)).alias("order"), "id", "size", "reach", "group")
+        met = _with_leader(postings, lot).groupBy("group", "id", F.col("leader.id").alias("leader")).count()
+        order = [F.desc("count"), F.xxhash64("id", "leader", F.lit(seed))]
+        ranked = met.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy(*order)))
+        chosen = ranked.where(F.col("rank") <= _FIRST_TRIES)
+        return chosen.select(F.least("id", "leader"), F.greatest("id", "leader")).toDF("left", "right").distinct()
 
     def _leader_pairs(self, postings: DataFrame) -> DataFrame:
         """Each item with one leader from another group, on its longest such list. A leader reaches furthest."""
         standing = F.struct((-F.try_divide("reach", "size")).alias("order"), "id", "size", "reach", "group")
-        lists = postings.groupBy("key").agg(F.min(standing).alias("leader"), F.count("*").alias("length"))
-        led = lookup(postings, lists.where("length > 1"), ["key"], "id", "inner")
-        possible = led.where("group <> leader.group AND size <= leader.reach AND leader.size <= reach")
-        chosen = possible.groupBy("id").agg(F.max(F.struct("length", "leader.id"))["id"])
+        chosen = _with_leader(postings, standing).groupBy("id").agg(F.max(F.struct("length", "leader.id"))["id"])
         return chosen.toDF("left", "right")
 
     def _candidates(self, postings: DataFrame, mixed_lists: DataFrame) -> DataFrame:
@@ -111,6 +145,31 @@ class Linker:
         return judged.where("similar").drop("similar")
 
 
+def _with_leader(postings: DataFrame, standing: Column) -> DataFrame:
+    """The postings that could link with their list's ``leader``, which is first in ``standing``, of another group."""
+    lists = postings.groupBy("key").agg(F.min(standing).alias("leader"), F.count("*").alias("length"))
+    led = lookup(postings, lists.where("length > 1"), ["key"], "id", "inner")
+    return led.where("group <> leader.group AND size <= leader.reach AND leader.size <= reach")
+
+
+def _between_groups(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The ``pairs`` whose ends are not connected yet, with their ``left_group`` and ``right_group``."""
+    for end in ("left", "right"):
+        pairs = pairs.join(components.toDF(end, "component"), end, "left")
+        pairs = pairs.withColumn(f"{end}_group", F.coalesce("component", end)).drop("component")
+    return pairs.where("left_group <> right_group")
+
+
+def _with_turn(pairs: DataFrame, tries: int) -> DataFrame:
+    """Add whether it is a pair's ``turn``, as it is for about ``tries`` pairs of each group, or all if it has fewer."""
+    groups = pairs.select(F.explode(F.array("left_group", "right_group")).alias("group")).groupBy("group").count()
+    for end in ("left", "right"):
+        busy = groups.where(F.col("count") > tries).toDF(f"{end}_group", f"{end}_pairs")
+        pairs = pairs.join(busy, f"{end}_group", "left")
+    rivals = F.least(*(F.coalesce(name, F.lit(1)) for name in ("left_pairs", "right_pairs")))
+    return pairs.withColumn("turn", F.pmod(F.xxhash64("left", "right", F.lit(tries)), rivals) < tries)
+
+
 def with_representative(digests: DataFrame) -> DataFrame:
     """Add to ``(doc_id, digest)`` rows the smallest id with the same digest; a null digest equals no other."""
     copied = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))

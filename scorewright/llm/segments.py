@@ -1,16 +1,19 @@
 """Candidates for an edit-distance join, among which is every pair within the limit.
 
-The longer text of a pair is cut into segments. An edit spoils at most one of them, so all but as many as the limit
-recur in the other text (Li, Deng, Wang and Feng, 2011). Counted from the middle of each text, a segment that recurs
-has moved by at most half the limit. Texts of like length share a *tile*, whose segments one task indexes, and every
-text that is long enough to link with one of them is looked up there. A shared passage can pass that test, so
+Segments that do not overlap are picked from the longer text of a pair. An edit spoils at most one of them, so all but
+as many as the limit recur in the other text (Li, Deng, Wang and Feng, 2011). That holds wherever they lie, so they are
+put on the text's rarest pieces, which few other texts share. Counted from the middle of each text, a segment that
+recurs has moved by at most half the limit. Texts of like length share a *tile*, whose segments one task indexes, and
+every text that is long enough to link with one of them is looked up there. A shared passage can pass that test, so
 the pairs found take it again with segments of half the width, of which a far greater share must recur.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
@@ -20,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import (
-    WORD_SLICE_BYTES,
     Batches,
     Ragged,
     bytes_of,
@@ -29,7 +31,6 @@ from scorewright.llm.arrays import (
     ranges,
     release_memory,
     runs,
-    slices,
     use_small_batches,
 )
 from scorewright.llm.words import scrambled
@@ -38,13 +39,26 @@ from scorewright.runtime import small_frame
 
 Limits = Callable[[np.ndarray], np.ndarray]
 
-TILE_CHARS = 12 << 20
+# A task holds about four bytes per character of its tile.
+TILE_CHARS = 64 << 20
+# Tiles are made no smaller than this merely to keep all cores busy.
+_SMALL_TILE_CHARS = 12 << 20
 _CLASSES_PER_DOUBLING = 3
 # With one byte per character, a segment fits a 64-bit word.
 _WIDEST = 8
-_ZONE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# A key and the row of a text share a 64-bit word.
+_KEY_BITS, _ROW_BITS = 36, 28
+# Every so many pieces are counted to tell the rare from the frequent. Any choice of segments finds all links.
+_COUNTING_STEP = 3
+# Segments are placed within stretches that have room for so many. With these bounds their gains fit 32 bits.
+_STRETCH_SEGMENTS, _MOST_COST = 32, (1 << 14) - 1
+# Scanning the entries of a group of up to so many texts is cheaper than finding where they end.
+_SMALL_GROUP = 8
+# Refuting a pair by its distance costs the square of the limit. Beyond this one, a closer look first is cheaper.
+_MANY_EDITS = 512
 # Together these bound the working memory of a search.
-_PAIRS_AT_ONCE, _HITS_AT_ONCE, _MOST_SLOT_BITS = 1 << 22, 1 << 19, 26
+_CHARS_AT_ONCE, _HITS_AT_ONCE, _MOST_COUNTER_BITS, _MOST_SLOT_BITS = 1 << 19, 1 << 16, 23, 26
 
 
 def segment_candidates(texts: DataFrame, limits: Limits, tile_chars: int = TILE_CHARS) -> DataFrame:
@@ -52,12 +66,14 @@ def segment_candidates(texts: DataFrame, limits: Limits, tile_chars: int = TILE_
 
     The texts are distinct. ``limits`` gives the edits allowed for each size of the longer text, fewer than that size.
     """
-    use_small_batches(texts.sparkSession)
+    spark = texts.sparkSession
+    use_small_batches(spark)
     sizes, counts = columns_of(texts.groupBy("size").count().toArrow().sort_by("size"), ["size", "count"])
-    layout = _tiles(sizes, counts, limits(sizes), tile_chars)
+    per_core = int(sizes @ counts) // spark.sparkContext.defaultParallelism
+    layout = _tiles(sizes, counts, limits(sizes), min(tile_chars, max(per_core, _SMALL_TILE_CHARS)))
     schema = "tile int, lowest bigint, shortest bigint, longest bigint, part int, parts int"
     classes = F.explode(F.sequence(_size_class("lowest"), _size_class("longest")))
-    tiles = broadcast_if_few(small_frame(texts.sparkSession, layout, schema).withColumn("size_class", classes))
+    tiles = broadcast_if_few(small_frame(spark, layout, schema).withColumn("size_class", classes))
     indexed = (F.col("size") >= F.col("shortest")) & (F.pmod(F.xxhash64("id"), "parts") == F.col("part"))
     met = texts.withColumn("size_class", _size_class("size")).join(tiles, "size_class")
     sent = met.where("size BETWEEN lowest AND longest")
@@ -74,8 +90,12 @@ def _size_class(size: str) -> Column:
 def _tiles(sizes: np.ndarray, counts: np.ndarray, limits: np.ndarray, tile_chars: int) -> list[tuple[int, ...]]:
     """Each tile's number, lowest size of a partner, own sizes, and part of the texts that have these sizes."""
     sizes, chars, limits = (values[limits > 0] for values in (sizes, sizes * counts, limits))
+    classes, shares = (_CLASSES_PER_DOUBLING * np.log2(sizes)).astype(int), np.zeros(len(sizes), int)
+    for span in runs(classes):
+        before = offsets_of(chars[span])
+        shares[span] = before[:-1] / before[-1] * math.ceil(before[-1] / tile_chars)
     tiles = []
-    for span in runs(offsets_of(chars)[:-1] // tile_chars, (_CLASSES_PER_DOUBLING * np.log2(sizes)).astype(int)):
+    for span in runs(classes, shares):
         bounds = int((sizes[span] - limits[span]).min()), int(sizes[span][0]), int(sizes[span][-1])
         parts = max(1, round(chars[span].sum() / tile_chars))
         tiles += [(len(tiles) + part, *bounds, part, parts) for part in range(parts)]
@@ -83,131 +103,246 @@ def _tiles(sizes: np.ndarray, counts: np.ndarray, limits: np.ndarray, tile_chars
 
 
 def _search_tile(limits: Limits, batches: Batches) -> Batches:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if batch["indexed"].false_count:
+    own, visitors, parts = [], [], _parts(batches)
+    for indexed, texts in parts:
+        if not indexed:
+            visitors = chain([texts], (later for _, later in parts))
             break
-    if own := [batch[: batch["indexed"].true_count] for batch in held if batch["indexed"].true_count]:
-        index = _Index(own, limits)
-        for batch in chain(held, batches):
-            starts = offsets_of(batch["size"].to_numpy())[:-1]
-            for part in runs(starts // WORD_SLICE_BYTES, np.arange(len(batch)) * len(index.ids) // _PAIRS_AT_ONCE):
-                yield index.search(batch[part])
+        own.append(texts)
+    if own:
+        yield from map(_Index(own, limits).search, chain(own, visitors))
+    own.clear()
     release_memory()
 
 
+def _parts(batches: Batches) -> Iterator[tuple[bool, _Texts]]:
+    """A few texts at a time, and whether they are to be indexed."""
+    for batch in batches:
+        indexed, ids, groups, sizes = map(np.copy, columns_of(batch, ["indexed", "id", "group", "size"]))
+        for part in runs(indexed, offsets_of(sizes)[:-1] // _CHARS_AT_ONCE):
+            encoded = np.append(bytes_of(batch["text"][part]).values, np.zeros(_WIDEST + 1, np.uint8))
+            symbols = encoded[:-1][encoded[1:] & 0xC0 != 0x80]
+            yield indexed[part.start], _Texts(ids[part], groups[part], sizes[part], symbols)
+
+
+@dataclass
+class _Texts:
+    """Texts laid end to end in ``symbols``: the last byte of each code point, and a word's worth of padding."""
+
+    ids: np.ndarray
+    groups: np.ndarray
+    sizes: np.ndarray
+    symbols: np.ndarray
+
+    def pieces(self, width: int, places: np.ndarray | slice = np.s_[:]) -> np.ndarray:
+        """The ``width`` symbols from each of the ``places`` on, as one number."""
+        words = np.ndarray(len(self.symbols) - _WIDEST, "<u8", self.symbols, strides=(1,))
+        return words[places] & np.uint64((1 << 8 * width) - 1)
+
+    @classmethod
+    def gather(cls, parts: list[_Texts]) -> _Texts:
+        """All ``parts`` as one. They become views of it, so that no text is held twice."""
+        columns = (np.concatenate([getattr(part, name) for part in parts]) for name in ("ids", "groups", "sizes"))
+        bodies = [part.symbols[:-_WIDEST] for part in parts]
+        whole = cls(*columns, np.concatenate([*bodies, np.zeros(_WIDEST, np.uint8)]))
+        for part, start in zip(parts, offsets_of([len(body) for body in bodies]), strict=False):
+            part.symbols = whole.symbols[start : start + len(part.symbols)]
+        return whole
+
+
 class _Index:
     """The segments of texts that are sorted by group.
 
-    A key is the hash of a segment and of a zone of the text in which it may recur. An entry is a key whose lowest
-    bits are replaced by the row of its text, so the entries of one key and one group lie together.
+    A key is the hash of a segment and of a zone of the text in which it may recur. An entry is a key followed by
+    the row of its text, so the entries of one key and one group lie together. The leading bits of a key are its
+    bucket: ``starts`` tells where each begins, and ``present`` has a bit for each eighth of it that holds an entry.
     """
 
-    def __init__(self, batches: list[pa.RecordBatch], limits: Limits) -> None:
-        self.ids, self.groups, self.sizes = columns_of(pa.Table.from_batches(batches), ["id", "group", "size"])
-        self.limits = limits(self.sizes)
+    def __init__(self, parts: list[_Texts], limits: Limits) -> None:
+        self.own = _Texts.gather(parts)
+        release_memory()
+        sizes = self.own.sizes
+        self.limits, self.bounds = limits(sizes), offsets_of(sizes)
         # Some segments beyond the limit's number keep a chance match or two from making a candidate.
-        self.width = int(np.clip((self.sizes // (self.limits + self.limits // 5 + 3)).min(), 1, _WIDEST))
+        self.width = int(np.clip((sizes // (self.limits + self.limits // 5 + 3)).min(), 1, _WIDEST))
+        wanted = np.minimum(self.limits + self.limits // 16 + 3, sizes // self.width)
         self.zone = 2 * int(self.limits.max())
-        self.row_mask = np.uint64((1 << max(len(self.ids), _PAIRS_AT_ONCE).bit_length()) - 1)
-        self.needed = (self.sizes // self.width - self.limits + 1) // 2
-        texts = [batch["text"][part] for batch in batches for part in slices(batch["text"])]
-        segments = np.concatenate([_segments(part, self.width)[0] for part in texts])
-        self.entries, self.weights = _tally(self._entries(segments))
-        bits = (8 * len(self.entries)).bit_length()
-        self.present, self.shift = np.zeros(1 << bits, bool), 64 - bits
-        self.present[self.entries >> self.shift] = True
-        self.half_width = (self.width + 1) // 2
-        self.slot_bits = min((32 * int(self.sizes.max())).bit_length(), _MOST_SLOT_BITS)
-        slots = [self._slots(*_segments(part, self.half_width)) for part in texts]
-        self.halves = Ragged(np.concatenate(slots), self.sizes // self.half_width)
-
-    def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        self.entries, self.needed = self._entries(parts, wanted)
+        self.shift = _KEY_BITS - len(self.entries).bit_length()
+        self.starts, self.present = self._buckets()
+        self.slot_bits = min((32 * int(sizes.max())).bit_length(), _MOST_SLOT_BITS)
+
+    def search(self, texts: _Texts) -> pa.RecordBatch:
         """Each text with the longer ones of other groups of which it has enough segments. Ids settle a tie."""
-        ids, groups, sizes = columns_of(batch, ["id", "group", "size"])
-        rows, starts, counts = self._lists(batch["text"], groups)
-        votes = np.zeros((len(ids), len(self.ids)), np.int32)
-        for part in runs(offsets_of(counts)[:-1] // _HITS_AT_ONCE):
-            hits = ranges(starts[part], counts[part])
-            owners = (self.entries[hits] & self.row_mask).view(np.int64)
-            np.add.at(votes.ravel(), np.repeat(rows[part] * len(self.ids), counts[part]) + owners, self.weights[hits])
-        rows, owners = np.divmod(np.flatnonzero(votes >= self.needed), len(self.ids))
-        gaps = self.sizes[owners] - sizes[rows]
-        kept = np.where(gaps == 0, ids[rows] < self.ids[owners], (gaps > 0) & (gaps <= self.limits[owners]))
-        rows, owners, kept = rows[kept], owners[kept], kept[kept]
-        for part in runs(rows):
-            kept[part] = self._confirmed(batch["text"].slice(rows[part.start], 1), owners[part])
-        return pa.record_batch({"left": ids[rows[kept]], "right": self.ids[owners[kept]]})
-
-    def _confirmed(self, text: pa.Array, owners: np.ndarray) -> np.ndarray:
-        """Whether one text lacks no more half segments of each of the ``owners`` than their limit."""
-        pieces, (size,) = _pieces(text, self.half_width)
-        absent, halves = np.ones(1 << self.slot_bits, bool), self.halves.take(owners)
+        rows, keys, starts, counts = self._lists(texts)
+        before, bounds = offsets_of(counts)[:-1], offsets_of(texts.sizes)
+        firsts = rows.searchsorted(np.arange(len(texts.ids) + 1))
+        lefts, rights = [texts.ids[:0]], [texts.ids[:0]]
+        for some in runs(np.append(before, counts.sum())[firsts[:-1]] // _HITS_AT_ONCE):
+            lists = slice(firsts[some.start], firsts[some.stop])
+            pairs, votes = _tally(self._hits(rows[lists], keys[lists], starts[lists], counts[lists]))
+            pairs = pairs[votes >= self.needed[pairs & ((1 << _ROW_BITS) - 1)]]
+            ones, owners = np.divmod(pairs, 1 << _ROW_BITS)
+            gaps, apart = self.own.sizes[owners] - texts.sizes[ones], self.own.groups[owners] != texts.groups[ones]
+            longer = np.where(gaps == 0, texts.ids[ones] < self.own.ids[owners], gaps > 0)
+            kept = apart & longer & (gaps <= self.limits[owners])
+            ones, owners = ones[kept], owners[kept]
+            for part in runs(ones):
+                one = ones[part.start]
+                text = slice(*bounds[one : one + 2])
+                confirmed = self._confirmed(texts, text, owners[part])
+                if self.limits[confirmed].max(initial=0) > _MANY_EDITS:
+                    confirmed = self._examined(texts, text, confirmed)
+                lefts.append(np.full(len(confirmed), texts.ids[one]))
+                rights.append(self.own.ids[confirmed])
+        return pa.record_batch({"left": np.concatenate(lefts), "right": np.concatenate(rights)})
+
+    def _confirmed(self, texts: _Texts, text: slice, owners: np.ndarray) -> np.ndarray:
+        """The ``owners`` of which one of the ``texts`` lacks no more half segments than their limit."""
+        width = (self.width + 1) // 2
+        lacks, sizes, lacking = self._lacks(texts.pieces(width, text)), self.own.sizes[owners], []
+        for part in runs(offsets_of(sizes)[:-1] // _HITS_AT_ONCE):
+            counts = sizes[part] // width
+            places = np.repeat(self.bounds[owners[part]], counts) + width * ranges(0, counts)
+            absent = lacks(self.own.pieces(width, places), self._salts(sizes[part], width))
+            lacking.append(np.add.reduceat(absent, offsets_of(counts)[:-1]))
+        return owners[np.concatenate(lacking) <= self.limits[owners]]
+
+    def _examined(self, texts: _Texts, text: slice, owners: np.ndarray) -> np.ndarray:
+        """Like :meth:`_confirmed`, with as many segments as can be put on the very pieces that the text lacks."""
+        width = (3 * self.width + 3) // 4
+        lacks, lacking = self._lacks(texts.pieces(width, text)), []
+        for owner in owners:
+            pieces = self.own.pieces(width, slice(*self.bounds[owner : owner + 2]))
+            absent = lacks(pieces, self._salts(self.own.sizes[owner, None]))
+            lacking.append(len(re.findall(b"\x01" + b"." * (width - 1), absent.tobytes())))
+        return owners[np.array(lacking) <= self.limits[owners]]
+
+    def _lacks(self, pieces: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A test for pieces in hashed zones, true only of those that the text with these ``pieces`` lacks nearby."""
+        absent, shift = np.ones(1 << self.slot_bits, bool), _KEY_BITS - self.slot_bits
         for move in (-self.zone // 2, self.zone // 2):
-            absent[self._slots(pieces, 2 * np.arange(size) - size + move)] = False
-        return np.add.reduceat(absent.take(halves.values), offsets_of(halves.counts)[:-1]) <= self.limits[owners]
-
-    def _entries(self, segments: np.ndarray) -> np.ndarray:
-        """The entries of each text's rarest segments: as many as its limit, and the ``needed`` ones beyond that."""
-        counts, bits = self.sizes // self.width, len(segments).bit_length()
-        buckets = (scrambled(segments) >> (64 - bits)).view(np.int64)
-        frequencies, bounds, entries = np.bincount(buckets), offsets_of(counts), []
-        for part in runs(bounds[:-1] // _HITS_AT_ONCE):
-            own, places = slice(bounds[part.start], bounds[part.stop]), ranges(0, counts[part])
-            rows = np.repeat(np.arange(part.start, part.stop), counts[part])
-            order = np.argsort((rows << bits) + frequencies[buckets[own]], kind="stable")
-            chosen = order[places < self.limits[rows] + self.needed[rows]]
-            rows, rarest = rows[chosen], segments[own][chosen]
-            offsets, slack = 2 * self.width * places[chosen] - self.sizes[rows], self.limits[rows]
-            early, late = (self._keyed(rarest, offsets + move, rows) for move in (-slack, slack))
-            entries += [early, late[late != early]]
-        return np.concatenate(entries)
-
-    def _keyed(self, pieces: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return self._keys(pieces, offsets) & ~self.row_mask | rows.view(np.uint64)
-
-    def _slots(self, pieces: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return (self._keys(pieces, offsets) >> (64 - self.slot_bits)).astype(np.int32)
-
-    def _keys(self, pieces: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The keys of pieces that start ``offsets`` half characters from the middle of their text."""
-        return scrambled(pieces + (offsets // self.zone).view(np.uint64) * _ZONE_FACTOR)
-
-    def _lists(self, texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, start and length of the stretches of entries that the texts hit outside their own groups."""
-        pieces, sizes = _pieces(texts, self.width)
-        rows, middles, found = np.repeat(np.arange(len(sizes)), sizes), 2 * offsets_of(sizes)[:-1] + sizes, []
+            absent[_keys(pieces, self._salts(np.array([len(pieces)]), move=move)) >> shift] = False
+        return lambda others, salts: absent.take(_keys(others, salts) >> shift)
+
+    def _entries(self, parts: list[_Texts], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted entries of at least ``wanted`` segments per text, and how many of each text's must recur."""
+        shift = _KEY_BITS - min(int(self.bounds[-1]).bit_length(), _MOST_COUNTER_BITS)
+        costs = np.zeros(1 << (_KEY_BITS - shift), np.uint32)
+        for texts in parts:
+            np.add.at(costs, _keys(texts.pieces(self.width, np.s_[::_COUNTING_STEP])) >> shift, np.uint32(1))
+        costs = costs.clip(max=_MOST_COST, out=costs).astype(np.int16)
+        entries, filled, picked = np.empty(2 * (self.own.sizes // self.width).sum(), np.uint64), 0, []
+        for texts, first in zip(parts, offsets_of([len(texts.ids) for texts in parts]), strict=False):
+            priced = Ragged(costs.take(_keys(texts.pieces(self.width)) >> shift), texts.sizes)
+            rows, places = _cheapest_segments(priced, self.width, wanted[first : first + len(texts.ids)])
+            picked.append(np.bincount(rows))
+            rows += first
+            segments = self.own.pieces(self.width, self.bounds[rows] + places)
+            offsets = 2 * places - self.own.sizes[rows]
+            early, late = ((offsets + side * self.limits[rows]) // self.zone for side in (-1, 1))
+            for zones, kept in ((early, np.s_[:]), (late, late != early)):
+                more = (_keys(segments, scrambled(zones.view(np.uint64))) << _ROW_BITS | rows)[kept]
+                entries[filled : filled + len(more)] = more.view(np.uint64)
+                filled += len(more)
+        entries[:filled].sort()
+        return entries[:filled], np.concatenate(picked) - self.limits
+
+    def _buckets(self) -> tuple[np.ndarray, np.ndarray]:
+        present = np.zeros(1 << (_KEY_BITS - self.shift), np.uint8)
+        starts = np.zeros(len(present) + 1, np.uint32)
+        for start in range(0, len(self.entries), _HITS_AT_ONCE):
+            keys = (self.entries[start : start + _HITS_AT_ONCE] >> _ROW_BITS).view(np.int64)
+            np.add.at(starts[1:], keys >> self.shift, np.uint32(1))
+            np.bitwise_or.at(present, keys >> self.shift, self._eighths(keys))
+        return np.cumsum(starts, dtype=np.uint32, out=starts), present
+
+    def _eighths(self, keys: np.ndarray) -> np.ndarray:
+        return np.uint8(1) << ((keys >> (self.shift - 3)).astype(np.uint8) & 7)
+
+    def _salts(self, sizes: np.ndarray, step: int = 1, move: int = 0) -> np.ndarray:
+        """The hashed zone of every whole ``step`` of texts of these sizes, once moved by ``move`` half characters."""
+        first = (move - sizes) // self.zone
+        counts = (move + sizes) // self.zone - first + 1
+        zones, sizes = ranges(first, counts), np.repeat(sizes, counts)
+        starts, ends = (-((move - sizes - self.zone * edge) // (2 * step)) for edge in (zones, zones + 1))
+        steps = np.maximum(np.minimum(ends, sizes // step) - np.maximum(starts, 0), 0)
+        return np.repeat(scrambled(zones.view(np.uint64)), steps)
+
+    def _lists(self, texts: _Texts) -> tuple[np.ndarray, ...]:
+        """The row, key, start and length of the stretches of entries to scan, without a text's own large group."""
+        salts, rows, found = self._salts(texts.sizes), np.repeat(np.arange(len(texts.ids)), texts.sizes), []
         # Hashing a few thousand pieces at a time keeps them in the processor's cache.
-        for places in np.array_split(np.arange(len(rows)), math.ceil(len(rows) / (1 << 14))):
-            own = slice(places[0], places[-1] + 1)
-            probes = self._keyed(pieces[own], 2 * places - middles[rows[own]], rows[own])
-            found.append(probes.compress(self.present.take((probes >> self.shift).view(np.int64))))
+        for start in range(0, len(rows), 1 << 14):
+            places = slice(start, start + (1 << 14))
+            keys = _keys(texts.pieces(self.width, places), salts[places])
+            known = np.flatnonzero(self.present.take(keys >> self.shift) & self._eighths(keys) > 0)
+            found.append(rows[places].take(known) << _KEY_BITS | keys.take(known))
         probes = _tally(np.concatenate(found))[0]
-        keys, rows = probes & ~self.row_mask, (probes & self.row_mask).view(np.int64)
-        starts, ends = self.entries.searchsorted(keys), self.entries.searchsorted(keys | self.row_mask)
-        first, last = (self.groups.searchsorted(groups, side).astype(np.uint64)[rows] for side in ("left", "right"))
-        split = np.flatnonzero(last > first)
-        before, after = (self.entries.searchsorted(keys[split] | row[split]) for row in (first, last))
-        rows, starts, ends = np.append(rows, rows[split]), np.append(starts, after), np.append(ends, ends[split])
-        ends[split] = before
-        return rows, starts, ends - starts
-
-
-def _segments(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pieces that the texts are cut into, and how many half characters from the middle each starts."""
-    pieces, sizes = _pieces(texts, width)
-    counts = sizes // width
-    places = width * ranges(0, counts)
-    return pieces[np.repeat(offsets_of(sizes)[:-1], counts) + places], 2 * places - np.repeat(sizes, counts)
-
-
-def _pieces(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The last bytes of the ``width`` code points from every place on, as one number, and the sizes of the texts."""
-    encoded = bytes_of(texts)
-    ends = encoded.where(np.append(encoded.values[1:] & 0xC0 != 0x80, True))
-    padded = np.append(ends.values, np.zeros(_WIDEST, np.uint8))
-    return np.ndarray(len(ends.values), "<u8", padded, strides=(1,)) & np.uint64((1 << 8 * width) - 1), ends.counts
+        rows, keys = probes >> _KEY_BITS, probes & ((1 << _KEY_BITS) - 1)
+        spans = np.lib.stride_tricks.sliding_window_view(self.starts, 2).view(np.uint64)[:, 0][keys >> self.shift]
+        starts, ends = spans.view(np.uint32).reshape(-1, 2).T.astype(np.int64, order="C")
+        first, last = (self.own.groups.searchsorted(texts.groups, side) for side in ("left", "right"))
+        if len(split := np.flatnonzero((last - first > _SMALL_GROUP)[rows])):
+            edges = ((keys[split] << _ROW_BITS | row[rows[split]]).view(np.uint64) for row in (first, last))
+            before, after = map(self.entries.searchsorted, edges)
+            rows, keys = np.insert(rows, split, rows[split]), np.insert(keys, split, keys[split])
+            starts, ends = np.insert(starts, split + 1, after), np.insert(ends, split, before)
+        return rows, keys, starts, ends - starts
+
+    def _hits(self, rows: np.ndarray, keys: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For each entry that has the key of its stretch, the row that looks for it followed by the entry's own."""
+        found = [rows[:0]]
+        for part in runs(offsets_of(counts)[:-1] // _CHARS_AT_ONCE):
+            lists = np.repeat(np.arange(part.start, part.stop), counts[part])
+            places = np.arange(len(lists)) + (starts[part] - offsets_of(counts[part])[:-1]).take(lists - part.start)
+            owners = self.entries.take(places) ^ (keys.take(lists) << _ROW_BITS).view(np.uint64)
+            equal = np.flatnonzero(owners < 1 << _ROW_BITS)
+            found.append(rows.take(lists.take(equal)) << _ROW_BITS | owners.take(equal).view(np.int64))
+        return np.concatenate(found)
+
+
+def _keys(pieces: np.ndarray, salts: np.ndarray | int = 0) -> np.ndarray:
+    hashes = pieces + salts
+    hashes *= _HASH_FACTOR
+    hashes >>= 64 - _KEY_BITS
+    return hashes.view(np.int64)
+
+
+def _cheapest_segments(costs: Ragged, width: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and place of segments that do not overlap, at least the ``wanted`` per row, given the cost of each place.
+
+    A segment earns a reward less its cost, and the places that earn the most are found by dynamic programming, for
+    all stretches of all rows together. Each row's reward is the least at which it gets enough segments. The highest
+    reward outweighs all costs, and so gives as many as fit.
+    """
+    rows, longest = len(costs.counts), int(costs.counts.max())
+    stretches = math.ceil(longest / (width * _STRETCH_SEGMENTS))
+    length = width * math.ceil(longest / (width * stretches))
+    rewards = np.geomspace(1, _STRETCH_SEGMENTS * (_MOST_COST + 1), 64).astype(np.int32)
+    # The part of a gain below this unit counts the segments.
+    unit, places = 2 * _STRETCH_SEGMENTS, np.arange(stretches * length)
+    table = np.zeros((rows, len(places)), np.int32)
+    table[places < costs.counts[:, None]] = costs.values
+    table[places > costs.counts[:, None] - width] = rewards[-1] + 1
+    table = np.ascontiguousarray(table.reshape(-1, length).T) * unit - 1
+    best = np.zeros((length + 1, rows * stretches), np.int32)
+
+    def place(levels: np.ndarray) -> np.ndarray:
+        gains = np.repeat(unit * rewards[levels], stretches) - table
+        for gain, earlier, previous, current in zip(gains, best, best[width - 1 :], best[width:], strict=False):
+            np.maximum(previous, np.add(gain, earlier, out=gain), out=current)
+        return (best[-1] % unit).reshape(rows, stretches).sum(axis=1)
+
+    levels = np.full(rows, len(rewards) - 1)
+    for step in 1 << np.arange((len(rewards) - 1).bit_length())[::-1]:
+        levels -= step * (place(levels - step) >= wanted)
+    place(levels)
+    taken, free_from = np.zeros(table.shape, bool), np.full(rows * stretches, length, np.int16)
+    for end in range(length, width - 1, -1):
+        taken[end - width] = (best[end] > best[end - 1]) & (free_from >= end)
+        np.putmask(free_from, taken[end - width], end - width)
+    return np.divmod(np.flatnonzero(taken.T), len(places))
 
 
 def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

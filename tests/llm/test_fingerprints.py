@@ -12,9 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from scorewright.llm.arrays import Ragged
 from scorewright.llm.edit_distance import within_edits
 from scorewright.llm.fingerprints import EditEmbedding, EditJoin
-from scorewright.llm.segments import segment_candidates
+from scorewright.llm.linking import Linker
+from scorewright.llm.segments import _cheapest_segments, _search_tile, segment_candidates
 from tests.brute_force import edit_distance
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, least_per_id, prose, smallest_reachable
 from tests.support import plan_of, tuples
@@ -210,5 +212,54 @@ def test_the_limit_grows_with_the_text(spark):
     assert found == list(enumerate([0, 1, 2, 0, 1, 5, 6, 6]))
 
 
+@pytest.mark.parametrize("join", [EditJoin(), EditJoin(band_width=200, anchored_bands=0)], ids=["banded", "unbanded"])
+def test_a_loose_group_of_near_copies_is_joined_without_comparing_all_pairs(spark, monkeypatch, join):
+    # The corrupted copies are made up for the test. The first shares most of the original, but links with no copy.
+    chance, original, compared, verify = random.Random(10), prose(700, 300)[:600], [], Linker._verified
+    texts = ["%" * 61 + original[61:], *(edited(original, chance.randint(8, 25), chance) for _ in range(200))]
+
+    def counted(linker, pairs):
+        compared.append(pairs.count())
+        return verify(linker, pairs)
+
+    monkeypatch.setattr(Linker, "_verified", counted)
+    found = join.groups(documents(spark, enumerate(texts))).select("doc_id", "component_id")
+    assert tuples(found) == [(key, min(key, 1)) for key in range(len(texts))]
+    assert sum(compared) < 8 * len(texts)
+
+
+@pytest.mark.parametrize("width", [1, 5, 8])
+def test_segments_never_overlap_and_keep_off_frequent_pieces(width):
+    chance, sizes = np.random.default_rng(11), np.array([width, 255, 256, 257, 700, 1000])
+    costs = Ragged(chance.choice([0, 1, 16_000], sizes.sum()).astype(np.int16), sizes)
+    for wanted in (sizes // width, sizes // (2 * width) + 1):
+        rows, places = _cheapest_segments(costs, width, wanted)
+        for row, size in enumerate(sizes):
+            own = places[rows == row]
+            assert len(own) >= wanted[row] and (np.diff([*own, size]) >= width).all()
+    assert costs.rows()[-1][own].max() <= 1
+
+
+@pytest.mark.parametrize(("size", "share"), [(12, 0.1), (45, 0.6), (150, 0.3), (500, 0.1), (500, 0.004), (6000, 0.1)])
+def test_a_tile_finds_every_link_between_groups_and_none_within(size, share):
+    # The corrupted copies are made up for the test.
+    chance, limit, texts = random.Random(size), int(share * size), set()
+    for alphabet in ("ab", "aé漢😀\0", "abcdefghijklmnop "):
+        text = "".join(chance.choices(alphabet, k=size))
+        texts |= {text, text[limit:], text[:-limit], "#" * limit + text, text[limit // 2 :] + "#" * (limit // 2)}
+        texts |= {"".join("#" if n % 8 == 7 and n < 8 * limit else point for n, point in enumerate(text))}
+        texts |= {edited(text, chance.randint(1, limit), chance) for _ in range(6)}
+    texts = chance.sample(sorted(texts), len(texts))
+    ids, sizes = np.arange(len(texts)), [len(text) for text in texts]
+    groups = np.maximum(ids, 10)
+    batch = pa.record_batch({"indexed": ids < 25, "id": ids, "group": groups, "size": sizes, "text": texts})
+    batches = _search_tile(lambda longer: (share * longer).astype(np.int64), iter([batch[:7], batch[7:]]))
+    found = [(row["left"], row["right"]) for rows in batches for row in rows.to_pylist()]
+    ordered = [(one, other) for one, other in product(ids, ids[:25]) if (sizes[one], one) < (sizes[other], other)]
+    apart = [(one, other) for one, other in ordered if groups[one] != groups[other]]
+    near = verified([(texts[one], texts[other], int(share * sizes[other])) for one, other in apart])
+    assert any(near) and set(compress(apart, near)) <= set(found) <= set(apart) and len(set(found)) == len(found)
+
+
 def test_no_documents_give_no_groups(no_docs):
     assert EditJoin().groups(no_docs).collect() == []
