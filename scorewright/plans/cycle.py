@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,27 +63,31 @@ def run_campaign_cycle(
     """
     if stop_after not in STAGES:
         raise ValueError(f"stop_after must be one of {STAGES}, not {stop_after!r}")
-    stages = _stages(Tables(spark, input_dir, strict=True), Output(spark, output_dir), as_of, trials)
+    tables = Tables(spark, input_dir, strict=True)
+    stages = _stages(tables, Output(spark, output_dir), as_of, trials)
     receipts = {stage.name: receipt for stage in stages if (receipt := stage.receipt())}
     if other_dates := {receipt["as_of"] for receipt in receipts.values()} - {str(as_of)}:
         raise ValueError(f"{output_dir} holds a cycle as of {min(other_dates)}, not {as_of}")
     run = 1 + max((receipt["run"] for receipt in receipts.values()), default=0)
 
-    summaries = []
-    for number, stage in enumerate(stages[: STAGES.index(stop_after) + 1], start=1):
-        if stage.name not in receipts:
+    stages = stages[: STAGES.index(stop_after) + 1]
+    due = {stage.name: stage for stage in stages if stage.name not in receipts}
+    with _shared_click_totals(tables) if "features" in due and "samples" in due else nullcontext():
+        for stage in due.values():
             _log.info("run %d starts stage %s", run, stage.name)
             stage.produce()
             receipts[stage.name] = {"run": run, "as_of": str(as_of)}
             folders.publish_text(spark, stage.receipt_path, json.dumps(receipts[stage.name]))
-        summaries.append(
-            stage.read(stage.output).agg(
-                F.lit(number).alias("stage_no"),
-                F.lit(stage.name).alias("stage"),
-                F.lit(receipts[stage.name]["run"]).alias("finished_in_run"),
-                F.count("*").alias("row_count"),
-            )
+
+    summaries = (
+        stage.read(stage.output).agg(
+            F.lit(number).alias("stage_no"),
+            F.lit(stage.name).alias("stage"),
+            F.lit(receipts[stage.name]["run"]).alias("finished_in_run"),
+            F.count("*").alias("row_count"),
         )
+        for number, stage in enumerate(stages, start=1)
+    )
     return reduce(DataFrame.union, summaries)
 
 
@@ -94,6 +100,19 @@ def campaign_cycle_resume(
     return run_campaign_cycle(spark, input_dir, folder, as_of)
 
 
+@contextmanager
+def _shared_click_totals(tables: Tables) -> Iterator[None]:
+    """Add the clicks up only once within a block: Spark answers each :func:`click_totals` from one copy on disk.
+
+    The copy stays partitioned by supplier, so the joins of the features and of the samples need not shuffle it.
+    """
+    totals = click_totals(tables).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        totals.unpersist()
+
+
 def _stages(tables: Tables, output: Output, as_of: date, trials: int) -> list[_Stage]:
     features, samples, leads, backtest = (Output(output.spark, output.path(name)) for name in STAGES)
 

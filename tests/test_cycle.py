@@ -11,9 +11,12 @@ from scorewright import cli
 from scorewright.plain_sql import statement
 from scorewright.plans import cycle
 from scorewright.plans.samples.build import read_samples
+from scorewright.plans.suppliers.clicks import click_totals
+from scorewright.plans.suppliers.features import read_features
 from scorewright.sources import folders
 from scorewright.sources.outputs import Output
-from tests.support import assert_matches_sql, file_times, sql_frame, tuples
+from scorewright.sources.tables import Tables
+from tests.support import assert_matches_sql, csv_rows, file_times, read_rows, sql_frame, tuples
 
 
 def test_a_cycle_redoes_only_what_is_unfinished(spark, small_dir, tmp_path, monkeypatch):
@@ -52,6 +55,30 @@ def test_two_sittings_finish_two_stages_each(spark, odd_dir):
     ]
 
 
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+def test_features_and_samples_share_one_scan_of_the_clicks(spark, request, tmp_path, monkeypatch, folder):
+    input_dir, scanned = request.getfixturevalue(folder), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    clicks = Tables(spark, input_dir).clicks
+    monkeypatch.setattr(Tables, "clicks", clicks.mapInArrow(counted, clicks.schema))
+    for _ in range(2):
+        cycle.run_campaign_cycle(spark, input_dir, str(tmp_path), stop_after="samples")
+        assert scanned.value == len(read_rows(input_dir, "operator_log"))
+    assert not click_totals(Tables(spark, input_dir)).storageLevel.useDisk
+
+    features = read_features(Output(spark, str(tmp_path / "features")))
+    assert_matches_sql(features, statement("supplier_feature_table"), input_dir)
+    clickers = sql_frame(statement("unapproved_supplier_clicks"), input_dir)
+    reported = csv_rows(tmp_path / "samples/reports/unapproved_clickers")
+    totals = sorted((int(row["supplier_id"]), int(row["operate_total"])) for row in reported)
+    assert totals == list(zip(clickers.supplier_id, clickers.operate_total, strict=True))
+
+
 def test_options_take_the_types_and_defaults_of_the_parameters():
     arguments = ["intent_prediction_job", "--input-dir", "in", "--hidden", "8", "4", "--as-of", "2020-02-29"]
     options = cli.build_parser().parse_args(arguments)
