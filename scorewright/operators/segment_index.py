name_reconciliation_job: bound the segments that a task sorts

Symptom: Building the name index spilled to disk, as each task cut a whole file of names into segments and sorted them all to collect them per name.
Evidence: With 400,000 registry rows, the 4 tasks of that stage made all 105 MB of the job's spill and then shuffled 87 MB of segment sets.
Fix: Deal the names out by number before cutting them, into one task per 500,000 segments, so the task count follows the data and the sets need no shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2574 -> 2150 s, shuffle 8.79 -> 5.71 GB, spill 2.91 -> 0.00 GB, read 8.99 -> 8.22 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 1179 -> 742 MB; at 6 GB of input CPU 16015 -> 13474 s, shuffle 78.39 -> 60.79 GB, spill 27.79 -> 10.88 GB, read 51.07 -> 51.43 GB, longest task 107 -> 67 s, peak JVM execution memory of a task 1713 -> 1887 MB; with hot keys, at 1 GB of input CPU 3202 -> 2876 s, shuffle 8.78 -> 5.71 GB, spill 2.91 -> 0.00 GB, read 8.99 -> 8.22 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 1179 -> 742 MB.

@@ -9,6 +9,7 @@ such as a city or a legal form, comes last in the order wherever in the key it s
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import combinations
@@ -23,6 +24,9 @@ from scorewright.runtime import stash
 # apart, and wide segments long keys of a small one.
 SIGNATURE_SIZES = {1: 8, 2: 3, 4: 2}
 
+# To collect segments per key, Spark sorts all those of a task, at about 100 bytes each.
+_SEGMENTS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class SegmentIndex:
@@ -116,12 +120,18 @@ def _numbered(keys: DataFrame) -> DataFrame:
 def _rarest(keys: DataFrame, frequencies: DataFrame, limit: int) -> DataFrame:
     """The leading segments of each key and width, each as one number that sorts by frequency and then hash."""
     frequency = F.least(F.zeroifnull("count"), F.lit(2**31 - 1))
-    counted = _segments(keys).join(F.broadcast(frequencies), "segment", "left")
+    counted = _segments(_dealt(keys)).join(F.broadcast(frequencies), "segment", "left")
     ordered = F.sort_array(F.collect_set(F.shiftleft(frequency, 32) + F.col("segment")))
     leading = max(limit * width + size for width, size in SIGNATURE_SIZES.items())
     return stash(counted.groupBy("number", "length", "width").agg(F.slice(ordered, 1, leading).alias("rarest")))
 
 
+def _dealt(keys: DataFrame) -> DataFrame:
+    """The keys in as many tasks as their segments need. Grouping those by key then takes no further shuffle."""
+    starts = keys.agg(F.zeroifnull(F.sum(F.length("key") + max(SIGNATURE_SIZES)))).first()[0]
+    return keys.repartition(max(math.ceil(starts * len(SIGNATURE_SIZES) / _SEGMENTS_PER_TASK), 1), "number")
+
+
 def _segments(keys: DataFrame) -> DataFrame:
     """One row per hashed ``segment`` of every width, with those that jut out over an end of the key."""
     widest, spelled = max(SIGNATURE_SIZES), F.split("key", "").alias("characters")

@@ -8,12 +8,14 @@ import unicodedata
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from scorewright.operators import segment_index
 from scorewright.operators.segment_index import SegmentIndex
 from scorewright.plans.suppliers.reconciliation import name_reconciliation_job
 from scorewright.runtime import small_frame
 from tests.brute_force import edit_distance
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, tuples, write_tables
 
 LETTERS = "abAé e\N{COMBINING ACUTE ACCENT}（(\N{IDEOGRAPHIC SPACE}华东\U00020000ﬁ"
 
@@ -90,6 +92,30 @@ def test_the_index_finds_every_pair_wherever_the_edits_lie(spark):
     assert_rows(found, [(*pair, distance) for pair, distance in distances.items() if distance <= 2])
 
 
+def test_no_task_collects_the_segments_of_a_whole_file_of_keys(spark, monkeypatch):
+    cut, segments = [], segment_index._segments
+
+    def noting(keys):
+        cut.append(segments(keys))
+        return cut[-1]
+
+    monkeypatch.setattr(segment_index, "_segments", noting)
+    index = SegmentIndex.of(spark.range(15_000, numPartitions=1).selectExpr("md5(string(id))"), limit=2)
+    per_task = [count for _, count in tuples(cut[-1].groupBy(F.spark_partition_id()).count())]
+    assert max(per_task) < 500_000 and sum(per_task) > 1_500_000
+    assert index.rarest.count() == 15_000 * len(segment_index.SIGNATURE_SIZES)
+
+
+@pytest.mark.parametrize(
+    ("known", "pairs"),
+    [([None], []), (["", "ab", "ab", None], [("", "", 0), ("a", "", 1), ("a", "ab", 1)])],
+    ids=["no key", "odd keys"],
+)
+def test_repeated_keys_count_once_and_nulls_not_at_all(spark, as_on_a_cluster, known, pairs):
+    index = SegmentIndex.of(column(spark, known), limit=1)
+    assert_rows(index.matches(column(spark, ["a", "a", "", None])), pairs)
+
+
 @pytest.mark.parametrize(
     ("frame", "alphabet", "own"),
     [
