name_reconciliation_job: sort only the index lists that are probed

Symptom: The job's fullest tasks, the next to spill on a larger registry, sorted the index lists of all three segment widths twice, although each name probes only its cheapest width.
Evidence: With 400,000 registry rows, 6.5 and then 5.6 million list entries were shuffled into joins that held 92 and 123 MB a task; only 0.8 million belong to a list that is probed.
Fix: Count the lists straight after the Bloom filter, by partial aggregation, and join exactly only against the signatures that were chosen.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2574 -> 2150 s, shuffle 8.79 -> 5.71 GB, spill 2.91 -> 0.00 GB, read 8.99 -> 8.22 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 1179 -> 742 MB; at 6 GB of input CPU 16015 -> 13474 s, shuffle 78.39 -> 60.79 GB, spill 27.79 -> 10.88 GB, read 51.07 -> 51.43 GB, longest task 107 -> 67 s, peak JVM execution memory of a task 1713 -> 1887 MB; with hot keys, at 1 GB of input CPU 3202 -> 2876 s, shuffle 8.78 -> 5.71 GB, spill 2.91 -> 0.00 GB, read 8.99 -> 8.22 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 1179 -> 742 MB.

@@ -70,6 +70,12 @@ def flag_listed(rows: DataFrame, keys: DataFrame, on: Sequence[str], row_id: str
     return flagged.unionByName(strangers, allowMissingColumns=True).fillna(False, [flag])
 
 
+def drop_strangers(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``keys``, and any others that :func:`screen` lets pass. No row is shuffled."""
+    listed, possible, _ = screen(rows, keys, on)
+    return possible.join(listed, list(on), "left_semi") if _fits_broadcast(listed) else possible
+
+
 def screen(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The distinct ``keys``, the rows that have to be joined with them, and the rows that surely match none.
 

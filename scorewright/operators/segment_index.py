@@ -17,7 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.operators.joins import BROADCAST_ROWS, TILE_ROWS, join_in_tiles, keep_listed, lookup
+from scorewright.operators.joins import BROADCAST_ROWS, TILE_ROWS, drop_strangers, join_in_tiles, keep_listed, lookup
 from scorewright.runtime import stash
 
 # For each width of segment, how many of them make a signature. Single characters tell short keys of a large script
@@ -77,11 +77,13 @@ class SegmentIndex:
 
     def _meetings(self, wanted: DataFrame) -> DataFrame:
         asked = stash(self._signatures(_rarest(wanted, self.frequencies, self.limit), self.limit))
-        postings = stash(keep_listed(self._signatures(self.rarest, 0), asked, ["signature"], "number"))
-        costed = stash(lookup(asked, postings.groupBy("signature").count(), ["signature"], "number"))
+        offered = stash(drop_strangers(self._signatures(self.rarest, 0).drop("width"), asked, ["signature"]))
+        costed = stash(lookup(asked, offered.groupBy("signature").count(), ["signature"], "number"))
         costs = costed.groupBy("number", "width").agg(F.zeroifnull(F.sum("count")).alias("cost"))
         cheapest = costs.groupBy("number").agg(F.min(F.struct("cost", "width"))["width"].alias("width"))
         probes = stash(costed.where("count > 0").join(cheapest, ["number", "width"], "left_semi"))
+        # The longest lists belong to widths that no key chose, so they are only ever counted and never sorted.
+        postings = stash(keep_listed(offered, probes, ["signature"], "number"))
         left, right = (
             rows.selectExpr("signature", f"number AS {side}_no", f"length AS {side}_length")
             for rows, side in ((probes, "wanted"), (postings, "known"))

@@ -77,6 +77,13 @@ def test_strangers_to_a_long_list_bypass_the_shuffle(spark, as_on_a_cluster):
     assert "hashpartitioning" not in plan_of(strangers)
 
 
+def test_dropping_strangers_keeps_every_listed_row(spark, rows, either_plan):
+    keys = small_frame(spark, [("hot",), ("hot",), ("",)], "key string")
+    kept = joins.drop_strangers(rows, keys, ["key"]).select(rows.columns)
+    assert_rows(kept, [row for row in ROWS if row[1] in ("hot", "")])
+    assert "SortMergeJoin" not in plan_of(kept)
+
+
 def test_a_crowded_filter_lets_strangers_pass_but_changes_no_result(spark, as_on_a_cluster, monkeypatch):
     rows, keys = spark.range(3000).withColumn("key", F.col("id")), spark.range(0, 3000, 10).toDF("key")
     assert BloomFilter.of(keys, most_blocks=1) is None

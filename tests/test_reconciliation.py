@@ -6,6 +6,8 @@ import random
 import string
 import unicodedata
 from collections import Counter
+from itertools import permutations
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +108,18 @@ def test_no_task_collects_the_segments_of_a_whole_file_of_keys(spark, monkeypatc
     assert index.rarest.count() == 15_000 * len(segment_index.SIGNATURE_SIZES)
 
 
+def test_only_the_lists_that_are_probed_reach_the_join(spark, as_on_a_cluster, monkeypatch):
+    joined = Mock(wraps=segment_index.join_in_tiles)
+    monkeypatch.setattr(segment_index, "join_in_tiles", joined)
+    # Anagrams share all single characters, so every list of that width holds all of them.
+    known = ["".join(letters) for letters in permutations("abcdef")]
+    found = SegmentIndex.of(column(spark, known), limit=1).matches(column(spark, ["abcdefg", "abcdefg", None]))
+    assert_rows(found, [("abcdefg", "abcdef", 1)])
+    probes, postings = joined.call_args.args[:2]
+    assert set(tuples(postings.select("signature"))) == set(tuples(probes.select("signature")))
+    assert postings.count() < len(known)
+
+
 @pytest.mark.parametrize(
     ("known", "pairs"),
     [([None], []), (["", "ab", "ab", None], [("", "", 0), ("a", "", 1), ("a", "ab", 1)])],
