@@ -16,12 +16,22 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.functions.probability import LEAST_PROBABILITY
-from scorewright.llm.arrays import WORD_SLICE_BYTES, Batches, Ragged, columns_of, per_text, release_memory, slices
+from scorewright.llm.arrays import (
+    WORD_SLICE_BYTES,
+    Batches,
+    Ragged,
+    columns_of,
+    per_text,
+    release_memory,
+    slices,
+    use_small_batches,
+)
 from scorewright.llm.labelled import training_sample
 from scorewright.llm.words import bare_words, grams
 from scorewright.runtime import stash
@@ -32,6 +42,9 @@ _BIAS_VALUE = 3.0
 _LEAST_TOXIC = 2
 _PRIOR_ROWS = 4
 _REFIT_PASSES = 8
+# A task counts millions of buckets, so it sends one row per block of them. An offset in a block fits a smallint.
+_BLOCK_BUCKETS = 1 << 15
+_BLOCK_COUNTS = "block int, offsets array<smallint>, holders array<int>"
 
 
 @dataclass(frozen=True)
@@ -119,11 +132,13 @@ class Ftrl:
         A repeated id counts once, with its least text, and other columns are ignored. Without any labelled document
         every text scores 0.5.
         """
+        use_small_batches(docs.sparkSession)
         sample = stash(training_sample(docs, labels, label, self.most_rows))
         size = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         shards = max(1, math.ceil(size / self.shard_bytes))
         share = sample.sparkSession.sparkContext.broadcast
-        buckets, values = self._admitted(sample)
+        # Every counting task sends the common features again, so their number follows the sample, not its files.
+        buckets, values = self._admitted(sample.coalesce(shards))
         dealt = sample.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
         propose = partial(replace(self, l1=self.l1 / shards)._propose, share((buckets, values)))
         proposed = dealt.sortWithinPartitions("draw", "text").mapInArrow(propose, "bucket int").distinct()
@@ -166,8 +181,8 @@ class Ftrl:
 
     def _holders(self, docs: DataFrame, least: int, among: Broadcast | None = None) -> list[np.ndarray]:
         """The buckets, of all or ``among`` some, that at ``least`` so many documents have, and how many do."""
-        counts = docs.select("text").mapInArrow(partial(self._count, among), "bucket int, holders int")
-        totals = counts.groupBy("bucket").agg(F.sum("holders").alias("holders")).where(F.col("holders") >= least)
+        counts = docs.select("text").mapInArrow(partial(self._count, among), _BLOCK_COUNTS)
+        totals = counts.groupBy("block").applyInArrow(lambda block: _added_up(block, least), "bucket int, holders long")
         return columns_of(totals.toArrow().sort_by("bucket"), ["bucket", "holders"])
 
     def _count(self, among: Broadcast | None, batches: Batches) -> Batches:
@@ -175,8 +190,12 @@ class Ftrl:
         for _, examples in self._examples(batches):
             np.add.at(holders, np.concatenate(examples), np.int32(1))
         buckets = np.flatnonzero(holders) if among is None else among.value[holders[among.value] > 0]
+        blocks, sizes = np.unique(buckets // _BLOCK_BUCKETS, return_counts=True)
+        offsets, counts = Ragged((buckets % _BLOCK_BUCKETS).astype(np.int16), sizes), Ragged(holders[buckets], sizes)
         release_memory()
-        yield pa.record_batch({"bucket": buckets.astype(np.int32), "holders": holders[buckets]})
+        yield pa.record_batch(
+            {"block": blocks.astype(np.int32), "offsets": offsets.to_lists(), "holders": counts.to_lists()}
+        )
 
     def _examples(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
         """Each slice of the documents, with the bias and the distinct buckets of each of its texts."""
@@ -218,6 +237,14 @@ class Ftrl:
         return replace(self, epochs=1).learn(thinned, np.array(labels * _REFIT_PASSES), values)
 
 
+def _added_up(block: pa.Table, least: int) -> pa.Table:
+    """From all tasks' counts for one block, the buckets with at ``least`` so many holders in total."""
+    offsets, holders = (pc.list_flatten(block[name]).to_numpy() for name in ("offsets", "holders"))
+    totals = np.bincount(offsets, holders).astype(np.int64)
+    kept = np.flatnonzero(totals >= least).astype(np.int32)
+    return pa.table({"bucket": block["block"][0].as_py() * _BLOCK_BUCKETS + kept, "holders": totals[kept]})
+
+
 def _places_among(known: pd.Index, found: Ragged) -> Ragged:
     """Each bucket replaced by its place among the ``known`` ones, and the others dropped."""
     places = known.get_indexer(found.values).astype(np.int32)
